@@ -1,0 +1,7 @@
+-- uses: operations, card_holders
+SELECT DISTINCT trans_id, 2 AS rule_id, trans_date AS event_dt, passport_num AS passport, fio, phone,
+       'expired_account' AS event_type, day + INTERVAL 22 HOUR AS report_dt
+FROM (SELECT DISTINCT file_date AS day FROM card_transactions ORDER BY day DESC LIMIT 2)
+JOIN operations ON file_date <= day JOIN card_holders USING (card_key)
+WHERE valid_to < trans_date
+QUALIFY day = min(day) OVER (PARTITION BY trans_id, trans_date)
