@@ -6,8 +6,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fraudmart.functions.times import time_slot
+from fraudmart.functions.times import TICK, time_slot
 from fraudmart.history.dimensions import TERMINALS, read_current
+from fraudmart.operators.conform import filled
 from fraudmart.operators.sequences import SlicedWindows
 from fraudmart.operators.sessions import with_session_start
 from fraudmart.operators.skew import lookup
@@ -88,9 +89,9 @@ def rank_terminals(
 def bundle_cases(report: DataFrame, pause: timedelta = CASE_PAUSE) -> DataFrame:
     """One row per run of a passport's alerts. A ``pause`` or more without an alert closes the case."""
     time = F.col("event_dt")
-    alerts = report.dropna(subset=["passport", "event_dt"]).withColumn("slot", time_slot(time, pause))
+    alerts = report.where(filled("passport", "event_dt")).withColumn("slot", time_slot(time, pause))
     spans = alerts.groupBy("passport", "slot").agg(F.min(time).alias("start_dt"), F.max(time).alias("end_dt"))
-    sessions = with_session_start(spans, "passport", pause - timedelta(microseconds=1))
+    sessions = with_session_start(spans, "passport", pause - TICK)
     return (
         lookup(alerts, sessions, ["passport", "slot"])
         .groupBy("passport", F.col("session_start").alias("opened_at"))

@@ -9,7 +9,7 @@ from fraudmart.functions.operations import is_accepted, total
 from fraudmart.functions.times import run_time
 from fraudmart.history.dimensions import BLACKLIST, CLIENTS, read_current, read_snapshots
 from fraudmart.operators.skew import lookup
-from fraudmart.rules.evidence import account_owners, card_accounts, card_holders, read_operations
+from fraudmart.rules.evidence import account_owners, card_accounts, card_holders, on_suspect_cards, read_operations
 from fraudmart.sources.tables import read_table
 
 NOTICE = timedelta(days=30)
@@ -22,7 +22,7 @@ def listed_activity(
     listed = lookup(clients, blacklist, "passport_num")
     client = ["client_id", "passport_num", "entry_dt"]
     their_cards = card_holders(cards, accounts, listed).select("card_key", *client).distinct()
-    linked = lookup(operations.where("trans_date IS NOT NULL"), their_cards, "card_key")
+    linked = on_suspect_cards(operations.where("trans_date IS NOT NULL"), their_cards)
     is_before = (F.to_date("trans_date") < F.col("entry_dt")).eqNullSafe(True)
     activity = linked.select(*client, "trans_id", "trans_date", "amt", "oper_result", is_before.alias("before"))
     return (

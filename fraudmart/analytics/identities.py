@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.history.dimensions import BLACKLIST, CLIENTS, read_current, read_snapshots
-from fraudmart.operators.graphs import connected_components, nearest_sources
+from fraudmart.operators.conform import filled
+from fraudmart.operators.graphs import connected_components, nearest_sources, shared_groups
 from fraudmart.operators.skew import lookup
 from fraudmart.storage.scratch import materialize
 
@@ -15,7 +16,7 @@ def lookalikes(clients: DataFrame) -> DataFrame:
     """All pairs of clients with the same birth date whose names are at most one edit apart."""
     name = F.replace(F.lower(F.concat_ws("", "last_name", "first_name", "patronymic")), F.lit(" "), F.lit(""))
     people = materialize(
-        clients.dropna(subset=["last_name", "date_of_birth"]).select(
+        clients.where(filled("last_name", "date_of_birth")).select(
             "date_of_birth", name.alias("name"), "client_id", "passport_num"
         )
     )
@@ -50,17 +51,17 @@ def _one_edit_apart(names: DataFrame) -> DataFrame:
     return candidates.where("levenshtein(name, other_name, 1) = 1").drop("variant").distinct()
 
 
-def identifiers(snapshots: DataFrame) -> DataFrame:
-    """Memberships that link the clients who ever held the same passport or the same phone."""
+def shared_identifiers(snapshots: DataFrame) -> DataFrame:
+    """The links among clients who ever held the same passport or the same phone."""
     passport = F.concat(F.lit("passport "), "passport_num")
     phone = F.concat(F.lit("phone "), F.nullif("phone", F.lit(PLACEHOLDER_PHONE)))
     held = snapshots.select(F.col("client_id").alias("node"), F.explode(F.array(passport, phone)).alias("group"))
-    return held.dropna()
+    return shared_groups(held.dropna())
 
 
 def rings(snapshots: DataFrame) -> DataFrame:
     """Every client with the least id and the size of the ring that shared identifiers tie it into."""
-    linked = connected_components(identifiers(snapshots)).withColumnRenamed("node", "client_id")
+    linked = connected_components(shared_identifiers(snapshots)).withColumnRenamed("node", "client_id")
     summaries = linked.groupBy("component").agg(F.min("client_id").alias("ring_id"), F.count("*").alias("ring_size"))
     everyone = snapshots.select("client_id").dropna().distinct()
     return everyone.join(lookup(linked, summaries, "component"), "client_id", "left").selectExpr(
@@ -71,7 +72,7 @@ def rings(snapshots: DataFrame) -> DataFrame:
 def distances_to_listed(snapshots: DataFrame, blacklist: DataFrame) -> DataFrame:
     """The clients tied to someone who ever held a listed passport, with the number of links in between."""
     sources = lookup(snapshots, blacklist, "passport_num", "left_semi").selectExpr("client_id AS node").dropna()
-    return nearest_sources(identifiers(snapshots), sources).toDF("client_id", "hops", "nearest_source")
+    return nearest_sources(shared_identifiers(snapshots), sources).toDF("client_id", "hops", "nearest_source")
 
 
 def duplicate_clients(spark: SparkSession, data_dir: str) -> DataFrame:

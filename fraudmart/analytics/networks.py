@@ -1,9 +1,10 @@
 """The network in which cards are tied to the terminals where they were used."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.analytics.verdicts import confirmed_fraud
+from fraudmart.operators.conform import filled
 from fraudmart.operators.skew import lookup
 from fraudmart.rules.evidence import read_operations
 from fraudmart.sources.tables import read_table
@@ -11,13 +12,13 @@ from fraudmart.storage.scratch import materialize
 
 RISK_PASSES = 10
 RESTART_SHARE = 0.15
-COMMUNITY_PASSES = 5
+COMMUNITY_PASSES = 6
 TIGHT_SHARE = 0.5
 
 
 def card_terminal_edges(operations: DataFrame) -> DataFrame:
     """The distinct (card_key, terminal) with their number of ``operations``."""
-    known = operations.dropna(subset=["card_key", "terminal"])
+    known = operations.where(filled("card_key", "terminal"))
     return known.groupBy("card_key", "terminal").agg(F.count("*").alias("operations"))
 
 
@@ -46,53 +47,78 @@ def spread_risk(edges: DataFrame, seed_cards: DataFrame, passes: int = RISK_PASS
 def communities(edges: DataFrame, passes: int = COMMUNITY_PASSES) -> DataFrame:
     """Every card and terminal with its community, and how much that community keeps to itself.
 
-    Cards and terminals take turns in adopting the label that weighs most among their partners. An edge
-    weighs less the busier its ends are, so a pooled card or a web shop does not pull all into one group.
-    ``inside_share`` is the share of the members' operations that stay among members. A community is
-    ``tight`` if that is most of them and it has more than one card.
+    Each terminal starts a group with the cards that favour it. Then, pass by pass, a group that does
+    not keep to itself joins the larger group to which it is most drawn, and the graph shrinks. The pull
+    of a partner is damped by its volume, so a pooled card or a web shop does not draw everyone together.
+
+    ``community_id`` is the least terminal, and ``inside_share`` the share of the members' operations that
+    stay among members. A community is ``tight`` if that is most of them and it has more than one card.
     """
-    graph = materialize(_with_affinity(materialize(edges)))
-    terminals = graph.select("terminal").distinct().withColumn("community_id", F.col("terminal"))
-    for _ in range(passes):
-        cards = _adopt_labels(graph, terminals, "terminal", "card_key")
-        terminals = _adopt_labels(graph, cards, "card_key", "terminal")
-    terminals = materialize(terminals)
-    cards = materialize(_adopt_labels(graph, terminals, "terminal", "card_key"))
+    graph = materialize(edges)
+    volumes = graph.groupBy("terminal").agg(F.sum("operations").alias("volume"))
+    favourites = lookup(graph, volumes, "terminal").groupBy("card_key").agg(_strongest("terminal").alias("best"))
+    homes = materialize(favourites.selectExpr("card_key", "best.terminal AS home"))
 
-    members = cards.selectExpr("community_id", "'card' AS kind", "card_key AS member").unionByName(
-        terminals.selectExpr("community_id", "'terminal' AS kind", "terminal AS member")
+    groups = volumes.selectExpr("terminal AS home", "terminal AS group")
+    flows = _summed(lookup(graph, homes, "card_key").selectExpr("home AS payer", "terminal AS payee", "operations"))
+    for _ in range(passes):
+        moves = materialize(_moves(flows))
+        if moves.isEmpty():
+            break
+        groups = _moved(groups, "group", moves)
+        flows = _summed(_moved(_moved(flows, "payer", moves), "payee", moves))
+
+    nodes = homes.selectExpr("'card' AS kind", "card_key AS member", "home").unionByName(
+        volumes.selectExpr("'terminal' AS kind", "terminal AS member", "terminal AS home")
     )
-    sizes = members.groupBy("community_id").agg(
-        *(F.count_if(F.col("kind") == kind).alias(f"{kind}_count") for kind in ("card", "terminal"))
+    members = materialize(lookup(nodes, groups, "home").drop("home"))
+    sizes = members.groupBy("group").agg(
+        F.expr("min(if(kind = 'terminal', member, NULL))").alias("community_id"),
+        *(F.count_if(F.col("kind") == kind).alias(f"{kind}_count") for kind in ("card", "terminal")),
     )
-    summaries = sizes.join(_traffic(graph, cards, terminals), "community_id")
     is_tight = (F.col("inside_share") > TIGHT_SHARE) & (F.col("card_count") > 1)
-    return lookup(members, summaries, "community_id").withColumn("tight", is_tight)
+    summaries = sizes.join(_traffic(flows).drop("volume"), "group").withColumn("tight", is_tight)
+    return lookup(members, summaries, "group").drop("group")
 
 
-def _with_affinity(edges: DataFrame) -> DataFrame:
-    weighted = edges
-    for end in ("card_key", "terminal"):
-        weighted = lookup(weighted, edges.groupBy(end).agg(F.sum("operations").alias(f"{end}_volume")), end)
-    # Whole numbers add up alike in any order, so ties fall the same way on every run.
-    affinity = F.expr("bigint(1e9 * operations / sqrt(card_key_volume) / sqrt(terminal_volume))")
-    return weighted.select(*edges.columns, affinity.alias("affinity"))
+def _strongest(partner: str) -> Column:
+    """Aggregate: the ``volume`` and name of the partner with the greatest pull."""
+    return F.max(F.struct(F.expr("operations / sqrt(volume)"), "volume", partner))
 
 
-def _adopt_labels(graph: DataFrame, labels: DataFrame, giver: str, taker: str) -> DataFrame:
-    votes = lookup(graph, labels, giver).groupBy(taker, "community_id").agg(F.sum("affinity").alias("weight"))
-    return votes.groupBy(taker).agg(F.max(F.struct("weight", "community_id"))["community_id"].alias("community_id"))
+def _summed(flows: DataFrame) -> DataFrame:
+    """The operations of one group's cards, the ``payer``, at another's terminals, the ``payee``."""
+    return materialize(flows.groupBy("payer", "payee").agg(F.sum("operations").alias("operations")))
 
 
-def _traffic(graph: DataFrame, cards: DataFrame, terminals: DataFrame) -> DataFrame:
-    labelled = lookup(graph, cards.toDF("card_key", "of_card"), "card_key")
-    labelled = lookup(labelled, terminals.toDF("terminal", "of_terminal"), "terminal")
-    inside = F.expr("sum(if(of_card = of_terminal, operations, 0))")
+def _traffic(flows: DataFrame) -> DataFrame:
+    inside = F.expr("sum(if(payer = payee, operations, 0))")
     return (
-        labelled.withColumn("community_id", F.explode(F.array_distinct(F.array("of_card", "of_terminal"))))
-        .groupBy("community_id")
-        .agg(inside.alias("inside_operations"), (inside / F.sum("operations")).alias("inside_share"))
+        flows.withColumn("group", F.explode(F.array_distinct(F.array("payer", "payee"))))
+        .groupBy("group")
+        .agg(F.sum("operations").alias("volume"), inside.alias("inside_operations"))
+        .withColumn("inside_share", F.expr("inside_operations / volume"))
+    )
+
+
+def _moves(flows: DataFrame) -> DataFrame:
+    """The (group, target) of this pass. Only the smaller of two groups moves, so they cannot swap places."""
+    traffic = _traffic(flows)
+    ties = (
+        flows.where("payer != payee")
+        .selectExpr("stack(2, payer, payee, payee, payer) AS (group, target)", "operations")
+        .groupBy("group", "target")
+        .agg(F.sum("operations").alias("operations"))
     )
+    weighed = lookup(ties, traffic.selectExpr("group AS target", "volume"), "target")
+    loose = traffic.where(F.col("inside_share") <= TIGHT_SHARE)
+    choices = loose.join(weighed.groupBy("group").agg(_strongest("target").alias("best")), "group")
+    return choices.where("(best.volume, best.target) > (volume, group)").select("group", "best.target")
+
+
+def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
+    followed = lookup(rows, moves.toDF(column, "target"), column, "left")
+    return followed.withColumn(column, F.coalesce("target", column)).drop("target")
 
 
 def terminal_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:

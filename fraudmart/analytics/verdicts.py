@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudmart.operators.conform import filled
 from fraudmart.operators.skew import lookup
 from fraudmart.operators.snapshots import greatest_per_key, value_rows
 from fraudmart.plans.report import fraud_report
@@ -53,7 +54,7 @@ def measure_rules(
 
 def common_points(operations: DataFrame, verdicts: DataFrame, min_victims: int = MIN_VICTIMS) -> DataFrame:
     """Per terminal, its cards and those of them that were used there before their first confirmed fraud."""
-    dated = operations.dropna(subset=["card_key", "trans_date"])
+    dated = operations.where(filled("card_key", "trans_date"))
     fraud_times = confirmed_fraud(dated, verdicts).groupBy("card_key").agg(F.min("trans_date").alias("first_fraud"))
     visits = dated.where("terminal IS NOT NULL").groupBy("card_key", "terminal")
     first_visits = visits.agg(F.min("trans_date").alias("first_visit"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.operations import accepted_total, activity_counts, activity_sums
 from fraudmart.history.dimensions import TERMINALS, read_current
+from fraudmart.operators.conform import filled
 from fraudmart.rules.evidence import read_operations, with_city
 from fraudmart.schemas import AMOUNT
 from fraudmart.warehouse import Warehouse
@@ -45,7 +46,7 @@ def turnover(operations: DataFrame, terminals: DataFrame) -> DataFrame:
 def card_sketches(operations: DataFrame) -> DataFrame:
     """Per terminal and ``file_date``, the operations and a HyperLogLog summary of the ``cards``."""
     return (
-        operations.dropna(subset=["card_key", "terminal"])
+        operations.where(filled("card_key", "terminal"))
         .groupBy("terminal", "file_date")
         .agg(F.count("*").alias("operations"), F.hll_sketch_agg("card_key", CARD_SKETCH_BITS).alias("cards"))
     )

@@ -8,9 +8,14 @@ def empty_to_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def card_key(card_num: Column | str = "card_num") -> Column:
-    """The card number without spaces, as sources group its digits differently. Other white space stays."""
-    return empty_to_null(F.replace(card_num, F.lit(" "), F.lit(""))).alias("card_key")
+def card_key(card_num: str = "card_num") -> Column:
+    """The card number without spaces, as sources group its digits differently. Other white space stays.
+
+    Spark copies this expression into every null check that it pushes down. In this form such a check
+    comes down to the cheap condition, and the replacement is made once.
+    """
+    without_spaces = f"replace(coalesce({card_num}, ''), ' ', '')"
+    return F.expr(f"CASE WHEN ltrim({card_num}) != '' THEN {without_spaces} END").alias("card_key")
 
 
 def full_name() -> Column:

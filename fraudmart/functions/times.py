@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 RUN_TIME_OF_DAY = timedelta(hours=22)
+TICK = timedelta(microseconds=1)
 END_OF_TIME = datetime(9999, 12, 31, 23, 59, 59)
 
 
@@ -64,15 +65,9 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)")
 
 
-def microseconds(time: Column) -> Column:
-    """A time as a number that orders and subtracts exactly."""
-    return (seconds_between(moment(datetime.min), time) * 1_000_000).cast("long")
-
-
 def time_slot(time: Column, width: timedelta) -> Column:
-    """The number of the slot that holds ``time``, with the calendar cut into slots of whole seconds."""
-    seconds = (time - moment(datetime.min)).cast("long")
-    return F.floor(seconds / int(width.total_seconds()))
+    """The number of the slot that holds ``time``, with the calendar cut into slots of equal ``width``."""
+    return F.call_function("div", time - moment(datetime.min), F.lit(width))
 
 
 def hour_start(time: Column) -> Column:

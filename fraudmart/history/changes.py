@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudmart.functions.times import day_array, day_number, iso_text, latest_day_up_to
@@ -50,18 +50,19 @@ def attribute_changes(snapshots: DataFrame, dimension: Dimension) -> DataFrame:
     states = greatest_per_key(snapshots, dimension.key, "snapshot_date").select(
         dimension.key, "snapshot_date", F.struct(*dimension.tracked).alias("new")
     )
-    changed = states.withColumns({"old": F.lag("new").over(by_day), "since": F.lag("snapshot_date").over(by_day)})
+    before = {"old": F.lag("new").over(by_day), "previous_date": F.lag("snapshot_date").over(by_day)}
 
-    def compared(name: str):
+    def compared(name: str) -> Column:
         old, new = F.col("old")[name], F.col("new")[name]
         texts = (old, new) if dimension.schema[name].dataType == TEXT else (iso_text(old), iso_text(new))
         change = F.struct(F.lit(name).alias("attribute_name"), texts[0].alias("old_value"), texts[1].alias("new_value"))
         return F.when(~old.eqNullSafe(new), change)
 
     return (
-        changed.where("old != new")
+        states.withColumns(before)
+        .where("old != new")
         .select("*", F.inline(F.array_compact(F.array(*map(compared, dimension.tracked)))))
-        .selectExpr(dimension.key, "snapshot_date", "attribute_name", "since AS previous_date", "old_value", "new_value")
+        .select(dimension.key, "snapshot_date", "attribute_name", "previous_date", "old_value", "new_value")
     )
 
 

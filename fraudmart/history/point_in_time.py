@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fraudmart.functions.times import last_run_day, latest_day_up_to, moment, run_time
+from fraudmart.functions.times import TICK, last_run_day, latest_day_up_to, moment, run_time
 from fraudmart.history.dimensions import TERMINALS, read_snapshots
 from fraudmart.operators.conform import without_empty_text
 from fraudmart.operators.scd2 import live_at
@@ -110,7 +110,7 @@ def fleet_sizes(history: DataFrame) -> DataFrame:
 
 def _stays(history: DataFrame) -> DataFrame:
     """The days from ``arrives`` until before ``departs`` that a terminal ends in a city, without overlaps."""
-    first_day = F.to_date(F.col("effective_from") + (DAY - LAST_SECOND - timedelta(microseconds=1)))
+    first_day = F.to_date(F.col("effective_from") + (DAY - LAST_SECOND - TICK))
     day_after = F.to_date(F.col("effective_to") - LAST_SECOND) + 1
     stays = (
         without_empty_text(history)
@@ -118,8 +118,9 @@ def _stays(history: DataFrame) -> DataFrame:
         .groupBy("terminal_id", "terminal_city", first_day.alias("arrives"))
         .agg(F.max(day_after).alias("departs"))
     )
-    earlier = Window.partitionBy("terminal_id", "terminal_city").orderBy("arrives").rowsBetween(Window.unboundedPreceding, -1)
-    return stays.withColumn("arrives", F.greatest("arrives", F.max("departs").over(earlier))).where("arrives < departs")
+    in_order = Window.partitionBy("terminal_id", "terminal_city").orderBy("arrives")
+    covered_until = F.max("departs").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return stays.withColumn("arrives", F.greatest("arrives", covered_until)).where("arrives < departs")
 
 
 def active_terminals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,7 +98,7 @@ def load_model(warehouse: Warehouse) -> LogisticRegressionModel:
 
 
 def _model_folder(warehouse: Warehouse) -> Folder:
-    return Folder(warehouse.spark, f"{warehouse.root}/fraud_score_models")
+    return Folder(warehouse.spark.sparkContext, f"{warehouse.root}/fraud_score_models")
 
 
 def fraud_score_model(

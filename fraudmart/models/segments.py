@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.operations import is_declined
 from fraudmart.models.habits import log_amount
+from fraudmart.operators.conform import filled
 from fraudmart.rules.evidence import read_operations
 from fraudmart.session import run_together
 from fraudmart.storage.scratch import materialize
@@ -23,7 +24,7 @@ def card_behaviour(operations: DataFrame, min_operations: int = MIN_OPERATIONS)
     """Activity, typical amount, share of cash withdrawals and share of declines of each card with enough operations."""
     count = F.count("*")
     return (
-        operations.dropna(subset=["card_key", "amt"])
+        operations.where(filled("card_key", "amt"))
         .groupBy("card_key")
         .agg(
             count.alias("operations"),
@@ -38,7 +39,7 @@ def card_behaviour(operations: DataFrame, min_operations: int = MIN_OPERATIONS)
 def with_segments(behaviour: DataFrame, segments: int = SEGMENTS, starts: int = STARTS) -> DataFrame:
     """Add each card's k-means ``segment`` over the standardized measures: the best of several seeded ``starts``."""
     cards = materialize(behaviour)
-    if cards.isEmpty():
+    if cards.drop("card_key").distinct().limit(2).count() < 2:
         return cards.withColumn("segment", F.lit(0))
     measures = array_to_vector(F.array(F.log("operations"), "mean_log_amt", "cash_share", "decline_share"))
     measured = cards.withColumn("measures", measures)

@@ -4,12 +4,15 @@ The links within a group are never spelled out, so a group of any size costs onl
 Each step is written to shared storage, which keeps plans short and survives the loss of executors.
 """
 
+from collections import defaultdict
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fraudmart.operators.skew import lookup
+from fraudmart.operators.skew import hot_key_rows, lookup
 from fraudmart.storage.scratch import materialize
 
 
@@ -20,14 +23,14 @@ def shared_groups(memberships: DataFrame) -> DataFrame:
     return materialize(lookup(distinct, sizes.where("size > 1").drop("size"), "group"))
 
 
-def connected_components(memberships: DataFrame) -> DataFrame:
-    """A ``component`` label for every linked ``node``. The label is some node of the component.
+def connected_components(links: DataFrame) -> DataFrame:
+    """A ``component`` label for every ``node`` of :func:`shared_groups`. The label is some node of the component.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into its neighbour, or
     itself, of least hash. Each step shrinks the graph by a constant factor, so even a chain takes a
     number of steps that is logarithmic in its length.
     """
-    edges = shared_groups(memberships).selectExpr("first AS a", "node AS b").where("a != b")
+    edges = links.selectExpr("first AS a", "node AS b").where("a != b")
     steps = []
     while not edges.isEmpty():
         merged_into = _least_neighbours(edges, seed=len(steps))
@@ -52,18 +55,50 @@ def _contract(edges: DataFrame, merged_into: DataFrame) -> DataFrame:
     return renamed.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").where("a != b").distinct()
 
 
-def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
+def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """For every ``node`` that one of the ``sources`` reaches: the fewest ``hops``, and the least ``source`` so near.
 
-    A breadth-first search from all sources at once. Links have no direction, so a step can lead back
-    only into the last two layers, and those are all that it has to check.
+    ``links`` come from :func:`shared_groups`. A search across the cluster takes one Spark job per hop,
+    which is right for a huge component and wasteful for a long, thin one. So components are measured
+    first, and each one that is no hot key is searched within a task.
     """
-    links = shared_groups(memberships).select("node", "group")
-    layers = [materialize(sources.select("node").distinct().selectExpr("node", "0 AS hops", "node AS source"))]
+    starts = materialize(sources.select("node").distinct().selectExpr("node", "0 AS hops", "node AS source"))
+    nodes = connected_components(links).join(starts, "node", "left")
+    labelled = lookup(links.select("node", "group"), nodes, "node")
+    sizes = labelled.groupBy("component").agg(F.count("*").alias("size"), F.count("source").alias("sources"))
+    reached = materialize(lookup(labelled, sizes.where("sources > 0"), "component"))
+
+    is_small = F.col("size") <= hot_key_rows(links.sparkSession)
+    in_small = _search_in_tasks(reached.where(is_small), starts.schema)
+    return reduce(DataFrame.unionByName, [starts, in_small, *_search_by_layers(reached.where(~is_small))])
+
+
+def _search_in_tasks(links: DataFrame, schema: StructType) -> DataFrame:
+    def search(component: pd.DataFrame) -> pd.DataFrame:
+        members, groups_of = defaultdict(list), defaultdict(list)
+        for node, group in zip(component["node"], component["group"]):
+            members[group].append(node)
+            groups_of[node].append(group)
+        # The queue stays ordered by hops and source, so the first offer that a node gets is its best.
+        seen = set(component["source"].dropna())
+        queue = [(source, 0, source) for source in sorted(seen)]
+        for node, hops, source in queue:
+            linked = {other for group in groups_of[node] for other in members.pop(group, [])} - seen
+            seen |= linked
+            queue += [(other, hops + 1, source) for other in linked]
+        return pd.DataFrame(queue, columns=schema.names).query("hops > 0")
+
+    return links.select("component", "node", "group", "source").groupBy("component").applyInPandas(search, schema)
+
+
+def _search_by_layers(links: DataFrame) -> list[DataFrame]:
+    """Links have no direction, so a step can lead back only into the last two layers, and checks only those."""
+    layers = [links.where("hops = 0").select("node", "hops", "source").distinct()]
+    members = links.select("node", "group")
     while not layers[-1].isEmpty():
-        groups = lookup(links, layers[-1], "node").groupBy("group").agg(F.min("source").alias("source"))
-        offers = lookup(links, groups, "group").select("node", F.lit(len(layers)).alias("hops"), "source")
+        groups = lookup(members, layers[-1], "node").groupBy("group").agg(F.min("source").alias("source"))
+        offers = lookup(members, groups, "group").select("node", F.lit(len(layers)).alias("hops"), "source")
         with_known = reduce(DataFrame.unionByName, layers[-2:], offers)
         best = with_known.groupBy("node").agg(F.min(F.struct("hops", "source")).alias("best")).select("node", "best.*")
         layers.append(materialize(best.where(F.col("hops") == len(layers))))
-    return reduce(DataFrame.unionByName, layers)
+    return layers[1:]

@@ -10,12 +10,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudmart.functions.times import microseconds, time_slot
+from fraudmart.functions.times import TICK, time_slot
 from fraudmart.operators.skew import hot_keys
 
 PREVIOUS = {"previous": -1}
 NEXT = {"next": 1}
 
+# Slices reach their tasks by hash, so even a small cluster needs several per task to share them evenly.
+MIN_SLICES = 48
+
 
 class Windows:
     """Window functions over keys whose rows fit one task. ``order`` must leave no ties within a key."""
@@ -47,11 +50,11 @@ class Windows:
 
         Spark adds up a sliding frame anew for every row, so this subtracts two growing frames instead.
         """
-        by_time = Window.partitionBy(*keys).orderBy("_micros")
+        by_time = Window.partitionBy(*keys).orderBy("_tick")
         so_far = by_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-        too_old = by_time.rangeBetween(Window.unboundedPreceding, -span // timedelta(microseconds=1) - 1)
+        too_old = by_time.rangeBetween(Window.unboundedPreceding, -span // TICK - 1)
         totals = {name: F.sum(name).over(so_far) - F.zeroifnull(F.sum(name).over(too_old)) for name in columns}
-        return rows.withColumn("_micros", microseconds(F.col(time))).withColumns(totals).drop("_micros")
+        return rows.withColumn("_tick", time_slot(F.col(time), TICK)).withColumns(totals).drop("_tick")
 
     def median(self, rows: DataFrame, key: str, value: str, name: str, min_rows: int = 1) -> DataFrame:
         """Add the key's exact, lower median of the non-null ``value``. Keys with under ``min_rows`` rows drop out."""
@@ -124,4 +127,5 @@ def _slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     The cuts are fixed once per shuffle, so a retried task finds the same ones. Another evaluation may
     cut elsewhere: use the numbers along one line of a plan only, and never as a join key.
     """
-    return rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    slices = max(MIN_SLICES, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionByRange(slices, *keys, *order).withColumn("_slice", F.spark_partition_id())

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.fraudmart.hotKeyRows"
@@ -11,6 +11,11 @@ MAX_HOT_KEYS = 1_000
 SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows above which one key's work is shared among tasks."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def hot_keys(rows: DataFrame, key: str, link: Callable[[DataFrame], DataFrame] | None = None) -> list:
     """The keys with more rows than ``spark.fraudmart.hotKeyRows``, estimated from a sample.
 
@@ -19,7 +24,7 @@ def hot_keys(rows: DataFrame, key: str, link: Callable[[DataFrame], DataFrame] |
     hold more than a thousandth of the table. Where the key comes from a join, pass that join as
     ``link``, so that only the sample goes through it.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    limit = hot_key_rows(rows.sparkSession)
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / limit)
     sample = rows.sample(fraction, seed=0)
     counts = (link(sample) if link else sample).select(key).dropna().groupBy(key).count()

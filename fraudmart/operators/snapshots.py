@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudmart.operators.conform import without_empty_text
+from fraudmart.operators.conform import filled, without_empty_text
 
 
 def distinct_days(rows: DataFrame, day: Column | str = "snapshot_date") -> list[date]:
@@ -31,5 +31,5 @@ def greatest_per_key(rows: DataFrame, *keys: str) -> DataFrame:
     Rows with a null in the key are left out. Copies collapse before the shuffle.
     """
     others = [name for name in rows.columns if name not in keys]
-    winners = rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.max(F.struct(*others)).alias("_winner"))
+    winners = rows.where(filled(*keys)).groupBy(*keys).agg(F.max(F.struct(*others)).alias("_winner"))
     return winners.select(*keys, "_winner.*").select(*rows.columns)

@@ -17,7 +17,7 @@ from fraudmart.operators.scd2 import Dimension
 from fraudmart.operators.skew import absent_from
 from fraudmart.operators.snapshots import distinct_days, value_rows
 from fraudmart.plans.loads import as_facts, refresh
-from fraudmart.plans.report import ALERT_IDENTITY, judge_day, publish
+from fraudmart.plans.report import ALERT_IDENTITY, judge_day, publish_days
 from fraudmart.rules.rulebook import BUILT_IN_RULES, Rule
 from fraudmart.session import run_together
 from fraudmart.sources.tables import read_export, read_table
@@ -68,8 +68,7 @@ def backfill(
             for (dimension, rows), own_days in zip(snapshots.items(), delivered)
         ),
     )
-    for day in days:
-        publish(warehouse, judge_day(warehouse, day, rules), day)
+    for day in publish_days(warehouse, days, rules):
         warehouse.table("finished_runs").overwrite_parts(value_rows(spark, day_array([day]), "run_date"), str(day))
         log.info("finished the run of %s", day)
     return days

@@ -16,7 +16,7 @@ from fraudmart.operators.scd2 import validity_as_text
 from fraudmart.operators.skew import lookup
 from fraudmart.operators.snapshots import distinct_days, latest_snapshot, value_rows
 from fraudmart.plans.report import last_file_date
-from fraudmart.rules.evidence import read_holders, read_operations, with_blacklist_flag
+from fraudmart.rules.evidence import on_suspect_cards, read_holders, read_operations, with_blacklist_flag
 from fraudmart.rules.validity import ends_before_last, is_expired
 from fraudmart.warehouse import Warehouse
 
@@ -39,7 +39,7 @@ def legacy_hits(operations: DataFrame, holders: DataFrame) -> DataFrame:
         F.when(F.col("blacklisted") | is_expired("passport_valid_to"), 1), F.when(is_expired("valid_to"), 2)
     )
     return (
-        lookup(operations, suspects, "card_key")
+        on_suspect_cards(operations, suspects)
         .withColumn("rule_id", F.explode(broken))
         .where("rule_id IS NOT NULL")
         .withColumn("rows", F.expr("copies * client_copies"))

@@ -12,7 +12,7 @@ from fraudmart.history.dimensions import BLACKLIST, CLIENTS, TERMINALS
 from fraudmart.history.merges import merge_snapshots, merge_workbooks
 from fraudmart.operators.snapshots import distinct_days, latest_snapshot
 from fraudmart.plans.loads import batch_day, load_transaction_files, refresh, stage_clients
-from fraudmart.plans.report import judge_day, publish
+from fraudmart.plans.report import publish_days
 from fraudmart.rules.rulebook import BUILT_IN_RULES, Rule
 from fraudmart.session import run_together
 from fraudmart.sources.landing import TRANSACTIONS_FEED, archive_path, loadable_files
@@ -56,8 +56,7 @@ def run_nights(
         lambda: merge_workbooks(warehouse, TERMINALS, due),
         lambda: merge_workbooks(warehouse, BLACKLIST, due),
     )
-    for night in nights:
-        publish(warehouse, judge_day(warehouse, night, rules), night)
+    for night in publish_days(warehouse, nights, rules):
         consumed = files.where(batch_day(nights) == day_literal(night))
         warehouse.table("archived_files").overwrite_parts(consumed.select("*", archive_path()), night.isoformat())
         log.info("finished the night of %s", night)
@@ -65,9 +64,13 @@ def run_nights(
 
 
 def _merge_clients(warehouse: Warehouse, source: DataFrame, nights: Sequence[date]) -> None:
-    """The source knows only its present state, so that state is the snapshot of every open night."""
+    """The source knows only its present state, which the first open night merges; later ones would find no change.
+
+    An open night that was merged before a stop is merged again, so that the history may go behind it.
+    """
+    days = sorted({nights[0], *set(nights).intersection(warehouse.history(CLIENTS).runs())})
     staged = stage_clients(warehouse, source).read()
-    merge_snapshots(warehouse, CLIENTS, staged.withColumn("snapshot_date", F.explode(day_array(nights))), nights)
+    merge_snapshots(warehouse, CLIENTS, staged.withColumn("snapshot_date", F.explode(day_array(days))), days)
 
 
 def _late_transaction_files(warehouse: Warehouse, landing: DataFrame, finished: date) -> DataFrame:

@@ -1,7 +1,8 @@
 """Publishing the rules' hits to the fraud report."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +10,15 @@ from pyspark.sql import functions as F
 from fraudmart.functions.times import run_time
 from fraudmart.history.dimensions import BLACKLIST, CLIENTS, TERMINALS
 from fraudmart.operators.skew import absent_from
-from fraudmart.rules.evidence import Evidence, as_operations, card_holders, read_evidence
-from fraudmart.rules.rulebook import BUILT_IN_RULES, Rule, find_alerts, with_stored_holders
+from fraudmart.rules.evidence import Evidence, as_operations, card_holders, read_evidence, with_blacklist_flag
+from fraudmart.rules.rulebook import BUILT_IN_RULES, Rule, find_alerts
+from fraudmart.session import run_together
+from fraudmart.storage.scratch import materialize
 from fraudmart.warehouse import Warehouse
 
 # An alert stays the same one when the client's name, phone or passport changes.
 ALERT_IDENTITY = ("trans_id", "event_dt", "rule_id")
+DAYS_JUDGED_TOGETHER = 4
 
 
 def as_report_rows(alerts: DataFrame, day: date | None) -> DataFrame:
@@ -31,17 +35,34 @@ def stored_evidence(warehouse: Warehouse, day: date) -> Evidence:
     """What the warehouse knew after the loads of ``day``, even if later days have been loaded since."""
     transactions = warehouse.table("transactions").read(lambda part: part.partition("_")[0] <= day.isoformat())
     clients = warehouse.history(CLIENTS).after_run(day)
+    holders = card_holders(warehouse.table("cards").read(), warehouse.table("accounts").read(), clients)
     return Evidence(
         as_operations(transactions),
-        card_holders(warehouse.table("cards").read(), warehouse.table("accounts").read(), clients),
+        with_blacklist_flag(holders, warehouse.history(BLACKLIST).after_run(day)),
         warehouse.history(TERMINALS).after_run(day),
-        warehouse.history(BLACKLIST).after_run(day),
     )
 
 
 def judge_day(warehouse: Warehouse, day: date, rules: Sequence[Rule] = BUILT_IN_RULES) -> DataFrame:
     """The alerts on all transactions loaded up to ``day``: a new listing or a late row can incriminate old ones."""
-    return find_alerts(with_stored_holders(stored_evidence(warehouse, day)), rules)
+    return find_alerts(stored_evidence(warehouse, day).prepared(), rules)
+
+
+def publish_days(warehouse: Warehouse, days: Sequence[date], rules: Sequence[Rule] = BUILT_IN_RULES) -> Iterator[date]:
+    """Judge and publish loaded days in order, yielding each one as soon as its alerts are stored.
+
+    Only publishing depends on the days before, so a backlog is judged several days at a time.
+    """
+
+    def judge(day: date) -> DataFrame:
+        alerts = judge_day(warehouse, day, rules)
+        return materialize(alerts) if len(days) > 1 else alerts
+
+    for start in range(0, len(days), DAYS_JUDGED_TOGETHER):
+        together = days[start : start + DAYS_JUDGED_TOGETHER]
+        for day, alerts in zip(together, run_together(warehouse.spark, *(partial(judge, day) for day in together))):
+            publish(warehouse, alerts, day)
+            yield day
 
 
 def last_file_date(transactions: DataFrame) -> date | None:
@@ -53,6 +74,6 @@ def fraud_report(
 ) -> DataFrame:
     """Evaluate the fraud rules over all stored transactions and publish the hits to the report table."""
     warehouse = Warehouse(spark, warehouse_dir)
-    evidence = with_stored_holders(read_evidence(spark, data_dir))
+    evidence = read_evidence(spark, data_dir).prepared()
     publish(warehouse, find_alerts(evidence, rules), last_file_date(evidence.operations))
     return warehouse.table("fraud_report").read()

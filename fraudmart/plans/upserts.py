@@ -1,17 +1,18 @@
 """Tables with one current row per key, kept by merging in only what is new."""
 
-from collections import defaultdict
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudmart.functions.times import is_one_of, moment
+from fraudmart.functions.times import moment
 from fraudmart.operators.conform import without_empty_text
 from fraudmart.operators.snapshots import greatest_per_key
 from fraudmart.plans.loads import as_facts
 from fraudmart.schemas import TRANSACTION
+from fraudmart.session import run_together
 from fraudmart.sources.tables import read_table
+from fraudmart.storage.table import grouped_by_part
 from fraudmart.warehouse import Warehouse
 
 IDS_PER_RANGE = 2**24
@@ -32,18 +33,21 @@ def latest_versions(facts: DataFrame) -> DataFrame:
     return merged.select("trans_id", "winner.*", "create_dt")
 
 
-def merge_transactions(warehouse: Warehouse, transactions: DataFrame) -> None:
-    """Upsert each ``file_date``'s rows as one batch, rewriting only the id ranges that the batch touches."""
-    table = warehouse.table("latest_transactions")
-    rows = without_empty_text(transactions)
-    touched = defaultdict(set)
-    for day, part in rows.select("file_date", id_range()).distinct().collect():
-        touched[day].add(part)
+def merge_transactions(warehouse: Warehouse, batches: DataFrame) -> None:
+    """Upsert one daily batch, or several, into ``latest_transactions``, and quarantine their rows without an id.
 
-    warehouse.table("keyless_transactions").overwrite_parts(rows.where("trans_id IS NULL"), F.col("file_date"), touched)
-    for day, parts in sorted(touched.items()):
-        batch = as_facts(rows.where(is_one_of("file_date", [day])).where("trans_id IS NOT NULL"))
-        table.overwrite_parts(latest_versions(table.read_parts(parts).unionByName(batch)), id_range())
+    Only the id ranges that the batches touch are read and rewritten. The winner of an id does not depend
+    on the order of the batches, so a backlog goes in with one rewrite instead of one for each day.
+    """
+    table, quarantine = warehouse.table("latest_transactions"), warehouse.table("keyless_transactions")
+    rows = without_empty_text(batches)
+    days, ranges = rows.agg(F.collect_set("file_date"), F.collect_set(id_range())).first()
+    merged = latest_versions(table.read_parts(ranges).unionByName(as_facts(rows.where("trans_id IS NOT NULL"))))
+    run_together(
+        warehouse.spark,
+        lambda: table.overwrite_parts(grouped_by_part(merged, id_range()), id_range()),
+        lambda: quarantine.overwrite_parts(rows.where("trans_id IS NULL"), F.col("file_date"), days),
+    )
 
 
 def changed_at() -> Column:

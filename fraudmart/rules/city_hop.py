@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.times import seconds_between
 from fraudmart.history.dimensions import TERMINALS, read_current
+from fraudmart.operators.conform import filled
 from fraudmart.operators.sequences import NEXT, PREVIOUS, Windows, per_key
 from fraudmart.operators.skew import hot_keys, lookup
 from fraudmart.rules.evidence import hits_for_holders, read_holders, read_operations, with_city
@@ -18,7 +19,7 @@ SWEEP_MINUTES = (5, 15, 30, 60, 120, 240)
 
 def visits(operations: DataFrame, terminals: DataFrame, key: str = "card_key") -> DataFrame:
     """The dated operations at known terminals. Any other is left out, and so does not part its neighbours."""
-    usable = operations.dropna(subset=[key, "trans_date"])
+    usable = operations.where(filled(key, "trans_date"))
     return with_city(usable, terminals).select(key, "trans_id", "trans_date", "terminal", "city")
 
 

@@ -4,8 +4,8 @@ The chain is joined among the dimensions first, so the far larger table of opera
 for it, and only after a rule has narrowed one of the two sides.
 """
 
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,27 +14,34 @@ from fraudmart.functions.text import card_key, full_name
 from fraudmart.history.dimensions import BLACKLIST, CLIENTS, TERMINALS, read_current
 from fraudmart.operators.conform import without_empty_text
 from fraudmart.operators.skew import hot_keys, lookup
+from fraudmart.session import run_together
 from fraudmart.sources.tables import read_table
+from fraudmart.storage.scratch import materialize
 
 CONTACT = ("passport_num", "fio", "phone")
 
 
 @dataclass(frozen=True)
 class Evidence:
-    """All that a rule may look at. Terminals and blacklist may be left out if no rule needs them.
+    """All that a rule may look at. What no rule of a run needs may be left out.
 
-    ``operations`` come from :func:`as_operations` and ``holders`` from :func:`card_holders`.
-    ``terminals`` and ``blacklist`` have one row per key.
+    ``operations`` come from :func:`as_operations`, and ``holders`` from :func:`card_holders` and
+    :func:`with_blacklist_flag`. ``terminals`` has one row per id.
     """
 
     operations: DataFrame
     holders: DataFrame
     terminals: DataFrame | None = None
-    blacklist: DataFrame | None = None
-
-    @cached_property
-    def hot_cards(self) -> list[str]:
-        return hot_keys(self.operations, "card_key")
+    hot_cards: Sequence[str] | None = None
+
+    def prepared(self) -> "Evidence":
+        """Do once what every rule would otherwise do for itself: join the holders and find the hot cards."""
+        holders, hot_cards = run_together(
+            self.operations.sparkSession,
+            lambda: materialize(self.holders),
+            lambda: hot_keys(self.operations, "card_key"),
+        )
+        return replace(self, holders=holders, hot_cards=hot_cards)
 
 
 def as_operations(transactions: DataFrame) -> DataFrame:
@@ -76,9 +83,19 @@ def with_blacklist_flag(holders: DataFrame, blacklist: DataFrame, *also_on: str)
     return lookup(holders, listed, keys, "left").fillna({"blacklisted": False})
 
 
+def on_suspect_cards(operations: DataFrame, suspects: DataFrame, *also_on: str) -> DataFrame:
+    """Join the operations to a selection of holders, by card and the columns ``also_on``.
+
+    Spark cannot foresee how few holders are selected, so they are stored first. If they then measure
+    less than its broadcast limit, the operations are not shuffled at all.
+    """
+    return lookup(operations, materialize(suspects), ["card_key", *also_on])
+
+
 def as_hits(matches: DataFrame) -> DataFrame:
     """Shape operations that carry a client's contact into a rule's distinct result rows."""
-    return matches.selectExpr("trans_id", "trans_date AS event_dt", "passport_num AS passport", "fio", "phone").distinct()
+    hits = matches.selectExpr("trans_id", "trans_date AS event_dt", "passport_num AS passport", "fio", "phone")
+    return hits.distinct()
 
 
 def hits_for_holders(flagged: DataFrame, holders: DataFrame) -> DataFrame:
@@ -91,9 +108,8 @@ def enrich(evidence: Evidence) -> DataFrame:
     """Each operation with its account, client, city and blacklist status. Operations without a client vanish."""
     operations = evidence.operations.select("trans_id", "trans_date", "amt", "oper_result", "card_key", "terminal")
     located = with_city(operations, evidence.terminals, "left")
-    holders = with_blacklist_flag(evidence.holders, evidence.blacklist)
     return (
-        lookup(located, holders, "card_key")
+        lookup(located, evidence.holders, "card_key")
         .select(
             *("trans_id", "trans_date", "amt", "oper_result", "card_key"),
             *("account_num", "valid_to"),
@@ -115,14 +131,14 @@ def read_holders(spark: SparkSession, folder: str, clients: DataFrame | None = N
     return card_holders(read_table(spark, folder, "cards"), read_table(spark, folder, "accounts"), clients)
 
 
+def read_flagged_holders(spark: SparkSession, folder: str) -> DataFrame:
+    return with_blacklist_flag(read_holders(spark, folder), read_current(spark, folder, BLACKLIST))
+
+
 def read_evidence(spark: SparkSession, folder: str) -> Evidence:
     """All stored transactions, with the latest snapshots as the current state."""
-    return Evidence(
-        read_operations(spark, folder),
-        read_holders(spark, folder),
-        read_current(spark, folder, TERMINALS),
-        read_current(spark, folder, BLACKLIST),
-    )
+    terminals = read_current(spark, folder, TERMINALS)
+    return Evidence(read_operations(spark, folder), read_flagged_holders(spark, folder), terminals)
 
 
 def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.functions.operations import ACCEPTED, DECLINED, activity_counts, is_accepted, is_declined, total
+from fraudmart.functions.times import time_slot
+from fraudmart.operators.conform import filled
 from fraudmart.operators.sequences import NEXT, PREVIOUS, Windows, per_key
+from fraudmart.operators.skew import hot_keys, lookup
 from fraudmart.rules.evidence import hits_for_holders, read_holders, read_operations
 from fraudmart.schemas import TOTAL
+from fraudmart.storage.scratch import materialize
 
 PROBING_SPAN = timedelta(minutes=20)
 PROBING_DECLINES = 3
@@ -24,7 +28,21 @@ OUTCOME = ("trans_date", "amt", "oper_result")
 
 def attempts(operations: DataFrame) -> DataFrame:
     """The operations that have a card and a time, cut down to what tells two attempts apart."""
-    return operations.select("card_key", *ATTEMPT_ORDER).dropna(subset=["card_key", "trans_date"])
+    return operations.select("card_key", *ATTEMPT_ORDER).where(filled("card_key", "trans_date"))
+
+
+def near_declines(tries: DataFrame, declines: int, span: timedelta) -> DataFrame:
+    """The attempts in two neighbouring time slots in which their card was declined at least ``declines`` times.
+
+    Slots are ``span`` wide, so every run that the rule looks for lies in such a pair. Slots are kept
+    whole, so rows that are left within ``span`` of each other have lost nothing in between. Declines are
+    rare, and this spares most of the table the sort.
+    """
+    slot = time_slot(F.col("trans_date"), span)
+    pairs = tries.where(is_declined()).select("card_key", F.explode(F.array(slot - 1, slot)).alias("first_slot"))
+    busy = pairs.groupBy("card_key", "first_slot").count().where(F.col("count") >= declines)
+    slots = materialize(busy.selectExpr("card_key", "explode(array(first_slot, first_slot + 1)) AS slot"))
+    return lookup(tries.withColumn("slot", slot), slots, ["card_key", "slot"], "left_semi").drop("slot")
 
 
 def successful_probes(
@@ -42,8 +60,9 @@ def successful_probes(
     def look_back(rows: DataFrame, windows: Windows) -> DataFrame:
         return windows.neighbours(rows.distinct(), ["card_key"], ATTEMPT_ORDER, OUTCOME, offsets)
 
+    hot = hot_keys(operations, "card_key") if hot is None else hot
     return (
-        per_key(attempts(operations), "card_key", look_back, hot)
+        per_key(near_declines(attempts(operations), declines, span), "card_key", look_back, hot)
         .where(is_accepted() & falls & (F.col("trans_date") - first["trans_date"] <= span))
         .select(
             *("card_key", "trans_id", "trans_date", "amt"),
@@ -87,8 +106,9 @@ def busy_moments(operations: DataFrame, usual: int = USUAL_OPERATIONS, span: tim
     """The moments at which a card had made more than ``usual`` distinct operations within ``span``."""
 
     def count_back(rows: DataFrame, windows: Windows) -> DataFrame:
-        moments = rows.distinct().groupBy("card_key", "trans_date").agg(*activity_counts(), total("amt").alias("total_amt"))
-        return windows.trailing_totals(moments, ["card_key"], "trans_date", span, ["operations", "declines", "total_amt"])
+        moments = rows.distinct().groupBy("card_key", "trans_date")
+        sums = moments.agg(*activity_counts(), total("amt").alias("total_amt"))
+        return windows.trailing_totals(sums, ["card_key"], "trans_date", span, ["operations", "declines", "total_amt"])
 
     counted = per_key(attempts(operations), "card_key", count_back)
     return counted.where(F.col("operations") > usual).withColumn("total_amt", F.col("total_amt").cast(TOTAL))

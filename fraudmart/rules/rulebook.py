@@ -1,17 +1,17 @@
 """The list of rules that make up the fraud report. Callers may pass their own."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-from functools import reduce
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.rules.city_hop import card_journeys, hops
-from fraudmart.rules.evidence import CONTACT, Evidence, hits_for_holders
+from fraudmart.rules.evidence import Evidence, hits_for_holders
 from fraudmart.rules.probing import successful_probes
 from fraudmart.rules.validity import bad_passport_hits, expired_account_hits
-from fraudmart.storage.scratch import materialize
+from fraudmart.session import run_together
 from fraudmart.warehouse import ALERT
 
 
@@ -25,7 +25,7 @@ class Rule:
 
 
 def _bad_passports(evidence: Evidence) -> DataFrame:
-    return bad_passport_hits(evidence.operations, evidence.holders, evidence.blacklist)
+    return bad_passport_hits(evidence.operations, evidence.holders)
 
 
 def _expired_accounts(evidence: Evidence) -> DataFrame:
@@ -48,16 +48,11 @@ AMOUNT_PROBING = Rule(4, "amount_probing", _amount_probes)
 BUILT_IN_RULES = (BAD_PASSPORT, EXPIRED_ACCOUNT, CITY_HOP, AMOUNT_PROBING)
 
 
-def with_stored_holders(evidence: Evidence) -> Evidence:
-    """Join cards, accounts and clients once, where several rules or batches would each do it again."""
-    columns = ["card_key", "account_num", "valid_to", "client_id", "passport_valid_to", *CONTACT]
-    return replace(evidence, holders=materialize(evidence.holders.select(*columns)))
-
-
 def find_alerts(evidence: Evidence, rules: Sequence[Rule] = BUILT_IN_RULES) -> DataFrame:
     """The hits of all rules, labelled. An operation that breaks several rules appears under each."""
+    found = run_together(evidence.operations.sparkSession, *(partial(rule.find, evidence) for rule in rules))
     labelled = [
-        rule.find(evidence).withColumns({"rule_id": F.lit(rule.rule_id), "event_type": F.lit(rule.event_type)})
-        for rule in rules
+        hits.withColumns({"rule_id": F.lit(rule.rule_id), "event_type": F.lit(rule.event_type)})
+        for rule, hits in zip(rules, found)
     ]
     return reduce(DataFrame.unionByName, labelled).select(*ALERT.names)

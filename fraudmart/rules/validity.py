@@ -4,10 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.functions.times import last_run_day, latest_day_up_to
-from fraudmart.history.dimensions import BLACKLIST, CLIENTS, read_current, read_snapshots
+from fraudmart.history.dimensions import BLACKLIST, CLIENTS, read_snapshots
 from fraudmart.operators.skew import lookup
 from fraudmart.operators.snapshots import distinct_days, greatest_per_key
-from fraudmart.rules.evidence import CONTACT, as_hits, read_holders, read_operations, with_blacklist_flag
+from fraudmart.rules.evidence import (
+    CONTACT,
+    as_hits,
+    on_suspect_cards,
+    read_flagged_holders,
+    read_holders,
+    read_operations,
+    with_blacklist_flag,
+)
 
 
 def is_expired(valid_to: str) -> Column:
@@ -20,15 +28,14 @@ def ends_before_last(valid_to: str, operations: DataFrame) -> Column:
     return F.col(valid_to) < operations.select(F.max("trans_date")).scalar()
 
 
-def bad_passport_hits(operations: DataFrame, holders: DataFrame, blacklist: DataFrame) -> DataFrame:
-    """Operations of clients whose passport had expired by then, or is on the blacklist now."""
+def bad_passport_hits(operations: DataFrame, holders: DataFrame) -> DataFrame:
+    """Operations of holders whose passport had expired by then, or is ``blacklisted`` now."""
     suspects = (
-        with_blacklist_flag(holders, blacklist)
-        .where(F.col("blacklisted") | ends_before_last("passport_valid_to", operations))
+        holders.where(F.col("blacklisted") | ends_before_last("passport_valid_to", operations))
         .groupBy("card_key", *CONTACT, "blacklisted")
         .agg(F.min("passport_valid_to").alias("passport_valid_to"))
     )
-    matches = lookup(operations, suspects, "card_key")
+    matches = on_suspect_cards(operations, suspects)
     return as_hits(matches.where(F.col("blacklisted") | is_expired("passport_valid_to")))
 
 
@@ -39,7 +46,7 @@ def expired_account_hits(operations: DataFrame, holders: DataFrame) -> DataFrame
         .groupBy("card_key", *CONTACT)
         .agg(F.min("valid_to").alias("valid_to"))
     )
-    return as_hits(lookup(operations, suspects, "card_key").where(is_expired("valid_to")))
+    return as_hits(on_suspect_cards(operations, suspects).where(is_expired("valid_to")))
 
 
 def bad_passports_as_of(
@@ -59,11 +66,12 @@ def bad_passports_as_of(
     listings = blacklist.groupBy("passport_num", F.col("snapshot_date").alias("list_date")).agg(
         F.min("entry_dt").alias("entry_dt"), F.bool_or(F.col("entry_dt").isNull()).alias("undated")
     )
-    dated = operations.where("trans_date IS NOT NULL").withColumn("snapshot_date", _snapshot_in_force(clients))
-    matches = lookup(dated, suspects, ["card_key", "snapshot_date"])
+    in_force = {"snapshot_date": _snapshot_in_force(clients), "list_date": _snapshot_in_force(blacklist)}
+    dated = operations.where("trans_date IS NOT NULL").withColumns(in_force)
+    matches = on_suspect_cards(dated, suspects, "snapshot_date")
     is_listed = F.col("undated") | (F.col("entry_dt") <= F.to_date("trans_date"))
     return (
-        lookup(matches.withColumn("list_date", _snapshot_in_force(blacklist)), listings, ["passport_num", "list_date"], "left")
+        lookup(matches, listings, ["passport_num", "list_date"], "left")
         .select(
             "trans_id",
             F.col("trans_date").alias("event_dt"),
@@ -85,8 +93,7 @@ def _snapshot_in_force(snapshots: DataFrame) -> Column:
 
 def rule_bad_passport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule 1: operations made with an expired or blacklisted passport."""
-    blacklist = read_current(spark, data_dir, BLACKLIST)
-    return bad_passport_hits(read_operations(spark, data_dir), read_holders(spark, data_dir), blacklist)
+    return bad_passport_hits(read_operations(spark, data_dir), read_flagged_holders(spark, data_dir))
 
 
 def rule_expired_account(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,14 +28,14 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, cont
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     """The files below ``path`` as a landing table. Content is read only from the files a query keeps."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return _as_landing_table(files, Folder(spark, path).url)
+    return _as_landing_table(files, Folder(spark.sparkContext, path).url)
 
 
 def stream_landing_folder(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
     """The files that land below ``path``, as a stream."""
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     files = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(path)
-    return _as_landing_table(files, Folder(spark, path).url)
+    return _as_landing_table(files, Folder(spark.sparkContext, path).url)
 
 
 def route_files(files: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from zipfile import BadZipFile, ZipFile
 import pyarrow as pa
 
 # What a cut-off, encrypted or malformed workbook raises.
-UNREADABLE = (BadZipFile, zlib.error, EOFError, OSError, RuntimeError, ElementTree.ParseError, LookupError, ValueError)
+BROKEN_ARCHIVE = (BadZipFile, zlib.error, EOFError, OSError, RuntimeError)
+BROKEN_CONTENT = (ElementTree.ParseError, LookupError, ValueError, OverflowError)
 
 # A character that XML cannot hold is stored as _xHHHH_. Half a surrogate pair is no character.
 ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
@@ -38,13 +39,14 @@ def decode_workbooks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[
         for place in range(batch.num_rows):
             (file,) = batch.slice(place, 1).to_pylist()
             try:
-                rows = [{}, *sheet_rows(file.pop("content"), width)]
-            except UNREADABLE as error:
-                rows = [{"error": f"{type(error).__name__}: {error}"}]
-            yield pa.RecordBatch.from_pylist([file | row for row in rows], SHEET_ROW)
+                rows = [{}, *first_sheet_rows(file.pop("content"), width)]
+                decoded = pa.RecordBatch.from_pylist([file | row for row in rows], SHEET_ROW)
+            except (*BROKEN_ARCHIVE, *BROKEN_CONTENT) as error:
+                decoded = pa.RecordBatch.from_pylist([file | {"error": repr(error)}], SHEET_ROW)
+            yield decoded
 
 
-def sheet_rows(content: bytes, width: int) -> Iterator[dict]:
+def first_sheet_rows(content: bytes, width: int) -> Iterator[dict]:
     """The first ``width`` cells of each row that has a value there. Missing and empty cells are ``None``."""
     with ZipFile(io.BytesIO(content)) as archive:
         sheet, strings = _first_sheet_and_strings(archive)
@@ -52,7 +54,7 @@ def sheet_rows(content: bytes, width: int) -> Iterator[dict]:
         for row in _elements(archive, sheet, "row"):
             row_no = int(row.get("r", row_no + 1))
             cells, is_number, column = [None] * width, [False] * width, -1
-            for cell in row.iterfind("{*}c"):
+            for cell in _children(row, "c"):
                 column = _column_index(cell.get("r")) if cell.get("r") else column + 1
                 if column < width:
                     cells[column] = _cell_text(cell, strings) or None
@@ -96,16 +98,21 @@ def _column_index(cell_name: str) -> int:
     return number - 1
 
 
+def _children(element: Element, tag: str) -> list[Element]:
+    """The children with this tag in the element's own namespace, which differs between flavours of the format."""
+    return element.findall(element.tag[: element.tag.rfind("}") + 1] + tag)
+
+
 def _cell_text(cell: Element, strings: list[str]) -> str:
     if cell.get("t") == "inlineStr":
-        return "".join(map(_rich_text, cell.iterfind("{*}is")))
-    value = cell.findtext("{*}v", "")
+        return "".join(map(_rich_text, _children(cell, "is")))
+    value = "".join(stored.text or "" for stored in _children(cell, "v"))
     return strings[int(value)] if value and cell.get("t") == "s" else _unescape(value)
 
 
 def _rich_text(item: Element) -> str:
-    pieces = item.findall("{*}t") + item.findall("{*}r/{*}t")
-    return "".join(_unescape(piece.text or "") for piece in pieces)
+    runs = [item, *_children(item, "r")]
+    return "".join(_unescape(piece.text or "") for run in runs for piece in _children(run, "t"))
 
 
 def _unescape(text: str) -> str:

@@ -1,16 +1,18 @@
 """The few file-system calls that Spark's readers and writers do not offer. They work on any Hadoop URL."""
 
-from pyspark.sql import SparkSession
+from uuid import uuid4
+
+from pyspark import SparkContext
 
 
 class Folder:
     """A folder on HDFS, an object store or, in local mode, the local disk."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        location = self._hadoop_path(path)
-        self._files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self.url: str = self._files.makeQualified(location).toString()
+    def __init__(self, context: SparkContext, path: str):
+        self._hadoop_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._location = self._hadoop_path(path)
+        self._files = self._location.getFileSystem(context._jsc.hadoopConfiguration())
+        self.url: str = self._files.makeQualified(self._location).toString()
 
     def glob(self, pattern: str) -> list[str]:
         """The matching paths, relative to this folder and in order."""
@@ -23,14 +25,18 @@ class Folder:
     def touch(self, name: str) -> None:
         self._files.create(self._child(name), False).close()
 
-    def make_temporary_folder(self, name: str) -> str:
-        """Create a new sub-folder that goes away when the application ends, and return its URL."""
-        child = self._child(name)
-        if self._files.exists(child):
-            raise FileExistsError(child.toString())
-        self._files.mkdirs(child)
-        self._files.deleteOnExit(child)
-        return child.toString()
-
     def _child(self, name: str):
         return self._hadoop_path(f"{self.url}/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A new folder below ``parent``, gone when the application ends. It is the only kind that is ever removed."""
+
+    def __init__(self, context: SparkContext, parent: str):
+        super().__init__(context, f"{parent}/fraudmart-{uuid4().hex}")
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)

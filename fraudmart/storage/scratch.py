@@ -1,19 +1,38 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudmart.storage.folders import Folder
+from fraudmart.storage.folders import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path that all executors can reach. What is written there lasts until the application ends."""
-    return f"{_own_folder(spark, _shared_folder(spark))}/{uuid4().hex}"
+    parent = _short_lived_folder.get() or _application_folder(spark.sparkContext, shared_folder(spark))
+    return f"{parent}/{uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch data of a block at its end, so that a stream that runs for months does not pile it up."""
+    folder = TemporaryFolder(spark.sparkContext, shared_folder(spark))
+    token = _short_lived_folder.set(folder.url)
+    try:
+        yield
+    finally:
+        _short_lived_folder.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -28,7 +47,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session without one is given a temporary folder."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
@@ -40,5 +60,5 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _own_folder(spark: SparkSession, shared_folder: str) -> str:
-    return Folder(spark, shared_folder).make_temporary_folder(f"fraudmart-{uuid4().hex}")
+def _application_folder(context: SparkContext, parent: str) -> str:
+    return TemporaryFolder(context, parent).url

@@ -26,13 +26,18 @@ WHOLE_TABLE = "table"
 SOME_PARTS = "parts"
 
 
+def grouped_by_part(rows: DataFrame, part: Column) -> DataFrame:
+    """Bring each part's rows together in tasks of even size, so that not every task writes a file to every part."""
+    return rows.withColumn("_part", part).hint("rebalance", "_part").drop("_part")
+
+
 class Table:
     """Rows of a fixed schema in named parts. A table that was never written exists and is empty."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.schema = schema
-        self._folder = Folder(spark, path)
+        self._folder = Folder(spark.sparkContext, path)
 
     def read(self, wanted: Callable[[str], bool] | None = None) -> DataFrame:
         """The rows as they stand now, or those of the parts whose name is ``wanted``. Later writes don't show."""

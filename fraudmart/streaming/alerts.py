@@ -1,21 +1,20 @@
 """The fraud rules on a live feed. They run the batch rules' own code on what each micro-batch can affect."""
 
 from collections.abc import Callable, Iterable
-from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fraudmart.history.dimensions import BLACKLIST, TERMINALS, read_current
+from fraudmart.history.dimensions import TERMINALS, read_current
 from fraudmart.operators.conform import conform_by_name
 from fraudmart.operators.skew import absent_from, lookup
 from fraudmart.operators.snapshots import distinct_days
 from fraudmart.rules.city_hop import HOP_LIMIT, hops, visits, with_neighbours
-from fraudmart.rules.evidence import Evidence, as_operations, read_holders
+from fraudmart.rules.evidence import Evidence, as_operations, read_flagged_holders, read_holders
 from fraudmart.rules.probing import PROBING_SPAN, attempts, successful_probes
-from fraudmart.rules.rulebook import BAD_PASSPORT, EXPIRED_ACCOUNT, find_alerts, with_stored_holders
+from fraudmart.rules.rulebook import BAD_PASSPORT, EXPIRED_ACCOUNT, find_alerts
 from fraudmart.schemas import LISTING
 from fraudmart.session import run_together
 from fraudmart.sources.tables import stream_table
@@ -27,17 +26,16 @@ LISTING_REACH_DAYS = 3
 
 
 def start_validity_alerts(
-    warehouse: Warehouse, transactions: DataFrame, holders: DataFrame, blacklist: DataFrame, every: str | None = None
+    warehouse: Warehouse, transactions: DataFrame, holders: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Append the hits of rules 1 and 2 to ``validity_alerts``, each once however often its operation is sent."""
-    evidence = with_stored_holders(Evidence(as_operations(transactions), holders, blacklist=blacklist))
+    stored_holders = materialize(holders)
     alerts = DailyTable(warehouse, "validity_alerts", "event_dt")
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        found = find_alerts(replace(evidence, operations=batch), [BAD_PASSPORT, EXPIRED_ACCOUNT])
-        alerts.append_unseen(found, batch_id)
+        alerts.append_unseen(find_alerts(Evidence(batch, stored_holders), [BAD_PASSPORT, EXPIRED_ACCOUNT]), batch_id)
 
-    operations = evidence.operations.select("card_key", "trans_id", "trans_date")
+    operations = as_operations(transactions).select("card_key", "trans_id", "trans_date")
     return start(warehouse, "validity_alerts", operations, judge, every)
 
 
@@ -147,8 +145,7 @@ def stream_validity_alerts(spark: SparkSession, data_dir: str, warehouse_dir: st
     """Raise passport and account alerts, rules 1 and 2, as transactions arrive."""
     warehouse = Warehouse(spark, warehouse_dir)
     transactions = stream_table(spark, data_dir, "card_transactions")
-    holders, blacklist = read_holders(spark, data_dir), read_current(spark, data_dir, BLACKLIST)
-    start_validity_alerts(warehouse, transactions, holders, blacklist).awaitTermination()
+    start_validity_alerts(warehouse, transactions, read_flagged_holders(spark, data_dir)).awaitTermination()
     return warehouse.table("validity_alerts").read()
 
 

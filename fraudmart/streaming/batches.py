@@ -14,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fraudmart.operators.skew import absent_from
 from fraudmart.operators.snapshots import distinct_days
-from fraudmart.storage.scratch import materialize
+from fraudmart.storage.scratch import materialize, short_lived_scratch
+from fraudmart.storage.table import grouped_by_part
 from fraudmart.warehouse import Warehouse
 
 TIMELY_DAYS = 3
@@ -31,8 +32,13 @@ def start(
     It runs a batch ``every`` interval, such as ``"5 minutes"``. Without one it works off what has
     arrived and stops.
     """
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(warehouse.spark):
+            handle(batch, batch_id)
+
     checkpoint = f"{warehouse.root}/checkpoints/{name}"
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
@@ -79,8 +85,8 @@ class DailyTable:
         done = f"done_{batch_id}"
         if done not in self._table.parts():
             replaced = [name for name, day, _ in self._parts() if day in days]
-            by_day = rows.withColumn("_day", self.day).hint("rebalance", "_day")
-            self._table.overwrite_parts(by_day, F.concat_ws("_", "_day", F.lit(batch_id)), [*replaced, done])
+            part = F.concat_ws("_", self.day, F.lit(batch_id))
+            self._table.overwrite_parts(grouped_by_part(rows, self.day), part, [*replaced, done])
 
     def _parts(self) -> list[tuple[str, date, int]]:
         names = [(name, *name.split("_")) for name in self._table.parts()]

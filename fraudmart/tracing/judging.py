@@ -18,7 +18,7 @@ from fraudmart.rules.evidence import (
     with_blacklist_flag,
     with_city,
 )
-from fraudmart.rules.rulebook import EXPIRED_ACCOUNT, find_alerts, with_stored_holders
+from fraudmart.rules.rulebook import EXPIRED_ACCOUNT, find_alerts
 from fraudmart.rules.validity import is_expired
 from fraudmart.sources.tables import read_table
 from fraudmart.warehouse import Warehouse
@@ -89,7 +89,7 @@ def expired_account_report_rows(spark: SparkSession, data_dir: str) -> DataFrame
 
 def unpublished_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the report: the hits of all four rules together, with nothing published."""
-    return find_alerts(with_stored_holders(read_evidence(spark, data_dir)))
+    return find_alerts(read_evidence(spark, data_dir).prepared())
 
 
 def report_after_two_runs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

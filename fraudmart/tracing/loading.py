@@ -68,12 +68,9 @@ def client_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivered day: when its run starts versions, when it ends old ones, and until when new ones last."""
     started = run_time(F.col("file_date"))
-    return (
-        read_table(spark, data_dir, "card_transactions")
-        .groupBy("file_date")
-        .agg(F.count("*").alias("operations"))
-        .withColumns({"run_at": started, "closes_at": started - VERSION_GAP, "open_until": iso_text(moment(END_OF_TIME))})
-    )
+    times = {"run_at": started, "closes_at": started - VERSION_GAP, "open_until": iso_text(moment(END_OF_TIME))}
+    days = read_table(spark, data_dir, "card_transactions").groupBy("file_date")
+    return days.agg(F.count("*").alias("operations")).withColumns(times)
 
 
 def day_first_times(spark: SparkSession, data_dir: str) -> DataFrame:
