@@ -38,10 +38,13 @@ class History:
         versions = self.table.read_parts([OPEN_PART])
         return versions.where(scd2.is_open() & (F.col("deleted_flg") == 0)).select(*self.dimension.schema.names)
 
+    def since_run(self, day: date) -> DataFrame:
+        """At least the versions that were still valid at the run of ``day``. Most older ones are not read."""
+        return self.table.read(lambda part: part == OPEN_PART or part > day.isoformat())
+
     def after_run(self, day: date) -> DataFrame:
-        """What :meth:`current` gave right after the run of ``day``. Versions closed earlier are not read."""
-        versions = self.table.read(lambda part: part == OPEN_PART or part > day.isoformat())
-        return scd2.live_at(versions, run_time(day)).select(*self.dimension.schema.names)
+        """What :meth:`current` gave right after the run of ``day``."""
+        return scd2.live_at(self.since_run(day), run_time(day)).select(*self.dimension.schema.names)
 
     def runs(self) -> list[date]:
         """The days that have been merged, in order."""

@@ -144,17 +144,14 @@ def rejected_rows(snapshots: DataFrame, dimension: Dimension) -> DataFrame:
     """The snapshot rows that a merge sets aside, with a ``reason`` and their number of ``copies``."""
     keys = [dimension.key, "snapshot_date"]
     values = F.struct(*dimension.tracked)
-    contested = snapshots.groupBy(*keys).count().where("count > 1").drop("count")
-    variants = lookup(snapshots, contested, keys).groupBy(*snapshots.columns).count()
-    winners = variants.groupBy(*keys).agg(F.max(values).alias("winner"))
-    wins = values == F.col("winner")
-    losers = lookup(variants, winners, keys).select(
-        *snapshots.columns,
-        F.when(wins, "repeat").otherwise("conflict").alias("reason"),
-        (F.col("count") - wins.cast("long")).alias("copies"),
+    tallies = snapshots.groupBy(*keys).agg(F.max(values).alias("winner"), F.count("*").alias("rivals"))
+    contested = lookup(snapshots, tallies.where("rivals > 1"), keys).select(
+        *snapshots.columns, F.when(values == F.col("winner"), "repeat").otherwise("conflict").alias("reason")
     )
     keyless = snapshots.where(F.col(dimension.key).isNull()).withColumn("reason", F.lit("null_key"))
-    return losers.where("copies > 0").unionByName(keyless.groupBy(*keyless.columns).agg(F.count("*").alias("copies")))
+    all_but_the_winner = F.expr("count(*) - int(reason = 'repeat')")
+    counted = contested.unionByName(keyless).groupBy(*contested.columns).agg(all_but_the_winner.alias("copies"))
+    return counted.where("copies > 0")
 
 
 def validity_as_text(history: DataFrame) -> DataFrame:

@@ -17,8 +17,8 @@ from fraudmart.operators.scd2 import Dimension
 from fraudmart.operators.skew import absent_from
 from fraudmart.operators.snapshots import distinct_days, value_rows
 from fraudmart.plans.loads import as_facts, refresh
-from fraudmart.plans.report import ALERT_IDENTITY, judge_day, publish_days
-from fraudmart.rules.rulebook import BUILT_IN_RULES, Rule
+from fraudmart.plans.report import ALERT_IDENTITY, publish_days, stored_evidence
+from fraudmart.rules.rulebook import BUILT_IN_RULES, Rule, find_alerts
 from fraudmart.session import run_together
 from fraudmart.sources.tables import read_export, read_table
 from fraudmart.warehouse import Warehouse
@@ -90,8 +90,8 @@ def daily_replay(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 def retractions(warehouse: Warehouse, rules: Sequence[Rule] = BUILT_IN_RULES) -> DataFrame:
     """The published alerts that the latest finished run no longer finds. The report itself stays as it is."""
     report = warehouse.table("fraud_report").read()
-    days = warehouse.finished_days()
-    return absent_from(report, judge_day(warehouse, days[-1], rules), ALERT_IDENTITY) if days else report.limit(0)
+    evidence = stored_evidence(warehouse, max(warehouse.finished_days(), default=date.max))
+    return absent_from(report, find_alerts(evidence.prepared(), rules), ALERT_IDENTITY)
 
 
 def report_retractions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

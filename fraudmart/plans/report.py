@@ -1,6 +1,7 @@
 """Publishing the rules' hits to the fraud report."""
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from fraudmart.functions.times import run_time
 from fraudmart.history.dimensions import BLACKLIST, CLIENTS, TERMINALS
 from fraudmart.operators.skew import absent_from
+from fraudmart.plans.backlog import operations_by_run
 from fraudmart.rules.evidence import Evidence, as_operations, card_holders, read_evidence, with_blacklist_flag
 from fraudmart.rules.rulebook import BUILT_IN_RULES, Rule, find_alerts
 from fraudmart.session import run_together
@@ -19,6 +21,8 @@ from fraudmart.warehouse import Warehouse
 # An alert stays the same one when the client's name, phone or passport changes.
 ALERT_IDENTITY = ("trans_id", "event_dt", "rule_id")
 DAYS_JUDGED_TOGETHER = 4
+# From this many days on, working out what each run must look at costs less than letting it look at everything.
+LONG_BACKLOG = 6
 
 
 def as_report_rows(alerts: DataFrame, day: date | None) -> DataFrame:
@@ -43,19 +47,22 @@ def stored_evidence(warehouse: Warehouse, day: date) -> Evidence:
     )
 
 
-def judge_day(warehouse: Warehouse, day: date, rules: Sequence[Rule] = BUILT_IN_RULES) -> DataFrame:
-    """The alerts on all transactions loaded up to ``day``: a new listing or a late row can incriminate old ones."""
-    return find_alerts(stored_evidence(warehouse, day).prepared(), rules)
-
-
 def publish_days(warehouse: Warehouse, days: Sequence[date], rules: Sequence[Rule] = BUILT_IN_RULES) -> Iterator[date]:
     """Judge and publish loaded days in order, yielding each one as soon as its alerts are stored.
 
-    Only publishing depends on the days before, so a backlog is judged several days at a time.
+    A day answers for all transactions up to it, since a new listing or a late row can incriminate old
+    ones. Only publishing depends on the days before, so a backlog is judged several days at a time.
     """
+    reaches = [rule.reach for rule in rules]
+    narrowed = None
+    if len(days) >= LONG_BACKLOG and None not in reaches:
+        narrowed = operations_by_run(warehouse, stored_evidence(warehouse, days[-1]).operations, days, max(reaches))
 
     def judge(day: date) -> DataFrame:
-        alerts = judge_day(warehouse, day, rules)
+        evidence = stored_evidence(warehouse, day)
+        if narrowed is not None:
+            evidence = replace(evidence, operations=narrowed.where(F.col("run_no") == days.index(day) + 1))
+        alerts = find_alerts(evidence.prepared(), rules)
         return materialize(alerts) if len(days) > 1 else alerts
 
     for start in range(0, len(days), DAYS_JUDGED_TOGETHER):

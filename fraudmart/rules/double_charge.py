@@ -29,7 +29,7 @@ def double_charges(evidence: Evidence, limit: timedelta = REPEAT_LIMIT) -> DataF
     return hits_for_holders(repeats, evidence.holders)
 
 
-DOUBLE_CHARGE = Rule(5, "double_charge", double_charges)
+DOUBLE_CHARGE = Rule(5, "double_charge", double_charges, reach=REPEAT_LIMIT)
 
 
 def rule_double_charge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,14 +61,15 @@ def account_owners(accounts: DataFrame) -> DataFrame:
     return named.groupBy("account_num", "valid_to", "client_id").agg(F.count("*").alias("account_copies"))
 
 
-def card_holders(cards: DataFrame, accounts: DataFrame, clients: DataFrame) -> DataFrame:
-    """One row per distinct way from a card to a row of ``clients``, with all of the client's columns and ``fio``.
-
-    Repeated card and account rows are counted in ``copies`` rather than multiplied out.
-    """
+def card_owners(cards: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The distinct ways from a card to a ``client_id``. Repeated rows are counted in ``copies``, not multiplied out."""
     owned = lookup(card_accounts(cards), account_owners(accounts), "account_num")
-    holders = lookup(owned, clients.select("*", full_name()), "client_id")
-    return holders.withColumn("copies", F.expr("card_copies * account_copies")).drop("card_copies", "account_copies")
+    return owned.withColumn("copies", F.expr("card_copies * account_copies")).drop("card_copies", "account_copies")
+
+
+def card_holders(cards: DataFrame, accounts: DataFrame, clients: DataFrame) -> DataFrame:
+    """:func:`card_owners` with all columns of the owner's row in ``clients``, and its ``fio``."""
+    return lookup(card_owners(cards, accounts), clients.select("*", full_name()), "client_id")
 
 
 def with_city(operations: DataFrame, terminals: DataFrame, how: str = "inner") -> DataFrame:
@@ -105,20 +106,15 @@ def hits_for_holders(flagged: DataFrame, holders: DataFrame) -> DataFrame:
 
 
 def enrich(evidence: Evidence) -> DataFrame:
-    """Each operation with its account, client, city and blacklist status. Operations without a client vanish."""
-    operations = evidence.operations.select("trans_id", "trans_date", "amt", "oper_result", "card_key", "terminal")
-    located = with_city(operations, evidence.terminals, "left")
-    return (
-        lookup(located, evidence.holders, "card_key")
-        .select(
-            *("trans_id", "trans_date", "amt", "oper_result", "card_key"),
-            *("account_num", "valid_to"),
-            *("client_id", "fio", "passport_num", "passport_valid_to", "phone"),
-            F.col("city").alias("terminal_city"),
-            "blacklisted",
-        )
-        .distinct()
-    )
+    """The distinct operations with account, client, city and blacklist status. Those without a client vanish.
+
+    Holders are distinct already, so repeats are removed while the rows are still narrow.
+    """
+    own = ["trans_id", "trans_date", "amt", "oper_result", "card_key"]
+    of_holder = ["account_num", "valid_to", "client_id", "fio", "passport_num", "passport_valid_to", "phone"]
+    located = with_city(evidence.operations, evidence.terminals, "left").selectExpr(*own, "city AS terminal_city")
+    matches = lookup(located.distinct(), evidence.holders, "card_key")
+    return matches.select(*own, *of_holder, "terminal_city", "blacklisted")
 
 
 def read_operations(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,14 +2,15 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudmart.rules.city_hop import card_journeys, hops
+from fraudmart.rules.city_hop import HOP_LIMIT, card_journeys, hops
 from fraudmart.rules.evidence import Evidence, hits_for_holders
-from fraudmart.rules.probing import successful_probes
+from fraudmart.rules.probing import PROBING_SPAN, successful_probes
 from fraudmart.rules.validity import bad_passport_hits, expired_account_hits
 from fraudmart.session import run_together
 from fraudmart.warehouse import ALERT
@@ -17,11 +18,16 @@ from fraudmart.warehouse import ALERT
 
 @dataclass(frozen=True)
 class Rule:
-    """``find`` returns the distinct (trans_id, event_dt, passport, fio, phone) that break the rule."""
+    """``find`` returns the distinct (trans_id, event_dt, passport, fio, phone) that break the rule.
+
+    ``reach`` is an optional promise that lets a backlog skip unchanged operations: each hit is proved by
+    a stretch of one card's operations no longer than this, whatever happened before and after it.
+    """
 
     rule_id: int
     event_type: str
     find: Callable[[Evidence], DataFrame]
+    reach: timedelta | None = None
 
 
 def _bad_passports(evidence: Evidence) -> DataFrame:
@@ -41,10 +47,10 @@ def _amount_probes(evidence: Evidence) -> DataFrame:
     return hits_for_holders(successful_probes(evidence.operations, evidence.hot_cards), evidence.holders)
 
 
-BAD_PASSPORT = Rule(1, "bad_passport", _bad_passports)
-EXPIRED_ACCOUNT = Rule(2, "expired_account", _expired_accounts)
-CITY_HOP = Rule(3, "city_hop", _city_hops)
-AMOUNT_PROBING = Rule(4, "amount_probing", _amount_probes)
+BAD_PASSPORT = Rule(1, "bad_passport", _bad_passports, reach=timedelta(0))
+EXPIRED_ACCOUNT = Rule(2, "expired_account", _expired_accounts, reach=timedelta(0))
+CITY_HOP = Rule(3, "city_hop", _city_hops, reach=HOP_LIMIT)
+AMOUNT_PROBING = Rule(4, "amount_probing", _amount_probes, reach=PROBING_SPAN)
 BUILT_IN_RULES = (BAD_PASSPORT, EXPIRED_ACCOUNT, CITY_HOP, AMOUNT_PROBING)
 
 

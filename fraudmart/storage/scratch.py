@@ -35,15 +35,15 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and read them back from Parquet.
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute ``rows`` once and read them back from Parquet, in one folder per value of ``partition_by``.
 
     Like a checkpoint this cuts the lineage. It also tells the optimizer the true size and lets each
     reader prune columns.
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(path)
 
 

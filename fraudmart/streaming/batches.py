@@ -2,7 +2,7 @@
 
 The jobs keep their state in warehouse tables, cut by day, and not behind a watermark. Files land days
 late and in any order, and a watermark would silently drop their rows. A batch reads and rewrites only
-the days that it touches, so its cost does not grow with the age of the stream.
+the days that it touches.
 """
 
 from collections.abc import Callable, Collection

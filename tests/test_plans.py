@@ -125,7 +125,11 @@ def test_the_command_line_lists_and_runs_jobs(spark, tmp_path, warehouse, messy_
     assert_matches_sql(warehouse.table("cards").read(), messy_bank, "load_cards")
 
 
-def test_a_backfill_resumes_and_refuses_to_go_back(spark, tmp_path, warehouse, messy_tables, stop_before_commit):
+def test_a_backfill_resumes_but_never_goes_back(
+    spark, tmp_path, warehouse, messy_tables, stop_before_commit, monkeypatch
+):
+    """Both attempts count as long backlogs here, so the narrowed runs meet the edge cases and a restart."""
+    monkeypatch.setattr("fraudmart.plans.report.LONG_BACKLOG", 2)
     folder = write_tables(tmp_path, **messy_tables)
     stop_before_commit("finished_runs", after_writes=2)
     with pytest.raises(InterruptedError):
@@ -139,6 +143,45 @@ def test_a_backfill_resumes_and_refuses_to_go_back(spark, tmp_path, warehouse, m
         daily_replay(spark, folder, warehouse.root)
 
 
+def test_a_long_backfill_reports_old_operations_on_the_day_that_incriminates_them(spark, tmp_path):
+    """All but one operation come on day 1, and each later day changes just one thing."""
+
+    def client(key: str, number: int) -> dict:
+        expiry = at(0) if key == "expires" and number >= 3 else None
+        return {"client_id": key, "passport_num": key, "passport_valid_to": expiry, "snapshot_date": day(number)}
+
+    def terminals(number: int, **cities: str | None) -> list[dict]:
+        return [{"terminal_id": key, "terminal_city": cities[key], "snapshot_date": day(number)} for key in cities]
+
+    people = ["listed", "expires", "moves", "vanishes", "late"]
+    folder = write_tables(
+        tmp_path,
+        cards=[{"card_num": key, "account_num": key} for key in people],
+        accounts=[{"account_num": key, "client": key} for key in people],
+        client_snapshots=[client(key, number) for key in people for number in (1, 3)],
+        blacklist_snapshots=[{"passport_num": "listed", "snapshot_date": day(2)}],
+        terminal_snapshots=[
+            *terminals(1, A="Alpha", B="Beta", MOVES="Alpha", VANISHES=None),
+            *terminals(4, A="Alpha", B="Beta", MOVES="Beta", VANISHES=None),
+            *terminals(7, A="Alpha", B="Beta", MOVES="Beta"),
+        ],
+        card_transactions=[
+            transaction(10, None, card_num="listed"),
+            transaction(20, at(1), card_num="expires"),
+            transaction(30, at(1, "11:30"), card_num="moves"),
+            transaction(31, at(1, "12:29"), card_num="moves", terminal="MOVES"),
+            transaction(40, at(1, "11:30"), card_num="vanishes"),
+            transaction(41, at(1, "11:40"), card_num="vanishes", terminal="VANISHES"),
+            transaction(42, at(1, "12:29"), card_num="vanishes", terminal="B"),
+            transaction(50, at(1, "11:30"), card_num="late", file_date=day(9)),
+            transaction(51, at(1, "12:29"), card_num="late", terminal="B"),
+        ],
+    )
+    reported_on = {10: 2, 20: 3, 30: 4, 31: 4, 40: 7, 42: 7, 50: 9, 51: 9}
+    expected = [(trans_id, at(number, "22:00")) for trans_id, number in reported_on.items()]
+    assert rows(daily_replay(spark, folder), "trans_id", "report_dt") == expected
+
+
 @pytest.mark.parametrize(
     "job",
     [

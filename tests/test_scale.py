@@ -14,9 +14,13 @@ from fraudmart.history.maintenance import history_integrity_audit
 from fraudmart.history.point_in_time import active_terminals_by_day, enrich_terminal_as_of
 from fraudmart.models.anomalies import amount_outliers
 from fraudmart.operators.skew import lookup
+from fraudmart.operators.snapshots import distinct_days
+from fraudmart.plans.backfill import store_transactions
+from fraudmart.plans.backlog import operations_by_run
 from fraudmart.plans.legacy import daily_replay_compat
+from fraudmart.plans.report import stored_evidence
 from fraudmart.quality.deliveries import feed_delivery_check
-from fraudmart.rules.city_hop import hops, with_neighbours
+from fraudmart.rules.city_hop import HOP_LIMIT, hops, with_neighbours
 from fraudmart.rules.evidence import enrich_transactions, read_operations
 from fraudmart.rules.probing import (
     PROBING_DECLINES,
@@ -27,6 +31,7 @@ from fraudmart.rules.probing import (
     probing_chains,
 )
 from fraudmart.rules.validity import rule_bad_passport_as_of, rule_expired_account
+from fraudmart.sources.tables import read_table
 from fraudmart.tracing.judging import unpublished_alerts
 from fraudmart.tracing.loading import parsed_transactions
 from tests.support import values
@@ -114,3 +119,12 @@ def test_scans_read_only_what_is_needed(spark, bank, as_if_large):
 def test_rule_4_sorts_only_the_attempts_near_several_declines(spark, bank):
     tries = attempts(read_operations(spark, bank))
     assert near_declines(tries, PROBING_DECLINES, PROBING_SPAN).count() < tries.count() / 10
+
+
+def test_a_backlog_judges_each_operation_about_once(spark, bank, warehouse):
+    transactions = read_table(spark, bank, "card_transactions")
+    days = distinct_days(transactions, "file_date")
+    store_transactions(warehouse, transactions, days)
+    judged = operations_by_run(warehouse, stored_evidence(warehouse, days[-1]).operations, days, HOP_LIMIT)
+    assert len(days) == 7
+    assert judged.count() < 1.3 * transactions.count()
