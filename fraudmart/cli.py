@@ -5,6 +5,7 @@ import inspect
 import logging
 import os
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,12 +40,18 @@ def _parser() -> argparse.ArgumentParser:
     nightly.add_argument("--warehouse", required=True, help="the folder that holds the warehouse")
     nightly.add_argument("--schema", help="the database schema of the tables cards, accounts and clients")
     nightly.add_argument("--connections", type=int, default=8, help="database connections per table")
+    nightly.add_argument(
+        "--until",
+        type=date.fromisoformat,
+        default=date.today(),
+        help="the last night to run, by default today's, so that a misdated file cannot finish a future night",
+    )
     nightly.set_defaults(command=_nightly)
 
     ingest = commands.add_parser("ingest", help="load transaction files as they land, each once")
     ingest.add_argument("--landing", required=True, help="the folder in which the branches' files land")
     ingest.add_argument("--warehouse", required=True, help="the folder that holds the warehouse")
-    ingest.add_argument("--every", help="keep running and look this often, such as '5 minutes'")
+    ingest.add_argument("--every", help="keep running and look this often, such as '1 hour'")
     ingest.set_defaults(command=_ingest)
 
     run = commands.add_parser("run", help="run one job over a folder of source tables")
@@ -61,7 +68,8 @@ def _parser() -> argparse.ArgumentParser:
 def _nightly(options: argparse.Namespace) -> None:
     spark = build_session("fraudmart nightly")
     sources = {name: _source_table(spark, options, name) for name in SOURCE_KEYS}
-    run_nights(Warehouse(spark, options.warehouse), read_landing_folder(spark, options.landing), **sources)
+    landing = read_landing_folder(spark, options.landing)
+    run_nights(Warehouse(spark, options.warehouse), landing, **sources, until=options.until)
 
 
 def _source_table(spark: SparkSession, options: argparse.Namespace, name: str) -> DataFrame:

@@ -60,6 +60,11 @@ def latest_day_up_to(day: Column, days: Sequence[date], default: date | None = N
     return F.when(day >= day_literal(days[middle]), later).otherwise(earlier)
 
 
+def first_run_after(time: Column, days: Sequence[date]) -> Column:
+    """The number of the first run strictly after ``time``, where the runs of the sorted ``days`` count from 1."""
+    return F.zeroifnull(day_number(latest_day_up_to(last_run_day(time), days), days)) + 1
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """The exact number of seconds from ``start`` to ``end``, fraction included."""
     return (end - start).cast("decimal(18,6)")

@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudmart.functions.times import RUN_TIME_OF_DAY, last_run_day, latest_day_up_to, moment, run_time
+from fraudmart.functions.times import RUN_TIME_OF_DAY, day_array, first_run_after, moment, run_time
 from fraudmart.operators import scd2
 from fraudmart.schemas import VALIDITY, schema
 from fraudmart.storage.table import Table
@@ -69,11 +69,8 @@ class History:
         if repeated:
             versions = scd2.undo_runs(versions, repeated)
         merged = scd2.merge_snapshots(versions, snapshots, self.dimension, days, legacy)
-
-        end = F.col("effective_to")
-        closing_run = latest_day_up_to(last_run_day(end + scd2.VERSION_GAP), days, default=days[0])
-        part = F.when(end >= run_time(days[-1]), OPEN_PART).otherwise(closing_run.cast("string"))
-        self.table.overwrite_parts(merged, part, touched)
+        closing_run = F.try_element_at(day_array(days), first_run_after(F.col("effective_to"), days))
+        self.table.overwrite_parts(merged, F.coalesce(closing_run.cast("string"), F.lit(OPEN_PART)), touched)
 
     def replace(self, versions: DataFrame, runs: Sequence[date] = ()) -> None:
         """Store ``versions``, such as a history taken over from another system, as the whole history.

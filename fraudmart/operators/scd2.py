@@ -121,8 +121,11 @@ def merge_snapshots(
     """The history after the nightly runs of ``days``.
 
     ``legacy`` reproduces two habits of older warehouses, for reconciling a migration: changes to or
-    from null are missed, and the tombstone of a returning key stays open.
+    from null are missed, and the tombstone of a returning key stays open. A missed change leaves the
+    live version behind the snapshots, so such days must go in one at a time.
     """
+    if legacy and len(days) > 1:
+        raise ValueError("a legacy merge takes one day at a time")
     changes = diff_snapshots(live_at(history, run_time(days[0])), snapshots, dimension, days, ignore_nulls=legacy)
     closing = changes.where(F.col("change_type") != NEW) if legacy else changes
     return close_versions(history, closing, dimension).unionByName(new_versions(changes, dimension))

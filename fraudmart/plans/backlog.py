@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudmart.functions.times import TICK, day_number, last_run_day, latest_day_up_to, time_slot
+from fraudmart.functions.times import TICK, first_run_after, time_slot
 from fraudmart.history.dimensions import BLACKLIST, CLIENTS, TERMINALS
 from fraudmart.operators.scd2 import Dimension
 from fraudmart.operators.skew import lookup
@@ -30,7 +30,7 @@ def operations_by_run(warehouse: Warehouse, operations: DataFrame, days: Sequenc
     longer than ``reach`` is then either complete or not there, so the rules find only true hits, and
     among them all that the run before could not. The first run gets everything loaded by then.
     """
-    loaded = operations.withColumn("loaded_in", _first_run_after(F.col("create_dt") - TICK, days))
+    loaded = operations.withColumn("loaded_in", first_run_after(F.col("create_dt") - TICK, days))
     terminals = _changes(warehouse, TERMINALS, days).withColumnRenamed("terminal_id", "terminal")
     causes = [
         loaded.withColumn("run_no", F.col("loaded_in")),
@@ -52,10 +52,6 @@ def operations_by_run(warehouse: Warehouse, operations: DataFrame, days: Sequenc
     return materialize(nearby.where("run_no >= loaded_in").select(*operations.columns, "run_no"), "run_no")
 
 
-def _first_run_after(time: Column, days: Sequence[date]) -> Column:
-    return F.zeroifnull(day_number(latest_day_up_to(last_run_day(time), days), days)) + 1
-
-
 def _changes(warehouse: Warehouse, dimension: Dimension, days: Sequence[date]) -> DataFrame:
     """The keys, with each ``run_no`` but the first, of which a version began or ended since the run before."""
     last_moments_before = F.array(F.col("effective_from") - TICK, "effective_to")
@@ -63,7 +59,7 @@ def _changes(warehouse: Warehouse, dimension: Dimension, days: Sequence[date]) -
         warehouse.history(dimension)
         .since_run(days[0])
         .select(dimension.key, F.explode(last_moments_before).alias("time"))
-        .select(dimension.key, _first_run_after(F.col("time"), days).alias("run_no"))
+        .select(dimension.key, first_run_after(F.col("time"), days).alias("run_no"))
         .where(F.col("run_no").between(2, len(days)))
         .distinct()
     )

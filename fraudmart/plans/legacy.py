@@ -73,10 +73,7 @@ def fraud_report_compat(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 
 def scd2_clients_compat(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The client history as the legacy warehouse keeps it: null changes are missed and tombstones stay open.
-
-    A missed change leaves the live version behind the snapshots, so the days go in one at a time.
-    """
+    """The client history as the legacy warehouse keeps it: null changes are missed and tombstones stay open."""
     history = Warehouse(spark, warehouse_dir).history(CLIENTS, prefix="legacy_")
     snapshots = read_snapshots(spark, data_dir, CLIENTS)
     for day in sorted(set(distinct_days(snapshots)) - set(history.runs())):

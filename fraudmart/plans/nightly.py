@@ -29,8 +29,9 @@ def run_nights(
     accounts: DataFrame,
     clients: DataFrame,
     rules: Sequence[Rule] = BUILT_IN_RULES,
+    until: date = date.max,
 ) -> list[date]:
-    """Run every night that has files in ``landing`` and is not finished yet, and return those nights.
+    """Run every night up to ``until`` that has files in ``landing`` and is not finished yet, and return those nights.
 
     All open nights are loaded together, in one pass over the files. Then each night in turn is judged
     on the warehouse as of that night, and its files are archived, which marks it as finished. Every step
@@ -41,7 +42,8 @@ def run_nights(
     that does so is left alone, as a newer snapshot replaces it.
     """
     finished = max(warehouse.finished_days(), default=date.min)
-    due = loadable_files(landing).where(F.col("file_date") > day_literal(finished))
+    file_date = F.col("file_date")
+    due = loadable_files(landing).where((file_date > day_literal(finished)) & (file_date <= day_literal(until)))
     nights = distinct_days(due, "file_date")
     if not nights:
         return []

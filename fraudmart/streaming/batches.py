@@ -1,8 +1,8 @@
 """What all streaming jobs share: starting a query, and tables that take each micro-batch exactly once.
 
-The jobs keep their state in warehouse tables, cut by day, and not behind a watermark. Files land days
-late and in any order, and a watermark would silently drop their rows. A batch reads and rewrites only
-the days that it touches.
+Jobs that must count every row keep their state in warehouse tables, cut by day, and not behind a
+watermark. Files land days late and in any order, and a watermark would silently drop their rows.
+A batch reads and rewrites only the days that it touches.
 """
 
 from collections.abc import Callable, Collection
@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fraudmart.operators.skew import absent_from
 from fraudmart.operators.snapshots import distinct_days
@@ -24,22 +24,25 @@ UNDATED = date(1900, 1, 1)
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def start(
-    warehouse: Warehouse, name: str, stream: DataFrame, handle: BatchHandler, every: str | None = None
-) -> StreamingQuery:
+def launch(warehouse: Warehouse, name: str, writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:
     """Start a job, or resume it from its checkpoint in the warehouse.
 
-    It runs a batch ``every`` interval, such as ``"5 minutes"``. Without one it works off what has
-    arrived and stops.
+    It runs a batch ``every`` interval, such as ``"1 hour"``. Without one it works off what has arrived and stops.
     """
+    writer = writer.option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
+def start(
+    warehouse: Warehouse, name: str, stream: DataFrame, handle: BatchHandler, every: str | None = None
+) -> StreamingQuery:
+    """:func:`launch` a job that hands each micro-batch and its id to ``handle``."""
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         with short_lived_scratch(warehouse.spark):
             handle(batch, batch_id)
 
-    checkpoint = f"{warehouse.root}/checkpoints/{name}"
-    writer = stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    return launch(warehouse, name, stream.writeStream.foreachBatch(run_batch), every)
 
 
 def is_timely() -> Column:
@@ -71,7 +74,7 @@ class DailyTable:
         return self._table.read_parts(name for name, _, batch in self._parts() if batch == batch_id)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        self.replace_days(rows, (), batch_id)
+        self._write_once(rows, batch_id, [], batch_id)
 
     def append_unseen(self, rows: DataFrame, batch_id: int) -> None:
         """Append those of the distinct ``rows`` that the table does not hold yet."""
@@ -81,11 +84,13 @@ class DailyTable:
         self.append(rows, batch_id)
 
     def replace_days(self, rows: DataFrame, days: Collection[date], batch_id: int) -> None:
-        """Replace all rows of ``days`` by ``rows``."""
+        """Replace all rows of ``days`` by ``rows``. They stem from many batches, and are filed under the first."""
+        self._write_once(rows, 0, [name for name, day, _ in self._parts() if day in days], batch_id)
+
+    def _write_once(self, rows: DataFrame, filed_under: int, replaced: list[str], batch_id: int) -> None:
         done = f"done_{batch_id}"
         if done not in self._table.parts():
-            replaced = [name for name, day, _ in self._parts() if day in days]
-            part = F.concat_ws("_", self.day, F.lit(batch_id))
+            part = F.concat_ws("_", self.day, F.lit(filed_under))
             self._table.overwrite_parts(grouped_by_part(rows, self.day), part, [*replaced, done])
 
     def _parts(self) -> list[tuple[str, date, int]]:

@@ -107,14 +107,14 @@ def test_the_command_line_runs_night_after_night_and_picks_up_a_late_file(spark,
 
     land_and_run(("north", 1, 10))
     land_and_run(("south", 1, 11), ("north", 2, 20))
-    land_and_run()
+    land_and_run(("misdated", 99_999, 30))
 
     warehouse.publish_views()
     assert rows(spark.table("transactions"), "trans_id", "file_date") == [(10, day(1)), (11, day(1)), (20, day(2))]
     reported = rows(spark.table("fraud_report"), "trans_id", "report_dt")
     assert reported == [(10, at(1, "22:00")), (11, at(2, "22:00")), (20, at(2, "22:00"))]
     assert spark.table("rejected_lines").count() == spark.table("archived_files").count() == 3
-    assert len(list((tmp_path / "landing").rglob("*.txt"))) == 3
+    assert len(list((tmp_path / "landing").rglob("*.txt"))) == 4
 
 
 def test_the_command_line_lists_and_runs_jobs(spark, tmp_path, warehouse, messy_bank, capsys):

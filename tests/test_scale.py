@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.analytics.identities import duplicate_clients
+from fraudmart.analytics.networks import card_terminal_edges, spread_risk
 from fraudmart.history.dimensions import CLIENTS, read_current
 from fraudmart.history.maintenance import history_integrity_audit
 from fraudmart.history.point_in_time import active_terminals_by_day, enrich_terminal_as_of
@@ -128,3 +129,14 @@ def test_a_backlog_judges_each_operation_about_once(spark, bank, warehouse):
     judged = operations_by_run(warehouse, stored_evidence(warehouse, days[-1]).operations, days, HOP_LIMIT)
     assert len(days) == 7
     assert judged.count() < 1.3 * transactions.count()
+
+
+def test_spreading_risk_reads_the_edges_no_more_often_for_more_passes(spark, bank, as_if_large):
+    edges = card_terminal_edges(read_operations(spark, bank))
+
+    def scans(passes: int) -> int:
+        risks = spread_risk(edges, edges.where("operations > 5"), passes)
+        risks.collect()
+        return plan_of(risks).split("\n+- == Initial Plan ==")[0].count("FileScan")
+
+    assert scans(5) == scans(3)

@@ -3,14 +3,13 @@
 from datetime import date, datetime
 from decimal import Decimal
 
-import duckdb
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.history.merges import scan_blacklist_xlsx, scan_terminals_xlsx
 from fraudmart.schemas import LANDED_FILE, TEXT, schema
-from fraudmart.sources.database import range_predicates, range_starts_query
+from fraudmart.sources.database import range_predicates, read_database_table
 from fraudmart.sources.landing import BLACKLIST_FEED, TERMINALS_FEED, loadable_files, read_landing_folder, route_files
 from fraudmart.sources.transaction_files import LINES_PER_BLOCK, bad_lines, good_rows, parse_lines, read_lines
 from fraudmart.sources.workbooks import decode_workbooks, sheet_rows
@@ -151,12 +150,21 @@ def test_a_landing_folder_is_read_without_opening_unwanted_files(spark, tmp_path
 
 
 @pytest.mark.parametrize("connections", [1, 4, 40])
-def test_database_key_ranges_cover_every_row_once(spark, connections):
-    keys = [None, "", "O'Neil", *["same"] * 9, *"abcdefgh"]
+def test_a_database_table_is_read_in_key_ranges_that_cover_every_row_once(spark, monkeypatch, connections):
+    """A view stands in for the database, and answers the queries that would go over JDBC."""
+    keys = [None, "", *["same"] * 9, *"abcdefgh"]
     frame(spark, schema(id=TEXT), zip(keys)).createOrReplaceTempView("source_rows")
-    cuts = [start for _, start in rows(spark.sql(range_starts_query("source_rows", "id", connections)))][1:]
-    with duckdb.connect() as database:
-        database.execute("CREATE TABLE source_rows AS SELECT unnest(?) AS id", [keys])
-        shares = [database.sql(f"FROM source_rows WHERE {where}").fetchall() for where in range_predicates("id", cuts)]
-    assert len(shares) == min(connections, len(keys) - 1)
-    assert in_order(row for share in shares for row in share) == in_order(zip(keys))
+    asked = []
+
+    def read_view(reader, url, table, predicates=("true",), properties=None) -> DataFrame:
+        asked.append((len(predicates), properties["preferTimestampNTZ"], properties["user"]))
+        return spark.sql(" UNION ALL ".join(f"SELECT * FROM {table} WHERE {where}" for where in predicates))
+
+    monkeypatch.setattr(type(spark.read), "jdbc", read_view)
+    table = read_database_table(spark, "jdbc:made-up", "source_rows", "id", connections, {"user": "made-up"})
+    assert rows(table) == in_order(zip(keys))
+    assert asked[-1] == (min(connections, len(keys) - 1), "true", "made-up")
+
+
+def test_a_quote_in_a_key_is_escaped():
+    assert range_predicates("id", ["O'Neil"]) == ["id < 'O''Neil' OR id IS NULL", "id >= 'O''Neil'"]

@@ -17,6 +17,7 @@ from fraudmart.streaming.alerts import (
     stream_validity_alerts,
 )
 from fraudmart.streaming.ingest import ingest_files_once, stream_dedup_transactions, stream_scd2_terminals
+from fraudmart.streaming.monitor import stream_decline_spikes
 from fraudmart.warehouse import Warehouse
 from tests.support import (
     assert_matches_sql,
@@ -106,6 +107,16 @@ def test_a_batch_rewrites_only_the_days_it_touches(spark, tmp_path, warehouse):
     assert first_files < set(deliver(transaction(2, at(2))).inputFiles())
 
 
+def test_a_spike_is_reported_once_when_its_hour_is_over(spark, tmp_path, warehouse):
+    clocks = ["02:05", "02:30", "02:55"]
+    declines = [transaction(n, at(3, clock), oper_result="REJECT") for n, clock in enumerate(clocks)]
+    misdated = transaction(7, at(90), file_date=day(3))
+    deliver = partial(feed, spark, stream_decline_spikes, tmp_path, warehouse)
+    assert rows(deliver(*declines[:2], misdated)) == []
+    assert rows(deliver(declines[2], transaction(8, at(3, "03:30")))) == [("A", at(3, "02:00"), 3, 3)]
+    assert rows(deliver(declines[0], transaction(9, at(3, "12:00")))) == [("A", at(3, "02:00"), 3, 3)]
+
+
 def test_untimely_rows_go_to_the_side_table(spark, tmp_path, warehouse):
     sent = [transaction(n, time, file_date=day(5)) for n, time in enumerate([None, at(1, "23:59"), at(2), at(6)])]
     assert values(feed(spark, stream_dedup_transactions, tmp_path, warehouse, *sent), "trans_id") == [2]
