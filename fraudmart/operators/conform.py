@@ -1,7 +1,7 @@
 """Fitting source rows to the warehouse's names and types."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 
 def conform_by_name(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -10,7 +10,8 @@ def conform_by_name(rows: DataFrame, schema: StructType) -> DataFrame:
     missing = [name for name in schema.names if name.lower() not in present]
     if missing:
         raise ValueError(f"the source lacks the columns {', '.join(missing)}")
-    return rows.selectExpr(*map(_conformed, schema))
+    casts = [f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
+    return without_empty_text(rows.selectExpr(*casts))
 
 
 def conform_by_position(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -22,7 +23,8 @@ def conform_by_position(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def without_empty_text(rows: DataFrame) -> DataFrame:
     """Turn empty text into null in every text column."""
-    return conform_by_name(rows, rows.schema)
+    columns = [f"nullif(`{name}`, '') AS `{name}`" if kind == "string" else f"`{name}`" for name, kind in rows.dtypes]
+    return rows.selectExpr(*columns)
 
 
 def filled(*columns: str) -> str:
@@ -33,10 +35,3 @@ def filled(*columns: str) -> str:
 def stamp_load_time(rows: DataFrame, loaded_at: Column) -> DataFrame:
     """Add the audit columns ``create_dt`` and ``update_dt``."""
     return rows.withColumns({"create_dt": loaded_at, "update_dt": loaded_at})
-
-
-def _conformed(field: StructField) -> str:
-    value = f"CAST(`{field.name}` AS {field.dataType.simpleString()})"
-    if isinstance(field.dataType, StringType):
-        value = f"nullif({value}, '')"
-    return f"{value} AS `{field.name}`"

@@ -12,6 +12,7 @@ from fraudmart.operators.conform import filled
 from fraudmart.operators.sequences import NEXT, PREVIOUS, Windows, per_key
 from fraudmart.operators.skew import hot_keys, lookup
 from fraudmart.rules.evidence import hits_for_holders, read_holders, read_operations, with_city
+from fraudmart.storage.scratch import materialize
 
 HOP_LIMIT = timedelta(hours=1)
 SWEEP_MINUTES = (5, 15, 30, 60, 120, 240)
@@ -103,7 +104,7 @@ def rule_city_hop(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_city_hop_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule 3 across all cards of a client, which also catches two cards used far apart."""
     operations = read_operations(spark, data_dir)
-    owners = read_holders(spark, data_dir).select("card_key", "client_id").distinct()
+    owners = materialize(read_holders(spark, data_dir).select("card_key", "client_id").distinct())
 
     def with_client(rows: DataFrame) -> DataFrame:
         return lookup(rows, owners, "card_key")

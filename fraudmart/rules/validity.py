@@ -30,23 +30,22 @@ def ends_before_last(valid_to: str, operations: DataFrame) -> Column:
 
 def bad_passport_hits(operations: DataFrame, holders: DataFrame) -> DataFrame:
     """Operations of holders whose passport had expired by then, or is ``blacklisted`` now."""
-    suspects = (
-        holders.where(F.col("blacklisted") | ends_before_last("passport_valid_to", operations))
-        .groupBy("card_key", *CONTACT, "blacklisted")
-        .agg(F.min("passport_valid_to").alias("passport_valid_to"))
-    )
-    matches = on_suspect_cards(operations, suspects)
-    return as_hits(matches.where(F.col("blacklisted") | is_expired("passport_valid_to")))
+    return _invalid_document_hits(operations, holders, "passport_valid_to", is_barred=F.col("blacklisted"))
 
 
 def expired_account_hits(operations: DataFrame, holders: DataFrame) -> DataFrame:
     """Operations on accounts whose contract had ended by then."""
+    return _invalid_document_hits(operations, holders, "valid_to", is_barred=F.lit(False))
+
+
+def _invalid_document_hits(operations: DataFrame, holders: DataFrame, valid_to: str, is_barred: Column) -> DataFrame:
+    """Both rules ask the same of the operations, so where those must be shuffled, one shuffle serves both."""
     suspects = (
-        holders.where(ends_before_last("valid_to", operations))
+        holders.where(is_barred | ends_before_last(valid_to, operations))
         .groupBy("card_key", *CONTACT)
-        .agg(F.min("valid_to").alias("valid_to"))
+        .agg(F.min(valid_to).alias("first_end"), F.bool_or(is_barred).alias("barred"))
     )
-    return as_hits(on_suspect_cards(operations, suspects).where(is_expired("valid_to")))
+    return as_hits(on_suspect_cards(operations, suspects).where(F.col("barred") | is_expired("first_end")))
 
 
 def bad_passports_as_of(

@@ -22,7 +22,7 @@ from fraudmart.plans.legacy import daily_replay_compat
 from fraudmart.plans.report import stored_evidence
 from fraudmart.quality.deliveries import feed_delivery_check
 from fraudmart.rules.city_hop import HOP_LIMIT, hops, with_neighbours
-from fraudmart.rules.evidence import enrich_transactions, read_operations
+from fraudmart.rules.evidence import enrich_transactions, read_evidence, read_operations
 from fraudmart.rules.probing import (
     PROBING_DECLINES,
     PROBING_SPAN,
@@ -31,6 +31,7 @@ from fraudmart.rules.probing import (
     near_declines,
     probing_chains,
 )
+from fraudmart.rules.rulebook import BAD_PASSPORT, EXPIRED_ACCOUNT, find_alerts
 from fraudmart.rules.validity import rule_bad_passport_as_of, rule_expired_account
 from fraudmart.sources.tables import read_table
 from fraudmart.tracing.judging import unpublished_alerts
@@ -44,6 +45,12 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def executed_plan(result: DataFrame) -> str:
+    """The plan as it finally ran, in which a shuffle that was reused appears only once."""
+    result.collect()
+    return plan_of(result).split("\n+- == Initial Plan ==")[0]
+
+
 def largest_share(result: DataFrame) -> float:
     """The share of all rows that the busiest task of the last stage produces."""
     counts = values(result.select("*", F.spark_partition_id().alias("task")).groupBy("task").count(), "count")
@@ -117,6 +124,11 @@ def test_scans_read_only_what_is_needed(spark, bank, as_if_large):
     assert needed in plan_of(rule_expired_account(spark, bank))
 
 
+def test_rules_1_and_2_share_one_shuffle_of_the_operations(spark, bank, as_if_large):
+    alerts = find_alerts(read_evidence(spark, bank), [BAD_PASSPORT, EXPIRED_ACCOUNT])
+    assert executed_plan(alerts).count("card_transactions.parquet") == 1
+
+
 def test_rule_4_sorts_only_the_attempts_near_several_declines(spark, bank):
     tries = attempts(read_operations(spark, bank))
     assert near_declines(tries, PROBING_DECLINES, PROBING_SPAN).count() < tries.count() / 10
@@ -135,8 +147,6 @@ def test_spreading_risk_reads_the_edges_no_more_often_for_more_passes(spark, ban
     edges = card_terminal_edges(read_operations(spark, bank))
 
     def scans(passes: int) -> int:
-        risks = spread_risk(edges, edges.where("operations > 5"), passes)
-        risks.collect()
-        return plan_of(risks).split("\n+- == Initial Plan ==")[0].count("FileScan")
+        return executed_plan(spread_risk(edges, edges.where("operations > 5"), passes)).count("FileScan")
 
     assert scans(5) == scans(3)
