@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.times import TICK, time_slot
 from fraudmart.history.dimensions import TERMINALS, read_current
-from fraudmart.operators.conform import filled
+from fraudmart.operators.joins import lookup
+from fraudmart.operators.rows import filled, value_rows
 from fraudmart.operators.sequences import SlicedWindows
 from fraudmart.operators.sessions import with_session_start
-from fraudmart.operators.skew import lookup
-from fraudmart.operators.snapshots import value_rows
 from fraudmart.plans.report import fraud_report
 from fraudmart.rules.evidence import read_operations
 from fraudmart.rules.rulebook import BUILT_IN_RULES, Rule

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fraudmart.functions.operations import is_accepted, total
 from fraudmart.functions.times import run_time
 from fraudmart.history.dimensions import BLACKLIST, CLIENTS, read_current, read_snapshots
-from fraudmart.operators.skew import lookup
+from fraudmart.operators.joins import lookup
 from fraudmart.rules.evidence import account_owners, card_accounts, card_holders, on_suspect_cards, read_operations
 from fraudmart.sources.tables import read_table
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.history.dimensions import BLACKLIST, CLIENTS, read_current, read_snapshots
-from fraudmart.operators.conform import filled
 from fraudmart.operators.graphs import connected_components, nearest_sources, shared_groups
-from fraudmart.operators.skew import lookup
+from fraudmart.operators.joins import lookup
+from fraudmart.operators.rows import filled
 from fraudmart.storage.scratch import materialize
 
 PLACEHOLDER_PHONE = "+0 000 000 0000"

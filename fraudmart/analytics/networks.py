@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.analytics.verdicts import confirmed_fraud
-from fraudmart.operators.conform import filled
-from fraudmart.operators.skew import lookup
+from fraudmart.operators.joins import lookup
+from fraudmart.operators.rows import filled
 from fraudmart.rules.evidence import read_operations
 from fraudmart.sources.tables import read_table
 from fraudmart.storage.scratch import materialize

@@ -1,7 +1,8 @@
 -- DuckDB counts edits in bytes, so one edit of a code point is spelt out here.
 -- uses: current_clients
 WITH people AS (
-    SELECT client_id, passport_num, date_of_birth, replace(lower(concat(last_name, first_name, patronymic)), ' ', '') AS name
+    SELECT client_id, passport_num, date_of_birth,
+           replace(lower(concat(last_name, first_name, patronymic)), ' ', '') AS name
     FROM current_clients
     WHERE last_name IS NOT NULL
 ), struck AS (

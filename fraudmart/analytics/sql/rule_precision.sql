@@ -3,7 +3,8 @@ WITH ids AS (
     SELECT *, count(*) OVER (PARTITION BY trans_id) AS rule_count
     FROM (SELECT DISTINCT trans_id, rule_id FROM fraud_report WHERE trans_id IS NOT NULL)
 ), fraud AS (
-    SELECT count(*) AS all_fraud FROM verdicts WHERE is_fraud = 1 AND trans_id IN (SELECT trans_id FROM card_transactions)
+    SELECT count(*) AS all_fraud FROM verdicts
+    WHERE is_fraud = 1 AND trans_id IN (SELECT trans_id FROM card_transactions)
 )
 SELECT rule_id, count(trans_id) AS flagged, count(*) FILTER (rule_count = 1) AS only_this_rule,
        count(is_fraud) AS reviewed, count(*) FILTER (is_fraud = 1) AS confirmed,

@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudmart.operators.conform import filled
-from fraudmart.operators.skew import lookup
-from fraudmart.operators.snapshots import greatest_per_key, value_rows
+from fraudmart.operators.joins import lookup
+from fraudmart.operators.rows import filled, greatest_per_key, value_rows
 from fraudmart.plans.report import fraud_report
 from fraudmart.rules.evidence import read_operations
 from fraudmart.rules.rulebook import BUILT_IN_RULES, Rule

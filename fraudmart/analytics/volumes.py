@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.operations import accepted_total, activity_counts, activity_sums
 from fraudmart.history.dimensions import TERMINALS, read_current
-from fraudmart.operators.conform import filled
+from fraudmart.operators.rows import filled
 from fraudmart.rules.evidence import read_operations, with_city
 from fraudmart.schemas import AMOUNT
 from fraudmart.warehouse import Warehouse

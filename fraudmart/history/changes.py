@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.times import day_array, day_number, iso_text, latest_day_up_to
 from fraudmart.history.dimensions import BLACKLIST, CLIENTS, DIMENSIONS, read_snapshots
+from fraudmart.operators.joins import lookup
+from fraudmart.operators.rows import greatest_per_key, value_rows
 from fraudmart.operators.scd2 import DELETED, NEW, UPDATED, Dimension, diff_snapshots
-from fraudmart.operators.skew import lookup
-from fraudmart.operators.snapshots import distinct_days, greatest_per_key, value_rows
+from fraudmart.operators.snapshots import distinct_days
 from fraudmart.schemas import TEXT
 
 MASS_DELETION_PERCENT = 10

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudmart.operators.conform import conform_by_name
+from fraudmart.operators.rows import greatest_per_key
 from fraudmart.operators.scd2 import Dimension
-from fraudmart.operators.snapshots import greatest_per_key, latest_snapshot
+from fraudmart.operators.snapshots import latest_snapshot
 from fraudmart.schemas import CLIENT, DATE, LISTING, TERMINAL, schema
 from fraudmart.sources.tables import read_table
 

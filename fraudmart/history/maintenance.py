@@ -9,10 +9,10 @@ from fraudmart.functions.times import END_OF_TIME, moment
 from fraudmart.history.dimensions import TERMINALS
 from fraudmart.history.merges import adopt_terminal_history
 from fraudmart.operators.conform import without_empty_text
+from fraudmart.operators.joins import absent_from
+from fraudmart.operators.rows import greatest_per_key
 from fraudmart.operators.scd2 import VERSION_GAP, Dimension, is_open, validity_as_text
 from fraudmart.operators.sequences import NEXT, PREVIOUS, Windows, per_key
-from fraudmart.operators.skew import absent_from
-from fraudmart.operators.snapshots import greatest_per_key
 from fraudmart.sources.tables import read_table
 from fraudmart.warehouse import Warehouse
 

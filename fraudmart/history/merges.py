@@ -32,7 +32,7 @@ def merge_snapshots(
     days = distinct_days(snapshots) if days is None else days
     if days:
         history = warehouse.history(dimension)
-        history.repeated_runs(days)
+        history.refuse_stale(days)
         staged = conform_snapshots(snapshots.where(is_one_of("snapshot_date", days)), dimension)
         quarantine = warehouse.table(f"rejected_{dimension.name}")
         run_together(

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from fraudmart.functions.times import TICK, last_run_day, latest_day_up_to, moment, run_time
 from fraudmart.history.dimensions import TERMINALS, read_snapshots
 from fraudmart.operators.conform import without_empty_text
+from fraudmart.operators.joins import lookup
 from fraudmart.operators.scd2 import live_at
-from fraudmart.operators.skew import lookup
 from fraudmart.operators.snapshots import distinct_days
 from fraudmart.sources.tables import read_table
 

@@ -1,7 +1,8 @@
 -- uses: daily_clients
 WITH days AS (
     SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS day_no,
-           (SELECT max(b.snapshot_date) FROM blacklist_snapshots b WHERE b.snapshot_date <= c.snapshot_date) AS list_date
+           (SELECT max(b.snapshot_date) FROM blacklist_snapshots b WHERE b.snapshot_date <= c.snapshot_date)
+               AS list_date
     FROM (SELECT DISTINCT snapshot_date FROM client_snapshots) c
 ), listed AS (
     SELECT client_id, passport_num, snapshot_date,

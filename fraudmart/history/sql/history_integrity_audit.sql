@@ -3,7 +3,8 @@ WITH marked AS (
     FROM terminal_history
     WHERE terminal_id <> ''
 ), ordered AS (
-    SELECT *, lag(effective_to) OVER (PARTITION BY terminal_id, complete ORDER BY effective_from, effective_to) AS last_end
+    SELECT *, lag(effective_to) OVER (PARTITION BY terminal_id, complete ORDER BY effective_from, effective_to)
+              AS last_end
     FROM marked
 )
 SELECT terminal_id, count(*) AS versions, count(*) FILTER (NOT complete) AS incomplete,

@@ -1,4 +1,5 @@
--- uses: history_after_closing, inserted_versions, inserted_tombstones
-SELECT * FROM history_after_closing
-UNION ALL SELECT * FROM inserted_versions
-UNION ALL SELECT * FROM inserted_tombstones
+-- uses: closed_old_versions, snapshot_diff, first_merge_time
+SELECT * FROM closed_old_versions
+UNION ALL
+SELECT COLUMNS('^terminal_'), run_at::VARCHAR, '9999-12-31 23:59:59', (change_type = 'deleted')::INT
+FROM snapshot_diff, first_merge_time

@@ -4,7 +4,8 @@ WITH days AS (
     FROM (SELECT DISTINCT snapshot_date FROM client_snapshots)
 ), states AS (
     SELECT client_id, snapshot_date, next_date,
-           struct_pack(last_name, first_name, patronymic, date_of_birth, passport_num, passport_valid_to, phone) AS state
+           struct_pack(last_name, first_name, patronymic, date_of_birth, passport_num, passport_valid_to, phone)
+               AS state
     FROM daily_clients JOIN days USING (snapshot_date)
 ), changes AS (
     SELECT coalesce(today.client_id, earlier.client_id) AS client_id, coalesce(today.state, earlier.state) AS state,

@@ -50,12 +50,11 @@ class History:
         """The days that have been merged, in order."""
         return [date.fromisoformat(part) for part in self.table.parts() if part != OPEN_PART]
 
-    def repeated_runs(self, days: Sequence[date]) -> list[date]:
-        """The runs that merging ``days`` would do again. Raises if it would have to go behind any other."""
-        repeated = [run for run in self.runs() if run >= days[0]]
-        if not set(repeated) <= set(days):
-            raise StaleRunError(f"cannot merge {days[0]}: the {self.dimension.name} history reaches {repeated[-1]}")
-        return repeated
+    def refuse_stale(self, days: Sequence[date]) -> None:
+        """Raise if the history holds a later run that is not itself among the sorted ``days``."""
+        later = [run for run in self.runs() if run > days[0] and run not in days]
+        if later:
+            raise StaleRunError(f"cannot merge {days[0]}: the {self.dimension.name} history reaches {later[-1]}")
 
     def merge(self, snapshots: DataFrame, days: Sequence[date], legacy: bool = False) -> None:
         """Merge the snapshots of the sorted ``days``, each at its run time.
@@ -63,12 +62,13 @@ class History:
         The latest runs may be merged again. They are undone first, so the same snapshots leave the same
         history, and corrected ones leave the history that they would have given in the first place.
         """
-        repeated = self.repeated_runs(days)
+        self.refuse_stale(days)
+        repeated = [run for run in self.runs() if run in days]
         touched = [OPEN_PART, *days]
         versions = self.table.read_parts(touched)
         if repeated:
             versions = scd2.undo_runs(versions, repeated)
-        merged = scd2.merge_snapshots(versions, snapshots, self.dimension, days, legacy)
+        merged = scd2.apply_snapshots(versions, snapshots, self.dimension, days, legacy)
         closing_run = F.try_element_at(day_array(days), first_run_after(F.col("effective_to"), days))
         self.table.overwrite_parts(merged, F.coalesce(closing_run.cast("string"), F.lit(OPEN_PART)), touched)
 

@@ -13,7 +13,7 @@ from fraudmart.analytics.verdicts import read_verdicts
 from fraudmart.functions.operations import DECLINED
 from fraudmart.history.dimensions import TERMINALS, read_current
 from fraudmart.models.habits import card_habits, situations, with_habits
-from fraudmart.operators.skew import lookup
+from fraudmart.operators.joins import lookup
 from fraudmart.rules.evidence import read_operations
 from fraudmart.storage.folders import Folder
 from fraudmart.storage.scratch import materialize

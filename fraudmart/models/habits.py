@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudmart.operators.skew import lookup
+from fraudmart.operators.joins import lookup
 from fraudmart.rules.evidence import with_city
 
 HOURS_PER_DAYPART = 6

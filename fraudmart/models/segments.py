@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.operations import is_declined
 from fraudmart.models.habits import log_amount
-from fraudmart.operators.conform import filled
+from fraudmart.operators.rows import filled
 from fraudmart.rules.evidence import read_operations
 from fraudmart.session import run_together
 from fraudmart.storage.scratch import materialize

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudmart.operators.skew import lookup
+from fraudmart.operators.joins import lookup
 
 VALUES_PER_WORD = 4
 BITS_SET_PER_VALUE = 6

@@ -27,11 +27,6 @@ def without_empty_text(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*columns)
 
 
-def filled(*columns: str) -> str:
-    """The condition that none of the columns is null. Unlike ``dropna``, it reaches the Parquet scan."""
-    return " AND ".join(f"`{name}` IS NOT NULL" for name in columns)
-
-
 def stamp_load_time(rows: DataFrame, loaded_at: Column) -> DataFrame:
     """Add the audit columns ``create_dt`` and ``update_dt``."""
     return rows.withColumns({"create_dt": loaded_at, "update_dt": loaded_at})

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fraudmart.operators.skew import hot_key_rows, lookup
+from fraudmart.operators.joins import lookup
+from fraudmart.operators.skew import hot_key_rows
 from fraudmart.storage.scratch import materialize
 
 

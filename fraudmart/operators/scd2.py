@@ -17,8 +17,8 @@ from pyspark.sql.types import StructType
 
 from fraudmart.functions.times import END_OF_TIME, day_array, day_number, is_one_of, iso_text, moment, run_time
 from fraudmart.operators.conform import conform_by_name
-from fraudmart.operators.skew import lookup
-from fraudmart.operators.snapshots import greatest_per_key
+from fraudmart.operators.joins import lookup
+from fraudmart.operators.rows import greatest_per_key
 
 VERSION_GAP = timedelta(minutes=1)
 
@@ -115,7 +115,7 @@ def new_versions(changes: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
-def merge_snapshots(
+def apply_snapshots(
     history: DataFrame, snapshots: DataFrame, dimension: Dimension, days: Sequence[date], legacy: bool = False
 ) -> DataFrame:
     """The history after the nightly runs of ``days``.

@@ -1,6 +1,6 @@
-"""Coping with hot keys, such as a pooled corporate card or a web shop's terminal."""
+"""Finding hot keys, such as a pooled corporate card or a web shop's terminal."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,25 +30,3 @@ def hot_keys(rows: DataFrame, key: str, link: Callable[[DataFrame], DataFrame] |
     counts = (link(sample) if link else sample).select(key).dropna().groupBy(key).count()
     heaviest = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
     return [row[key] for row in heaviest.collect()]
-
-
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join in a shape that lets adaptive execution split a hot key's partition over many tasks.
-
-    Spark skips that split when a side arrives already partitioned by the join key, as an aggregated
-    dimension does, or when the next step reuses the join's partitioning. Joining on the key's hash as
-    well gives the join a shuffle of its own. Spark still broadcasts a side that it measures to be small.
-    """
-    keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.hash(*keys)
-    joined = rows.withColumn("_key_hash", key_hash).join(
-        table.withColumn("_key_hash", key_hash), [*keys, "_key_hash"], how
-    )
-    return joined.drop("_key_hash")
-
-
-def absent_from(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose values in the columns ``on`` occur in no row of ``table``. Null equals null."""
-    identity = F.struct(*on).alias("_identity")
-    known = table.select(*on).distinct().select(identity)
-    return rows.select("*", identity).join(known, "_identity", "left_anti").drop("_identity")

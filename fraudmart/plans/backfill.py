@@ -13,9 +13,10 @@ from fraudmart.history.dimensions import SNAPSHOT_TABLES
 from fraudmart.history.merges import merge_snapshots
 from fraudmart.history.store import StaleRunError
 from fraudmart.operators.conform import without_empty_text
+from fraudmart.operators.joins import absent_from
+from fraudmart.operators.rows import value_rows
 from fraudmart.operators.scd2 import Dimension
-from fraudmart.operators.skew import absent_from
-from fraudmart.operators.snapshots import distinct_days, value_rows
+from fraudmart.operators.snapshots import distinct_days
 from fraudmart.plans.loads import as_facts, refresh
 from fraudmart.plans.report import ALERT_IDENTITY, publish_days, stored_evidence
 from fraudmart.rules.rulebook import BUILT_IN_RULES, Rule, find_alerts

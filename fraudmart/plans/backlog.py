@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.times import TICK, first_run_after, time_slot
 from fraudmart.history.dimensions import BLACKLIST, CLIENTS, TERMINALS
+from fraudmart.operators.joins import lookup
 from fraudmart.operators.scd2 import Dimension
-from fraudmart.operators.skew import lookup
 from fraudmart.rules.evidence import card_owners
 from fraudmart.storage.scratch import materialize
 from fraudmart.warehouse import Warehouse

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.times import day_array, day_first_text, day_number, iso_text, latest_day_up_to, run_time
 from fraudmart.history.dimensions import BLACKLIST, CLIENTS, read_snapshots
+from fraudmart.operators.joins import lookup
+from fraudmart.operators.rows import value_rows
 from fraudmart.operators.scd2 import validity_as_text
-from fraudmart.operators.skew import lookup
-from fraudmart.operators.snapshots import distinct_days, latest_snapshot, value_rows
+from fraudmart.operators.snapshots import distinct_days, latest_snapshot
 from fraudmart.plans.report import last_file_date
 from fraudmart.rules.evidence import on_suspect_cards, read_holders, read_operations, with_blacklist_flag
 from fraudmart.rules.validity import ends_before_last, is_expired

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.times import run_time
 from fraudmart.history.dimensions import BLACKLIST, CLIENTS, TERMINALS
-from fraudmart.operators.skew import absent_from
+from fraudmart.operators.joins import absent_from
 from fraudmart.plans.backlog import operations_by_run
 from fraudmart.rules.evidence import Evidence, as_operations, card_holders, read_evidence, with_blacklist_flag
 from fraudmart.rules.rulebook import BUILT_IN_RULES, Rule, find_alerts

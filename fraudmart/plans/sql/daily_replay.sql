@@ -25,7 +25,9 @@ WITH runs AS (
          OR lead(city) OVER journey <> city AND lead(trans_date) OVER journey - trans_date < INTERVAL 1 HOUR
 ), probes AS (
     SELECT day, card_key, trans_id, trans_date, 4 AS rule_id
-    FROM (SELECT DISTINCT day, card_key, trans_id, trans_date, amt, oper_result FROM loaded WHERE trans_date IS NOT NULL)
+    FROM (SELECT DISTINCT day, card_key, trans_id, trans_date, amt, oper_result
+          FROM loaded
+          WHERE trans_date IS NOT NULL)
     WINDOW tries AS (
         PARTITION BY day, card_key ORDER BY trans_date, trans_id NULLS FIRST, amt NULLS FIRST, oper_result NULLS FIRST)
     QUALIFY oper_result = 'SUCCESS'

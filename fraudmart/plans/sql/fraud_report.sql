@@ -1,2 +1,2 @@
--- uses: unpublished_alerts
-SELECT *, (SELECT max(file_date) FROM card_transactions) + INTERVAL 22 HOUR AS report_dt FROM unpublished_alerts
+-- uses: alerts
+SELECT *, (SELECT max(file_date) FROM card_transactions) + INTERVAL 22 HOUR AS report_dt FROM alerts

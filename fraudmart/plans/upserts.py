@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.times import moment
 from fraudmart.operators.conform import without_empty_text
-from fraudmart.operators.snapshots import greatest_per_key
+from fraudmart.operators.rows import greatest_per_key
 from fraudmart.plans.loads import as_facts
 from fraudmart.schemas import TRANSACTION
 from fraudmart.session import run_together

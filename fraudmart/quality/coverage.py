@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.history.dimensions import CLIENTS, TERMINALS, read_current
-from fraudmart.operators.skew import lookup
+from fraudmart.operators.joins import lookup
 from fraudmart.rules.evidence import account_owners, card_accounts, read_operations
 from fraudmart.sources.tables import read_table
 

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudmart.operators.snapshots import value_rows
+from fraudmart.operators.rows import value_rows
 from fraudmart.sources.tables import read_table
 
 LEGACY_COLUMN_WIDTH = 128

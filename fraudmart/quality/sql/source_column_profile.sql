@@ -1,3 +1,4 @@
+-- An empty table gives no rows here, where the job gives rows of zeros.
 WITH texts AS (
     SELECT 'card_transactions' AS table_name, column_name, text FROM card_transactions
     UNPIVOT INCLUDE NULLS (text FOR column_name IN (card_num, oper_type, oper_result, terminal))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.times import seconds_between
 from fraudmart.history.dimensions import TERMINALS, read_current
-from fraudmart.operators.conform import filled
+from fraudmart.operators.joins import lookup
+from fraudmart.operators.rows import filled
 from fraudmart.operators.sequences import NEXT, PREVIOUS, Windows, per_key
-from fraudmart.operators.skew import hot_keys, lookup
+from fraudmart.operators.skew import hot_keys
 from fraudmart.rules.evidence import hits_for_holders, read_holders, read_operations, with_city
 from fraudmart.storage.scratch import materialize
 

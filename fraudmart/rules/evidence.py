@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from fraudmart.functions.text import card_key, full_name
 from fraudmart.history.dimensions import BLACKLIST, CLIENTS, TERMINALS, read_current
 from fraudmart.operators.conform import without_empty_text
-from fraudmart.operators.skew import hot_keys, lookup
+from fraudmart.operators.joins import lookup
+from fraudmart.operators.skew import hot_keys
 from fraudmart.session import run_together
 from fraudmart.sources.tables import read_table
 from fraudmart.storage.scratch import materialize

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.times import last_run_day, latest_day_up_to
 from fraudmart.history.dimensions import BLACKLIST, CLIENTS, read_snapshots
-from fraudmart.operators.skew import lookup
-from fraudmart.operators.snapshots import distinct_days, greatest_per_key
+from fraudmart.operators.joins import lookup
+from fraudmart.operators.rows import greatest_per_key
+from fraudmart.operators.snapshots import distinct_days
 from fraudmart.rules.evidence import (
     CONTACT,
     as_hits,

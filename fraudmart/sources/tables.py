@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudmart.schemas import SOURCE_TABLES
+from fraudmart.storage.folders import Folder
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,5 +19,6 @@ def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1_000) -> DataFrame:
     """Read a source table as a stream of its files, with its fixed schema."""
     reader = spark.readStream.schema(SOURCE_TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes a plain path for a folder, while a glob may match a single file too.
-    return reader.parquet(f"{folder}/{{{name}}}.parquet")
+    path = f"{folder}/{name}.parquet"
+    # The file source takes every plain path for a folder, so a single file has to be named by a glob.
+    return reader.parquet(path if Folder(spark.sparkContext, path).exists() else f"{folder}/{{{name}}}.parquet")

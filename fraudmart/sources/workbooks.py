@@ -24,7 +24,7 @@ def decode_workbooks(files: DataFrame, feed: str) -> DataFrame:
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
     workbooks = loadable_files(files, feed).select("file_path", "file_date", "content").repartition(cores, "file_path")
-    decode = partial(xlsx.decode_workbooks, width=len(SHEET_COLUMNS[feed]))
+    decode = partial(xlsx.decode_batches, width=len(SHEET_COLUMNS[feed]))
     return workbooks.mapInArrow(decode, from_arrow_schema(xlsx.SHEET_ROW))
 
 

@@ -33,7 +33,7 @@ SHEET_ROW = pa.schema(
 )
 
 
-def decode_workbooks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def decode_batches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """For each file, one row without ``row_no`` that holds its ``error``, if any, and then its sheet rows."""
     for batch in batches:
         for place in range(batch.num_rows):

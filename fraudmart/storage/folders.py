@@ -14,6 +14,10 @@ class Folder:
         self._files = self._location.getFileSystem(context._jsc.hadoopConfiguration())
         self.url: str = self._files.makeQualified(self._location).toString()
 
+    def exists(self) -> bool:
+        """Whether the path is there, and a folder rather than a file."""
+        return self._files.isDirectory(self._location)
+
     def glob(self, pattern: str) -> list[str]:
         """The matching paths, relative to this folder and in order."""
         found = self._files.globStatus(self._child(pattern)) or []

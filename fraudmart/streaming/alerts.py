@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fraudmart.history.dimensions import TERMINALS, read_current
 from fraudmart.operators.conform import conform_by_name
-from fraudmart.operators.skew import absent_from, lookup
+from fraudmart.operators.joins import absent_from, lookup
 from fraudmart.operators.snapshots import distinct_days
 from fraudmart.rules.city_hop import HOP_LIMIT, hops, visits, with_neighbours
 from fraudmart.rules.evidence import Evidence, as_operations, read_flagged_holders, read_holders

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fraudmart.operators.skew import absent_from
+from fraudmart.operators.joins import absent_from
 from fraudmart.operators.snapshots import distinct_days
 from fraudmart.storage.scratch import materialize, short_lived_scratch
 from fraudmart.storage.table import grouped_by_part

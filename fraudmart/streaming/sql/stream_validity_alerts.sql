@@ -1,2 +1,2 @@
--- uses: unpublished_alerts
-SELECT * FROM unpublished_alerts WHERE rule_id IN (1, 2)
+-- uses: alerts
+SELECT * FROM alerts WHERE rule_id IN (1, 2)

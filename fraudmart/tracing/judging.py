@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.times import day_literal
 from fraudmart.history.dimensions import BLACKLIST, CLIENTS, TERMINALS, read_current
-from fraudmart.operators.skew import lookup
+from fraudmart.operators.joins import lookup
 from fraudmart.operators.snapshots import distinct_days
 from fraudmart.plans.report import as_report_rows, last_file_date, publish
 from fraudmart.rules.city_hop import HOP_LIMIT, hops, read_journeys

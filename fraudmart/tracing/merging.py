@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from fraudmart.history.dimensions import CLIENTS, TERMINALS, read_snapshots
 from fraudmart.history.merges import adopt_terminal_history, first_snapshot_changes
 from fraudmart.operators import scd2
-from fraudmart.operators.skew import lookup
-from fraudmart.operators.snapshots import greatest_per_key
+from fraudmart.operators.joins import lookup
+from fraudmart.operators.rows import greatest_per_key
 from fraudmart.sources.tables import read_table
 from fraudmart.warehouse import Warehouse
 

@@ -1,5 +1,2 @@
--- uses: adopted_history, snapshot_diff, first_merge_time
-SELECT * EXCLUDE (run_at) REPLACE (
-    CASE WHEN effective_to = '9999-12-31 23:59:59' AND terminal_id IN (SELECT terminal_id FROM snapshot_diff)
-         THEN (run_at - INTERVAL 1 MINUTE)::VARCHAR ELSE effective_to END AS effective_to)
-FROM adopted_history, first_merge_time
+-- uses: closed_old_versions
+SELECT * FROM closed_old_versions

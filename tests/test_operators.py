@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from fraudmart.operators.bloom import build_filter, probe_filter
 from fraudmart.operators.conform import conform_by_name, conform_by_position
 from fraudmart.operators.graphs import connected_components, nearest_sources, shared_groups
+from fraudmart.operators.joins import absent_from
+from fraudmart.operators.rows import greatest_per_key
 from fraudmart.operators.sequences import SlicedWindows, Windows, per_key
-from fraudmart.operators.skew import HOT_KEY_ROWS_SETTING, absent_from, hot_keys
-from fraudmart.operators.snapshots import greatest_per_key
+from fraudmart.operators.skew import HOT_KEY_ROWS_SETTING, hot_keys
 from fraudmart.schemas import INT, LONG, TEXT, TIME, schema
 from tests.support import at, frame, in_order, rows, values
 

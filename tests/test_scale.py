@@ -14,7 +14,7 @@ from fraudmart.history.dimensions import CLIENTS, read_current
 from fraudmart.history.maintenance import history_integrity_audit
 from fraudmart.history.point_in_time import active_terminals_by_day, enrich_terminal_as_of
 from fraudmart.models.anomalies import amount_outliers
-from fraudmart.operators.skew import lookup
+from fraudmart.operators.joins import lookup
 from fraudmart.operators.snapshots import distinct_days
 from fraudmart.plans.backfill import store_transactions
 from fraudmart.plans.backlog import operations_by_run

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from fraudmart.cli import main
+from fraudmart.schemas import TRANSACTION
 from fraudmart.streaming.activity import stream_card_bursts, stream_terminal_declines
 from fraudmart.streaming.alerts import (
     stream_amount_probing,
@@ -23,6 +24,7 @@ from tests.support import (
     assert_matches_sql,
     at,
     day,
+    frame,
     landed,
     rows,
     transaction,
@@ -117,6 +119,12 @@ def test_a_spike_is_reported_once_when_its_hour_is_over(spark, tmp_path, warehou
     assert rows(deliver(declines[0], transaction(9, at(3, "12:00")))) == [("A", at(3, "02:00"), 3, 3)]
 
 
+def test_a_feed_may_be_partitioned_by_day(spark, tmp_path):
+    sent = frame(spark, TRANSACTION, [transaction(1, at(1)), transaction(2, at(9))])
+    sent.write.partitionBy("file_date").parquet(str(tmp_path / "card_transactions.parquet"))
+    assert values(stream_dedup_transactions(spark, str(tmp_path)), "trans_id") == [1, 2]
+
+
 def test_untimely_rows_go_to_the_side_table(spark, tmp_path, warehouse):
     sent = [transaction(n, time, file_date=day(5)) for n, time in enumerate([None, at(1, "23:59"), at(2), at(6)])]
     assert values(feed(spark, stream_dedup_transactions, tmp_path, warehouse, *sent), "trans_id") == [2]
