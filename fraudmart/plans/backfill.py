@@ -1,6 +1,5 @@
 """Building the warehouse from deliveries that were stored earlier, as the nightly runs would have."""
 
-import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
@@ -24,8 +23,6 @@ from fraudmart.session import run_together
 from fraudmart.sources.tables import read_export, read_table
 from fraudmart.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def store_transactions(warehouse: Warehouse, transactions: DataFrame, days: Sequence[date]) -> None:
     """Store the rows of each of ``days`` as that day's batch of the fact table."""
@@ -69,9 +66,11 @@ def backfill(
             for (dimension, rows), own_days in zip(snapshots.items(), delivered)
         ),
     )
-    for day in publish_days(warehouse, days, rules):
+
+    def record(day: date) -> None:
         warehouse.table("finished_runs").overwrite_parts(value_rows(spark, day_array([day]), "run_date"), str(day))
-        log.info("finished the run of %s", day)
+
+    publish_days(warehouse, days, rules, finish=record)
     return days
 
 

@@ -1,6 +1,5 @@
 """The nightly run: from landed files and source tables to the fraud report."""
 
-import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -19,8 +18,6 @@ from fraudmart.sources.landing import TRANSACTIONS_FEED, archive_path, loadable_
 from fraudmart.sources.tables import read_export, read_table
 from fraudmart.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def run_nights(
     warehouse: Warehouse,
@@ -58,10 +55,12 @@ def run_nights(
         lambda: merge_workbooks(warehouse, TERMINALS, due),
         lambda: merge_workbooks(warehouse, BLACKLIST, due),
     )
-    for night in publish_days(warehouse, nights, rules):
+
+    def archive(night: date) -> None:
         consumed = files.where(batch_day(nights) == day_literal(night))
         warehouse.table("archived_files").overwrite_parts(consumed.select("*", archive_path()), night.isoformat())
-        log.info("finished the night of %s", night)
+
+    publish_days(warehouse, nights, rules, finish=archive)
     return nights
 
 

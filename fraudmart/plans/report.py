@@ -1,6 +1,7 @@
 """Publishing the rules' hits to the fraud report."""
 
-from collections.abc import Iterator, Sequence
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -15,12 +16,14 @@ from fraudmart.plans.backlog import operations_by_run
 from fraudmart.rules.evidence import Evidence, as_operations, card_holders, read_evidence, with_blacklist_flag
 from fraudmart.rules.rulebook import BUILT_IN_RULES, Rule, find_alerts
 from fraudmart.session import run_together
-from fraudmart.storage.scratch import materialize
+from fraudmart.storage.scratch import materialize, short_lived_scratch
 from fraudmart.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # An alert stays the same one when the client's name, phone or passport changes.
 ALERT_IDENTITY = ("trans_id", "event_dt", "rule_id")
-DAYS_JUDGED_TOGETHER = 4
+DAYS_JUDGED_TOGETHER = 8
 # From this many days on, working out what each run must look at costs less than letting it look at everything.
 LONG_BACKLOG = 6
 
@@ -47,8 +50,10 @@ def stored_evidence(warehouse: Warehouse, day: date) -> Evidence:
     )
 
 
-def publish_days(warehouse: Warehouse, days: Sequence[date], rules: Sequence[Rule] = BUILT_IN_RULES) -> Iterator[date]:
-    """Judge and publish loaded days in order, yielding each one as soon as its alerts are stored.
+def publish_days(
+    warehouse: Warehouse, days: Sequence[date], rules: Sequence[Rule], finish: Callable[[date], None]
+) -> None:
+    """Judge and publish loaded days in order, and ``finish`` each one as soon as its alerts are stored.
 
     A day answers for all transactions up to it, since a new listing or a late row can incriminate old
     ones. Only publishing depends on the days before, so a backlog is judged several days at a time.
@@ -67,9 +72,12 @@ def publish_days(warehouse: Warehouse, days: Sequence[date], rules: Sequence[Rul
 
     for start in range(0, len(days), DAYS_JUDGED_TOGETHER):
         together = days[start : start + DAYS_JUDGED_TOGETHER]
-        for day, alerts in zip(together, run_together(warehouse.spark, *(partial(judge, day) for day in together))):
-            publish(warehouse, alerts, day)
-            yield day
+        with short_lived_scratch(warehouse.spark):
+            judged = run_together(warehouse.spark, *(partial(judge, day) for day in together))
+            for day, alerts in zip(together, judged):
+                publish(warehouse, alerts, day)
+                finish(day)
+                log.info("finished the run of %s", day)
 
 
 def last_file_date(transactions: DataFrame) -> date | None:
@@ -81,6 +89,7 @@ def fraud_report(
 ) -> DataFrame:
     """Evaluate the fraud rules over all stored transactions and publish the hits to the report table."""
     warehouse = Warehouse(spark, warehouse_dir)
-    evidence = read_evidence(spark, data_dir).prepared()
-    publish(warehouse, find_alerts(evidence, rules), last_file_date(evidence.operations))
+    with short_lived_scratch(spark):
+        evidence = read_evidence(spark, data_dir).prepared()
+        publish(warehouse, find_alerts(evidence, rules), last_file_date(evidence.operations))
     return warehouse.table("fraud_report").read()

@@ -1,5 +1,6 @@
 """The few file-system calls that Spark's readers and writers do not offer. They work on any Hadoop URL."""
 
+from functools import partial
 from uuid import uuid4
 
 from pyspark import SparkContext
@@ -9,7 +10,8 @@ class Folder:
     """A folder on HDFS, an object store or, in local mode, the local disk."""
 
     def __init__(self, context: SparkContext, path: str):
-        self._hadoop_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._java_class = partial(getattr, context._jvm)
+        self._hadoop_path = self._java_class("org.apache.hadoop.fs.Path")
         self._location = self._hadoop_path(path)
         self._files = self._location.getFileSystem(context._jsc.hadoopConfiguration())
         self.url: str = self._files.makeQualified(self._location).toString()
@@ -19,9 +21,14 @@ class Folder:
         return self._files.isDirectory(self._location)
 
     def glob(self, pattern: str) -> list[str]:
-        """The matching paths, relative to this folder and in order."""
-        found = self._files.globStatus(self._child(pattern)) or []
-        return sorted(status.getPath().toString().removeprefix(f"{self.url}/") for status in found)
+        """The matching paths, relative to this folder and in order. Their names must hold no comma."""
+        found = self._files.globStatus(self._child(pattern))
+        if not found:
+            return []
+        # Fetching the paths one by one takes several calls into the JVM each, so they come as one text: {a,b}.
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = self._java_class("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(listing[1:-1].replace(f"{self.url}/", "").split(","))
 
     def make_folder(self, name: str) -> None:
         self._files.mkdirs(self._child(name))

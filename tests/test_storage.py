@@ -18,7 +18,7 @@ ROW = schema(day=INT, value=TEXT)
 
 @pytest.fixture
 def table(spark, tmp_path) -> Table:
-    return Table(spark, str(tmp_path / "with space" / "things"), ROW)
+    return Table(spark, str(tmp_path / "with space, and comma" / "things"), ROW)
 
 
 def test_a_table_that_was_never_written_is_empty(table):
