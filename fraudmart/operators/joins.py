@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudmart.operators.skew import hot_key_pieces
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in a shape that lets adaptive execution split a hot key's partition over many tasks.
@@ -21,6 +23,20 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return joined.drop("_key_hash")
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot: Sequence) -> DataFrame:
+    """An inner :func:`lookup` that deals the rows of the ``hot`` keys out evenly, and copies only their matches.
+
+    Adaptive execution goes by the bytes that enter a join. This is for joins whose narrow rows come out
+    wide, where a hot partition is too much for one task long before it looks so.
+    """
+    if not hot:
+        return lookup(rows, table, key)
+    pieces = F.when(F.col(key).isin(*hot), hot_key_pieces(rows.sparkSession)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), pieces))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return lookup(salted, copied, [key, "_salt"]).drop("_salt")
+
+
 def absent_from(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose values in the columns ``on`` occur in no row of ``table``. Null equals null."""
     identity = F.struct(*on).alias("_identity")

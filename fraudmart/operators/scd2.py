@@ -19,6 +19,7 @@ from fraudmart.functions.times import END_OF_TIME, day_array, day_number, is_one
 from fraudmart.operators.conform import conform_by_name
 from fraudmart.operators.joins import lookup
 from fraudmart.operators.rows import greatest_per_key
+from fraudmart.storage.scratch import materialize
 
 VERSION_GAP = timedelta(minutes=1)
 
@@ -144,17 +145,24 @@ def roll_back(history: DataFrame, time: Column) -> DataFrame:
 
 
 def rejected_rows(snapshots: DataFrame, dimension: Dimension) -> DataFrame:
-    """The snapshot rows that a merge sets aside, with a ``reason`` and their number of ``copies``."""
+    """The snapshot rows that a merge sets aside, with a ``reason`` and their number of ``copies``.
+
+    Repeated keys are found from the key columns alone, so that only their rows are shuffled whole.
+    """
     keys = [dimension.key, "snapshot_date"]
-    values = F.struct(*dimension.tracked)
-    tallies = snapshots.groupBy(*keys).agg(F.max(values).alias("winner"), F.count("*").alias("rivals"))
-    contested = lookup(snapshots, tallies.where("rivals > 1"), keys).select(
-        *snapshots.columns, F.when(values == F.col("winner"), "repeat").otherwise("conflict").alias("reason")
+    values, is_keyless = F.struct(*dimension.tracked), F.col(dimension.key).isNull()
+    repeated_keys = materialize(snapshots.groupBy(*keys).count().where("count > 1").drop("count"))
+    irregular = lookup(snapshots, repeated_keys, keys).unionByName(snapshots.where(is_keyless))
+    variants = materialize(irregular.groupBy(*snapshots.columns).count())
+
+    winners = variants.groupBy(*keys).agg(F.max(values).alias("winner"))
+    reason = F.when(is_keyless, "null_key").when(values == F.col("winner"), "repeat").otherwise("conflict")
+    all_but_the_winner = F.col("count") - (reason == "repeat").cast("int")
+    return (
+        lookup(variants, winners, keys, "left")
+        .select(*snapshots.columns, reason.alias("reason"), all_but_the_winner.alias("copies"))
+        .where("copies > 0")
     )
-    keyless = snapshots.where(F.col(dimension.key).isNull()).withColumn("reason", F.lit("null_key"))
-    all_but_the_winner = F.expr("count(*) - int(reason = 'repeat')")
-    counted = contested.unionByName(keyless).groupBy(*contested.columns).agg(all_but_the_winner.alias("copies"))
-    return counted.where("copies > 0")
 
 
 def validity_as_text(history: DataFrame) -> DataFrame:

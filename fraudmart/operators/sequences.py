@@ -11,14 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudmart.functions.times import TICK, time_slot
-from fraudmart.operators.skew import hot_keys
+from fraudmart.operators.skew import hot_key_pieces, hot_keys
 
 PREVIOUS = {"previous": -1}
 NEXT = {"next": 1}
 
-# Slices reach their tasks by hash, so even a small cluster needs several per task to share them evenly.
-MIN_SLICES = 48
-
 
 class Windows:
     """Window functions over keys whose rows fit one task. ``order`` must leave no ties within a key."""
@@ -127,5 +124,5 @@ def _slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     The cuts are fixed once per shuffle, so a retried task finds the same ones. Another evaluation may
     cut elsewhere: use the numbers along one line of a plan only, and never as a join key.
     """
-    slices = max(MIN_SLICES, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    slices = hot_key_pieces(rows.sparkSession)
     return rows.repartitionByRange(slices, *keys, *order).withColumn("_slice", F.spark_partition_id())

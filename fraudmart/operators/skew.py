@@ -10,12 +10,20 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 1_000
 SAMPLED_ROWS_PER_HOT_KEY = 100
 
+# Pieces reach their tasks by hash, so even a small cluster needs several per task to share them evenly.
+MIN_PIECES = 48
+
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows above which one key's work is shared among tasks."""
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def hot_key_pieces(spark: SparkSession) -> int:
+    """The number of pieces into which the rows of hot keys are cut."""
+    return max(MIN_PIECES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def hot_keys(rows: DataFrame, key: str, link: Callable[[DataFrame], DataFrame] | None = None) -> list:
     """The keys with more rows than ``spark.fraudmart.hotKeyRows``, estimated from a sample.
 

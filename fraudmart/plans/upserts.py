@@ -15,7 +15,7 @@ from fraudmart.sources.tables import read_table
 from fraudmart.storage.table import grouped_by_part
 from fraudmart.warehouse import Warehouse
 
-IDS_PER_RANGE = 2**24
+IDS_PER_RANGE = 2**20
 ID_RANGE_PARTS = 4_096
 DEFAULT_FIRST_LOAD_END = datetime(2024, 2, 22)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fraudmart.functions.text import card_key, full_name
 from fraudmart.history.dimensions import BLACKLIST, CLIENTS, TERMINALS, read_current
 from fraudmart.operators.conform import without_empty_text
-from fraudmart.operators.joins import lookup
+from fraudmart.operators.joins import lookup, salted_lookup
 from fraudmart.operators.skew import hot_keys
 from fraudmart.session import run_together
 from fraudmart.sources.tables import read_table
@@ -114,7 +114,7 @@ def enrich(evidence: Evidence) -> DataFrame:
     own = ["trans_id", "trans_date", "amt", "oper_result", "card_key"]
     of_holder = ["account_num", "valid_to", "client_id", "fio", "passport_num", "passport_valid_to", "phone"]
     located = with_city(evidence.operations, evidence.terminals, "left").selectExpr(*own, "city AS terminal_city")
-    matches = lookup(located.distinct(), evidence.holders, "card_key")
+    matches = salted_lookup(located.distinct(), evidence.holders, "card_key", evidence.hot_cards or ())
     return matches.select(*own, *of_holder, "terminal_city", "blacklisted")
 
 
@@ -140,4 +140,4 @@ def read_evidence(spark: SparkSession, folder: str) -> Evidence:
 
 def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table for analysts: each operation with its account, client, city and blacklist status."""
-    return enrich(read_evidence(spark, data_dir))
+    return enrich(read_evidence(spark, data_dir).prepared())

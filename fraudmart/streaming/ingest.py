@@ -16,6 +16,7 @@ from fraudmart.session import run_together
 from fraudmart.sources.landing import TRANSACTIONS_FEED, archive_path, loadable_files
 from fraudmart.sources.tables import stream_table
 from fraudmart.sources.transaction_files import bad_lines, good_rows, parse_lines, read_lines
+from fraudmart.storage.scratch import materialize
 from fraudmart.streaming.batches import DailyTable, is_timely, start
 from fraudmart.warehouse import TABLES, Warehouse
 
@@ -27,12 +28,13 @@ def start_file_ingest(warehouse: Warehouse, landing: DataFrame, every: str | Non
     loaded again.
     """
     facts, quarantine, ledger = map(warehouse.table, ("transactions", "rejected_lines", "file_ledger"))
+    text_if_bad = F.when(F.col("reason").isNotNull(), F.col("line_text"))
 
     def load(batch: DataFrame, batch_id: int) -> None:
         if str(batch_id) in ledger.parts():
             return
         files = batch.join(ledger.read().select("file_path"), "file_path", "left_anti")
-        parsed = parse_lines(read_lines(files))
+        parsed = materialize(parse_lines(read_lines(files)).withColumn("line_text", text_if_bad))
         part = F.concat_ws("_", "file_date", F.lit(batch_id))
         run_together(
             warehouse.spark,

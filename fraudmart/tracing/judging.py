@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.times import day_literal
 from fraudmart.history.dimensions import BLACKLIST, CLIENTS, TERMINALS, read_current
-from fraudmart.operators.joins import lookup
+from fraudmart.operators.joins import lookup, salted_lookup
+from fraudmart.operators.skew import hot_keys
 from fraudmart.operators.snapshots import distinct_days
 from fraudmart.plans.report import as_report_rows, last_file_date, publish
 from fraudmart.rules.city_hop import HOP_LIMIT, hops, read_journeys
@@ -34,7 +35,8 @@ def operation_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def operation_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each operation with every account and current client that it reaches, and until when both are valid."""
-    matches = lookup(read_operations(spark, data_dir), read_holders(spark, data_dir), "card_key")
+    operations = read_operations(spark, data_dir).select(*OPERATION)
+    matches = salted_lookup(operations, read_holders(spark, data_dir), "card_key", hot_keys(operations, "card_key"))
     return matches.select(*OPERATION, "account_num", "valid_to", "client_id", "passport_valid_to")
 
 

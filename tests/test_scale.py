@@ -14,7 +14,7 @@ from fraudmart.history.dimensions import CLIENTS, read_current
 from fraudmart.history.maintenance import history_integrity_audit
 from fraudmart.history.point_in_time import active_terminals_by_day, enrich_terminal_as_of
 from fraudmart.models.anomalies import amount_outliers
-from fraudmart.operators.joins import lookup
+from fraudmart.operators.joins import lookup, salted_lookup
 from fraudmart.operators.snapshots import distinct_days
 from fraudmart.plans.backfill import store_transactions
 from fraudmart.plans.backlog import operations_by_run
@@ -36,7 +36,7 @@ from fraudmart.rules.validity import rule_bad_passport_as_of, rule_expired_accou
 from fraudmart.sources.tables import read_table
 from fraudmart.tracing.judging import unpublished_alerts
 from fraudmart.tracing.loading import parsed_transactions
-from tests.support import values
+from tests.support import rows, values
 
 
 def plan_of(result: DataFrame) -> str:
@@ -95,6 +95,15 @@ def test_a_hot_card_is_shared_among_the_tasks_of_a_join(as_if_large, lopsided):
     assert largest_share(lookup(lopsided, dimension, "card_key").where("first_id <= trans_id")) < 0.1
 
 
+def test_salting_shares_a_hot_card_without_adaptive_execution(as_if_large, configure, lopsided):
+    configure({"spark.sql.adaptive.enabled": False})
+    owners = lopsided.selectExpr("card_key", "trans_id % 2 AS owner").distinct()
+    salted, plain = salted_lookup(lopsided, owners, "card_key", ["pool"]), lopsided.join(owners, "card_key")
+    assert largest_share(salted) < 0.1
+    fingerprint = ["count(*)", "sum(hash(trans_id, owner))"]
+    assert rows(salted.selectExpr(*fingerprint)) == rows(plain.selectExpr(*fingerprint))
+
+
 @pytest.mark.parametrize("job", [probing_chains, card_velocity, amount_outliers, history_integrity_audit])
 def test_ordinary_keys_are_shuffled_once(spark, bank, job):
     assert plan_of(job(spark, bank)).count("Exchange") == 1
