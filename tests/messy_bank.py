@@ -145,7 +145,7 @@ class MessyBank:
         files = {
             "data/north/transactions_08032024.txt": transaction_file(transactions[:60]),
             "data/north/again/transactions_08032024.txt": transaction_file(transactions[:5]),
-            "data/south/transactions_29022024.txt": "﻿".encode() + "\r\n".join(corrupt).encode(),
+            "data/south/transactions_29022024.txt": "\ufeff".encode() + "\r\n".join(corrupt).encode(),
             "data/south/terminals_29022024.xlsx": workbook([["T1", "POS", "Альфа", None]]),
             "transactions_09032024.txt": b"",
             "data/south/transactions_30022024.txt": transaction_file(transactions[:5]),

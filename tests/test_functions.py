@@ -33,7 +33,7 @@ def check(spark, expression, kind, expected: dict) -> None:
 
 
 def test_card_key_removes_only_plain_spaces(spark):
-    expected = {"0011 22 ": "001122", " ": None, "": None, None: None, "\t": "\t", "1 2": "1 2"}
+    expected = {"0011 22 ": "001122", " ": None, "": None, None: None, "\t": "\t", "1\u00a02": "1\u00a02"}
     check(spark, lambda _: card_key("value"), TEXT, expected)
 
 

@@ -64,7 +64,7 @@ def test_every_line_is_either_loaded_or_rejected_with_its_place(spark):
     assert rows(bad_lines(parsed), "line_no", "reason", "line_text") == [
         (5, "bad_id", "x;never;1.5;;;;"),
         (6, "bad_time", "2;never;1.5;;;;"),
-        (7, "bad_amount", "3;;1.5;��;;;"),
+        (7, "bad_amount", "3;;1.5;\ufffd\ufffd;;;"),
         (8, "field_count", "4;;;;;;;"),
     ]
 
