@@ -18,9 +18,9 @@ TEST_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # A zone with daylight saving, so that a time which passes through the session's zone shows up as wrong.
     "spark.sql.session.timeZone": "America/New_York",
-    # The tests run thousands of tiny queries, for which starting fast matters more than running fast.
+    # The tests run thousands of tiny queries; these settings cut what each one costs to start.
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "10",
