@@ -36,7 +36,9 @@ def remove_shared_lines(
     id like any other. Repeated rows are cleaned alike and add no site. An empty table gives an empty result.
     """
     key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash")).alias("key")
-    split = docs.select(key, F.xxhash64(site_col).alias("site"), F.posexplode(_lines(text_col)).alias("place", "line"))
+    # The key has a projection of its own, or Spark would hash the text again for each of its lines.
+    keyed = docs.select(key, F.xxhash64(site_col).alias("site"), _lines(text_col).alias("lines"))
+    split = keyed.select("key", "site", F.posexplode_outer("lines").alias("place", "line"))
     trimmed = split.withColumn("line", _trimmed(F.col("line"))).where(F.col("line") != "")
     sightings = materialize(trimmed.withColumn("line", digest("line")))
 

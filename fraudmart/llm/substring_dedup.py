@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fraudmart.llm.arrays import ahead, codes_of, list_array, offsets_of, repeats, row_sums, run_sizes, scramble
-from fraudmart.llm.frames import valid_text
+from fraudmart.llm.frames import unpack, valid_text, whole_row
 from fraudmart.llm.texts import Words, binary_array, flat_bytes, window_hashes
 from fraudmart.storage.scratch import materialize
 
@@ -65,7 +65,7 @@ def remove_repeated_passages(
     while lengths[0] % 2 == 0 and lengths[0] // 2 >= first_window:
         lengths.insert(0, lengths[0] // 2)
 
-    others = F.struct(*(docs[place] for place, name in enumerate(docs.columns) if name != text_col)).alias("others")
+    others = whole_row().withField(text_col, F.lit("")).alias("row")
     blocks, buckets = _deal(docs.select(*_id_and_text(id_col, text_col), others), block_bytes)
     level, answers = None, None
     for length in lengths:
@@ -73,12 +73,9 @@ def remove_repeated_passages(
         shorter, level = level, Level(length, buckets, np.uint64 if is_last else np.uint32, spare_first=is_last)
         answers = _count_windows(blocks, level, shorter, answers)
 
-    schema = from_arrow_schema(CUT).add(blocks.schema["others"])
+    schema = from_arrow_schema(CUT).add(blocks.schema["row"])
     rows = _with_answers(blocks, answers).applyInArrow(lambda block, told: _cut(level, block, told), schema)
-    restored = [F.col("text" if name == text_col else "others") for name in docs.columns]
-    restored = [column if name == text_col else column[name] for name, column in zip(docs.columns, restored)]
-    kept = [column.alias(name) for name, column in zip(docs.columns, restored) if name.lower() not in CUT.names[1:]]
-    return rows.select(*kept, *CUT.names[1:])
+    return unpack(rows, {text_col: F.col("text")} | {name: F.col(name) for name in CUT.names[1:]})
 
 
 def longest_repeats(
@@ -262,7 +259,7 @@ def _cut(level: Level, rows: pa.Table, answers: pa.Table) -> pa.Table:
             "n_words": words.counts,
             "n_removed": row_sums(ends - firsts, span_offsets),
             "removed_spans": list_array(spans, span_offsets),
-            "others": block.rows["others"],
+            "row": block.rows["row"],
         }
     )
 

@@ -25,12 +25,13 @@ TERM_BYTES = byte_class((string.ascii_letters + string.digits).encode() + bytes(
 # The punctuation and spaces of the Unicode blocks Latin-1, General Punctuation and CJK Symbols.
 WIDE_PUNCTUATION = "[\u00a0-\u00bf\u2000-\u206f\u3000-\u303f]"
 # A word's first bytes are terms as well, so that its other inflections are recognized.
-STEM_BYTES = (4, 6)
+STEM_BYTES = (4, 5, 6, 7)
 
 # The G statistic that chance exceeds once in a thousand times.
 SIGNIFICANT = 10.8
 BATCH_ROWS = 256
-FACTOR_DECAY = 1.0
+WEIGHT_PENALTY = 0.15
+FACTOR_PENALTY = 0.5
 
 
 @dataclass(frozen=True)
@@ -43,16 +44,16 @@ class FactorizationMachine:
     factors: np.ndarray
 
     def logits(self, present: np.ndarray) -> np.ndarray:
-        """The pairs' sum is divided by the number of terms, or it would grow with the square of a text's length."""
+        """The log-odds for a 0/1 matrix of texts by terms. The sum over all pairs takes linear time."""
         pairs = ((present @ self.factors) ** 2).sum(axis=1) - present @ (self.factors**2).sum(axis=1)
-        return self.bias + present @ self.weights + pairs / (2 * np.maximum(present.sum(axis=1), 1))
+        return self.bias + present @ self.weights + pairs / 2
 
     def gradients(self, present: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of the mean log-loss, by bias, weights and factors."""
         errors = (sigmoid(self.logits(present)) - labels) / len(labels)
-        scaled = errors / np.maximum(present.sum(axis=1), 1)
-        by_factors = present.T @ (scaled[:, None] * (present @ self.factors))
-        return errors.sum(keepdims=True), errors @ present, by_factors - (scaled @ present)[:, None] * self.factors
+        by_weights = errors @ present
+        by_factors = present.T @ (errors[:, None] * (present @ self.factors)) - by_weights[:, None] * self.factors
+        return errors.sum(keepdims=True), by_weights, by_factors
 
 
 def fit_toxicity_model(
@@ -153,21 +154,38 @@ def _train(
     terms: np.ndarray, bits: np.ndarray, labels: np.ndarray, rank: int, steps: int, seed: int
 ) -> FactorizationMachine:
     random, rows = np.random.default_rng(seed), len(labels)
-    prior_odds = (labels.sum() + 0.1) / (rows - labels.sum() + 0.9)
-    factors = random.normal(0, 0.05, (len(terms), rank)).astype(np.float32)
-    model = FactorizationMachine(terms, np.log([prior_odds]), np.zeros(len(terms), np.float32), factors)
+    prior = np.log([(labels.sum() + 0.1) / (rows - labels.sum() + 0.9)], dtype=np.float32)
+    factors = random.normal(0, 0.01, (len(terms), rank)).astype(np.float32)
+    model = FactorizationMachine(terms, prior, np.zeros(len(terms), np.float32), factors)
     if not rows:
         return model
 
-    # Chance moves a term's gradient by the root of its rows, and a weight stays zero unless it beats that.
-    counts = np.stack([(bits >> 7 - bit & 1).sum(axis=0) for bit in range(8)], axis=1).ravel()[: len(terms)]
-    lasso = ((0.5 + 0.3 * np.sqrt(counts)) / rows).astype(np.float32)
-    bias, weights, factors = Adam(model.bias, 0.05, steps), Adam(model.weights, 0.1, steps), Adam(factors, 0.05, steps)
+    lasso, decay = _penalties(bits, labels, len(terms))
+    bias, weights, factors = Adam(model.bias, 0.05, steps), Adam(model.weights, 0.1, steps), Adam(factors, 0.02, steps)
     for _ in range(steps):
         batch = random.choice(rows, min(rows, BATCH_ROWS), replace=False)
-        present = np.unpackbits(bits[batch], axis=1, count=len(terms)).astype(np.float32)
-        by_bias, by_weights, by_factors = model.gradients(present, labels[batch])
+        by_bias, by_weights, by_factors = model.gradients(_unpacked(bits[batch], len(terms)), labels[batch])
         bias.step(by_bias)
         weights.step(by_weights, lasso)
-        factors.step(by_factors + FACTOR_DECAY / rows * model.factors)
+        factors.step(by_factors + decay[:, None] * model.factors)
     return model
+
+
+def _penalties(bits: np.ndarray, labels: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each term, the penalties on the size of its weight and on the square of its vector.
+
+    Both follow the noise in the term's gradient, which is the root of its rows or of its pairs, so that chance
+    teaches nothing. The more one-sided a term is, the less its weight is held back (Zou's adaptive lasso).
+    """
+    sums = np.zeros((3, width), np.float32)
+    for start in range(0, len(labels), BATCH_ROWS):
+        present, own = _unpacked(bits[start : start + BATCH_ROWS], width), labels[start : start + BATCH_ROWS]
+        sums += np.stack([own, 1 - own, present.sum(axis=1)]) @ present
+    toxic, clean, pairs = sums
+    one_sidedness = np.log((toxic + 0.5) / (labels.sum() + 1) * ((1 - labels).sum() + 1) / (clean + 0.5)) ** 2
+    lasso = WEIGHT_PENALTY * np.sqrt(toxic + clean) / (0.25 + one_sidedness / 4)
+    return lasso / len(labels), FACTOR_PENALTY * np.sqrt(pairs) / len(labels)
+
+
+def _unpacked(bits: np.ndarray, width: int) -> np.ndarray:
+    return np.unpackbits(bits, axis=1, count=width).astype(np.float32)
