@@ -1,11 +1,10 @@
 """Finding the ready-made jobs, and the SQL that states what they return.
 
-A job is any public function of this package whose first arguments are ``(spark, data_dir)``.
+A job is any public function of the warehouse's packages whose first arguments are ``(spark, data_dir)``.
 """
 
 import importlib
 import inspect
-import pkgutil
 import re
 from collections.abc import Callable
 from graphlib import TopologicalSorter
@@ -14,13 +13,15 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 PACKAGE_FOLDER = Path(__file__).parent
+JOB_PACKAGES = ("analytics", "history", "models", "plans", "quality", "rules", "sources", "streaming", "tracing")
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name."""
     found = {}
-    for module in pkgutil.walk_packages([str(PACKAGE_FOLDER)], f"{__package__}."):
-        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+    for path in _files("[!_]*.py"):
+        module = importlib.import_module(f"{__package__}.{path.parent.name}.{path.stem}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
             if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"] and not name.startswith("_"):
                 found[name] = function
     return dict(sorted(found.items()))
@@ -45,4 +46,8 @@ def sql_statement(name: str) -> str:
 
 
 def _sql_files() -> dict[str, Path]:
-    return {path.stem: path for path in PACKAGE_FOLDER.glob("*/sql/*.sql")}
+    return {path.stem: path for path in _files("sql/*.sql")}
+
+
+def _files(pattern: str) -> list[Path]:
+    return [path for package in JOB_PACKAGES for path in (PACKAGE_FOLDER / package).glob(pattern)]

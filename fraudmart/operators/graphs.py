@@ -25,11 +25,12 @@ def shared_groups(memberships: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """A ``component`` label for every ``node`` of :func:`shared_groups`. The label is some node of the component.
+    """A ``component`` label for both ends of all links (``first``, ``node``). It is some node of the component.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into its neighbour, or
     itself, of least hash. Each step shrinks the graph by a constant factor, so even a chain takes a
-    number of steps that is logarithmic in its length.
+    number of steps that is logarithmic in its length. The first step merges towards ``first`` instead,
+    which does away with a star of any size at once.
     """
     edges = links.selectExpr("first AS a", "node AS b").where("a != b")
     steps = []
@@ -47,7 +48,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     ends = [F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("node")) for end in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
+    offer = F.least(*ends) if seed else ends[0]
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), offer.alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("target"))
 
 
