@@ -67,4 +67,4 @@ def _set_aside(docs: DataFrame) -> DataFrame:
 
 
 def _restored(result: DataFrame, docs: DataFrame) -> DataFrame:
-    return result.select(*(F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns))
+    return result.select(*("text" if name == "text" else F.col("row")[name].alias(name) for name in docs.columns))

@@ -12,7 +12,7 @@ from fraudmart.operators.joins import lookup
 from fraudmart.operators.rows import filled, value_rows
 from fraudmart.operators.sequences import SlicedWindows
 from fraudmart.operators.sessions import with_session_start
-from fraudmart.plans.report import fraud_report
+from fraudmart.plans.report import stored_report
 from fraudmart.rules.evidence import read_operations
 from fraudmart.rules.rulebook import BUILT_IN_RULES, Rule
 
@@ -112,27 +112,27 @@ def sample_alerts(report: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) ->
     return drawn.join(populations, "rule_id").select("rule_id", "draw_no", "population", *content)
 
 
-def fraud_summary_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_summary_cube(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The fraud report by day and rule, with subtotals, for the daily management overview."""
-    return summary_cube(fraud_report(spark, data_dir))
+    return summary_cube(stored_report(spark, data_dir, warehouse_dir))
 
 
-def passport_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def passport_risk_ranking(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The investigators' work queue: all reported passports, by how many rules and operations they trip."""
-    return rank_passports(fraud_report(spark, data_dir))
+    return rank_passports(stored_report(spark, data_dir, warehouse_dir))
 
 
-def terminal_fraud_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def terminal_fraud_ranking(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The ten terminals of each city with the most reported operations."""
-    terminals = read_current(spark, data_dir, TERMINALS)
-    return rank_terminals(fraud_report(spark, data_dir), read_operations(spark, data_dir), terminals)
+    report, terminals = stored_report(spark, data_dir, warehouse_dir), read_current(spark, data_dir, TERMINALS)
+    return rank_terminals(report, read_operations(spark, data_dir), terminals)
 
 
-def alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_cases(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each passport's alerts bundled into cases, so that one incident means one call to the client."""
-    return bundle_cases(fraud_report(spark, data_dir))
+    return bundle_cases(stored_report(spark, data_dir, warehouse_dir))
 
 
-def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_sample(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """A repeatable random sample of each rule's alerts, for checking their quality by hand."""
-    return sample_alerts(fraud_report(spark, data_dir))
+    return sample_alerts(stored_report(spark, data_dir, warehouse_dir))

@@ -12,7 +12,6 @@ from fraudmart.storage.scratch import materialize
 
 RISK_PASSES = 10
 RESTART_SHARE = 0.15
-COMMUNITY_PASSES = 6
 TIGHT_SHARE = 0.5
 
 
@@ -44,11 +43,11 @@ def spread_risk(edges: DataFrame, seed_cards: DataFrame, passes: int = RISK_PASS
     return scores.select("terminal", "card_count", risk.alias("risk"))
 
 
-def communities(edges: DataFrame, passes: int = COMMUNITY_PASSES) -> DataFrame:
+def communities(edges: DataFrame) -> DataFrame:
     """Every card and terminal with its community, and how much that community keeps to itself.
 
     Each terminal starts a group with the cards that favour it. Then, pass by pass, a group that does
-    not keep to itself joins the larger group to which it is most drawn, and the graph shrinks. The pull
+    not keep to itself joins the larger group to which it is most drawn, until none wants to. The pull
     of a partner is damped by its volume, so a pooled card or a web shop does not draw everyone together.
 
     ``community_id`` is the least terminal, and ``inside_share`` the share of the members' operations that
@@ -61,11 +60,8 @@ def communities(edges: DataFrame, passes: int = COMMUNITY_PASSES) -> DataFrame:
 
     groups = volumes.selectExpr("terminal AS home", "terminal AS group")
     flows = _summed(lookup(graph, homes, "card_key").selectExpr("home AS payer", "terminal AS payee", "operations"))
-    for _ in range(passes):
-        moves = materialize(_moves(flows))
-        if moves.isEmpty():
-            break
-        groups = _moved(groups, "group", moves)
+    while not (moves := materialize(_moves(flows))).isEmpty():
+        groups = materialize(_moved(groups, "group", moves))
         flows = _summed(_moved(_moved(flows, "payer", moves), "payee", moves))
 
     nodes = homes.selectExpr("'card' AS kind", "card_key AS member", "home").unionByName(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.operators.joins import lookup
 from fraudmart.operators.rows import filled, greatest_per_key, value_rows
-from fraudmart.plans.report import fraud_report
+from fraudmart.plans.report import stored_report
 from fraudmart.rules.evidence import read_operations
 from fraudmart.rules.rulebook import BUILT_IN_RULES, Rule
 from fraudmart.sources.tables import read_table
@@ -66,9 +66,9 @@ def common_points(operations: DataFrame, verdicts: DataFrame, min_victims: int =
     )
 
 
-def rule_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_precision(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Measure each fraud rule against the investigators' verdicts."""
-    report = fraud_report(spark, data_dir)
+    report = stored_report(spark, data_dir, warehouse_dir)
     return measure_rules(report, read_operations(spark, data_dir), read_verdicts(spark, data_dir))
 
 

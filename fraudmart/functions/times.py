@@ -2,7 +2,7 @@
 
 All times are the bank's wall-clock times, without a zone. Spark's ``date_format``, ``date_trunc`` and
 ``unix_timestamp`` pass through the session's zone and shift times that fall into its daylight-saving
-gap, so the helpers here avoid them. No job reads the clock: the day of a run is always an argument.
+gap, so the helpers here avoid them. The day of a run is always an argument.
 """
 
 from collections.abc import Sequence

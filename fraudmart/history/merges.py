@@ -1,7 +1,9 @@
 """Jobs that merge snapshots into the stored histories."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,36 +45,49 @@ def merge_snapshots(
     warehouse.publish_current_view(dimension)
 
 
-def stage_workbooks(warehouse: Warehouse, dimension: scd2.Dimension, files: DataFrame) -> tuple[DataFrame, list[date]]:
-    """Decode a dimension's workbooks once and record the unreadable ones.
+def merge_new_days(warehouse: Warehouse, dimension: scd2.Dimension, snapshots: DataFrame) -> None:
+    """Merge from the first day that the history lacks. The days before it are left as they were merged."""
+    days, merged = distinct_days(snapshots), set(warehouse.history(dimension).runs())
+    merge_snapshots(warehouse, dimension, snapshots, list(dropwhile(merged.__contains__, days)))
 
-    Returns the sheet rows, and the days that have at least one readable workbook.
-    """
+
+@dataclass(frozen=True)
+class StagedWorkbooks:
+    """The sheet ``rows``, the paths and dates of the ``readable`` workbooks, and the sorted ``days`` that have one."""
+
+    rows: DataFrame
+    readable: DataFrame
+    days: list[date]
+
+
+def stage_workbooks(warehouse: Warehouse, dimension: scd2.Dimension, files: DataFrame) -> StagedWorkbooks:
+    """Decode a dimension's workbooks once and record the unreadable ones."""
     feed = WORKBOOK_FEEDS[dimension]
     decoded = materialize(decode_workbooks(files, feed))
     status = workbook_status(decoded)
     is_readable = dict(status.groupBy("file_date").agg(F.bool_or(F.col("error").isNull())).collect())
     unreadable = status.where("error IS NOT NULL")
     warehouse.table(f"rejected_{dimension.name}_workbooks").overwrite_parts(unreadable, F.col("file_date"), is_readable)
-    return sheet_rows(decoded, feed), sorted(filter(is_readable.get, is_readable))
+    days = sorted(filter(is_readable.get, is_readable))
+    return StagedWorkbooks(sheet_rows(decoded, feed), status.where("error IS NULL"), days)
 
 
 def merge_workbooks(warehouse: Warehouse, dimension: scd2.Dimension, files: DataFrame) -> None:
     """Merge the landed workbooks. A day without a readable one changes nothing, rather than deleting all keys."""
-    rows, days = stage_workbooks(warehouse, dimension, files)
-    merge_snapshots(warehouse, dimension, rows.withColumnRenamed("file_date", "snapshot_date"), days)
+    staged = stage_workbooks(warehouse, dimension, files)
+    merge_snapshots(warehouse, dimension, staged.rows.withColumnRenamed("file_date", "snapshot_date"), staged.days)
 
 
 def scan_terminals_xlsx(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Decode all landed terminal workbooks into rows, and record the unreadable ones."""
-    rows, _ = stage_workbooks(Warehouse(spark, warehouse_dir), TERMINALS, read_table(spark, data_dir, "landing_files"))
-    return rows
+    files = read_table(spark, data_dir, "landing_files")
+    return stage_workbooks(Warehouse(spark, warehouse_dir), TERMINALS, files).rows
 
 
 def scan_blacklist_xlsx(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Decode all landed blacklist workbooks into rows, and record the unreadable ones."""
-    rows, _ = stage_workbooks(Warehouse(spark, warehouse_dir), BLACKLIST, read_table(spark, data_dir, "landing_files"))
-    return rows
+    files = read_table(spark, data_dir, "landing_files")
+    return stage_workbooks(Warehouse(spark, warehouse_dir), BLACKLIST, files).rows
 
 
 def scd2_clients(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -3,12 +3,11 @@
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.functions.times import RUN_TIME_OF_DAY, day_array, first_run_after, moment, run_time
 from fraudmart.operators import scd2
-from fraudmart.schemas import VALIDITY, schema
 from fraudmart.storage.table import Table
 
 OPEN_PART = "open"
@@ -25,9 +24,9 @@ class History:
     not the length of its past. Each change to the history is a single write: all or nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, dimension: scd2.Dimension):
+    def __init__(self, table: Table, dimension: scd2.Dimension):
         self.dimension = dimension
-        self.table = Table(spark, path, schema(dimension.schema, VALIDITY))
+        self.table = table
 
     def read(self) -> DataFrame:
         """All versions."""

@@ -14,11 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fraudmart.llm.alignment import is_similar
-from fraudmart.llm.arrays import list_array, offsets_of, owners_of, run_sizes
+from fraudmart.llm.arrays import codes_of, list_array, offsets_of, owners_of, places_of, run_sizes
 from fraudmart.llm.frames import digest, per_text, text_slices, valid_text, whole_row
 from fraudmart.llm.order_minhash import OrderMinHash
 from fraudmart.operators.graphs import connected_components
@@ -29,6 +30,10 @@ FIRST_PIVOTS = 16
 PIVOT_GROWTH = 32
 ROUNDING = 1e-9
 
+HOLDER = pa.struct({"node": pa.binary(), "kmers": pa.int64()})
+KMER_HOLDERS = pa.schema({"slice": pa.binary(), "kmer": pa.int64(), "holders": pa.list_(HOLDER)})
+RANKED_KMER = pa.schema({"kmer": pa.int64(), "node": pa.binary(), "kmers": pa.int64(), "rest": pa.int64()})
+
 
 def near_duplicate_classes(
     docs: DataFrame,
@@ -144,9 +149,10 @@ class _Search:
         """The k-mers of each node of which a partner must have one, with the ``rest`` from there on and all ``kmers``.
 
         With k-mers ordered from rare to frequent, the first one that two texts share has all the other shared ones
-        behind it. So it cannot lie so far back that too few are left.
+        behind it. So it cannot lie so far back that too few are left. A slice of texts sends one row for each of its
+        distinct k-mers, gets the shared ones back with their counts, and ranks them for all its texts at once.
         """
-        hashing = self.hashing
+        hashing, similarity = self.hashing, self.similarity
 
         def holders_by_kmer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in text_slices(batches):
@@ -155,14 +161,21 @@ class _Search:
                 offsets = offsets_of(run_sizes(kmers[order]))
                 nodes = pa.StructArray.from_arrays([rows["node"], counts], ["node", "kmers"])
                 holders = list_array(nodes.take(owners_of(counts)[order]), offsets)
-                yield pa.record_batch({"kmer": kmers[order[offsets[:-1]]].view(np.int64), "holders": holders})
-
-        lists = texts.mapInArrow(holders_by_kmer, "kmer long, holders array<struct<node: binary, kmers: long>>")
+                name = pa.repeat(rows["node"][0], len(holders))
+                yield pa.record_batch([name, kmers[order[offsets[:-1]]].view(np.int64), holders], KMER_HOLDERS)
+
+        def rank(lists: pa.Table) -> pa.Table:
+            lists = lists.sort_by([("count", "descending"), ("kmer", "ascending")])
+            holders = lists["holders"].combine_chunks()
+            nodes, sizes = holders.flatten().flatten()
+            codes, rest = codes_of(nodes), np.empty(len(nodes), np.int64)
+            rest[np.argsort(codes, kind="stable")] = places_of(np.bincount(codes)) + 1
+            ranked = pa.table([lists["kmer"].take(holders.value_parent_indices()), nodes, sizes, rest], RANKED_KMER)
+            return ranked.filter(rest >= similarity * sizes.to_numpy() - ROUNDING)
+
+        lists = texts.mapInArrow(holders_by_kmer, from_arrow_schema(KMER_HOLDERS))
         counts = lists.groupBy("kmer").agg(F.sum(F.size("holders")).alias("count")).where("count > 1")
-        shared = lookup(lists, counts, "kmer").select("kmer", "count", F.inline("holders"))
-        rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "kmer"))
-        ranked = shared.select("kmer", "node", "kmers", rest.alias("rest"))
-        return ranked.where(F.col("rest") >= self.similarity * F.col("kmers") - ROUNDING)
+        return lookup(lists, counts, "kmer").groupBy("slice").applyInArrow(rank, from_arrow_schema(RANKED_KMER))
 
     def _pivot_pairs(self, contested: DataFrame, had_turn: int, pivots: int) -> DataFrame:
         """A pivot of a k-mer's largest class is joined only to the holders outside it, so that class costs no pairs."""

@@ -86,7 +86,8 @@ def fit_line_model(
         }
 
     fields = {"codes": pa.list_(pa.int8()), "hashes": pa.list_(pa.int64()), "sizes": pa.list_(pa.int64())}
-    described = with_fields(labelled_sample(docs, labels, max_rows, id_col, text_col), per_text(describe, fields, "text"))
+    sample = labelled_sample(docs, labels, max_rows, id_col, text_col)
+    described = with_fields(sample, per_text(describe, fields, "text"))
     usable = materialize(described.drop("text")).where(F.size("sizes") <= max_lines)
     rows = usable.orderBy("id", "hashes").limit(max_rows).toArrow()
 
@@ -102,7 +103,7 @@ def fit_line_model(
 def judge_quality(
     docs: DataFrame,
     model: LineModel,
-    min_content_share: float = 0.5,
+    min_content_share: float = 1 / 3,
     *,
     min_words: int = 10,
     max_repeat_percent: int = 20,

@@ -4,18 +4,20 @@ The links within a group are never spelled out, so a group of any size costs onl
 Each step is written to shared storage, which keeps plans short and survives the loss of executors.
 """
 
-from collections import defaultdict
-from functools import reduce
+from functools import partial
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fraudmart.operators.joins import lookup
-from fraudmart.operators.skew import hot_key_rows
+from fraudmart.session import run_together
 from fraudmart.storage.scratch import materialize
 
+# A search counts the way between two members of a group as two steps: into the group and out of it.
+STEPS_PER_HOP = 2
+# Longer than any path. It keeps a shortcut that goes round and round a ring from overflowing.
+LONGEST_SHORTCUT = 2**60
+
 
 def shared_groups(memberships: DataFrame) -> DataFrame:
     """The distinct memberships of the groups with at least two nodes, with each group's ``first`` node."""
@@ -61,47 +63,59 @@ def _contract(edges: DataFrame, merged_into: DataFrame) -> DataFrame:
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """For every ``node`` that one of the ``sources`` reaches: the fewest ``hops``, and the least ``source`` so near.
 
-    ``links`` come from :func:`shared_groups`. A search across the cluster takes one Spark job per hop,
-    which is right for a huge component and wasteful for a long, thin one. So components are measured
-    first, and each one that is no hot key is searched within a task.
+    ``links`` come from :func:`shared_groups`. In each pass every vertex takes the best offer of its
+    neighbours, and of the far end of its shortcuts. Shortcuts run along unbranched paths and double in
+    length with each pass, so a chain of n links takes log n passes, and one more for each fork in it.
+    """
+    arcs = materialize(_arcs(links))
+    starts = sources.select(_vertex(links, node="node").alias("end")).distinct()
+    best = starts.selectExpr("end", "0L AS distance", "end.node AS source", "true AS is_new")
+
+    shortcuts = arcs.withColumns({"second": F.col("end"), "last_but_one": F.col("start")})
+    while not best.where("is_new").isEmpty():
+        steps = [_improved(best, arcs, shortcuts), _doubled(shortcuts)]
+        best, shortcuts = run_together(links.sparkSession, *(partial(materialize, step) for step in steps))
+    hops = (F.col("distance") / STEPS_PER_HOP).cast("int").alias("hops")
+    return best.where("end.group IS NULL").select("end.node", hops, "source")
+
+
+def _vertex(links: DataFrame, **given: str) -> Column:
+    """A vertex is a struct of ``node`` and ``group``, of which one is taken from a column and the other is null."""
+    fields = links.select("node", "group").schema
+    return F.struct(*(F.expr(given.get(field.name, "NULL")).cast(field.dataType).alias(field.name) for field in fields))
+
+
+def _arcs(links: DataFrame) -> DataFrame:
+    """Both directions of every edge, and whether its ``start`` lies ``on_path``, with just two neighbours.
+
+    A group of two is an edge between its nodes. A larger one is a vertex of its own, with an edge to each node.
     """
-    starts = materialize(sources.select("node").distinct().selectExpr("node", "0 AS hops", "node AS source"))
-    nodes = connected_components(links).join(starts, "node", "left")
-    labelled = lookup(links.select("node", "group"), nodes, "node")
-    sizes = labelled.groupBy("component").agg(F.count("*").alias("size"), F.count("source").alias("sources"))
-    reached = materialize(lookup(labelled, sizes.where("sources > 0"), "component"))
-
-    is_small = F.col("size") <= hot_key_rows(links.sparkSession)
-    in_small = _search_in_tasks(reached.where(is_small), starts.schema)
-    return reduce(DataFrame.unionByName, [starts, in_small, *_search_by_layers(reached.where(~is_small))])
-
-
-def _search_in_tasks(links: DataFrame, schema: StructType) -> DataFrame:
-    def search(component: pd.DataFrame) -> pd.DataFrame:
-        members, groups_of = defaultdict(list), defaultdict(list)
-        for node, group in zip(component["node"], component["group"]):
-            members[group].append(node)
-            groups_of[node].append(group)
-        # The queue stays ordered by hops and source, so the first offer that a node gets is its best.
-        seen = set(component["source"].dropna())
-        queue = [(source, 0, source) for source in sorted(seen)]
-        for node, hops, source in queue:
-            linked = {other for group in groups_of[node] for other in members.pop(group, [])} - seen
-            seen |= linked
-            queue += [(other, hops + 1, source) for other in linked]
-        return pd.DataFrame(queue, columns=schema.names).query("hops > 0")
-
-    return links.select("component", "node", "group", "source").groupBy("component").applyInPandas(search, schema)
-
-
-def _search_by_layers(links: DataFrame) -> list[DataFrame]:
-    """Links have no direction, so a step can lead back only into the last two layers, and checks only those."""
-    layers = [links.where("hops = 0").select("node", "hops", "source").distinct()]
-    members = links.select("node", "group")
-    while not layers[-1].isEmpty():
-        groups = lookup(members, layers[-1], "node").groupBy("group").agg(F.min("source").alias("source"))
-        offers = lookup(members, groups, "group").select("node", F.lit(len(layers)).alias("hops"), "source")
-        with_known = reduce(DataFrame.unionByName, layers[-2:], offers)
-        best = with_known.groupBy("node").agg(F.min(F.struct("hops", "source")).alias("best")).select("node", "best.*")
-        layers.append(materialize(best.where(F.col("hops") == len(layers))))
-    return layers[1:]
+    is_pair = F.col("count") == 2
+    edges = lookup(links, links.groupBy("group").count(), "group").select(
+        _vertex(links, node="node").alias("a"),
+        F.when(is_pair, _vertex(links, node="first")).otherwise(_vertex(links, group="group")).alias("b"),
+        F.when(is_pair, STEPS_PER_HOP).otherwise(1).cast("long").alias("length"),
+    )
+    arcs = edges.where("a != b").distinct().selectExpr("stack(2, a, b, b, a) AS (start, end)", "length")
+    return lookup(arcs, arcs.groupBy("start").agg((F.count("*") == 2).alias("on_path")), "start")
+
+
+def _improved(best: DataFrame, arcs: DataFrame, shortcuts: DataFrame) -> DataFrame:
+    """Each vertex's best ``distance`` and ``source`` after one more pass, and whether that ``is_new``."""
+    offer = ["start AS end", "distance + length AS distance", "source", "true AS is_new"]
+    by_arc = lookup(arcs, best.where("is_new"), "end").selectExpr(*offer)
+    by_shortcut = lookup(shortcuts.where("second != end"), best, "end").selectExpr(*offer)
+    offers = best.withColumn("is_new", F.lit(False)).unionByName(by_arc).unionByName(by_shortcut).groupBy("end")
+    return offers.agg(F.min(F.struct("distance", "source", "is_new")).alias("best")).select("end", "best.*")
+
+
+def _doubled(shortcuts: DataFrame) -> DataFrame:
+    """Continue each shortcut that ends on a path with the one that leads on from there, rather than back."""
+    onward = shortcuts.where("on_path").select(F.col("start").alias("end"), F.struct("*").alias("onward"))
+    joined = lookup(shortcuts, onward, "end", "left").where("NOT onward.second <=> last_but_one")
+    return joined.where("on_path OR onward IS NOT NULL OR second != end").select(
+        *("start", "on_path", "second"),
+        F.coalesce("onward.last_but_one", "last_but_one").alias("last_but_one"),
+        F.coalesce("onward.end", "end").alias("end"),
+        F.least(F.col("length") + F.zeroifnull("onward.length"), F.lit(LONGEST_SHORTCUT)).alias("length"),
+    )

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudmart.operators.skew import hot_key_pieces
+from fraudmart.operators.skew import HotKeys, hot_key_pieces
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -16,14 +16,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     well gives the join a shuffle of its own. Spark still broadcasts a side that it measures to be small.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.hash(*keys)
+    key_hash = F.hash(*(_in_common_type(rows, table, key) for key in keys))
     joined = rows.withColumn("_key_hash", key_hash).join(
         table.withColumn("_key_hash", key_hash), [*keys, "_key_hash"], how
     )
     return joined.drop("_key_hash")
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot: Sequence) -> DataFrame:
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot: HotKeys) -> DataFrame:
     """An inner :func:`lookup` that deals the rows of the ``hot`` keys out evenly, and copies only their matches.
 
     Adaptive execution goes by the bytes that enter a join. This is for joins whose narrow rows come out
@@ -31,10 +31,11 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot: Sequence) ->
     """
     if not hot:
         return lookup(rows, table, key)
-    pieces = F.when(F.col(key).isin(*hot), hot_key_pieces(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), pieces))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return lookup(salted, copied, [key, "_salt"]).drop("_salt")
+    hot_pieces = hot.table.withColumn("_pieces", F.lit(hot_key_pieces(rows.sparkSession)))
+    pieces = F.coalesce("_pieces", F.lit(1))
+    salted = lookup(rows, hot_pieces, key, "left").withColumn("_salt", F.pmod(F.hash(*rows.columns), pieces))
+    copied = lookup(table, hot_pieces, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return lookup(salted.drop("_pieces"), copied.drop("_pieces"), [key, "_salt"]).drop("_salt")
 
 
 def absent_from(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -42,3 +43,10 @@ def absent_from(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFra
     identity = F.struct(*on).alias("_identity")
     known = table.select(*on).distinct().select(identity)
     return rows.select("*", identity).join(known, "_identity", "left_anti").drop("_identity")
+
+
+def _in_common_type(rows: DataFrame, table: DataFrame, key: str) -> Column:
+    """The key in the type in which a join compares it. Equal values of different types hash differently."""
+    if rows.schema[key].dataType == table.schema[key].dataType:
+        return F.col(key)
+    return F.col(key).cast(rows.select(key).union(table.select(key)).schema[key].dataType)

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudmart.functions.times import TICK, time_slot
-from fraudmart.operators.skew import hot_key_pieces, hot_keys
+from fraudmart.operators.joins import lookup
+from fraudmart.operators.skew import HotKeys, hot_key_pieces, hot_keys
 
 PREVIOUS = {"previous": -1}
 NEXT = {"next": 1}
@@ -95,13 +96,12 @@ class SlicedWindows(Windows):
         histogram = rows.groupBy(key, value).count()
         sizes = histogram.groupBy(key).agg(F.sum("count").alias("_size")).where(F.col("_size") >= min_rows)
         reached = self.running_total(histogram, [key], [value], F.col("count"), "_reached")
-        # Both broadcasts hold one row per hot key, so MAX_HOT_KEYS rows at most.
-        upper_half = reached.join(F.broadcast(sizes), key).where("2 * _reached >= _size")
-        return rows.join(F.broadcast(upper_half.groupBy(key).agg(F.min(value).alias(name))), key)
+        upper_half = lookup(reached, sizes, key).where("2 * _reached >= _size")
+        return lookup(rows, upper_half.groupBy(key).agg(F.min(value).alias(name)), key)
 
 
 def per_key(
-    rows: DataFrame, key: str, work: Callable[[DataFrame, Windows], DataFrame], hot: Sequence | None = None
+    rows: DataFrame, key: str, work: Callable[[DataFrame, Windows], DataFrame], hot: HotKeys | None = None
 ) -> DataFrame:
     """Apply ``work`` to the ordinary and the hot keys separately, each with the windows that suit them.
 
@@ -113,9 +113,8 @@ def per_key(
     keyed = rows.where(F.col(key).isNotNull())
     if not hot:
         return work(keyed.repartition(key), Windows())
-    is_hot = F.col(key).isin(*hot)
-    ordinary = work(keyed.where(~is_hot).repartition(key), Windows())
-    return ordinary.unionByName(work(keyed.where(is_hot), SlicedWindows()))
+    ordinary, heavy = (lookup(keyed, hot.table, key, how).select(keyed.columns) for how in ("left_anti", "left_semi"))
+    return work(ordinary.repartition(key), Windows()).unionByName(work(heavy, SlicedWindows()))
 
 
 def _slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -1,19 +1,31 @@
 """Finding hot keys, such as a pooled corporate card or a web shop's terminal."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from fraudmart.storage.scratch import materialize
+
 HOT_KEY_ROWS_SETTING = "spark.fraudmart.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
-MAX_HOT_KEYS = 1_000
 SAMPLED_ROWS_PER_HOT_KEY = 100
 
 # Pieces reach their tasks by hash, so even a small cluster needs several per task to share them evenly.
 MIN_PIECES = 48
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """A stored table with the hot keys, however many, as its one column. Without hot keys there is no table."""
+
+    table: DataFrame | None = None
+
+    def __bool__(self) -> bool:
+        return self.table is not None
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows above which one key's work is shared among tasks."""
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
@@ -24,17 +36,33 @@ def hot_key_pieces(spark: SparkSession) -> int:
     return max(MIN_PIECES, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def hot_keys(rows: DataFrame, key: str, link: Callable[[DataFrame], DataFrame] | None = None) -> list:
+def hot_keys(rows: DataFrame, key: str, link: Callable[[DataFrame], DataFrame] | None = None) -> HotKeys:
     """The keys with more rows than ``spark.fraudmart.hotKeyRows``, estimated from a sample.
 
     The answer only chooses between two exact ways to process a key, so a wrong guess costs time and
-    never rows. Of more than ``MAX_HOT_KEYS`` the heaviest are returned; none of the others can then
-    hold more than a thousandth of the table. Where the key comes from a join, pass that join as
-    ``link``, so that only the sample goes through it.
+    never rows. Where the key comes from a join, pass that join as ``link``, so that only the sample
+    goes through it.
     """
-    limit = hot_key_rows(rows.sparkSession)
-    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / limit)
+    fraction, sampled_limit = _sampling(rows.sparkSession)
     sample = rows.sample(fraction, seed=0)
     counts = (link(sample) if link else sample).select(key).dropna().groupBy(key).count()
-    heaviest = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return [row[key] for row in heaviest.collect()]
+    heavy = counts.where(F.col("count") > sampled_limit).select(key)
+    return HotKeys() if heavy.isEmpty() else HotKeys(materialize(heavy))
+
+
+def hot_keys_and_maxima(rows: DataFrame, key: str, *columns: str) -> tuple[HotKeys, Row]:
+    """:func:`hot_keys`, and the exact greatest value of each of the ``columns``, from a single scan."""
+    fraction, sampled_limit = _sampling(rows.sparkSession)
+    maxima = [F.max(name).alias(name) for name in columns]
+    sampled = rows.select(F.when(F.rand(0) < fraction, F.col(key)).alias(key), *columns)
+    counts = sampled.groupBy(key).agg(F.count("*").alias("count"), *maxima)
+    summary = counts.agg(F.count(F.when(F.col("count") > sampled_limit, F.col(key))).alias("hot"), *maxima).first()
+    heavy = counts.where(F.col("count") > sampled_limit).select(key).dropna()
+    return HotKeys(materialize(heavy) if summary.hot else None), summary
+
+
+def _sampling(spark: SparkSession) -> tuple[float, float]:
+    """The share of the rows to sample, and the number of sampled rows above which a key is hot."""
+    limit = hot_key_rows(spark)
+    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / limit)
+    return fraction, limit * fraction

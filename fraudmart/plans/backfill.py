@@ -5,18 +5,17 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fraudmart.functions.times import day_array, is_one_of
+from fraudmart.functions.times import day_array
 from fraudmart.history.dimensions import SNAPSHOT_TABLES
 from fraudmart.history.merges import merge_snapshots
 from fraudmart.history.store import StaleRunError
-from fraudmart.operators.conform import without_empty_text
 from fraudmart.operators.joins import absent_from
 from fraudmart.operators.rows import value_rows
 from fraudmart.operators.scd2 import Dimension
 from fraudmart.operators.snapshots import distinct_days
-from fraudmart.plans.loads import as_facts, refresh
+from fraudmart.plans.facts import store_transactions
+from fraudmart.plans.loads import refresh
 from fraudmart.plans.report import ALERT_IDENTITY, publish_days, stored_evidence
 from fraudmart.rules.rulebook import BUILT_IN_RULES, Rule, find_alerts
 from fraudmart.session import run_together
@@ -24,12 +23,6 @@ from fraudmart.sources.tables import read_export, read_table
 from fraudmart.warehouse import Warehouse
 
 
-def store_transactions(warehouse: Warehouse, transactions: DataFrame, days: Sequence[date]) -> None:
-    """Store the rows of each of ``days`` as that day's batch of the fact table."""
-    batches = without_empty_text(transactions.where(is_one_of("file_date", days)))
-    warehouse.table("transactions").overwrite_parts(as_facts(batches), F.col("file_date"), days)
-
-
 def backfill(
     warehouse: Warehouse,
     transactions: DataFrame,

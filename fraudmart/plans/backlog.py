@@ -1,74 +1,135 @@
-"""Narrowing each run of a backlog to the operations on which it can find something new.
+"""Narrowing each run to the operations on which it can find something new.
 
-A run judges all transactions so far, so a backlog of n days would judge the first day n times. But a run
-can only add an alert close to a cause: an operation that it loads, or an older one whose terminal or
-holder it sees changed. One pass finds those neighbourhoods for all runs together.
+A run answers for all transactions so far. But it can only add an alert close to a cause: an operation that no run
+has judged, or an older one whose terminal or holder differs from what the run before saw. So a run leaves behind a
+fingerprint of every card's holders and of every terminal. Comparing those notices any change, whether it came
+from a snapshot, a corrected history, or the card or account table.
 """
 
+import zlib
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudmart.functions.times import TICK, first_run_after, time_slot
-from fraudmart.history.dimensions import BLACKLIST, CLIENTS, TERMINALS
+from fraudmart.functions.times import TICK, day_literal, first_run_after, run_time, time_slot
 from fraudmart.operators.joins import lookup
-from fraudmart.operators.scd2 import Dimension
-from fraudmart.rules.evidence import card_owners
+from fraudmart.operators.snapshots import distinct_days
+from fraudmart.plans.facts import COMPACTED, delivered_by
+from fraudmart.rules.evidence import Evidence, as_operations
+from fraudmart.rules.rulebook import Rule
 from fraudmart.storage.scratch import materialize
 from fraudmart.warehouse import Warehouse
 
 MIN_SLOT = timedelta(hours=1)
+SLOTS_PER_PERIOD = 6
 
 
-def operations_by_run(warehouse: Warehouse, operations: DataFrame, days: Sequence[date], reach: timedelta) -> DataFrame:
-    """Stored ``operations``, each once for every ``run_no`` that must judge it. The first of the ``days`` is run 1.
+@dataclass(frozen=True)
+class JudgedState:
+    """What the last run saw: the facts delivered by ``day`` and stored by ``last_write``, and its fingerprints."""
+
+    day: date = date.min
+    last_write: int = 0
+    fingerprints: DataFrame | None = None
+
+
+def judged_state(warehouse: Warehouse, rules: Sequence[Rule]) -> JudgedState:
+    """The recorded state. If it was judged by other rules, nothing counts as judged."""
+    table = warehouse.table("judged_state")
+    for day, last_write, judged_by in (name.split("_") for name in table.parts()):
+        if judged_by == _rules_digest(rules):
+            return JudgedState(date.fromisoformat(day), int(last_write), table.read())
+    return JudgedState()
+
+
+def record_judged(warehouse: Warehouse, evidence: Evidence, day: date, rules: Sequence[Rule]) -> None:
+    """Record a state all of whose hits are published. If this is lost, the next run only has more to judge."""
+    name = f"{day}_{warehouse.table('transactions').last_write()}_{_rules_digest(rules)}"
+    warehouse.table("judged_state").overwrite(_fingerprints(evidence), name)
+
+
+def operations_by_run(
+    warehouse: Warehouse, before: JudgedState, runs: dict[date, Evidence], reach: timedelta
+) -> DataFrame:
+    """The stored operations, each once for every ``run_no`` that must judge it. The first of the ``runs`` is run 1.
 
     A run gets the card's whole time slots within ``reach`` of each cause. A stretch of operations no
     longer than ``reach`` is then either complete or not there, so the rules find only true hits, and
-    among them all that the run before could not. The first run gets everything loaded by then.
+    among them all that the run before could not.
     """
-    loaded = operations.withColumn("loaded_in", first_run_after(F.col("create_dt") - TICK, days))
-    terminals = _changes(warehouse, TERMINALS, days).withColumnRenamed("terminal_id", "terminal")
-    causes = [
-        loaded.withColumn("run_no", F.col("loaded_in")),
-        lookup(loaded, materialize(terminals), "terminal"),
-        lookup(loaded, materialize(_changed_cards(warehouse, days)), "card_key"),
-    ]
-
-    def slot(shift: timedelta) -> Column:
+
+    def slot(shift: timedelta = timedelta(0)) -> Column:
         """Undated operations share slot 0."""
         return F.zeroifnull(time_slot(F.col("trans_date") + shift, max(4 * reach, MIN_SLOT)))
 
-    slots = (
-        reduce(DataFrame.unionByName, causes)
-        .where("run_no >= loaded_in")
-        .select("card_key", "run_no", F.explode(F.array(slot(-reach), slot(reach))).alias("slot"))
-        .distinct()
-    )
-    nearby = lookup(loaded.withColumn("slot", slot(timedelta(0))), slots, ["card_key", "slot"])
-    return materialize(nearby.where("run_no >= loaded_in").select(*operations.columns, "run_no"), "run_no")
-
-
-def _changes(warehouse: Warehouse, dimension: Dimension, days: Sequence[date]) -> DataFrame:
-    """The keys, with each ``run_no`` but the first, of which a version began or ended since the run before."""
-    last_moments_before = F.array(F.col("effective_from") - TICK, "effective_to")
-    return (
-        warehouse.history(dimension)
-        .since_run(days[0])
-        .select(dimension.key, F.explode(last_moments_before).alias("time"))
-        .select(dimension.key, first_run_after(F.col("time"), days).alias("run_no"))
-        .where(F.col("run_no").between(2, len(days)))
-        .distinct()
-    )
-
-
-def _changed_cards(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
-    """The cards, by ``run_no``, whose client changed or had a passport listed. Cards and accounts stand still."""
-    passports = warehouse.history(CLIENTS).since_run(days[0]).select("client_id", "passport_num")
-    relisted = lookup(passports, _changes(warehouse, BLACKLIST, days), "passport_num").drop("passport_num")
-    clients = _changes(warehouse, CLIENTS, days).unionByName(relisted)
-    owned = card_owners(warehouse.table("cards").read(), warehouse.table("accounts").read())
-    return lookup(owned, clients, "client_id").select("card_key", "run_no").distinct()
+    def in_slots(operations: DataFrame, slots: DataFrame) -> DataFrame:
+        nearby = lookup(operations.withColumn("slot", slot()), slots, ["card_key", "slot"])
+        return nearby.where("run_no >= loaded_in").drop("slot", "loaded_in")
+
+    fresh, settled = _fresh_and_settled(warehouse, before, list(runs))
+    everything = fresh if settled is None else fresh.unionByName(settled)
+    changes = materialize(_changes(before, list(runs.values())))
+    causes = [fresh.withColumn("run_no", F.col("loaded_in"))]
+    causes += [lookup(everything, changes.select(key, "run_no"), key) for key in ("terminal", "card_key")]
+    around = F.explode(F.array(slot(-reach), slot(reach))).alias("slot")
+    slots = reduce(DataFrame.unionByName, causes).where("run_no >= loaded_in").select("card_key", "run_no", around)
+    if settled is None:
+        return materialize(in_slots(fresh, slots.distinct()), "run_no")
+
+    # New operations touch many slots, but in few periods. In all the other periods only changes do, so those slots
+    # are stored apart: Spark then measures them to be few, and the long past is scanned but not shuffled.
+    periods = distinct_days(fresh.select(around), _period(F.col("slot")))
+    slots = materialize(slots.distinct())
+    is_recent, is_recent_slot = _period(slot()).isin(periods), _period(F.col("slot")).isin(periods)
+    recent = in_slots(fresh.unionByName(settled.where(is_recent)), slots.where(is_recent_slot))
+    past = in_slots(settled.where(~is_recent), materialize(slots.where(~is_recent_slot)))
+    return materialize(recent.unionByName(past), "run_no")
+
+
+def _fresh_and_settled(
+    warehouse: Warehouse, before: JudgedState, days: Sequence[date]
+) -> tuple[DataFrame, DataFrame | None]:
+    """The operations that are new to these runs, and the others if any, with the run they are ``loaded_in``."""
+    table, horizon = warehouse.table("transactions"), min(before.day, days[0])
+    written_since = table.parts(after_write=before.last_write)
+    known = set(table.parts()).difference(written_since)
+    later = [name for name in known if name.startswith(COMPACTED) or name.partition("_")[0] > str(horizon)]
+    beyond_horizon = delivered_by(table, days[-1], later).where(F.col("file_date") > day_literal(horizon))
+
+    fresh = as_operations(delivered_by(table, days[-1], written_since).unionByName(beyond_horizon))
+    fresh = fresh.withColumn("loaded_in", first_run_after(run_time(F.col("file_date")) - TICK, days))
+    if not known:
+        return fresh, None
+    return fresh, as_operations(delivered_by(table, horizon, known)).withColumn("loaded_in", F.lit(0))
+
+
+def _fingerprints(evidence: Evidence) -> DataFrame:
+    """A ``fingerprint`` for each ``card_key`` and for each ``terminal``; the other of the two is null."""
+    fingerprint = F.bit_xor(F.xxhash64(F.struct("*").cast("string"))).alias("fingerprint")
+    cards = evidence.holders.groupBy("card_key").agg(fingerprint)
+    terminals = evidence.terminals.groupBy(F.col("terminal_id").alias("terminal")).agg(fingerprint)
+    return cards.unionByName(terminals, allowMissingColumns=True)
+
+
+def _changes(before: JudgedState, runs: Sequence[Evidence]) -> DataFrame:
+    """The cards and terminals, with each ``run_no`` in which they appear, vanish or differ from the run before."""
+    states = {run_no: _fingerprints(evidence) for run_no, evidence in enumerate(runs, 1)}
+    if before.fingerprints is not None:
+        states[0] = before.fingerprints
+    numbered = reduce(DataFrame.unionByName, (rows.withColumn("no", F.lit(no)) for no, rows in states.items()))
+    seen_in = {no: F.max(F.when(F.col("no") == no, F.col("fingerprint"))) for no in states}
+    differing = [F.when(~seen_in[no].eqNullSafe(seen_in[no - 1]), no) for no in states if no - 1 in states]
+    by_key = numbered.groupBy("card_key", "terminal").agg(F.array(*differing).cast("array<int>").alias("runs"))
+    return by_key.select("card_key", "terminal", F.explode("runs").alias("run_no")).where("run_no IS NOT NULL")
+
+
+def _period(slot: Column) -> Column:
+    return F.call_function("div", slot, F.lit(SLOTS_PER_PERIOD))
+
+
+def _rules_digest(rules: Sequence[Rule]) -> str:
+    return f"{zlib.crc32(repr([(rule.rule_id, rule.event_type, rule.reach) for rule in rules]).encode()):08x}"

@@ -11,14 +11,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudmart.functions.times import day_array, day_first_text, day_number, iso_text, latest_day_up_to, run_time
-from fraudmart.history.dimensions import BLACKLIST, CLIENTS, read_snapshots
+from fraudmart.history.dimensions import BLACKLIST, CLIENTS, TERMINALS, read_snapshots
+from fraudmart.history.store import History
 from fraudmart.operators.joins import lookup
-from fraudmart.operators.rows import value_rows
-from fraudmart.operators.scd2 import validity_as_text
+from fraudmart.operators.rows import greatest_per_key, value_rows
+from fraudmart.operators.scd2 import Dimension, validity_as_text
 from fraudmart.operators.snapshots import distinct_days, latest_snapshot
+from fraudmart.plans.facts import as_facts
+from fraudmart.plans.loads import parse_files
 from fraudmart.plans.report import last_file_date
 from fraudmart.rules.evidence import on_suspect_cards, read_holders, read_operations, with_blacklist_flag
 from fraudmart.rules.validity import ends_before_last, is_expired
+from fraudmart.schemas import TEXT, WHOLE_AMOUNT, schema
+from fraudmart.sources.tables import read_table
+from fraudmart.sources.transaction_files import bad_lines, good_rows
 from fraudmart.warehouse import Warehouse
 
 # The event_type texts that readers of the legacy report expect, by rule id.
@@ -26,6 +32,9 @@ LEGACY_EVENT_TYPES = {
     1: "1.Совершение операции при просроченном или заблокированном паспорте.",
     2: "2.Совершение операции при недействующем договоре.",
 }
+# The text that the legacy blacklist holds in place of a missing date.
+LEGACY_MISSING_DATE = "NaT"
+LEGACY_BLACKLIST = Dimension(BLACKLIST.name, BLACKLIST.key, schema(entry_dt=TEXT, passport_num=TEXT))
 
 
 def legacy_hits(operations: DataFrame, holders: DataFrame) -> DataFrame:
@@ -67,19 +76,51 @@ def fraud_report_compat(spark: SparkSession, data_dir: str, warehouse_dir: str |
     blacklist = latest_snapshot(read_snapshots(spark, data_dir, BLACKLIST))
     hits = legacy_hits(operations, with_blacklist_flag(read_holders(spark, data_dir, clients), blacklist))
 
-    day = last_file_date(operations)
     report = Warehouse(spark, warehouse_dir).table("legacy_fraud_report")
-    report.overwrite_parts(legacy_report_rows(hits, run_time(day)), str(day))
-    return report.read_parts([day])
+    return report.read_parts([report.append(legacy_report_rows(hits, run_time(last_file_date(operations))))])
+
+
+def load_transactions_compat(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Append the landed files to a legacy fact table: whole-unit amounts, times as text, and every load again."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    facts, quarantine = warehouse.table("legacy_transactions"), warehouse.table("legacy_rejected_lines")
+    parsed = parse_files(read_table(spark, data_dir, "landing_files"))
+    as_stored = {"trans_date": iso_text("trans_date"), "amt": F.round("amt").cast(WHOLE_AMOUNT)}
+    quarantine.append(bad_lines(parsed))
+    facts.append(as_facts(good_rows(parsed)).withColumns(as_stored))
+    return facts.read()
+
+
+def merge_legacy_days(history: History, snapshots: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Merge one by one those of the ``days`` that a legacy history lacks, and return it with its times as text."""
+    for day in sorted(set(days) - set(history.runs())):
+        history.merge(snapshots, [day], legacy=True)
+    return validity_as_text(history.read())
 
 
 def scd2_clients_compat(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The client history as the legacy warehouse keeps it: null changes are missed and tombstones stay open."""
     history = Warehouse(spark, warehouse_dir).history(CLIENTS, prefix="legacy_")
     snapshots = read_snapshots(spark, data_dir, CLIENTS)
-    for day in sorted(set(distinct_days(snapshots)) - set(history.runs())):
-        history.merge(snapshots, [day], legacy=True)
-    return validity_as_text(history.read())
+    return merge_legacy_days(history, snapshots, distinct_days(snapshots))
+
+
+def scd2_terminals_compat(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The inherited terminal history, carried on as the legacy warehouse would have."""
+    history = Warehouse(spark, warehouse_dir).history(TERMINALS, prefix="legacy_")
+    if not history.table.parts():
+        history.replace(read_table(spark, data_dir, "terminal_history"))
+    snapshots = read_snapshots(spark, data_dir, TERMINALS)
+    return merge_legacy_days(history, snapshots, distinct_days(snapshots))
+
+
+def scd2_blacklist_compat(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The blacklist history as the legacy warehouse keeps it: dates are text and tombstones stay open."""
+    history = Warehouse(spark, warehouse_dir).history(LEGACY_BLACKLIST, prefix="legacy_")
+    snapshots = read_snapshots(spark, data_dir, BLACKLIST)
+    listings = greatest_per_key(snapshots, BLACKLIST.key, "snapshot_date")
+    as_text = listings.withColumn("entry_dt", F.coalesce(iso_text("entry_dt"), F.lit(LEGACY_MISSING_DATE)))
+    return merge_legacy_days(history, as_text, distinct_days(snapshots))
 
 
 def daily_replay_compat(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,17 +3,19 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudmart.functions.times import day_literal, run_time
-from fraudmart.operators.conform import conform_by_name, conform_by_position, stamp_load_time
+from fraudmart.functions.times import is_one_of
+from fraudmart.operators.conform import conform_by_name, conform_by_position
 from fraudmart.operators.snapshots import distinct_days, latest_snapshot
+from fraudmart.plans.facts import parts_of_days, store_batches
 from fraudmart.schemas import SOURCE_CLIENT
 from fraudmart.session import run_together
 from fraudmart.sources.landing import TRANSACTIONS_FEED, loadable_files
 from fraudmart.sources.tables import read_export, read_table
 from fraudmart.sources.transaction_files import bad_lines, good_rows, parse_lines, read_lines
+from fraudmart.storage.scratch import materialize
 from fraudmart.storage.table import Table
 from fraudmart.warehouse import Warehouse
 
@@ -30,24 +32,25 @@ def stage_clients(warehouse: Warehouse, source: DataFrame) -> Table:
     return refresh(warehouse, "staged_clients", conform_by_name(source, SOURCE_CLIENT))
 
 
-def as_facts(transactions: DataFrame, load_day: Column | None = None) -> DataFrame:
-    """Transactions stamped with the time of the run that loads them, by default that of their file's day."""
-    return stamp_load_time(transactions, run_time(F.col("file_date") if load_day is None else load_day))
+def parse_files(files: DataFrame) -> DataFrame:
+    """The lines of the transaction files, parsed once for all readers. Only bad lines keep their text."""
+    text_if_bad = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+    return materialize(parse_lines(read_lines(files)).withColumn("line_text", text_if_bad))
 
 
-def batch_day(days: Sequence[date]) -> Column:
-    """Which of ``days`` loads a file: its own date, or the first of the days if the file is late."""
-    return F.greatest("file_date", day_literal(min(days, default=None)))
+def load_transaction_files(
+    warehouse: Warehouse, files: DataFrame, days: Sequence[date], addition: str | None = None
+) -> None:
+    """Replace the batches of ``days`` by the good lines of ``files``, and quarantine the bad ones.
 
-
-def load_transaction_files(warehouse: Warehouse, files: DataFrame, days: Sequence[date]) -> None:
-    """Replace the batches of ``days`` by the good lines of ``files``, and quarantine the bad ones."""
-    parsed = parse_lines(read_lines(files))
-    batch = batch_day(days)
+    Files of other dates join their own date's batch, as the ``addition`` of that name.
+    """
+    parsed, quarantine = parse_files(files), warehouse.table("rejected_lines")
+    part = F.concat_ws("_", "file_date", F.when(~is_one_of("file_date", days), F.lit(addition)))
     run_together(
         warehouse.spark,
-        lambda: warehouse.table("transactions").overwrite_parts(as_facts(good_rows(parsed), batch), batch, days),
-        lambda: warehouse.table("rejected_lines").overwrite_parts(bad_lines(parsed), batch, days),
+        lambda: store_batches(warehouse, good_rows(parsed), part, days),
+        lambda: quarantine.overwrite_parts(bad_lines(parsed), part, [*days, *parts_of_days(quarantine, days)]),
     )
 
 
@@ -79,6 +82,6 @@ def quarantine_transaction_lines(spark: SparkSession, data_dir: str, warehouse_d
     """Record the lines that cannot be loaded, with place and reason, so that branches can resend them."""
     quarantine = Warehouse(spark, warehouse_dir).table("rejected_lines")
     files = loadable_files(read_table(spark, data_dir, "landing_files"), TRANSACTIONS_FEED)
-    rejected = bad_lines(parse_lines(read_lines(files)))
-    quarantine.overwrite_parts(rejected, F.col("file_date"), distinct_days(files, "file_date"))
+    rejected, days = bad_lines(parse_lines(read_lines(files))), distinct_days(files, "file_date")
+    quarantine.overwrite_parts(rejected, F.col("file_date"), [*days, *parts_of_days(quarantine, days)])
     return quarantine.read().drop("file_date")

@@ -1,23 +1,28 @@
 """The nightly run: from landed files and source tables to the fraud report."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.functions.times import day_array, day_literal, is_one_of
-from fraudmart.history.dimensions import BLACKLIST, CLIENTS, TERMINALS
-from fraudmart.history.merges import merge_snapshots, merge_workbooks
+from fraudmart.history.dimensions import CLIENTS
+from fraudmart.history.merges import WORKBOOK_FEEDS, merge_snapshots, merge_workbooks
+from fraudmart.operators.scd2 import Dimension
 from fraudmart.operators.snapshots import distinct_days, latest_snapshot
-from fraudmart.plans.loads import batch_day, load_transaction_files, refresh, stage_clients
+from fraudmart.plans.loads import load_transaction_files, refresh, stage_clients
 from fraudmart.plans.report import publish_days
 from fraudmart.rules.rulebook import BUILT_IN_RULES, Rule
 from fraudmart.session import run_together
-from fraudmart.sources.landing import TRANSACTIONS_FEED, archive_path, loadable_files
+from fraudmart.sources.landing import archive_path, loadable_files
 from fraudmart.sources.tables import read_export, read_table
 from fraudmart.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def run_nights(
     warehouse: Warehouse,
@@ -27,43 +32,63 @@ def run_nights(
     clients: DataFrame,
     rules: Sequence[Rule] = BUILT_IN_RULES,
     until: date = date.max,
+    as_one_night: bool = False,
 ) -> list[date]:
-    """Run every night up to ``until`` that has files in ``landing`` and is not finished yet, and return those nights.
+    """Take in the files of ``landing`` dated up to ``until`` that are not archived yet, and return the nights run.
 
     All open nights are loaded together, in one pass over the files. Then each night in turn is judged
     on the warehouse as of that night, and its files are archived, which marks it as finished. Every step
     can be repeated, so after a stop the same call carries on. Archiving copies: the landing folder is
     never changed, and a file that has been archived may be removed from it.
 
-    A transaction file that lands after its night has finished is loaded with the next night. A workbook
-    that does so is left alone, as a newer snapshot replaces it.
+    A file that lands after its night has finished counts under its own date: transactions join that day's
+    batch, and a workbook corrects the history from that day on. The nights since are judged again, and what
+    they add is reported with the first open night, or with the last finished one if none is open.
+
+    With ``as_one_night``, only the night ``until`` is judged, on all that has landed by then.
     """
-    finished = max(warehouse.finished_days(), default=date.min)
-    file_date = F.col("file_date")
-    due = loadable_files(landing).where((file_date > day_literal(finished)) & (file_date <= day_literal(until)))
-    nights = distinct_days(due, "file_date")
-    if not nights:
+    finished = warehouse.finished_days()
+    last_finished = max(finished, default=date.min)
+    files, dates_by_feed = _unarchived_files(warehouse, landing, until)
+    dates = sorted(set().union(*dates_by_feed.values()))
+    if not dates:
         return []
-    files = due.unionByName(_late_transaction_files(warehouse, landing, finished))
+    open_dates = [day for day in dates if day > last_finished]
+    nights = [max(until, last_finished)] if as_one_night else open_dates or [last_finished]
+    corrected = [] if as_one_night else [night for night in finished if dates[0] <= night < nights[0]]
 
+    # Late files are archived by this call's first commit, so until then a repeat gives them the same name.
+    archive = warehouse.table("archived_files")
+    addition = f"late{len(archive.parts())}"
     run_together(
         warehouse.spark,
         lambda: refresh(warehouse, "cards", cards),
         lambda: refresh(warehouse, "accounts", accounts),
         lambda: _merge_clients(warehouse, clients, nights),
-        lambda: load_transaction_files(warehouse, files, nights),
-        lambda: merge_workbooks(warehouse, TERMINALS, due),
-        lambda: merge_workbooks(warehouse, BLACKLIST, due),
+        lambda: load_transaction_files(warehouse, files, open_dates, addition),
+        *(
+            partial(_merge_workbooks, warehouse, dimension, files, dates_by_feed.get(feed, []))
+            for dimension, feed in WORKBOOK_FEEDS.items()
+        ),
     )
 
-    def archive(night: date) -> None:
-        consumed = files.where(batch_day(nights) == day_literal(night))
-        warehouse.table("archived_files").overwrite_parts(consumed.select("*", archive_path()), night.isoformat())
+    def finish(night: date) -> None:
+        consumed = files.where(F.greatest("file_date", day_literal(nights[0])) == day_literal(night))
+        name = f"{night}_{addition}" if night == last_finished else str(night)
+        archive.overwrite_parts(consumed.select("*", archive_path()), name)
 
-    publish_days(warehouse, nights, rules, finish=archive)
+    publish_days(warehouse, corrected + nights, rules, finish, first_open=nights[0])
     return nights
 
 
+def _unarchived_files(warehouse: Warehouse, landing: DataFrame, until: date) -> tuple[DataFrame, dict[str, list[date]]]:
+    """The files to take in, and their dates by feed. Names are compared first, so old content stays unread."""
+    landed = loadable_files(landing).where(F.col("file_date") <= day_literal(until))
+    files = landed.join(warehouse.table("archived_files").read().select("file_path"), "file_path", "left_anti")
+    dates = dict(files.groupBy("feed").agg(F.sort_array(F.collect_set("file_date"))).collect())
+    return files.where(is_one_of("file_date", sorted(set().union(*dates.values())))), dates
+
+
 def _merge_clients(warehouse: Warehouse, source: DataFrame, nights: Sequence[date]) -> None:
     """The source knows only its present state, which the first open night merges; later ones would find no change.
 
@@ -74,22 +99,40 @@ def _merge_clients(warehouse: Warehouse, source: DataFrame, nights: Sequence[dat
     merge_snapshots(warehouse, CLIENTS, staged.withColumn("snapshot_date", F.explode(day_array(days))), days)
 
 
-def _late_transaction_files(warehouse: Warehouse, landing: DataFrame, finished: date) -> DataFrame:
-    """The unarchived transaction files of finished nights. Names are compared first, so old content stays unread."""
-    old = loadable_files(landing, TRANSACTIONS_FEED).where(F.col("file_date") <= day_literal(finished))
-    archived = warehouse.table("archived_files").read().select("file_path")
-    late = old.join(archived, "file_path", "left_anti")
-    return late.where(is_one_of("file_date", distinct_days(late, "file_date")))
+def _merge_workbooks(warehouse: Warehouse, dimension: Dimension, files: DataFrame, dates: Sequence[date]) -> None:
+    """Merge anew from the first of the sorted ``dates``, with the archived workbooks of the days since.
+
+    A backfilled day was merged from its whole stored snapshot, which one branch's workbook must not replace.
+    """
+    backfilled = max(warehouse.backfilled_days(), default=date.min)
+    if dates and dates[0] <= backfilled:
+        log.warning("%s workbooks dated up to the backfill of %s are archived unmerged", dimension.name, backfilled)
+    first = min((day for day in dates if day > backfilled), default=date.max)
+    archived = warehouse.table("archived_files").read(lambda night: night >= str(first))
+    workbooks = files.unionByName(archived, allowMissingColumns=True)
+    merge_workbooks(warehouse, dimension, workbooks.where(F.col("file_date") >= day_literal(first)))
+
+
+def _source_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {
+        "cards": read_export(spark, folder, "cards"),
+        "accounts": read_export(spark, folder, "accounts"),
+        "clients": latest_snapshot(read_export(spark, folder, "client_snapshots")),
+    }
 
 
 def nightly_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Take the landed files and source tables through all loads, merges and rules, then archive the files."""
     warehouse = Warehouse(spark, warehouse_dir)
-    run_nights(
-        warehouse,
-        landing=read_table(spark, data_dir, "landing_files"),
-        cards=read_export(spark, data_dir, "cards"),
-        accounts=read_export(spark, data_dir, "accounts"),
-        clients=latest_snapshot(read_export(spark, data_dir, "client_snapshots")),
-    )
+    run_nights(warehouse, read_table(spark, data_dir, "landing_files"), **_source_tables(spark, data_dir))
+    return warehouse.table("fraud_report").read()
+
+
+def late_file_catch_up(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Run night after night on just the files landed by then, so that late ones are reported with the next night."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    files, sources = loadable_files(read_table(spark, data_dir, "landing_files")), _source_tables(spark, data_dir)
+    arrival = F.greatest("file_date", F.to_date("landed_at"))
+    for night in distinct_days(files, arrival):
+        run_nights(warehouse, files.where(arrival <= day_literal(night)), **sources, until=night, as_one_night=True)
     return warehouse.table("fraud_report").read()

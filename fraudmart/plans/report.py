@@ -3,8 +3,8 @@
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date
-from functools import partial
+from datetime import date, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from fraudmart.functions.times import run_time
 from fraudmart.history.dimensions import BLACKLIST, CLIENTS, TERMINALS
 from fraudmart.operators.joins import absent_from
-from fraudmart.plans.backlog import operations_by_run
+from fraudmart.plans.backlog import judged_state, operations_by_run, record_judged
+from fraudmart.plans.facts import delivered_by
 from fraudmart.rules.evidence import Evidence, as_operations, card_holders, read_evidence, with_blacklist_flag
 from fraudmart.rules.rulebook import BUILT_IN_RULES, Rule, find_alerts
 from fraudmart.session import run_together
@@ -24,8 +25,6 @@ log = logging.getLogger(__name__)
 # An alert stays the same one when the client's name, phone or passport changes.
 ALERT_IDENTITY = ("trans_id", "event_dt", "rule_id")
 DAYS_JUDGED_TOGETHER = 8
-# From this many days on, working out what each run must look at costs less than letting it look at everything.
-LONG_BACKLOG = 6
 
 
 def as_report_rows(alerts: DataFrame, day: date | None) -> DataFrame:
@@ -40,7 +39,7 @@ def publish(warehouse: Warehouse, alerts: DataFrame, day: date | None) -> None:
 
 def stored_evidence(warehouse: Warehouse, day: date) -> Evidence:
     """What the warehouse knew after the loads of ``day``, even if later days have been loaded since."""
-    transactions = warehouse.table("transactions").read(lambda part: part.partition("_")[0] <= day.isoformat())
+    transactions = delivered_by(warehouse.table("transactions"), day)
     clients = warehouse.history(CLIENTS).after_run(day)
     holders = card_holders(warehouse.table("cards").read(), warehouse.table("accounts").read(), clients)
     return Evidence(
@@ -51,33 +50,48 @@ def stored_evidence(warehouse: Warehouse, day: date) -> Evidence:
 
 
 def publish_days(
-    warehouse: Warehouse, days: Sequence[date], rules: Sequence[Rule], finish: Callable[[date], None]
+    warehouse: Warehouse,
+    days: Sequence[date],
+    rules: Sequence[Rule],
+    finish: Callable[[date], None],
+    first_open: date = date.min,
 ) -> None:
     """Judge and publish loaded days in order, and ``finish`` each one as soon as its alerts are stored.
 
     A day answers for all transactions up to it, since a new listing or a late row can incriminate old
-    ones. Only publishing depends on the days before, so a backlog is judged several days at a time.
+    ones, but it judges only those near something new. Only publishing depends on the days before, so a
+    backlog is judged several days at a time. Days before ``first_open`` were finished earlier and are
+    judged again after a correction; what they add is reported with that day.
     """
-    reaches = [rule.reach for rule in rules]
-    narrowed = None
-    if len(days) >= LONG_BACKLOG and None not in reaches:
-        narrowed = operations_by_run(warehouse, stored_evidence(warehouse, days[-1]).operations, days, max(reaches))
-
-    def judge(day: date) -> DataFrame:
-        evidence = stored_evidence(warehouse, day)
-        if narrowed is not None:
-            evidence = replace(evidence, operations=narrowed.where(F.col("run_no") == days.index(day) + 1))
-        alerts = find_alerts(evidence.prepared(), rules)
-        return materialize(alerts) if len(days) > 1 else alerts
-
     for start in range(0, len(days), DAYS_JUDGED_TOGETHER):
         together = days[start : start + DAYS_JUDGED_TOGETHER]
         with short_lived_scratch(warehouse.spark):
-            judged = run_together(warehouse.spark, *(partial(judge, day) for day in together))
-            for day, alerts in zip(together, judged):
-                publish(warehouse, alerts, day)
-                finish(day)
-                log.info("finished the run of %s", day)
+            joined = run_together(warehouse.spark, *(partial(_joined_evidence, warehouse, day) for day in together))
+            for day, alerts in zip(together, _judge_runs(warehouse, dict(zip(together, joined)), rules)):
+                publish(warehouse, alerts, max(day, first_open))
+                if day >= first_open:
+                    finish(day)
+                    log.info("finished the run of %s", day)
+            record_judged(warehouse, joined[-1], together[-1], rules)
+
+
+def _joined_evidence(warehouse: Warehouse, day: date) -> Evidence:
+    evidence = stored_evidence(warehouse, day)
+    return replace(evidence, holders=materialize(evidence.holders))
+
+
+def _judge_runs(warehouse: Warehouse, runs: dict[date, Evidence], rules: Sequence[Rule]) -> list[DataFrame]:
+    """Each run's alerts. A rule that promises no reach has to see all operations."""
+    local, unbounded = ([rule for rule in rules if (rule.reach is None) == side] for side in (False, True))
+    reach = max((rule.reach for rule in local), default=timedelta(0))
+    narrowed = operations_by_run(warehouse, judged_state(warehouse, rules), runs, reach)
+
+    def judge(run_no: int, evidence: Evidence) -> DataFrame:
+        nearby = replace(evidence, operations=narrowed.where(F.col("run_no") == run_no))
+        found = [find_alerts(seen.surveyed(), own) for seen, own in ((nearby, local), (evidence, unbounded)) if own]
+        return materialize(reduce(DataFrame.unionByName, found))
+
+    return run_together(warehouse.spark, *(partial(judge, *run) for run in enumerate(runs.values(), 1)))
 
 
 def last_file_date(transactions: DataFrame) -> date | None:
@@ -91,5 +105,11 @@ def fraud_report(
     warehouse = Warehouse(spark, warehouse_dir)
     with short_lived_scratch(spark):
         evidence = read_evidence(spark, data_dir).prepared()
-        publish(warehouse, find_alerts(evidence, rules), last_file_date(evidence.operations))
+        publish(warehouse, find_alerts(evidence, rules), evidence.last_file_date)
     return warehouse.table("fraud_report").read()
+
+
+def stored_report(spark: SparkSession, folder: str, warehouse_dir: str | None) -> DataFrame:
+    """The report that a warehouse holds. If it has none yet, it is first built from the source tables in ``folder``."""
+    report = Warehouse(spark, warehouse_dir).table("fraud_report")
+    return report.read() if report.parts() else fraud_report(spark, folder, warehouse_dir)

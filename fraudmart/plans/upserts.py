@@ -1,28 +1,30 @@
 """Tables with one current row per key, kept by merging in only what is new."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudmart.functions.times import moment
+from fraudmart.functions.times import is_one_of, moment
 from fraudmart.operators.conform import without_empty_text
+from fraudmart.operators.joins import absent_from
 from fraudmart.operators.rows import greatest_per_key
-from fraudmart.plans.loads import as_facts
+from fraudmart.operators.snapshots import distinct_days
+from fraudmart.plans.facts import as_facts
 from fraudmart.schemas import TRANSACTION
 from fraudmart.session import run_together
 from fraudmart.sources.tables import read_table
+from fraudmart.storage.scratch import materialize
 from fraudmart.storage.table import grouped_by_part
 from fraudmart.warehouse import Warehouse
 
-IDS_PER_RANGE = 2**20
-ID_RANGE_PARTS = 4_096
+IDS_PER_RANGE = 2**24
 DEFAULT_FIRST_LOAD_END = datetime(2024, 2, 22)
 
 
 def id_range() -> Column:
     """The part that holds an id. Ids rise with time, so one day's rows fall into few parts."""
-    return F.expr(f"CAST(pmod(trans_id DIV {IDS_PER_RANGE}, {ID_RANGE_PARTS}) AS STRING)")
+    return F.expr(f"CAST(trans_id DIV {IDS_PER_RANGE} AS STRING)")
 
 
 def latest_versions(facts: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def merge_transactions(warehouse: Warehouse, batches: DataFrame) -> None:
     """Upsert one daily batch, or several, into ``latest_transactions``, and quarantine their rows without an id.
 
     Only the id ranges that the batches touch are read and rewritten. The winner of an id does not depend
-    on the order of the batches, so a backlog goes in with one rewrite instead of one for each day.
+    on the order of the batches, and a repeated batch changes nothing.
     """
     table, quarantine = warehouse.table("latest_transactions"), warehouse.table("keyless_transactions")
     rows = without_empty_text(batches)
@@ -50,15 +52,29 @@ def merge_transactions(warehouse: Warehouse, batches: DataFrame) -> None:
     )
 
 
+def merge_pending_days(warehouse: Warehouse, deliveries: DataFrame) -> list[date]:
+    """Upsert and record, one by one, the daily batches that are new or differ from their record. Returns their days."""
+    record = warehouse.table("upserted_batches")
+    checksum = F.sum(F.hash(F.struct("*").cast("string"))).alias("checksum")
+    totals = materialize(deliveries.groupBy("file_date").agg(F.count("*").alias("row_count"), checksum))
+    pending = distinct_days(absent_from(totals, record.read(), totals.columns), "file_date")
+    for day in pending:
+        merge_transactions(warehouse, deliveries.where(is_one_of("file_date", [day])))
+        record.overwrite_parts(totals.where(is_one_of("file_date", [day])), str(day))
+    return pending
+
+
 def changed_at() -> Column:
     return F.coalesce("update_dt", "create_dt")
 
 
-def merge_accounts(warehouse: Warehouse, source: DataFrame) -> None:
+def merge_accounts(warehouse: Warehouse, source: DataFrame, loaded_at: datetime | None = None) -> None:
     """Upsert the source rows that changed since the last load, and record how far this load reached.
 
-    Rows from the recorded moment itself are read again, in case more were written at that moment.
-    The mark moves last, so a stop in between only makes the next load repeat some rows.
+    Rows from the recorded moment itself are read again, in case more were written at that moment, and an
+    unknown account is taken in whatever its date. A row dated after ``loaded_at``, by default the present,
+    is merged but does not move the mark, or it would hide all true changes until then. The mark moves last,
+    so a stop in between only makes the next load repeat some rows.
     """
     table, mark = warehouse.table("latest_accounts"), warehouse.table("latest_accounts_mark")
     rows = without_empty_text(source).withColumn("changed_at", changed_at())
@@ -66,17 +82,19 @@ def merge_accounts(warehouse: Warehouse, source: DataFrame) -> None:
 
     reached = mark.read().first()
     if reached and reached.changed_at:
-        rows = rows.where(F.col("changed_at").isNull() | (F.col("changed_at") >= moment(reached.changed_at)))
+        is_old = (F.col("changed_at") < moment(reached.changed_at)).eqNullSafe(True)
+        rows = rows.where(~is_old).unionByName(rows.where(is_old).join(table.read(), "account_num", "left_anti"))
     candidates = table.read().unionByName(rows)
     by_precedence = candidates.select("account_num", "changed_at", "valid_to", "client", "create_dt", "update_dt")
     table.overwrite(greatest_per_key(by_precedence, "account_num"))
-    mark.overwrite(table.read().agg(F.max("changed_at").alias("changed_at")))
+    past = table.read().where(F.col("changed_at") <= moment(loaded_at or datetime.now()))
+    mark.overwrite(past.agg(F.max("changed_at").alias("changed_at")))
 
 
 def upsert_transactions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep a fact table with one row per transaction id, merging in each day's resent and corrected rows."""
     warehouse = Warehouse(spark, warehouse_dir)
-    merge_transactions(warehouse, read_table(spark, data_dir, "card_transactions"))
+    merge_pending_days(warehouse, read_table(spark, data_dir, "card_transactions"))
     return warehouse.table("latest_transactions").read()
 
 
@@ -85,11 +103,13 @@ def upsert_accounts(
     data_dir: str,
     warehouse_dir: str | None = None,
     first_load_end: datetime = DEFAULT_FIRST_LOAD_END,
+    loaded_at: datetime | None = None,
 ) -> DataFrame:
     """Keep one current row per account: a first load up to ``first_load_end``, then only the changes since."""
     warehouse = Warehouse(spark, warehouse_dir)
     table, source = warehouse.table("latest_accounts"), read_table(spark, data_dir, "accounts")
     if not table.parts():
-        merge_accounts(warehouse, source.where(changed_at().isNull() | (changed_at() < moment(first_load_end))))
-    merge_accounts(warehouse, source)
+        first_load = source.where(changed_at().isNull() | (changed_at() < moment(first_load_end)))
+        merge_accounts(warehouse, first_load, loaded_at)
+    merge_accounts(warehouse, source, loaded_at)
     return table.read()

@@ -11,7 +11,7 @@ from fraudmart.history.dimensions import TERMINALS, read_current
 from fraudmart.operators.joins import lookup
 from fraudmart.operators.rows import filled
 from fraudmart.operators.sequences import NEXT, PREVIOUS, Windows, per_key
-from fraudmart.operators.skew import hot_keys
+from fraudmart.operators.skew import HotKeys, hot_keys
 from fraudmart.rules.evidence import hits_for_holders, read_holders, read_operations, with_city
 from fraudmart.storage.scratch import materialize
 
@@ -25,7 +25,7 @@ def visits(operations: DataFrame, terminals: DataFrame, key: str = "card_key") -
     return with_city(usable, terminals).select(key, "trans_id", "trans_date", "terminal", "city")
 
 
-def with_neighbours(visited: DataFrame, key: str = "card_key", hot: Sequence[str] | None = None) -> DataFrame:
+def with_neighbours(visited: DataFrame, key: str = "card_key", hot: HotKeys | None = None) -> DataFrame:
     """The distinct visits, each with the city and time of the key's ``previous`` and ``next`` one."""
 
     def link(rows: DataFrame, windows: Windows) -> DataFrame:
@@ -35,7 +35,7 @@ def with_neighbours(visited: DataFrame, key: str = "card_key", hot: Sequence[str
     return per_key(visited, key, link, hot)
 
 
-def card_journeys(operations: DataFrame, terminals: DataFrame, hot: Sequence[str] | None = None) -> DataFrame:
+def card_journeys(operations: DataFrame, terminals: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Every card's visits with their neighbours."""
     hot = hot_keys(operations, "card_key") if hot is None else hot
     return with_neighbours(visits(operations, terminals), hot=hot)

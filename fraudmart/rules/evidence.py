@@ -4,8 +4,8 @@ The chain is joined among the dimensions first, so the far larger table of opera
 for it, and only after a rule has narrowed one of the two sides.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +14,14 @@ from fraudmart.functions.text import card_key, full_name
 from fraudmart.history.dimensions import BLACKLIST, CLIENTS, TERMINALS, read_current
 from fraudmart.operators.conform import without_empty_text
 from fraudmart.operators.joins import lookup, salted_lookup
-from fraudmart.operators.skew import hot_keys
+from fraudmart.operators.skew import HotKeys, hot_keys_and_maxima
 from fraudmart.session import run_together
 from fraudmart.sources.tables import read_table
 from fraudmart.storage.scratch import materialize
 
 CONTACT = ("passport_num", "fio", "phone")
+# The columns of a rule's result, and where each comes from.
+HIT = {"trans_id": "trans_id", "event_dt": "trans_date", "passport": "passport_num", "fio": "fio", "phone": "phone"}
 
 
 @dataclass(frozen=True)
@@ -33,16 +35,19 @@ class Evidence:
     operations: DataFrame
     holders: DataFrame
     terminals: DataFrame | None = None
-    hot_cards: Sequence[str] | None = None
+    hot_cards: HotKeys | None = None
+    last_time: datetime | None = None
+    last_file_date: date | None = None
+
+    def surveyed(self) -> "Evidence":
+        """Find the hot cards, the time of the last operation and the last delivery, all in one scan."""
+        hot_cards, last = hot_keys_and_maxima(self.operations, "card_key", "trans_date", "file_date")
+        return replace(self, hot_cards=hot_cards, last_time=last.trans_date, last_file_date=last.file_date)
 
     def prepared(self) -> "Evidence":
-        """Do once what every rule would otherwise do for itself: join the holders and find the hot cards."""
-        holders, hot_cards = run_together(
-            self.operations.sparkSession,
-            lambda: materialize(self.holders),
-            lambda: hot_keys(self.operations, "card_key"),
-        )
-        return replace(self, holders=holders, hot_cards=hot_cards)
+        """Do once what every rule would otherwise do for itself: survey the operations and join the holders."""
+        surveyed, holders = run_together(self.operations.sparkSession, self.surveyed, lambda: materialize(self.holders))
+        return replace(surveyed, holders=holders)
 
 
 def as_operations(transactions: DataFrame) -> DataFrame:
@@ -96,8 +101,7 @@ def on_suspect_cards(operations: DataFrame, suspects: DataFrame, *also_on: str)
 
 def as_hits(matches: DataFrame) -> DataFrame:
     """Shape operations that carry a client's contact into a rule's distinct result rows."""
-    hits = matches.selectExpr("trans_id", "trans_date AS event_dt", "passport_num AS passport", "fio", "phone")
-    return hits.distinct()
+    return matches.select(*HIT.values()).toDF(*HIT).distinct()
 
 
 def hits_for_holders(flagged: DataFrame, holders: DataFrame) -> DataFrame:
@@ -114,7 +118,7 @@ def enrich(evidence: Evidence) -> DataFrame:
     own = ["trans_id", "trans_date", "amt", "oper_result", "card_key"]
     of_holder = ["account_num", "valid_to", "client_id", "fio", "passport_num", "passport_valid_to", "phone"]
     located = with_city(evidence.operations, evidence.terminals, "left").selectExpr(*own, "city AS terminal_city")
-    matches = salted_lookup(located.distinct(), evidence.holders, "card_key", evidence.hot_cards or ())
+    matches = salted_lookup(located.distinct(), evidence.holders, "card_key", evidence.hot_cards or HotKeys())
     return matches.select(*own, *of_holder, "terminal_city", "blacklisted")
 
 

@@ -1,6 +1,5 @@
 """Rule 4: trying ever smaller amounts until one is accepted, and related signs of a card being tested."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 from itertools import pairwise
@@ -14,7 +13,7 @@ from fraudmart.functions.times import time_slot
 from fraudmart.operators.joins import lookup
 from fraudmart.operators.rows import filled
 from fraudmart.operators.sequences import NEXT, PREVIOUS, Windows, per_key
-from fraudmart.operators.skew import hot_keys
+from fraudmart.operators.skew import HotKeys, hot_keys
 from fraudmart.rules.evidence import hits_for_holders, read_holders, read_operations
 from fraudmart.schemas import TOTAL
 from fraudmart.storage.scratch import materialize
@@ -48,7 +47,7 @@ def near_declines(tries: DataFrame, declines: int, span: timedelta) -> DataFrame
 
 def successful_probes(
     operations: DataFrame,
-    hot: Sequence[str] | None = None,
+    hot: HotKeys | None = None,
     declines: int = PROBING_DECLINES,
     span: timedelta = PROBING_SPAN,
 ) -> DataFrame:

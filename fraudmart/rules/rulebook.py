@@ -5,13 +5,13 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.rules.city_hop import HOP_LIMIT, card_journeys, hops
 from fraudmart.rules.evidence import Evidence, hits_for_holders
 from fraudmart.rules.probing import PROBING_SPAN, successful_probes
-from fraudmart.rules.validity import bad_passport_hits, expired_account_hits
+from fraudmart.rules.validity import ACCOUNT_CHECK, PASSPORT_CHECK, invalid_document_hits
 from fraudmart.session import run_together
 from fraudmart.warehouse import ALERT
 
@@ -20,22 +20,17 @@ from fraudmart.warehouse import ALERT
 class Rule:
     """``find`` returns the distinct (trans_id, event_dt, passport, fio, phone) that break the rule.
 
-    ``reach`` is an optional promise that lets a backlog skip unchanged operations: each hit is proved by
+    ``reach`` is an optional promise that lets a run skip unchanged operations: each hit is proved by
     a stretch of one card's operations no longer than this, whatever happened before and after it.
+
+    Rules may share their ``find``, which then runs once. Each takes the rows in which its column ``flag`` is true.
     """
 
     rule_id: int
     event_type: str
     find: Callable[[Evidence], DataFrame]
     reach: timedelta | None = None
-
-
-def _bad_passports(evidence: Evidence) -> DataFrame:
-    return bad_passport_hits(evidence.operations, evidence.holders)
-
-
-def _expired_accounts(evidence: Evidence) -> DataFrame:
-    return expired_account_hits(evidence.operations, evidence.holders)
+    flag: str | None = None
 
 
 def _city_hops(evidence: Evidence) -> DataFrame:
@@ -47,8 +42,8 @@ def _amount_probes(evidence: Evidence) -> DataFrame:
     return hits_for_holders(successful_probes(evidence.operations, evidence.hot_cards), evidence.holders)
 
 
-BAD_PASSPORT = Rule(1, "bad_passport", _bad_passports, reach=timedelta(0))
-EXPIRED_ACCOUNT = Rule(2, "expired_account", _expired_accounts, reach=timedelta(0))
+BAD_PASSPORT = Rule(1, "bad_passport", invalid_document_hits, reach=timedelta(0), flag=PASSPORT_CHECK)
+EXPIRED_ACCOUNT = Rule(2, "expired_account", invalid_document_hits, reach=timedelta(0), flag=ACCOUNT_CHECK)
 CITY_HOP = Rule(3, "city_hop", _city_hops, reach=HOP_LIMIT)
 AMOUNT_PROBING = Rule(4, "amount_probing", _amount_probes, reach=PROBING_SPAN)
 BUILT_IN_RULES = (BAD_PASSPORT, EXPIRED_ACCOUNT, CITY_HOP, AMOUNT_PROBING)
@@ -56,9 +51,16 @@ BUILT_IN_RULES = (BAD_PASSPORT, EXPIRED_ACCOUNT, CITY_HOP, AMOUNT_PROBING)
 
 def find_alerts(evidence: Evidence, rules: Sequence[Rule] = BUILT_IN_RULES) -> DataFrame:
     """The hits of all rules, labelled. An operation that breaks several rules appears under each."""
-    found = run_together(evidence.operations.sparkSession, *(partial(rule.find, evidence) for rule in rules))
-    labelled = [
-        hits.withColumns({"rule_id": F.lit(rule.rule_id), "event_type": F.lit(rule.event_type)})
-        for rule, hits in zip(rules, found)
-    ]
-    return reduce(DataFrame.unionByName, labelled).select(*ALERT.names)
+
+    def labelled_hits(find: Callable[[Evidence], DataFrame]) -> DataFrame:
+        labels = F.array(*(_label(rule) for rule in rules if rule.find == find))
+        return find(evidence).select("*", F.inline(labels)).where("rule_id IS NOT NULL").select(*ALERT.names)
+
+    finders = dict.fromkeys(rule.find for rule in rules)
+    found = run_together(evidence.operations.sparkSession, *(partial(labelled_hits, find) for find in finders))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _label(rule: Rule) -> Column:
+    label = F.struct(F.lit(rule.rule_id).alias("rule_id"), F.lit(rule.event_type).alias("event_type"))
+    return F.when(F.col(rule.flag), label) if rule.flag else label

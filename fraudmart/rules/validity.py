@@ -1,16 +1,22 @@
 """Rules 1 and 2: operations made with a bad passport, or after the account's contract ended."""
 
+from collections.abc import Sequence
+from datetime import datetime
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudmart.functions.times import last_run_day, latest_day_up_to
+from fraudmart.functions.times import last_run_day, latest_day_up_to, moment
 from fraudmart.history.dimensions import BLACKLIST, CLIENTS, read_snapshots
 from fraudmart.operators.joins import lookup
 from fraudmart.operators.rows import greatest_per_key
 from fraudmart.operators.snapshots import distinct_days
 from fraudmart.rules.evidence import (
     CONTACT,
-    as_hits,
+    HIT,
+    Evidence,
     on_suspect_cards,
     read_flagged_holders,
     read_holders,
@@ -18,35 +24,48 @@ from fraudmart.rules.evidence import (
     with_blacklist_flag,
 )
 
+PASSPORT_CHECK = "bad_passport"
+ACCOUNT_CHECK = "expired_account"
+DOCUMENT_ENDS = {PASSPORT_CHECK: "passport_valid_to", ACCOUNT_CHECK: "valid_to"}
+
 
 def is_expired(valid_to: str) -> Column:
     """Whether a document ended strictly before the operation. A midnight end covers none of its own day."""
     return F.col(valid_to) < F.col("trans_date")
 
 
-def ends_before_last(valid_to: str, operations: DataFrame) -> Column:
+def ends_before_last(valid_to: str, operations: DataFrame, last_time: datetime | None = None) -> Column:
     """Whether a document can have expired for any of the operations. Few have, so joins get much smaller."""
-    return F.col(valid_to) < operations.select(F.max("trans_date")).scalar()
+    return F.col(valid_to) < (moment(last_time) if last_time else operations.select(F.max("trans_date")).scalar())
+
+
+def invalid_document_hits(evidence: Evidence, checks: Sequence[str] = (PASSPORT_CHECK, ACCOUNT_CHECK)) -> DataFrame:
+    """The hits of either rule, with a flag for each of the ``checks``. One join of the operations serves them all.
+
+    A passport is bad if it had expired by the operation or is ``blacklisted`` now, and an account if it had ended.
+    """
+    barred = {check: F.col("blacklisted") if check == PASSPORT_CHECK else F.lit(False) for check in checks}
+    ends = {check: DOCUMENT_ENDS[check] for check in checks}
+    doubts = (barred[key] | ends_before_last(ends[key], evidence.operations, evidence.last_time) for key in checks)
+    suspects = (
+        evidence.holders.where(reduce(or_, doubts))
+        .groupBy("card_key", *CONTACT)
+        .agg(*(F.min(end).alias(end) for end in ends.values()), *(F.bool_or(barred[key]).alias(key) for key in checks))
+    )
+    flags = {check: F.col(check) | is_expired(ends[check]) for check in checks}
+    matches = on_suspect_cards(evidence.operations, suspects).withColumns(flags).where(" OR ".join(checks))
+    hits = matches.groupBy(*(F.col(column).alias(name) for name, column in HIT.items()))
+    return hits.agg(*(F.bool_or(check).alias(check) for check in checks))
 
 
 def bad_passport_hits(operations: DataFrame, holders: DataFrame) -> DataFrame:
     """Operations of holders whose passport had expired by then, or is ``blacklisted`` now."""
-    return _invalid_document_hits(operations, holders, "passport_valid_to", is_barred=F.col("blacklisted"))
+    return invalid_document_hits(Evidence(operations, holders), [PASSPORT_CHECK]).drop(PASSPORT_CHECK)
 
 
 def expired_account_hits(operations: DataFrame, holders: DataFrame) -> DataFrame:
     """Operations on accounts whose contract had ended by then."""
-    return _invalid_document_hits(operations, holders, "valid_to", is_barred=F.lit(False))
-
-
-def _invalid_document_hits(operations: DataFrame, holders: DataFrame, valid_to: str, is_barred: Column) -> DataFrame:
-    """Both rules ask the same of the operations, so where those must be shuffled, one shuffle serves both."""
-    suspects = (
-        holders.where(is_barred | ends_before_last(valid_to, operations))
-        .groupBy("card_key", *CONTACT)
-        .agg(F.min(valid_to).alias("first_end"), F.bool_or(is_barred).alias("barred"))
-    )
-    return as_hits(on_suspect_cards(operations, suspects).where(F.col("barred") | is_expired("first_end")))
+    return invalid_document_hits(Evidence(operations, holders), [ACCOUNT_CHECK]).drop(ACCOUNT_CHECK)
 
 
 def bad_passports_as_of(

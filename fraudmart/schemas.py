@@ -22,6 +22,7 @@ DATE = DateType()
 BYTES = BinaryType()
 TIME = TimestampNTZType()
 AMOUNT = DecimalType(18, 2)
+WHOLE_AMOUNT = DecimalType(18, 0)
 TOTAL = DecimalType(28, 2)
 
 

@@ -20,10 +20,12 @@ SHEET_COLUMNS = {TERMINALS_FEED: TERMINAL, BLACKLIST_FEED: LISTING}
 def decode_workbooks(files: DataFrame, feed: str) -> DataFrame:
     """Decode a feed's workbooks, as the input of :func:`sheet_rows` and :func:`workbook_status`.
 
-    Workbooks are small and slow to decode, so they are spread over all cores rather than by size.
+    Workbooks are small and slow to decode, so they are spread over many tasks rather than by size. A cluster
+    that grows on demand may have few cores just now, so there are no fewer tasks than in any other shuffle.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    workbooks = loadable_files(files, feed).select("file_path", "file_date", "content").repartition(cores, "file_path")
+    spark = files.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    workbooks = loadable_files(files, feed).select("file_path", "file_date", "content").repartition(tasks, "file_path")
     decode = partial(xlsx.decode_batches, width=len(SHEET_COLUMNS[feed]))
     return workbooks.mapInArrow(decode, from_arrow_schema(xlsx.SHEET_ROW))
 

@@ -40,12 +40,24 @@ class Folder:
         return self._hadoop_path(f"{self.url}/{name}")
 
 
-class TemporaryFolder(Folder):
-    """A new folder below ``parent``, gone when the application ends. It is the only kind that is ever removed."""
+class OwnFolder(Folder):
+    """A folder that this run has made. It is the only kind in which anything is ever removed."""
+
+    def __init__(self, context: SparkContext, path: str):
+        super().__init__(context, path)
+        if self._files.exists(self._location):
+            raise FileExistsError(self.url)
+        self._files.mkdirs(self._location)
+
+    def remove_child(self, name: str) -> None:
+        self._files.delete(self._child(name), True)
+
+
+class TemporaryFolder(OwnFolder):
+    """A new folder below ``parent``, gone when the application ends."""
 
     def __init__(self, context: SparkContext, parent: str):
         super().__init__(context, f"{parent}/fraudmart-{uuid4().hex}")
-        self._files.mkdirs(self._location)
         self._files.deleteOnExit(self._location)
 
     def remove(self) -> None:

@@ -8,8 +8,8 @@ write goes to a new folder and counts once its marker file exists::
     transactions/00000002-parts/part=2024-03-01/*.parquet     the same day, loaded again
     transactions/00000002-parts/_COMMITTED
 
-Readers take each part from the newest write that holds it. Nothing is ever deleted, and a table
-has one writer at a time.
+Readers take each part from the newest write that holds it. What an earlier run wrote is never
+deleted, and a table has one writer at a time.
 """
 
 from collections.abc import Callable, Iterable
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fraudmart.storage.folders import Folder
+from fraudmart.storage.folders import Folder, OwnFolder
 
 MARKER = "_COMMITTED"
 PART_PREFIX = "part="
@@ -34,56 +34,95 @@ def grouped_by_part(rows: DataFrame, part: Column) -> DataFrame:
 class Table:
     """Rows of a fixed schema in named parts. A table that was never written exists and is empty."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, on_commit: Callable[[], None] | None = None):
         self.spark = spark
         self.schema = schema
         self._folder = Folder(spark.sparkContext, path)
+        self._on_commit = on_commit
+        self._own_writes: dict[str, OwnFolder] = {}
 
     def read(self, wanted: Callable[[str], bool] | None = None) -> DataFrame:
         """The rows as they stand now, or those of the parts whose name is ``wanted``. Later writes don't show."""
         folders = self._part_folders()
-        paths = [f"{self._folder.url}/{folders[name]}" for name in filter(wanted, folders)]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self._read_folders([folders[name] for name in filter(wanted, folders)])
 
     def read_parts(self, names: Iterable[object]) -> DataFrame:
         """The rows of the named parts, as far as they exist."""
         wanted = set(map(str, names))
         return self.read(lambda name: name in wanted)
 
-    def parts(self) -> list[str]:
-        return sorted(self._part_folders())
+    def parts(self, after_write: int = 0) -> list[str]:
+        """The names of all parts, or of those that have been written since :meth:`last_write` gave a number."""
+        return sorted(name for name, folder in self._part_folders().items() if _number(folder) > after_write)
+
+    def last_write(self) -> int:
+        return max(map(_number, self._part_folders().values()), default=0)
+
+    def as_sql(self) -> str:
+        """A query for the rows as they stand now, which needs nothing from this session."""
+        if not self.read().inputFiles():
+            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema)
+            return f"SELECT {', '.join(nulls)} WHERE false"
+        columns = ", ".join(f"`{name}`" for name in self.schema.names)
+        return f"SELECT {columns} FROM parquet.`{self._folder.url}/{{{','.join(self._part_folders().values())}}}`"
 
     def overwrite(self, rows: DataFrame, part: Column | str = "all", names: Iterable[object] = ()) -> None:
         """Replace the whole table. The arguments are those of :meth:`overwrite_parts`."""
         self._write(rows, part, names, WHOLE_TABLE)
 
-    def overwrite_parts(self, rows: DataFrame, part: Column | str, names: Iterable[object] = ()) -> None:
+    def overwrite_parts(
+        self,
+        rows: DataFrame,
+        part: Column | str,
+        names: Iterable[object] = (),
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
         """Replace some parts, all or none of them, and keep the others.
 
         ``part`` is one name for all rows, or a column that gives each row's. The parts in ``names``
-        are replaced even if no row falls into them.
+        are replaced even if no row falls into them. ``check`` sees the written files, and may raise
+        to keep them from counting.
         """
-        self._write(rows, part, names, SOME_PARTS)
+        self._write(rows, part, names, SOME_PARTS, check)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` as a new part."""
-        self.overwrite_parts(rows, f"{len(self.parts()) + 1:08d}")
+    def append(self, rows: DataFrame) -> str:
+        """Add ``rows`` as a new part, and return its name."""
+        name = f"{len(self.parts()) + 1:08d}"
+        self.overwrite_parts(rows, name)
+        return name
 
     def unused_folders(self) -> list[str]:
         """The URLs of superseded and unfinished parts, for a retention job to remove while no job runs."""
         used = set(self._part_folders().values())
         return [f"{self._folder.url}/{path}" for path in self._folder.glob(f"*/{PART_PREFIX}*") if path not in used]
 
-    def _write(self, rows: DataFrame, part: Column | str, names: Iterable[object], scope: str) -> None:
-        last = max((int(name.split("-")[0]) for name in self._folder.glob("[0-9]*-*")), default=0)
-        write = f"{last + 1:08d}-{scope}"
+    def remove_own_unused(self) -> None:
+        """Remove those of the :meth:`unused_folders` that this very object has written."""
+        used = set(self._part_folders().values())
+        for write, folder in self._own_writes.items():
+            for entry in folder.glob(f"{PART_PREFIX}*"):
+                if f"{write}/{entry}" not in used:
+                    folder.remove_child(entry)
+
+    def _write(
+        self, rows: DataFrame, part: Column | str, names: Iterable[object], scope: str, check: Callable | None = None
+    ) -> None:
+        write = f"{max(map(_number, self._folder.glob('[0-9]*-*')), default=0) + 1:08d}-{scope}"
+        folder = self._own_writes[write] = OwnFolder(self.spark.sparkContext, f"{self._folder.url}/{write}")
         fitted = rows.select(*self.schema.names, F.lit(part).cast("string").alias("part"))
-        fitted.write.partitionBy("part").parquet(f"{self._folder.url}/{write}")
+        fitted.write.partitionBy("part").parquet(folder.url, mode="append")
         for name in [*names, part] if isinstance(part, str) else names:
-            self._folder.make_folder(f"{write}/{PART_PREFIX}{name}")
+            folder.make_folder(f"{PART_PREFIX}{name}")
+        if check:
+            check(self._read_folders(self._folder.glob(f"{write}/{PART_PREFIX}*")))
         self._folder.touch(f"{write}/{MARKER}")
+        if self._on_commit:
+            self._on_commit()
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*(f"{self._folder.url}/{folder}" for folder in folders))
 
     def _part_folders(self) -> dict[str, str]:
         entries = [path.split("/") for path in self._folder.glob("*/*")]
@@ -94,3 +133,7 @@ class Table:
             for write, entry in entries
             if write in committed and write >= start and entry.startswith(PART_PREFIX)
         }
+
+
+def _number(write: str) -> int:
+    return int(write.split("-")[0])

@@ -10,10 +10,11 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from fraudmart.operators.joins import absent_from
 from fraudmart.operators.snapshots import distinct_days
+from fraudmart.storage.folders import Folder
 from fraudmart.storage.scratch import materialize, short_lived_scratch
 from fraudmart.storage.table import grouped_by_part
 from fraudmart.warehouse import Warehouse
@@ -24,25 +25,33 @@ UNDATED = date(1900, 1, 1)
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def launch(warehouse: Warehouse, name: str, writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:
-    """Start a job, or resume it from its checkpoint in the warehouse.
-
-    It runs a batch ``every`` interval, such as ``"1 hour"``. Without one it works off what has arrived and stops.
-    """
-    writer = writer.option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+class CheckpointError(RuntimeError):
+    """A stream's checkpoint is behind the tables that it has written."""
 
 
 def start(
     warehouse: Warehouse, name: str, stream: DataFrame, handle: BatchHandler, every: str | None = None
 ) -> StreamingQuery:
-    """:func:`launch` a job that hands each micro-batch and its id to ``handle``."""
+    """Start a job that hands each micro-batch and its id to ``handle``, or resume it from its checkpoint.
+
+    It runs a batch ``every`` interval, such as ``"1 hour"``. Without one it works off what has arrived and stops.
+
+    Tables know a batch by its id. A lost or outdated checkpoint would give new rows the id of an old batch, and
+    they would be skipped as a repeat, so the job records the batches that it has begun and refuses to go back.
+    """
+    checkpoint = Folder(warehouse.spark.sparkContext, f"{warehouse.root}/checkpoints/{name}")
+    begun = Folder(warehouse.spark.sparkContext, f"{warehouse.root}/begun_batches/{name}")
+    planned = max((int(path.removeprefix("offsets/")) for path in checkpoint.glob("offsets/[0-9]*")), default=-1)
+    if begun.glob(str(planned + 1)):
+        raise CheckpointError(f"restore the checkpoint {checkpoint.url}, or run the stream into a new warehouse")
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
+        begun.make_folder(str(batch_id))
         with short_lived_scratch(warehouse.spark):
             handle(batch, batch_id)
 
-    return launch(warehouse, name, stream.writeStream.foreachBatch(run_batch), every)
+    writer = stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint.url)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
 def is_timely() -> Column:

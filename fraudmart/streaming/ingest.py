@@ -10,13 +10,14 @@ from fraudmart.functions.operations import total
 from fraudmart.history.dimensions import TERMINALS
 from fraudmart.history.merges import merge_snapshots
 from fraudmart.operators.scd2 import validity_as_text
-from fraudmart.plans.loads import as_facts
+from fraudmart.operators.snapshots import distinct_days
+from fraudmart.plans.facts import as_facts, parts_of_days
+from fraudmart.plans.loads import parse_files
 from fraudmart.rules.evidence import as_operations
 from fraudmart.session import run_together
 from fraudmart.sources.landing import TRANSACTIONS_FEED, archive_path, loadable_files
 from fraudmart.sources.tables import stream_table
-from fraudmart.sources.transaction_files import bad_lines, good_rows, parse_lines, read_lines
-from fraudmart.storage.scratch import materialize
+from fraudmart.sources.transaction_files import bad_lines, good_rows
 from fraudmart.streaming.batches import DailyTable, is_timely, start
 from fraudmart.warehouse import TABLES, Warehouse
 
@@ -25,16 +26,18 @@ def start_file_ingest(warehouse: Warehouse, landing: DataFrame, every: str | Non
     """Load each transaction file once into ``transactions`` and ``rejected_lines``, and enter it in ``file_ledger``.
 
     The ledger is written last, so it lists only files whose rows are stored. A path that it holds is never
-    loaded again.
+    loaded again. A batch load keeps no such ledger, so a file of a day that one has loaded is an error.
     """
     facts, quarantine, ledger = map(warehouse.table, ("transactions", "rejected_lines", "file_ledger"))
-    text_if_bad = F.when(F.col("reason").isNotNull(), F.col("line_text"))
 
     def load(batch: DataFrame, batch_id: int) -> None:
         if str(batch_id) in ledger.parts():
             return
         files = batch.join(ledger.read().select("file_path"), "file_path", "left_anti")
-        parsed = materialize(parse_lines(read_lines(files)).withColumn("line_text", text_if_bad))
+        for name in parts_of_days(facts, distinct_days(files, "file_date")):
+            if not name.partition("_")[2].isdigit():
+                raise ValueError(f"the batch {name} was not loaded by this stream, which could load its files twice")
+        parsed = parse_files(files)
         part = F.concat_ws("_", "file_date", F.lit(batch_id))
         run_together(
             warehouse.spark,

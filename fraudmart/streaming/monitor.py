@@ -1,65 +1,77 @@
-"""A fast alarm on terminals that suddenly decline most operations, as under a card-testing attack.
+"""An alarm on terminals that suddenly decline most operations, as under a card-testing attack."""
 
-Unlike the tables of the other streaming jobs, an alarm is only of use while it is fresh.
-So its state lies behind a watermark, it can run every few seconds, and rows that come later are ignored.
-"""
+from datetime import datetime, timedelta
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fraudmart.functions.operations import activity_counts
-from fraudmart.functions.times import TICK, moment, run_time, time_slot
-from fraudmart.rules.evidence import as_operations
+from fraudmart.functions.times import day_array, moment, run_time, time_slot
+from fraudmart.operators.snapshots import distinct_days
 from fraudmart.sources.tables import stream_table
-from fraudmart.streaming.batches import launch
+from fraudmart.storage.scratch import materialize
+from fraudmart.streaming.batches import DailyTable, start
 from fraudmart.warehouse import Warehouse
 
-SPIKE_WINDOW = "1 hour"
-SPIKE_SLIDE = "20 minutes"
-PATIENCE = "30 minutes"
+SPIKE_WINDOW = timedelta(hours=1)
+SPIKE_SLIDE = timedelta(minutes=20)
+PATIENCE = timedelta(minutes=30)
 MIN_DECLINES = 3
 
-EPOCH = datetime(1970, 1, 1)
+ONE_DAY = timedelta(days=1)
+WINDOW = ("terminal", "window_start")
 
 
-def decline_spikes(transactions: DataFrame, patience: str = PATIENCE) -> DataFrame:
-    """The sliding hours in which a terminal declined at least three operations, and more than half of all.
+def is_monitored() -> Column:
+    """Whether a row has a terminal and a time before its file's cut-off. A later time would end all hours at once."""
+    return ((F.col("terminal") != "") & (F.col("trans_date") < run_time(F.col("file_date")))).eqNullSafe(True)
 
-    An hour is reported once the feed has moved on by ``patience``. Rows dated after their file's cut-off
-    are left out, as one of them would push the watermark past all true rows.
-    """
-    time = F.col("trans_date")
-    # Watermarks need instants, so wall-clock times are read as UTC here and turned back at the end.
-    instant = F.timestamp_micros(time_slot(time, TICK) - (EPOCH - datetime.min) // TICK)
-    window_start = moment(EPOCH) + F.unix_micros("window.start") * F.lit(TICK)
-    return (
-        as_operations(transactions)
-        .where(F.col("terminal").isNotNull() & (time < run_time(F.col("file_date"))))
-        .withColumn("instant", instant)
-        .withWatermark("instant", patience)
-        .groupBy("terminal", F.window("instant", SPIKE_WINDOW, SPIKE_SLIDE))
-        .agg(*activity_counts())
-        .where(f"declines >= {MIN_DECLINES} AND 2 * declines > operations")
-        .select("terminal", window_start.alias("window_start"), "operations", "declines")
-    )
+
+def spike_hours(slots: DataFrame) -> DataFrame:
+    """The sliding hours in which a terminal declined at least three operations, and more than half of all."""
+    starts = [F.col("window_start") - back * SPIKE_SLIDE for back in range(SPIKE_WINDOW // SPIKE_SLIDE)]
+    hours = slots.withColumn("window_start", F.explode(F.array(*starts))).groupBy(*WINDOW).agg(*_sums())
+    return hours.where(f"declines >= {MIN_DECLINES} AND 2 * declines > operations")
 
 
 def start_decline_spikes(warehouse: Warehouse, transactions: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append the spikes, exactly once, to the plain Parquet folder ``decline_spikes`` of the warehouse."""
-    writer = decline_spikes(transactions).writeStream.format("parquet").option("path", _folder(warehouse))
-    return launch(warehouse, "decline_spikes", writer, every)
+    """Keep ``spike_hours`` from counts per terminal and 20 minutes, so that a row counts however late it comes.
+
+    The rows that are not monitored go to ``unmonitored_transactions``.
+    """
+    slots, spikes = (DailyTable(warehouse, name, "window_start") for name in ("seen_terminal_slots", "spike_hours"))
+    slot_start = moment(datetime.min) + time_slot(F.col("trans_date"), SPIKE_SLIDE) * F.lit(SPIKE_SLIDE)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        warehouse.table("unmonitored_transactions").overwrite_parts(batch.where(~is_monitored()), str(batch_id))
+        by_slot = batch.where(is_monitored()).groupBy("terminal", slot_start.alias("window_start"))
+        arrived = materialize(by_slot.agg(*activity_counts(), F.max("trans_date").alias("last_dt")))
+        days = distinct_days(arrived, slots.day)
+        merged = slots.read(days).unionByName(arrived).groupBy(*WINDOW).agg(*_sums(), F.max("last_dt").alias("last_dt"))
+        slots.replace_days(merged, days, batch_id)
+
+        # An hour that starts late on one day reaches into the next.
+        touched = sorted({*days, *(day - ONE_DAY for day in days)})
+        hours = spike_hours(slots.read({*touched, *(day + ONE_DAY for day in days)}))
+        spikes.replace_days(hours.where(F.array_contains(day_array(touched), spikes.day)), touched, batch_id)
+
+    return start(warehouse, "spike_hours", transactions, add, every)
+
+
+def finished_spikes(warehouse: Warehouse, patience: timedelta = PATIENCE) -> DataFrame:
+    """The spikes whose hour the feed has left behind by ``patience``."""
+    slots = DailyTable(warehouse, "seen_terminal_slots", "window_start")
+    feed_time = slots.read(slots.days()[-1:]).select(F.max("last_dt")).scalar()
+    return warehouse.table("spike_hours").read().where(F.col("window_start") + (SPIKE_WINDOW + patience) <= feed_time)
 
 
-def _folder(warehouse: Warehouse) -> str:
-    return f"{warehouse.root}/decline_spikes"
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("operations", "declines")]
 
 
 def stream_decline_spikes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Raise an alarm for each finished sliding hour in which a terminal declined most of its operations."""
     warehouse = Warehouse(spark, warehouse_dir)
-    transactions = stream_table(spark, data_dir, "card_transactions")
-    start_decline_spikes(warehouse, transactions).awaitTermination()
-    return spark.read.schema(decline_spikes(transactions).schema).parquet(_folder(warehouse))
+    start_decline_spikes(warehouse, stream_table(spark, data_dir, "card_transactions")).awaitTermination()
+    return finished_spikes(warehouse)

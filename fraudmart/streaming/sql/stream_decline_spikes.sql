@@ -1,4 +1,3 @@
--- The alarms when no row comes later than the watermark allows.
 -- uses: operations
 WITH counted AS (
     SELECT * FROM operations WHERE terminal IS NOT NULL AND trans_date < file_date + INTERVAL 22 HOUR

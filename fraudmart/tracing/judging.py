@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.functions.times import day_literal
-from fraudmart.history.dimensions import BLACKLIST, CLIENTS, TERMINALS, read_current
+from fraudmart.history.dimensions import BLACKLIST, CLIENTS, DIMENSIONS, TERMINALS, read_current
 from fraudmart.operators.joins import lookup, salted_lookup
 from fraudmart.operators.skew import hot_keys
 from fraudmart.operators.snapshots import distinct_days
-from fraudmart.plans.report import as_report_rows, last_file_date, publish
+from fraudmart.plans.backfill import backfill
+from fraudmart.plans.report import as_report_rows, last_file_date
 from fraudmart.rules.city_hop import HOP_LIMIT, hops, read_journeys
 from fraudmart.rules.evidence import (
     Evidence,
@@ -94,11 +95,11 @@ def unpublished_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_alerts(read_evidence(spark, data_dir).prepared())
 
 
-def report_after_two_runs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rule 2 published on the last two delivery days, which shows what the last delivery added to the report."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    operations, holders = read_operations(spark, data_dir), read_holders(spark, data_dir)
-    for day in distinct_days(operations, "file_date")[-2:]:
-        delivered = operations.where(F.col("file_date") <= day_literal(day))
-        publish(warehouse, find_alerts(Evidence(delivered, holders), [EXPIRED_ACCOUNT]), day)
+def appended_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """All rules published for every delivery day, on today's snapshots, which shows what each delivery added."""
+    warehouse, transactions = Warehouse(spark, warehouse_dir), read_table(spark, data_dir, "card_transactions")
+    first_day = day_literal(min(distinct_days(transactions, "file_date"), default=None))
+    today = {feed: read_current(spark, data_dir, feed).withColumn("snapshot_date", first_day) for feed in DIMENSIONS}
+    cards, accounts = (read_table(spark, data_dir, name) for name in ("cards", "accounts"))
+    backfill(warehouse, transactions, cards, accounts, today)
     return warehouse.table("fraud_report").read()

@@ -9,8 +9,7 @@ from fraudmart.history.dimensions import BLACKLIST, CLIENTS, read_current, read_
 from fraudmart.operators.conform import conform_by_position
 from fraudmart.operators.scd2 import VERSION_GAP
 from fraudmart.operators.snapshots import distinct_days
-from fraudmart.plans.backfill import store_transactions
-from fraudmart.plans.loads import as_facts
+from fraudmart.plans.facts import as_facts, store_transactions
 from fraudmart.schemas import TRANSACTION
 from fraudmart.sources.tables import read_export, read_table
 from fraudmart.sources.transaction_files import good_rows, parse_lines, read_lines

@@ -1,23 +1,35 @@
 """The warehouse: every stored table, by name, below one folder."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from fraudmart import schemas
+from fraudmart.functions.times import END_OF_TIME
 from fraudmart.history.dimensions import DIMENSIONS
 from fraudmart.history.store import History
 from fraudmart.operators.scd2 import Dimension
-from fraudmart.schemas import AMOUNT, BYTES, DATE, DOUBLE, INT, LONG, TEXT, TIME, TOTAL, schema
+from fraudmart.schemas import AMOUNT, BYTES, DATE, DOUBLE, INT, LONG, TEXT, TIME, TOTAL, WHOLE_AMOUNT, schema
+from fraudmart.storage.folders import Folder
 from fraudmart.storage.scratch import scratch_path
 from fraudmart.storage.table import Table
 
 FACT = schema(schemas.TRANSACTION, create_dt=TIME, update_dt=TIME)
 ALERT = schema(trans_id=LONG, rule_id=INT, event_dt=TIME, passport=TEXT, fio=TEXT, phone=TEXT, event_type=TEXT)
 FILE = schema(file_path=TEXT, file_date=DATE)
+REJECTED_LINE = schema(FILE, line_no=LONG, reason=TEXT, line_text=TEXT)
 CARD_EVENT = schema(card_key=TEXT, trans_id=LONG, trans_date=TIME)
 CLIENT_EVENT = schema(trans_id=LONG, trans_date=TIME, client_id=TEXT, passport_num=TEXT)
 REJECTED_SNAPSHOT_ROW = schema(snapshot_date=DATE, reason=TEXT, copies=LONG)
+SNAPSHOT = schema(feed=TEXT, snapshot_date=DATE)
+HELD_SNAPSHOT = schema(SNAPSHOT, reason=TEXT, expected_keys=LONG, missing_keys=LONG, missing_branches=LONG)
+TERMINAL_COUNTS = schema(terminal=TEXT, window_start=TIME, operations=LONG, declines=LONG)
+LEGACY_FACT = schema(
+    schema(trans_id=LONG, trans_date=TEXT, amt=WHOLE_AMOUNT, card_num=TEXT, oper_type=TEXT, oper_result=TEXT),
+    schema(terminal=TEXT, create_dt=TIME, update_dt=TIME),
+)
 
 TABLES = {
     # Written by the nightly run.
@@ -28,8 +40,9 @@ TABLES = {
     "fraud_report": schema(ALERT, report_dt=TIME),
     "archived_files": schema(FILE, feed=TEXT, archive_path=TEXT, content=BYTES),
     "finished_runs": schema(run_date=DATE),
+    "judged_state": schema(card_key=TEXT, terminal=TEXT, fingerprint=LONG),
     # What the loads set aside.
-    "rejected_lines": schema(FILE, line_no=LONG, reason=TEXT, line_text=TEXT),
+    "rejected_lines": REJECTED_LINE,
     "rejected_terminals_workbooks": schema(FILE, error=TEXT),
     "rejected_blacklist_workbooks": schema(FILE, error=TEXT),
     "rejected_clients": schema(schemas.CLIENT, REJECTED_SNAPSHOT_ROW),
@@ -38,9 +51,20 @@ TABLES = {
     "rejected_terminal_versions": schema(schemas.TERMINAL, schemas.VALIDITY),
     "keyless_transactions": schemas.TRANSACTION,
     "keyless_accounts": schemas.ACCOUNT,
+    "rejected_snapshot_rows": schema(
+        SNAPSHOT, schemas.SOURCE_CLIENT, schemas.TERMINAL, entry_dt=DATE, reason=TEXT, copies=LONG
+    ),
+    # What the guarded merge holds back, and the branches that it expects.
+    **{f"held_{dimension.name}_snapshots": HELD_SNAPSHOT for dimension in DIMENSIONS},
+    **{f"held_{dimension.name}": schema(dimension.schema, snapshot_date=DATE) for dimension in DIMENSIONS},
+    **{f"{dimension.name}_branches": schema(snapshot_date=DATE, branch=TEXT) for dimension in DIMENSIONS},
     # Other batch jobs.
+    "erased_clients": schema(client_id=TEXT),
+    "legacy_transactions": LEGACY_FACT,
+    "legacy_rejected_lines": REJECTED_LINE,
     "legacy_fraud_report": schema(event_dt=TEXT, passport=TEXT, fio=TEXT, phone=TEXT, event_type=TEXT, report_dt=TEXT),
     "latest_transactions": FACT,
+    "upserted_batches": schema(file_date=DATE, row_count=LONG, checksum=LONG),
     "latest_accounts": schema(schemas.ACCOUNT, changed_at=TIME),
     "latest_accounts_mark": schema(changed_at=TIME),
     "terminal_card_sketches": schema(terminal=TEXT, file_date=DATE, operations=LONG, cards=BYTES),
@@ -56,12 +80,15 @@ TABLES = {
         trans_id=LONG, trans_date=TIME, amt=AMOUNT, card_key=TEXT, oper_type=TEXT, oper_result=TEXT, terminal=TEXT
     ),
     "untimely_transactions": schemas.TRANSACTION,
-    "terminal_hours": schema(terminal=TEXT, window_start=TIME, operations=LONG, declines=LONG, accepted_amt=TOTAL),
+    "terminal_hours": schema(TERMINAL_COUNTS, accepted_amt=TOTAL),
+    "spike_hours": TERMINAL_COUNTS,
+    "unmonitored_transactions": schemas.TRANSACTION,
     "card_bursts": schema(card_key=TEXT, start_dt=TIME, end_dt=TIME, operations=LONG, declines=LONG, total_amt=TOTAL),
     # Streaming jobs: the rows they have seen, kept by day so that a row of any lateness finds its neighbours.
     "seen_visits": schema(CARD_EVENT, terminal=TEXT, city=TEXT),
     "seen_attempts": schema(CARD_EVENT, amt=AMOUNT, oper_result=TEXT),
     "seen_client_operations": CLIENT_EVENT,
+    "seen_terminal_slots": schema(TERMINAL_COUNTS, last_dt=TIME),
     "seen_listings": schemas.LISTING,
     "seen_terminal_snapshots": schema(schemas.TERMINAL, snapshot_date=DATE),
 }
@@ -73,17 +100,43 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root or scratch_path(spark)
+        self._tables: dict[str, Table] = {}
+        self._databases = Folder(spark.sparkContext, f"{self.root}/published_in")
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", TABLES[name])
+        return self._table(name, TABLES[name])
 
     def history(self, dimension: Dimension, prefix: str = "") -> History:
-        return History(self.spark, f"{self.root}/{prefix}{dimension.name}_history", dimension)
+        versions = schema(dimension.schema, schemas.VALIDITY)
+        return History(self._table(f"{prefix}{dimension.name}_history", versions), dimension)
 
     def finished_days(self) -> list[date]:
         """The days whose run is complete: nights whose files are archived, and backfilled days."""
-        names = {*self.table("archived_files").parts(), *self.table("finished_runs").parts()}
-        return sorted(map(date.fromisoformat, names))
+        nights = {date.fromisoformat(name.partition("_")[0]) for name in self.table("archived_files").parts()}
+        return sorted(nights.union(self.backfilled_days()))
+
+    def backfilled_days(self) -> list[date]:
+        return list(map(date.fromisoformat, self.table("finished_runs").parts()))
+
+    def publish_in(self, database: str) -> None:
+        """Give the stored tables, the histories and their ``current_<name>`` lasting names in the session's catalog.
+
+        The warehouse remembers the database. From now on, whichever job commits a write also points the
+        table's view at the new state, so readers never see superseded or unfinished files.
+        """
+        if not database.isidentifier():
+            raise ValueError(f"{database!r} is not a plain database name")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        self._databases.make_folder(database)
+        for name in TABLES:
+            if self.table(name).parts():
+                self._refresh_views(name)
+        for dimension in DIMENSIONS:
+            self.history(dimension)
+            self._refresh_views(history := f"{dimension.name}_history")
+            is_current = f"deleted_flg = 0 AND effective_to = TIMESTAMP_NTZ '{END_OF_TIME}'"
+            query = f"SELECT {', '.join(dimension.schema.names)} FROM `{database}`.{history} WHERE {is_current}"
+            self._set_view(f"`{database}`.current_{dimension.name}", query)
 
     def publish_current_view(self, dimension: Dimension) -> None:
         """Let SQL in this session read the dimension as it stands now, as ``current_<name>``."""
@@ -96,3 +149,18 @@ class Warehouse:
         for dimension in DIMENSIONS:
             self.history(dimension).read().createOrReplaceTempView(f"{dimension.name}_history")
             self.publish_current_view(dimension)
+
+    def _table(self, name: str, columns: StructType) -> Table:
+        """One object per table, since it knows which folders this run has written."""
+        if name not in self._tables:
+            refresh = partial(self._refresh_views, name)
+            self._tables.setdefault(name, Table(self.spark, f"{self.root}/{name}", columns, on_commit=refresh))
+        return self._tables[name]
+
+    def _refresh_views(self, name: str) -> None:
+        for database in filter(self.spark.catalog.databaseExists, self._databases.glob("*")):
+            self._set_view(f"`{database}`.{name}", self._tables[name].as_sql())
+
+    def _set_view(self, name: str, query: str) -> None:
+        """Replacing a view drops it first. Altering it leaves no moment at which the name is missing."""
+        self.spark.sql(f"{'ALTER' if self.spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {query}")

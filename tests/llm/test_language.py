@@ -1,6 +1,6 @@
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -26,7 +26,9 @@ def plain_grams(text: str | None) -> Counter:
 
 
 def test_scores_are_those_of_plain_naive_bayes(spark):
-    counts = {lang: sum((plain_grams(row[1]) for row in TAUGHT if row[3] == lang), Counter()) for *_, lang in TAUGHT[:5]}
+    counts = defaultdict(Counter)
+    for _, text, _, lang in TAUGHT[:5]:
+        counts[lang] += plain_grams(text)
     known, texts = set().union(*counts.values()), ["at", "Matte!", "e", "на", "q"]
     model = fit_language_model(documents(spark, TAUGHT), CharacterGrams(bits=22), smoothing=1.0)
     identified = by_id(identify_languages(documents(spark, enumerate(texts)), model))

@@ -94,7 +94,7 @@ def test_counts_of_ordinary_and_odd_rows(spark, model, sample_corpus):
     assert len(judged) == len(texts)
     for row in judged:
         assert [row[name] for name in (*COUNTS, "base_failed")] == plain_counts(row.text)
-        assert row.kept == (not row.base_failed and row.content_share >= 0.5)
+        assert row.kept == (not row.base_failed and row.content_share >= 1 / 3)
     assert_clashing_columns_survive(judged)
 
 

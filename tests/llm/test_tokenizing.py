@@ -60,7 +60,8 @@ def test_the_library_decodes_what_the_query_returns(spark, sample_corpus, librar
     encoded = by_id(sampled_pieces(spark, sample_corpus))
     for document in sample_rows(sample_corpus, "documents"):
         row = encoded[document["doc_id"]]
-        assert (library.decode(row.piece_ids), row.n_pieces, row.lossless) == (document["text"], len(row.piece_ids), True)
+        assert library.decode(row.piece_ids) == document["text"]
+        assert row.n_pieces == len(row.piece_ids) and row.lossless
 
 
 def test_the_key_and_the_seed_decide_and_the_partitioning_does_not(spark):

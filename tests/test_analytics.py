@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from fraudmart.analytics.alerts import review_sample, sample_alerts
 from fraudmart.analytics.identities import lookalikes
-from fraudmart.analytics.networks import card_communities, spread_risk, terminal_risk_propagation
+from fraudmart.analytics.networks import card_communities, communities, spread_risk, terminal_risk_propagation
 from fraudmart.analytics.screening import blacklist_prefilter, store_blacklist_summary
 from fraudmart.analytics.volumes import (
     PERCENTILES,
@@ -94,6 +94,14 @@ def test_planted_communities_are_found_despite_hubs_and_noise(spark, tmp_path):
         assert member.inside_share == pytest.approx(member.inside_operations / len(touching))
 
 
+def test_communities_merge_until_no_group_wants_to_move(spark):
+    """Each card is used mostly at the next, busier terminal, so the first one's group has eight steps to go."""
+    edges = [(f"card {n}", f"T{n}", 4 * 100**n) for n in range(9)]
+    edges += [(f"card {n}", f"T{n + 1}", 5 * 100**n) for n in range(8)]
+    members = communities(spark.createDataFrame(edges, "card_key string, terminal string, operations long"))
+    assert set(rows(members, "community_id", "terminal_count", "inside_share")) == {("T0", 9, 1.0)}
+
+
 def test_distinct_cards_are_estimated_closely(spark, folder):
     cards = defaultdict(list)
     for row in operations_of(folder):

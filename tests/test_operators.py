@@ -10,13 +10,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudmart.operators import graphs
 from fraudmart.operators.bloom import build_filter, probe_filter
 from fraudmart.operators.conform import conform_by_name, conform_by_position
 from fraudmart.operators.graphs import connected_components, nearest_sources, shared_groups
-from fraudmart.operators.joins import absent_from
+from fraudmart.operators.joins import absent_from, lookup
 from fraudmart.operators.rows import greatest_per_key
 from fraudmart.operators.sequences import SlicedWindows, Windows, per_key
-from fraudmart.operators.skew import HOT_KEY_ROWS_SETTING, hot_keys
+from fraudmart.operators.skew import hot_keys, hot_keys_and_maxima
 from fraudmart.schemas import INT, LONG, TEXT, TIME, schema
 from tests.support import at, frame, in_order, rows, values
 
@@ -95,7 +96,21 @@ def test_only_hot_keys_are_sliced(spark, sequences, small_hot_keys):
 
 def test_hot_keys_are_found_from_a_sample(spark):
     keys = spark.range(900_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id % 500 END AS key")
-    assert hot_keys(keys, "key") == [-1]
+    assert rows(hot_keys(keys, "key").table) == [(-1,)]
+    hot, greatest = hot_keys_and_maxima(keys.withColumn("double", F.col("key") * 2), "key", "double")
+    assert (rows(hot.table), greatest.double) == ([(-1,)], 998)
+
+
+def test_any_number_of_hot_keys_is_sliced(spark, small_hot_keys):
+    def count_sliced(part: DataFrame, windows: Windows) -> DataFrame:
+        return part.where(F.lit(isinstance(windows, SlicedWindows))).distinct()
+
+    assert per_key(spark.range(30_000).selectExpr("id % 3000 AS key"), "key", count_sliced).count() == 3_000
+
+
+def test_a_lookup_matches_keys_of_different_types(spark):
+    narrow = spark.range(100).selectExpr("int(id) AS id")
+    assert lookup(spark.range(200), narrow, "id").count() == lookup(narrow, spark.range(200), "id").count() == 100
 
 
 def test_absent_from_treats_nulls_as_equal(spark):
@@ -133,18 +148,21 @@ def test_components_of_a_long_chain_and_a_large_group(spark):
     assert sorted(components.values()) == [["a"] * 600, ["b"] * 500]
 
 
-def test_search_follows_a_long_chain(spark):
+def test_search_follows_a_long_chain_in_few_passes(spark, monkeypatch):
+    passes, improved = [], graphs._improved
+    monkeypatch.setattr(graphs, "_improved", lambda *state: passes.append(state) or improved(*state))
     sources = frame(spark, schema(node=TEXT), [("a0000",), ("a0300",)])
     reached = nearest_sources(shared_groups(frame(spark, MEMBERSHIP, chain("a", 600))), sources)
     assert rows(reached) == [(f"a{n:04d}", *min((n, "a0000"), (abs(n - 300), "a0300"))) for n in range(600)]
+    assert len(passes) <= 11
 
 
-@pytest.mark.parametrize("task_rows", [1, 1_000], ids=["by layers", "within tasks"])
-def test_search_agrees_with_repeated_relaxation(spark, configure, task_rows):
-    configure({HOT_KEY_ROWS_SETTING: task_rows})
+def test_search_agrees_with_repeated_relaxation(spark):
     random = Random(4)
     memberships = [(f"n{random.randrange(60):02d}", f"g{random.randrange(50)}") for _ in range(110)]
-    sources = ["n07", "n07", "n21", "n22", "n40", "unlinked"]
+    ring = [*chain("r", 9), ("r0000", "r9")]
+    memberships += ring
+    sources = ["n07", "n07", "n21", "n22", "n40", "unlinked", "r0003"]
 
     best = {source: (0, source) for source in sources}
     for _ in memberships:

@@ -1,5 +1,7 @@
 """The jobs that write to the warehouse: repeating them, stopping them, and feeding them day by day."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from fraudmart.history.store import StaleRunError
 from fraudmart.operators.scd2 import validity_as_text
 from fraudmart.operators.snapshots import latest_snapshot
 from fraudmart.plans.backfill import daily_replay, report_retractions
-from fraudmart.plans.legacy import fraud_report_compat
+from fraudmart.plans.facts import CompactionError, compact, delivered_by, store_transactions
+from fraudmart.plans.legacy import fraud_report_compat, load_transactions_compat
 from fraudmart.plans.loads import (
     load_accounts,
     load_cards,
@@ -24,6 +27,7 @@ from fraudmart.plans.nightly import nightly_run
 from fraudmart.plans.upserts import (
     IDS_PER_RANGE,
     merge_accounts,
+    merge_pending_days,
     merge_transactions,
     upsert_accounts,
     upsert_transactions,
@@ -33,6 +37,7 @@ from fraudmart.rules.city_hop import SWEEP_MINUTES, city_hop_threshold_sweep
 from fraudmart.schemas import ACCOUNT, LISTING, SOURCE_CLIENT, SOURCE_TABLES, TERMINAL, TRANSACTION
 from fraudmart.sources.landing import BLACKLIST_FEED, TERMINALS_FEED
 from fraudmart.sources.tables import read_table
+from fraudmart.warehouse import Warehouse
 from tests.support import (
     assert_matches_sql,
     at,
@@ -125,11 +130,7 @@ def test_the_command_line_lists_and_runs_jobs(spark, tmp_path, warehouse, messy_
     assert_matches_sql(warehouse.table("cards").read(), messy_bank, "load_cards")
 
 
-def test_a_backfill_resumes_but_never_goes_back(
-    spark, tmp_path, warehouse, messy_tables, stop_before_commit, monkeypatch
-):
-    """Both attempts count as long backlogs here, so the narrowed runs meet the edge cases and a restart."""
-    monkeypatch.setattr("fraudmart.plans.report.LONG_BACKLOG", 2)
+def test_a_backfill_resumes_but_never_goes_back(spark, tmp_path, warehouse, messy_tables, stop_before_commit):
     folder = write_tables(tmp_path, **messy_tables)
     stop_before_commit("finished_runs", after_writes=2)
     with pytest.raises(InterruptedError):
@@ -237,15 +238,72 @@ def test_an_upsert_leaves_other_id_ranges_alone(spark, warehouse):
     assert old_files < set(table.read().inputFiles())
 
 
-def test_only_accounts_changed_since_the_last_load_are_merged(spark, warehouse):
-    merge_accounts(warehouse, frame(spark, ACCOUNT, [("A", None, "K1", at(1)), ("B", None, "K1", at(2))]))
-    changes = [("A", None, None, at(1), at(3)), ("OLD", None, "K2", at(1)), ("", None, "K3", at(3))]
-    merge_accounts(warehouse, frame(spark, ACCOUNT, changes))
-    assert rows(warehouse.table("latest_accounts").read(), "account_num", "client") == [("A", None), ("B", "K1")]
+def test_each_pending_day_is_upserted_into_the_stored_rows(spark, warehouse):
+    far = 4_096 * IDS_PER_RANGE + 1
+    sent = [transaction(1, at(1), 10), transaction(1, at(2), 20), transaction(far, at(2))]
+    assert merge_pending_days(warehouse, frame(spark, TRANSACTION, sent)) == [day(1), day(2)]
+    assert merge_pending_days(warehouse, frame(spark, TRANSACTION, sent)) == []
+    assert merge_pending_days(warehouse, frame(spark, TRANSACTION, [*sent, transaction(2, at(1), 5)])) == [day(1)]
+    table = warehouse.table("latest_transactions")
+    stored = [(1, 20, at(1, "22:00")), (2, 5, at(1, "22:00")), (far, 100, at(2, "22:00"))]
+    assert (rows(table.read(), "trans_id", "amt", "create_dt"), table.parts()) == (stored, ["0", "4096"])
+
+
+def test_only_changed_and_unknown_accounts_are_merged_even_after_a_misdated_one(spark, warehouse):
+    first = [("A", None, "K1", at(1)), ("B", None, "K1", at(2)), ("C", None, "K1", at(0))]
+    first += [("D", None, "K1", at(27_700))]
+    merge_accounts(warehouse, frame(spark, ACCOUNT, first))
+    changes = [("A", None, None, at(1), at(3)), ("C", None, "K2", at(1)), ("OLD", None, "K2", at(1))]
+    merge_accounts(warehouse, frame(spark, ACCOUNT, [*changes, ("", None, "K3", at(3))]))
+    owners = dict(rows(warehouse.table("latest_accounts").read(), "account_num", "client"))
+    assert owners == {"A": None, "B": "K1", "C": "K1", "D": "K1", "OLD": "K2"}
     assert rows(warehouse.table("latest_accounts_mark").read()) == [(at(3),)]
     assert values(warehouse.table("keyless_accounts").read(), "client") == ["K3"]
 
 
+def test_the_legacy_tables_keep_the_rows_of_every_run(spark, warehouse, messy_bank):
+    hits = [fraud_report_compat(spark, messy_bank, warehouse.root).count() for _ in range(2)]
+    assert warehouse.table("legacy_fraud_report").read().count() == sum(hits) == 2 * hits[0] > 0
+    once, twice = (load_transactions_compat(spark, messy_bank, warehouse.root).count() for _ in range(2))
+    assert twice == 2 * once > 0
+
+
+def test_legacy_amounts_are_rounded_away_from_zero(spark, tmp_path):
+    content = transaction_file(transaction(1, at(3, "02:30"), amount) for amount in ("2.5", "-2.5", "-0.49", None))
+    folder = write_tables(tmp_path, landing_files=[landed("transactions_10032024.txt", content)])
+    stored = rows(load_transactions_compat(spark, folder), "amt", "trans_date")
+    assert stored == [(amount, "2024-03-10 02:30:00") for amount in (None, -3, 0, 3)]
+
+
+def test_compaction_survives_a_stop_and_a_batch_can_be_loaded_again(spark, warehouse, stop_before_commit):
+    sent = [transaction(1, at(1)), transaction(1, at(1)), transaction(2, at(1), file_date=day(2))]
+    sent += [transaction(3, None, file_date=day(2))]
+    table = warehouse.table("transactions")
+    store_transactions(warehouse, frame(spark, TRANSACTION, sent), [day(1), day(2)])
+    stop_before_commit("transactions")
+    with pytest.raises(InterruptedError):
+        compact(warehouse)
+    assert values(table.read(), "trans_id") == [1, 1, 2, 3]
+
+    compact(warehouse)
+    assert values(table.read_parts([f"on_{day(1)}"]), "trans_id") == [1, 1, 2]
+    assert (values(delivered_by(table, day(1)), "trans_id"), table.unused_folders()) == ([1, 1], [])
+
+    next_run = Warehouse(spark, warehouse.root)
+    store_transactions(next_run, frame(spark, TRANSACTION, [*sent[:3], transaction(4, at(2))]), [day(2)])
+    compact(next_run)
+    assert values(table.read(), "trans_id") == [1, 1, 2, 4]
+    assert table.unused_folders() and all(Path(url.removeprefix("file:")).exists() for url in table.unused_folders())
+
+
+def test_a_compaction_that_loses_a_row_does_not_count(spark, warehouse, monkeypatch):
+    store_transactions(warehouse, frame(spark, TRANSACTION, [transaction(1, at(1))] * 2), [day(1)])
+    monkeypatch.setattr("fraudmart.plans.facts.grouped_by_part", lambda facts, _: facts.distinct())
+    with pytest.raises(CompactionError):
+        compact(warehouse)
+    assert warehouse.table("transactions").read().count() == 2
+
+
 def test_a_bank_without_rows_gives_empty_reports_and_zero_totals(spark, tmp_path):
     folder = write_tables(tmp_path, **dict.fromkeys(SOURCE_TABLES, []))
     assert rows(nightly_run(spark, folder)) == rows(report_retractions(spark, folder)) == []

@@ -3,6 +3,7 @@
 import io
 import re
 from contextlib import redirect_stdout
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrame
@@ -15,9 +16,10 @@ from fraudmart.history.maintenance import history_integrity_audit
 from fraudmart.history.point_in_time import active_terminals_by_day, enrich_terminal_as_of
 from fraudmart.models.anomalies import amount_outliers
 from fraudmart.operators.joins import lookup, salted_lookup
+from fraudmart.operators.skew import HotKeys
 from fraudmart.operators.snapshots import distinct_days
-from fraudmart.plans.backfill import store_transactions
-from fraudmart.plans.backlog import operations_by_run
+from fraudmart.plans.backlog import JudgedState, operations_by_run
+from fraudmart.plans.facts import store_transactions
 from fraudmart.plans.legacy import daily_replay_compat
 from fraudmart.plans.report import stored_evidence
 from fraudmart.quality.deliveries import feed_delivery_check
@@ -85,7 +87,7 @@ def lopsided(spark) -> DataFrame:
 
 
 def test_a_hot_card_is_shared_among_the_tasks_of_a_window(as_if_large, lopsided):
-    assert largest_share(hops(with_neighbours(lopsided, hot=[]))) > 0.33
+    assert largest_share(hops(with_neighbours(lopsided, hot=HotKeys()))) > 0.33
     assert largest_share(hops(with_neighbours(lopsided))) < 0.1
 
 
@@ -98,7 +100,8 @@ def test_a_hot_card_is_shared_among_the_tasks_of_a_join(as_if_large, lopsided):
 def test_salting_shares_a_hot_card_without_adaptive_execution(as_if_large, configure, lopsided):
     configure({"spark.sql.adaptive.enabled": False})
     owners = lopsided.selectExpr("card_key", "trans_id % 2 AS owner").distinct()
-    salted, plain = salted_lookup(lopsided, owners, "card_key", ["pool"]), lopsided.join(owners, "card_key")
+    pool = HotKeys(lopsided.sparkSession.sql("SELECT 'pool' AS card_key"))
+    salted, plain = salted_lookup(lopsided, owners, "card_key", pool), lopsided.join(owners, "card_key")
     assert largest_share(salted) < 0.1
     fingerprint = ["count(*)", "sum(hash(trans_id, owner))"]
     assert rows(salted.selectExpr(*fingerprint)) == rows(plain.selectExpr(*fingerprint))
@@ -147,9 +150,23 @@ def test_a_backlog_judges_each_operation_about_once(spark, bank, warehouse):
     transactions = read_table(spark, bank, "card_transactions")
     days = distinct_days(transactions, "file_date")
     store_transactions(warehouse, transactions, days)
-    judged = operations_by_run(warehouse, stored_evidence(warehouse, days[-1]).operations, days, HOP_LIMIT)
+    runs = {day: stored_evidence(warehouse, day) for day in days}
     assert len(days) == 7
-    assert judged.count() < 1.3 * transactions.count()
+    assert operations_by_run(warehouse, JudgedState(), runs, HOP_LIMIT).count() < 1.3 * transactions.count()
+
+
+def test_the_report_scans_the_facts_five_times(spark, bank):
+    """Every row that leaves the scan is counted. The counter hides filters from the scan, so each reads them all."""
+    evidence, scanned = read_evidence(spark, bank), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    watched = replace(evidence, operations=evidence.operations.mapInArrow(counted, evidence.operations.schema))
+    find_alerts(watched.prepared()).collect()
+    assert scanned.value <= 5 * evidence.operations.count()
 
 
 def test_spreading_risk_reads_the_edges_no_more_often_for_more_passes(spark, bank, as_if_large):

@@ -1,5 +1,6 @@
 """The streaming jobs give the batch answer, however the rows arrive and wherever the job is stopped."""
 
+import shutil
 from decimal import Decimal
 from functools import partial
 from pathlib import Path
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from fraudmart.cli import main
+from fraudmart.plans.loads import load_transactions
 from fraudmart.schemas import TRANSACTION
 from fraudmart.streaming.activity import stream_card_bursts, stream_terminal_declines
 from fraudmart.streaming.alerts import (
@@ -17,6 +19,7 @@ from fraudmart.streaming.alerts import (
     stream_city_hop,
     stream_validity_alerts,
 )
+from fraudmart.streaming.batches import CheckpointError
 from fraudmart.streaming.ingest import ingest_files_once, stream_dedup_transactions, stream_scd2_terminals
 from fraudmart.streaming.monitor import stream_decline_spikes
 from fraudmart.warehouse import Warehouse
@@ -45,6 +48,7 @@ STREAMS = {
     stream_blacklist_matches: (["card_transactions", "blacklist_snapshots"], "blacklist_matches"),
     stream_terminal_declines: (["card_transactions"], "terminal_hours"),
     stream_card_bursts: (["card_transactions"], "card_bursts"),
+    stream_decline_spikes: (["card_transactions"], "spike_hours"),
 }
 
 
@@ -109,14 +113,28 @@ def test_a_batch_rewrites_only_the_days_it_touches(spark, tmp_path, warehouse):
     assert first_files < set(deliver(transaction(2, at(2))).inputFiles())
 
 
-def test_a_spike_is_reported_once_when_its_hour_is_over(spark, tmp_path, warehouse):
+def test_a_spike_is_reported_when_its_hour_is_over_and_late_rows_still_count(spark, tmp_path, warehouse):
     clocks = ["02:05", "02:30", "02:55"]
     declines = [transaction(n, at(3, clock), oper_result="REJECT") for n, clock in enumerate(clocks)]
     misdated = transaction(7, at(90), file_date=day(3))
     deliver = partial(feed, spark, stream_decline_spikes, tmp_path, warehouse)
     assert rows(deliver(*declines[:2], misdated)) == []
     assert rows(deliver(declines[2], transaction(8, at(3, "03:30")))) == [("A", at(3, "02:00"), 3, 3)]
-    assert rows(deliver(declines[0], transaction(9, at(3, "12:00")))) == [("A", at(3, "02:00"), 3, 3)]
+    assert rows(deliver(declines[0], transaction(9, at(3, "12:00")))) == [
+        ("A", at(3, "01:40"), 3, 3),
+        ("A", at(3, "02:00"), 4, 4),
+    ]
+    assert values(warehouse.table("unmonitored_transactions").read(), "trans_id") == [7]
+
+
+def test_a_spike_across_midnight_is_completed_from_either_side(spark, tmp_path, warehouse):
+    def declines(terminal: str, *times) -> list[dict]:
+        return [transaction(0, time, oper_result="REJECT", terminal=terminal, file_date=day(5)) for time in times]
+
+    deliver = partial(feed, spark, stream_decline_spikes, tmp_path, warehouse)
+    deliver(*declines("A", at(1, "23:45")), transaction(1, at(5)))
+    deliver(*declines("A", at(2, "00:10"), at(2, "00:30")), *declines("B", at(2, "00:10"), at(2, "00:30")))
+    assert rows(deliver(*declines("B", at(1, "23:45")))) == [(terminal, at(1, "23:40"), 3, 3) for terminal in "AB"]
 
 
 def test_a_feed_may_be_partitioned_by_day(spark, tmp_path):
@@ -141,3 +159,24 @@ def test_files_in_a_real_folder_are_ingested_once(spark, tmp_path, warehouse):
     assert rows(warehouse.table("file_ledger").read().drop("file_path", "file_date")) == [
         (1, 1, Decimal("7.50"), f"archive/{branch}/transactions_08032024.txt.backup") for branch in ("north", "south")
     ]
+
+
+def test_a_stream_refuses_to_run_without_the_checkpoint_of_its_tables(spark, tmp_path, warehouse):
+    file = landed("a/transactions_08032024.txt", transaction_file([transaction(1, at(1))]))
+    folder = write_tables(tmp_path, landing_files=[file])
+    ingest_files_once(spark, folder, warehouse.root)
+    restored = shutil.copytree(warehouse.root, tmp_path / "restored", ignore=shutil.ignore_patterns("checkpoints"))
+    with pytest.raises(CheckpointError):
+        ingest_files_once(spark, folder, str(restored))
+
+
+def test_mixing_the_loaders_never_doubles_a_row(spark, tmp_path, warehouse):
+    def land(trans_id: int) -> str:
+        content = transaction_file([transaction(trans_id, at(1))]) + b"\na line made up to be bad"
+        return write_tables(tmp_path, landing_files=[landed(f"{trans_id}/transactions_08032024.txt", content)])
+
+    ingest_files_once(spark, land(1), warehouse.root)
+    assert values(load_transactions(spark, land(2), warehouse.root), "trans_id") == [1, 2]
+    with pytest.raises(StreamingQueryException, match="not loaded by this stream"):
+        ingest_files_once(spark, str(tmp_path), warehouse.root)
+    assert warehouse.table("transactions").read().count() == warehouse.table("rejected_lines").read().count() == 2
