@@ -3,12 +3,10 @@
 A window of words can only repeat if both its halves do. So the first level counts all short windows, and each
 further level counts only the windows, twice as long, whose halves both survived the level before.
 
-Documents are dealt into *blocks* by id, and windows into *buckets* by content; the numbers of both grow with the
-corpus. At each level a block sends every bucket one packed row of fingerprints and gets back one bit for each. A
-block sends a window once however often it holds it, so a passage in a third of all documents makes no bucket large.
+A level is one exchange between the blocks and buckets of :mod:`fraudmart.llm.blocks`, in which a block gets back one
+bit for each window that it has sent.
 """
 
-import math
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -19,14 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fraudmart.llm.arrays import ahead, codes_of, list_array, offsets_of, repeats, row_sums, run_sizes, scramble
+from fraudmart.llm.arrays import ahead, codes_of, list_array, offsets_of, repeats, row_sums, scramble
+from fraudmart.llm.blocks import BLOCK_BYTES, by_bucket, deal, packed, unpacked, with_answers
 from fraudmart.llm.frames import unpack, valid_text, whole_row
-from fraudmart.llm.texts import Words, binary_array, flat_bytes, window_hashes
+from fraudmart.llm.texts import Words, binary_array, window_hashes
 from fraudmart.storage.scratch import materialize
 
-BLOCK_BYTES = 4 << 20
-BLOCKS_PER_BUCKET = 2
-BYTES_PER_DOCUMENT = 64
 LAST_ID = np.iinfo(np.int64).max
 
 # Beside its questions a block sends itself a memo, which the bucket passes back unread.
@@ -66,7 +62,7 @@ def remove_repeated_passages(
         lengths.insert(0, lengths[0] // 2)
 
     others = whole_row().withField(text_col, F.lit("")).alias("row")
-    blocks, buckets = _deal(docs.select(*_id_and_text(id_col, text_col), others), block_bytes)
+    blocks, buckets = deal(docs.select(*_id_and_text(id_col, text_col), others), "id", block_bytes)
     level, answers = None, None
     for length in lengths:
         is_last = length == window
@@ -74,7 +70,7 @@ def remove_repeated_passages(
         answers = _count_windows(blocks, level, shorter, answers)
 
     schema = from_arrow_schema(CUT).add(blocks.schema["row"])
-    rows = _with_answers(blocks, answers).applyInArrow(lambda block, told: _cut(level, block, told), schema)
+    rows = with_answers(blocks, answers).applyInArrow(lambda block, told: _cut(level, block, told), schema)
     return unpack(rows, {text_col: F.col("text")} | {name: F.col(name) for name in CUT.names[1:]})
 
 
@@ -95,9 +91,9 @@ def longest_repeats(
     running = docs.select(*_id_and_text(id_col, text_col), F.lit(None).cast("binary").alias("candidates"))
     reached, length = [running.select("id", F.lit(0).alias("length"))], first_window
     while not running.isEmpty():
-        blocks, buckets = _deal(running, block_bytes)
+        blocks, buckets = deal(running, "id", block_bytes)
         level = Level(length, buckets, np.uint64, spare_first=False)
-        grouped = _with_answers(blocks, _count_windows(blocks, level))
+        grouped = with_answers(blocks, _count_windows(blocks, level))
         survivors = materialize(grouped.applyInArrow(partial(_survivors, level), running.schema))
         reached.append(survivors.select("id", F.lit(length).alias("length")))
         running, length = survivors.where("candidates IS NOT NULL"), 2 * length
@@ -135,19 +131,19 @@ class Level:
 
         starts, buckets, sizes = self._by_bucket(block, sent)
         questions = {"bucket": buckets, "block": np.full(len(buckets), block.number)}
-        questions["prints"] = _packed(prints[starts].astype(self.print_type), sizes)
+        questions["prints"] = packed(prints[starts].astype(self.print_type), sizes)
         if self.spare_first:
             ids = block.rows["id"].fill_null(LAST_ID).to_numpy()
-            questions["ids"] = _packed(ids[block.words.owners[starts]], sizes)
+            questions["ids"] = packed(ids[block.words.owners[starts]], sizes)
         own = {"bucket": block.number % self.buckets, "block": block.number, "memo": np.packbits(memo).tobytes()}
         return pa.concat_tables([pa.Table.from_pylist([own], QUESTION), pa.table(questions)], promote_options="default")
 
     def answer(self, questions: pa.Table) -> pa.Table:
         """Compare all that one bucket has received."""
-        prints, offsets = _unpacked(questions["prints"], self.print_type)
+        prints, offsets = unpacked(questions["prints"], self.print_type)
         codes = codes_of(prints)
         if self.spare_first:
-            ids, first_ids = _unpacked(questions["ids"], np.int64)[0], np.full(len(codes), LAST_ID)
+            ids, first_ids = unpacked(questions["ids"], np.int64)[0], np.full(len(codes), LAST_ID)
             np.minimum.at(first_ids, codes, ids)
             marked = ids > first_ids[codes]
         else:
@@ -172,29 +168,14 @@ class Level:
     def _by_bucket(self, block: Block, sent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The sent windows in the order of sending, the buckets that get any, and how many each gets."""
         starts = np.flatnonzero(sent)
-        buckets = window_hashes(block.hashes, self.length)[starts] % np.uint64(self.buckets)
-        buckets = buckets.astype(np.min_scalar_type(self.buckets))
-        order = np.argsort(buckets, kind="stable")
-        sizes = run_sizes(buckets[order])
-        return starts[order], buckets[order[offsets_of(sizes)[:-1]]].astype(np.int64), sizes
+        order, buckets, sizes = by_bucket(window_hashes(block.hashes, self.length)[starts], self.buckets)
+        return starts[order], buckets, sizes
 
 
 def _id_and_text(id_col: str, text_col: str) -> list:
     return [F.col(id_col).cast("long").alias("id"), valid_text(text_col).alias("text")]
 
 
-def _deal(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """The documents with their ``block``, and the number of buckets."""
-    rows, text_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    count = max(1, math.ceil((rows * BYTES_PER_DOCUMENT + (text_bytes or 0)) / block_bytes))
-    return docs.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(count))), math.ceil(count / BLOCKS_PER_BUCKET)
-
-
-def _with_answers(blocks: DataFrame, answers: DataFrame):
-    """Every level groups the blocks in the same way, so that Spark shuffles the texts once and reads that again."""
-    return blocks.groupBy("block").cogroup(answers.groupBy("block"))
-
-
 def _count_windows(
     blocks: DataFrame, level: Level, shorter: Level | None = None, shorter_answers: DataFrame | None = None
 ) -> DataFrame:
@@ -211,7 +192,7 @@ def _count_windows(
     if shorter is None:
         questions = blocks.groupBy("block").applyInArrow(ask_first, from_arrow_schema(QUESTION))
     else:
-        questions = _with_answers(blocks, shorter_answers).applyInArrow(ask_next, from_arrow_schema(QUESTION))
+        questions = with_answers(blocks, shorter_answers).applyInArrow(ask_next, from_arrow_schema(QUESTION))
     return questions.groupBy("bucket").applyInArrow(lambda asked: level.answer(asked), from_arrow_schema(ANSWER))
 
 
@@ -264,14 +245,5 @@ def _cut(level: Level, rows: pa.Table, answers: pa.Table) -> pa.Table:
     )
 
 
-def _packed(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    return binary_array(values.view(np.uint8), offsets_of(sizes) * values.itemsize).cast(pa.binary())
-
-
-def _unpacked(packs: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = flat_bytes(packs.fill_null(b"").combine_chunks())
-    return data.view(dtype), offsets // np.dtype(dtype).itemsize
-
-
 def _bits(packed: bytes, count: int) -> np.ndarray:
     return np.unpackbits(np.frombuffer(packed, np.uint8), count=count).view(bool)
