@@ -139,7 +139,11 @@ class CollisionIndex:
 
     def _verify(self, candidates: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         rows = np.flatnonzero(candidates)
-        scores = (self.vectors[rows] * query).sum(axis=1)
+        # Unlike a matrix product, this adds up every row in the same order, so equal vectors tie exactly.
+        scores = np.einsum("ij,j->i", self.vectors.take(rows, axis=0), query)
+        if len(rows) > k:
+            is_beaten = scores < np.partition(scores, -k)[-k]
+            rows, scores = rows[~is_beaten], scores[~is_beaten]
         first = np.argsort(-scores, kind="stable")[:k]
         return self.ids[rows[first]], scores[first]
 
