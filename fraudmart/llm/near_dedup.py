@@ -9,30 +9,24 @@ with one passage in common. Its pairs are therefore never spelled out.
    on their rarest k-mers, which finds every partner of enough resemblance, and passes over a shared passage.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from fraudmart.llm.alignment import is_similar
-from fraudmart.llm.arrays import codes_of, list_array, offsets_of, owners_of, places_of, run_sizes
-from fraudmart.llm.frames import digest, per_text, text_slices, valid_text, whole_row
+from fraudmart.llm.arrays import list_array, offsets_of
+from fraudmart.llm.frames import digest, per_text, valid_text, whole_row
 from fraudmart.llm.order_minhash import OrderMinHash
+from fraudmart.llm.rare_kmers import ROUNDING, rarest_kmers
 from fraudmart.operators.graphs import connected_components
 from fraudmart.operators.joins import lookup
 from fraudmart.storage.scratch import materialize
 
 FIRST_PIVOTS = 16
 PIVOT_GROWTH = 32
-ROUNDING = 1e-9
-
-HOLDER = pa.struct({"node": pa.binary(), "kmers": pa.int64()})
-KMER_HOLDERS = pa.schema({"slice": pa.binary(), "kmer": pa.int64(), "holders": pa.list_(HOLDER)})
-RANKED_KMER = pa.schema({"kmer": pa.int64(), "node": pa.binary(), "kmers": pa.int64(), "rest": pa.int64()})
 
 
 def near_duplicate_classes(
@@ -91,7 +85,7 @@ class _Search:
         fits = F.col("first_size") >= self.similarity * F.col("size") - ROUNDING
         spokes = materialize(buckets.where(fits).where("first != node").select("first", "node").distinct())
         involved = spokes.select(F.explode(F.array("first", "node")).alias("node")).union(self._often_in(buckets))
-        distinct_texts = rows.select("node", "text").dropDuplicates(["node"])
+        distinct_texts = rows.select("node", valid_text("text").alias("text")).dropDuplicates(["node"])
         texts = materialize(distinct_texts.join(involved.distinct(), "node", "left_semi"))
         components = connected_components(self._aligned(spokes, texts))
 
@@ -125,7 +119,7 @@ class _Search:
             return {"similar": [is_similar(*pair, similarity) for pair in zip(parts, parts[len(own) :])]}
 
         both = lookup(lookup(pairs, texts, "node"), texts.toDF("first", "other"), "first")
-        verdict = per_text(align, {"similar": pa.bool_()}, "text", valid_text("other"))
+        verdict = per_text(align, {"similar": pa.bool_()}, "text", F.col("other"))
         return materialize(both.where(verdict["similar"]).select("first", "node"))
 
     def _settle(self, texts: DataFrame, components: DataFrame) -> DataFrame:
@@ -137,7 +131,8 @@ class _Search:
         """
         if texts.isEmpty():
             return components
-        holders, had_turn, pivots = materialize(self._rarest_kmers(texts)), 0, FIRST_PIVOTS
+        holders = materialize(rarest_kmers(texts, self.hashing, self.similarity))
+        had_turn, pivots = 0, FIRST_PIVOTS
         while not (contested := materialize(_contested(holders, components, had_turn))).isEmpty():
             pairs = materialize(self._pivot_pairs(contested, had_turn, pivots))
             if not pairs.isEmpty() and not (links := self._aligned(pairs, texts)).isEmpty():
@@ -145,38 +140,6 @@ class _Search:
             holders, had_turn, pivots = contested.select(holders.columns), pivots, pivots * PIVOT_GROWTH
         return components
 
-    def _rarest_kmers(self, texts: DataFrame) -> DataFrame:
-        """The k-mers of each node of which a partner must have one, with the ``rest`` from there on and all ``kmers``.
-
-        With k-mers ordered from rare to frequent, the first one that two texts share has all the other shared ones
-        behind it. So it cannot lie so far back that too few are left. A slice of texts sends one row for each of its
-        distinct k-mers, gets the shared ones back with their counts, and ranks them for all its texts at once.
-        """
-        hashing, similarity = self.hashing, self.similarity
-
-        def holders_by_kmer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in text_slices(batches):
-                kmers, counts = hashing.kmers(hashing.words(rows["text"]))
-                order = np.argsort(kmers)
-                offsets = offsets_of(run_sizes(kmers[order]))
-                nodes = pa.StructArray.from_arrays([rows["node"], counts], ["node", "kmers"])
-                holders = list_array(nodes.take(owners_of(counts)[order]), offsets)
-                name = pa.repeat(rows["node"][0], len(holders))
-                yield pa.record_batch([name, kmers[order[offsets[:-1]]].view(np.int64), holders], KMER_HOLDERS)
-
-        def rank(lists: pa.Table) -> pa.Table:
-            lists = lists.sort_by([("count", "descending"), ("kmer", "ascending")])
-            holders = lists["holders"].combine_chunks()
-            nodes, sizes = holders.flatten().flatten()
-            codes, rest = codes_of(nodes), np.empty(len(nodes), np.int64)
-            rest[np.argsort(codes, kind="stable")] = places_of(np.bincount(codes)) + 1
-            ranked = pa.table([lists["kmer"].take(holders.value_parent_indices()), nodes, sizes, rest], RANKED_KMER)
-            return ranked.filter(rest >= similarity * sizes.to_numpy() - ROUNDING)
-
-        lists = texts.mapInArrow(holders_by_kmer, from_arrow_schema(KMER_HOLDERS))
-        counts = lists.groupBy("kmer").agg(F.sum(F.size("holders")).alias("count")).where("count > 1")
-        return lookup(lists, counts, "kmer").groupBy("slice").applyInArrow(rank, from_arrow_schema(RANKED_KMER))
-
     def _pivot_pairs(self, contested: DataFrame, had_turn: int, pivots: int) -> DataFrame:
         """A pivot of a k-mer's largest class is joined only to the holders outside it, so that class costs no pairs."""
         has_turn = F.pmod(F.xxhash64("node"), F.col("holders")).between(had_turn, pivots - 1)

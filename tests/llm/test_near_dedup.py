@@ -12,6 +12,7 @@ from fraudmart.llm.alignment import banded_distance, is_similar
 from fraudmart.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from fraudmart.llm.order_minhash import OrderMinHash
 from fraudmart.llm.queries import near_duplicates
+from fraudmart.llm.rare_kmers import rarest_kmers
 from tests.llm.corpus import (
     assert_clashing_columns_survive,
     by_id,
@@ -112,6 +113,23 @@ def test_links_are_found_in_buckets_that_a_shared_passage_crowds(spark, monkeypa
     assert found == {number: 200 if number >= 200 else number % 100 for number in texts}
 
 
+def test_the_rarest_kmers_are_ranked_by_their_holders_in_all_blocks(spark):
+    hashing = OrderMinHash()
+    texts = [f"{prose('all', 40)} {prose(number % 5, 12)} {prose((number, 'own'), 3)}" for number in range(30)]
+    texts += [prose("alone", 900), "too short", None]
+    kmers = [hashing.kmers(hashing.words(pa.array([text], pa.string())))[0] for text in texts]
+    holders = Counter(np.concatenate(kmers))
+    expected = [
+        (int(kmer.view(np.int64)), number, len(own), rest)
+        for number, own in enumerate(kmers)
+        for rest, kmer in enumerate(sorted(own, key=lambda kmer: (-holders[kmer], kmer)), 1)
+        if holders[kmer] > 1 and 5 * rest >= 4 * len(own)
+    ]
+    nodes = spark.createDataFrame(pa.table({"node": [bytes([number]) for number in range(len(texts))], "text": texts}))
+    found = rarest_kmers(nodes, hashing, 0.8, block_bytes=1_000).collect()
+    assert sorted((row.kmer, row.node[0], row.kmers, row.rest) for row in found) == sorted(expected) != []
+
+
 def test_odd_rows(spark):
     long_text, text, other = prose("long", 150_000), prose("a", 80), prose("b", 80)
     halves_swapped = " ".join(text.split()[40:] + text.split()[:40])
