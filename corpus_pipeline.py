@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, and all but the last return the colu
 passes through every stage as an empty table. The operators state what becomes of nulls, ties and repeated rows.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from fraudmart.llm.quality import judge_quality
 from fraudmart.llm.queries import SOURCE_WEIGHT_CYCLE, corpus_line_model
 from fraudmart.llm.tokenizing import encode
 from fraudmart.sources.tables import read_export
-from fraudmart.storage.scratch import materialize
+from fraudmart.storage.folders import Folder
+from fraudmart.storage.scratch import scratch_path, short_lived_scratch
+from fraudmart.storage.table import MARKER
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,11 +57,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each reads its predecessor's result from shared Parquet files."""
-    docs = read_export(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``. Each reads its predecessor's result from shared Parquet files.
+
+    With a ``work_dir`` the results are kept there, and a later call carries on after the last finished stage, so
+    give each corpus a folder of its own. A stage's intermediate data is freed as soon as its result is written.
+    """
+    docs, work_dir = read_export(spark, sf_dir, "documents"), work_dir or scratch_path(spark)
+    for name, stage in STAGES:
+        attempts = Folder(spark.sparkContext, f"{work_dir}/{name}")
+        if not attempts.glob(f"*/{MARKER}"):
+            attempt = uuid4().hex
+            with short_lived_scratch(spark):
+                stage(spark, docs, sf_dir).write.parquet(f"{attempts.url}/{attempt}")
+            attempts.touch(f"{attempt}/{MARKER}")
+        finished = attempts.glob(f"*/{MARKER}")[0].removesuffix(MARKER)
+        docs = spark.read.parquet(f"{attempts.url}/{finished}")
     return docs
 
 

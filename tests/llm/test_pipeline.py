@@ -1,5 +1,8 @@
 from collections import Counter
 
+import pytest
+from pyspark.errors import SparkRuntimeException
+
 import corpus_pipeline
 from fraudmart.llm.tokenizing import decode
 from fraudmart.storage.scratch import materialize
@@ -47,3 +50,19 @@ def test_the_sample_corpus_comes_out_as_tokens_of_distinct_documents(spark, samp
     copies = Counter(row.doc_id for row in result)
     assert len({texts[number] for number in copies}) == len(copies) > len(texts) / 2
     assert max(copies.values()) in (2, 3) and all(row.lossless and row.n_pieces for row in result)
+
+
+def test_a_stopped_run_carries_on_after_its_last_finished_stage(spark, sample_corpus, tmp_path, monkeypatch):
+    calls = []
+
+    def stage(condition: str):
+        return lambda spark, docs, sf_dir: calls.append(condition) or docs.where(condition)
+
+    def run(last_condition: str):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", stage("doc_id < 3")), ("b", stage(last_condition))])
+        return corpus_pipeline.run(spark, sample_corpus, str(tmp_path))
+
+    with pytest.raises(SparkRuntimeException):
+        run("isnull(assert_true(doc_id > 0))")
+    assert sorted(row.doc_id for row in run("doc_id > 0").collect()) == [1, 2]
+    assert calls.count("doc_id < 3") == 1
