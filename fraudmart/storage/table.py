@@ -12,7 +12,7 @@ Readers take each part from the newest write that holds it. What an earlier run
 deleted, and a table has one writer at a time.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,13 +32,24 @@ def grouped_by_part(rows: DataFrame, part: Column) -> DataFrame:
 
 
 class Table:
-    """Rows of a fixed schema in named parts. A table that was never written exists and is empty."""
+    """Rows of a fixed schema in named parts. A table that was never written exists and is empty.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, on_commit: Callable[[], None] | None = None):
+    Within each file the rows are ``sorted_by`` some columns, so that a filter on those skips most pages.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        on_commit: Callable[[], None] | None = None,
+        sorted_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.schema = schema
         self._folder = Folder(spark.sparkContext, path)
         self._on_commit = on_commit
+        self._sorted_by = sorted_by
         self._own_writes: dict[str, OwnFolder] = {}
 
     def read(self, wanted: Callable[[str], bool] | None = None) -> DataFrame:
@@ -110,6 +121,8 @@ class Table:
         write = f"{max(map(_number, self._folder.glob('[0-9]*-*')), default=0) + 1:08d}-{scope}"
         folder = self._own_writes[write] = OwnFolder(self.spark.sparkContext, f"{self._folder.url}/{write}")
         fitted = rows.select(*self.schema.names, F.lit(part).cast("string").alias("part"))
+        if self._sorted_by:
+            fitted = fitted.sortWithinPartitions("part", *self._sorted_by)
         fitted.write.partitionBy("part").parquet(folder.url, mode="append")
         for name in [*names, part] if isinstance(part, str) else names:
             folder.make_folder(f"{PART_PREFIX}{name}")

@@ -1,9 +1,9 @@
 """The fraud rules on a live feed. They run the batch rules' own code on what each micro-batch can affect."""
 
-from collections.abc import Callable, Iterable
-from datetime import date, timedelta
+from collections.abc import Iterable
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +20,7 @@ from fraudmart.session import run_together
 from fraudmart.sources.tables import stream_table
 from fraudmart.storage.scratch import materialize
 from fraudmart.streaming.batches import DailyTable, start
+from fraudmart.streaming.flags import LiveFlags
 from fraudmart.warehouse import Warehouse
 
 LISTING_REACH_DAYS = 3
@@ -43,12 +44,10 @@ def start_city_hops(
     warehouse: Warehouse, transactions: DataFrame, terminals: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``city_hop_flags`` equal to rule 3 over all rows so far. A late row can add flags or withdraw them."""
-    seen = DailyTable(warehouse, "seen_visits", "trans_date")
-    flags = DailyTable(warehouse, "city_hop_flags", "trans_date")
+    flags = LiveFlags(warehouse, "seen_visits", "city_hop_flags", HOP_LIMIT, lambda rows: hops(with_neighbours(rows)))
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        seen.append(visits(batch, terminals), batch_id)
-        _refresh_flags(seen, flags, batch_id, HOP_LIMIT, lambda rows: hops(with_neighbours(rows)))
+        flags.add(visits(batch, terminals), batch_id)
 
     operations = as_operations(transactions).select("card_key", "trans_id", "trans_date", "terminal")
     return start(warehouse, "city_hops", operations, judge, every)
@@ -56,44 +55,8 @@ def start_city_hops(
 
 def start_amount_probing(warehouse: Warehouse, transactions: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``probing_flags`` equal to rule 4 over all rows so far. A late row can complete a chain or break it."""
-    seen = DailyTable(warehouse, "seen_attempts", "trans_date")
-    flags = DailyTable(warehouse, "probing_flags", "trans_date")
-
-    def judge(batch: DataFrame, batch_id: int) -> None:
-        seen.append(batch, batch_id)
-        _refresh_flags(seen, flags, batch_id, PROBING_SPAN, successful_probes)
-
-    return start(warehouse, "amount_probing", attempts(as_operations(transactions)), judge, every)
-
-
-def _refresh_flags(
-    seen: DailyTable, flags: DailyTable, batch_id: int, reach: timedelta, rule: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Judge anew each card and day within ``reach``, which must be under a day, of a row of the batch.
-
-    ``rule`` must decide on a row from the card's rows within ``reach`` of it. The days on either side
-    then give all the context it needs, and the flags of every other card and day stand as they are.
-    """
-    arrived = seen.read_batch(batch_id)
-    if batch_id == 0:
-        flags.append(rule(arrived), batch_id)
-        return
-
-    time = F.col("trans_date")
-    stale = _card_days(arrived, F.to_date(time - reach), F.to_date(time + reach))
-    context = _card_days(stale, F.col("day") - 1, F.col("day") + 1)
-    stale_days = _widened(seen.days(batch_id), 1)
-
-    def on_card_days(rows: DataFrame, card_days: DataFrame, how: str) -> DataFrame:
-        return lookup(rows.withColumn("day", seen.day), card_days, ["card_key", "day"], how).drop("day")
-
-    judged = rule(on_card_days(seen.read(_widened(stale_days, 1)), context, "left_semi"))
-    standing = on_card_days(flags.read(stale_days), stale, "left_anti")
-    flags.replace_days(standing.unionByName(on_card_days(judged, stale, "left_semi")), stale_days, batch_id)
-
-
-def _card_days(rows: DataFrame, first: Column, last: Column) -> DataFrame:
-    return rows.select("card_key", F.explode(F.sequence(first, last)).alias("day")).distinct()
+    flags = LiveFlags(warehouse, "seen_attempts", "probing_flags", PROBING_SPAN, successful_probes)
+    return start(warehouse, "amount_probing", attempts(as_operations(transactions)), flags.add, every)
 
 
 def _widened(days: Iterable[date], by: int) -> set[date]:

@@ -94,7 +94,20 @@ class DailyTable:
 
     def replace_days(self, rows: DataFrame, days: Collection[date], batch_id: int) -> None:
         """Replace all rows of ``days`` by ``rows``. They stem from many batches, and are filed under the first."""
-        self._write_once(rows, 0, [name for name, day, _ in self._parts() if day in days], batch_id)
+        self._write_once(rows, 0, self._parts_of(days), batch_id)
+
+    def replace_rows(self, old: DataFrame, new: DataFrame, batch_id: int) -> None:
+        """Replace the stored rows ``old`` by ``new``, both distinct. Only a day that loses a row is rewritten."""
+        names = self._table.schema.names
+        signed = old.withColumn("change", F.lit(-1)).unionByName(new.withColumn("change", F.lit(1)))
+        changes = materialize(signed.groupBy(*names).agg(F.sum("change").alias("change")).where("change != 0"))
+        gained, lost = (changes.where(side).select(*names) for side in ("change > 0", "change < 0"))
+        days = distinct_days(lost, self.day)
+        rows = absent_from(self.read(days), lost, names).unionByName(gained)
+        self._write_once(rows, batch_id, self._parts_of(days), batch_id)
+
+    def _parts_of(self, days: Collection[date]) -> list[str]:
+        return [name for name, day, _ in self._parts() if day in days]
 
     def _write_once(self, rows: DataFrame, filed_under: int, replaced: list[str], batch_id: int) -> None:
         done = f"done_{batch_id}"

@@ -85,13 +85,14 @@ TABLES = {
     "unmonitored_transactions": schemas.TRANSACTION,
     "card_bursts": schema(card_key=TEXT, start_dt=TIME, end_dt=TIME, operations=LONG, declines=LONG, total_amt=TOTAL),
     # Streaming jobs: the rows they have seen, kept by day so that a row of any lateness finds its neighbours.
-    "seen_visits": schema(CARD_EVENT, terminal=TEXT, city=TEXT),
-    "seen_attempts": schema(CARD_EVENT, amt=AMOUNT, oper_result=TEXT),
+    "seen_visits": schema(CARD_EVENT, terminal=TEXT, city=TEXT, card_group=INT),
+    "seen_attempts": schema(CARD_EVENT, amt=AMOUNT, oper_result=TEXT, card_group=INT),
     "seen_client_operations": CLIENT_EVENT,
     "seen_terminal_slots": schema(TERMINAL_COUNTS, last_dt=TIME),
     "seen_listings": schemas.LISTING,
     "seen_terminal_snapshots": schema(schemas.TERMINAL, snapshot_date=DATE),
 }
+SORTED_BY = {"seen_visits": ["card_group"], "seen_attempts": ["card_group"]}
 
 
 class Warehouse:
@@ -154,7 +155,8 @@ class Warehouse:
         """One object per table, since it knows which folders this run has written."""
         if name not in self._tables:
             refresh = partial(self._refresh_views, name)
-            self._tables.setdefault(name, Table(self.spark, f"{self.root}/{name}", columns, on_commit=refresh))
+            table = Table(self.spark, f"{self.root}/{name}", columns, refresh, SORTED_BY.get(name, ()))
+            self._tables.setdefault(name, table)
         return self._tables[name]
 
     def _refresh_views(self, name: str) -> None:

@@ -5,6 +5,7 @@ from decimal import Decimal
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -92,6 +93,21 @@ def test_a_late_visit_moves_a_flag_across_midnight(spark, tmp_path, warehouse):
     assert values(deliver(transaction(2, at(2, "00:05"), file_date=day(50))), "trans_id") == [2, 3]
 
 
+def test_new_flags_are_added_without_rewriting_the_standing_ones(spark, tmp_path, warehouse):
+    cities = [{"terminal_id": city, "terminal_city": city, "snapshot_date": day(1)} for city in "AB"]
+    write_tables(tmp_path, terminal_snapshots=cities)
+    deliver = partial(feed, spark, stream_city_hop, tmp_path, warehouse)
+    others = [transaction(100 + number, at(1, "10:00"), card_num=f"card{number}") for number in range(50)]
+    standing = deliver(transaction(1, at(1, "10:00")), transaction(2, at(1, "10:30"), terminal="B"), *others)
+    flags = deliver(transaction(3, at(1, "11:29")))
+    assert values(flags, "trans_id") == [1, 2, 3]
+    assert set(standing.inputFiles()) < set(flags.inputFiles())
+
+    files = warehouse.table("seen_visits").read().inputFiles()
+    stored = [pq.read_table(path)["card_group"].to_pylist() for path in files]
+    assert all(groups == sorted(groups) for groups in stored) and max(len(set(groups)) for groups in stored) > 20
+
+
 def test_a_late_attempt_completes_a_chain_and_another_breaks_it(spark, tmp_path, warehouse):
     declines = [transaction(n, at(1, f"23:5{n}"), 900 - n, oper_result="REJECT") for n in (1, 2, 3)]
     deliver = partial(feed, spark, stream_amount_probing, tmp_path, warehouse)
