@@ -46,9 +46,11 @@ def merge_snapshots(
 
 
 def merge_new_days(warehouse: Warehouse, dimension: scd2.Dimension, snapshots: DataFrame) -> None:
-    """Merge from the first day that the history lacks. The days before it are left as they were merged."""
-    days, merged = distinct_days(snapshots), set(warehouse.history(dimension).runs())
-    merge_snapshots(warehouse, dimension, snapshots, list(dropwhile(merged.__contains__, days)))
+    """Merge from the first day that the history or its quarantine lacks. The days before it are left as they are."""
+    merged = set(map(str, warehouse.history(dimension).runs()))
+    merged.intersection_update(warehouse.table(f"rejected_{dimension.name}").parts())
+    days = list(dropwhile(lambda day: str(day) in merged, distinct_days(snapshots)))
+    merge_snapshots(warehouse, dimension, snapshots, days)
 
 
 @dataclass(frozen=True)
@@ -91,10 +93,10 @@ def scan_blacklist_xlsx(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 
 def scd2_clients(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Keep the history of clients from the daily snapshots of the source table."""
+    """Keep the history of clients from the daily snapshots of the source table. Merged days are left alone."""
     warehouse = Warehouse(spark, warehouse_dir)
     snapshots = conform_by_name(read_export(spark, data_dir, "client_snapshots"), SOURCE_TABLES["client_snapshots"])
-    merge_snapshots(warehouse, CLIENTS, snapshots)
+    merge_new_days(warehouse, CLIENTS, snapshots)
     return scd2.validity_as_text(warehouse.history(CLIENTS).read())
 
 

@@ -88,6 +88,17 @@ def departures(tmp_path) -> str:
     return write_tables(tmp_path, client_snapshots=sent + client("stays", "Stays", 1, 2, 3))
 
 
+def test_merged_days_are_not_merged_again_unless_their_quarantine_is_missing(
+    spark, departures, warehouse, stop_before_commit
+):
+    stop_before_commit("rejected_clients")
+    with pytest.raises(InterruptedError):
+        scd2_clients(spark, departures, warehouse.root)
+    merged = scd2_clients(spark, departures, warehouse.root)
+    assert warehouse.table("rejected_clients").read().count() > 0
+    assert set(scd2_clients(spark, departures, warehouse.root).inputFiles()) == set(merged.inputFiles())
+
+
 def test_erasure_leaves_no_copy_in_any_file(spark, departures, warehouse):
     for _ in range(2):
         history = erase_departed_clients(spark, departures, warehouse.root)
