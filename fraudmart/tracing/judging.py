@@ -15,6 +15,7 @@ from fraudmart.rules.evidence import (
     Evidence,
     card_accounts,
     read_evidence,
+    read_flagged_holders,
     read_holders,
     read_operations,
     with_blacklist_flag,
@@ -86,7 +87,7 @@ def conflicting_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expired_account_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits of rule 2 alone, in the shape of the report."""
-    evidence = Evidence(read_operations(spark, data_dir), read_holders(spark, data_dir))
+    evidence = Evidence(read_operations(spark, data_dir), read_flagged_holders(spark, data_dir))
     return as_report_rows(find_alerts(evidence, [EXPIRED_ACCOUNT]), last_file_date(evidence.operations))
 
 
