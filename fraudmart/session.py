@@ -15,6 +15,10 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs add no jars to a session. Its own class loader would ask the cluster for every name in generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution renders the plan anew after every stage, whether or not anything shows it.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 

@@ -21,8 +21,6 @@ TEST_SETTINGS = {
     # The tests run thousands of tiny queries; these settings cut what each one costs to start.
     "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "10",
 }
 
