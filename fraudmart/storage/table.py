@@ -24,6 +24,7 @@ MARKER = "_COMMITTED"
 PART_PREFIX = "part="
 WHOLE_TABLE = "table"
 SOME_PARTS = "parts"
+WRITES = "[0-9]*-*"
 
 
 def grouped_by_part(rows: DataFrame, part: Column) -> DataFrame:
@@ -51,6 +52,7 @@ class Table:
         self._on_commit = on_commit
         self._sorted_by = sorted_by
         self._own_writes: dict[str, OwnFolder] = {}
+        self._committed: dict[str, list[str]] = {}
 
     def read(self, wanted: Callable[[str], bool] | None = None) -> DataFrame:
         """The rows as they stand now, or those of the parts whose name is ``wanted``. Later writes don't show."""
@@ -118,7 +120,7 @@ class Table:
     def _write(
         self, rows: DataFrame, part: Column | str, names: Iterable[object], scope: str, check: Callable | None = None
     ) -> None:
-        write = f"{max(map(_number, self._folder.glob('[0-9]*-*')), default=0) + 1:08d}-{scope}"
+        write = f"{max(map(_number, self._folder.glob(WRITES)), default=0) + 1:08d}-{scope}"
         folder = self._own_writes[write] = OwnFolder(self.spark.sparkContext, f"{self._folder.url}/{write}")
         fitted = rows.select(*self.schema.names, F.lit(part).cast("string").alias("part"))
         if self._sorted_by:
@@ -138,14 +140,19 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(*(f"{self._folder.url}/{folder}" for folder in folders))
 
     def _part_folders(self) -> dict[str, str]:
-        entries = [path.split("/") for path in self._folder.glob("*/*")]
-        committed = {write for write, entry in entries if entry == MARKER}
-        start = max((write for write in committed if write.endswith(WHOLE_TABLE)), default="")
-        return {
-            entry.removeprefix(PART_PREFIX): f"{write}/{entry}"
-            for write, entry in entries
-            if write in committed and write >= start and entry.startswith(PART_PREFIX)
-        }
+        """A committed write never changes, so it is listed once. Those behind a whole-table write are never listed."""
+        folders: dict[str, str] = {}
+        for write in reversed(self._folder.glob(WRITES)):
+            if write not in self._committed:
+                entries = [path.partition("/")[2] for path in self._folder.glob(f"{write}/*")]
+                if MARKER not in entries:
+                    continue
+                self._committed[write] = [entry for entry in entries if entry.startswith(PART_PREFIX)]
+            for entry in self._committed[write]:
+                folders.setdefault(entry.removeprefix(PART_PREFIX), f"{write}/{entry}")
+            if write.endswith(WHOLE_TABLE):
+                break
+        return dict(sorted(folders.items()))
 
 
 def _number(write: str) -> int:

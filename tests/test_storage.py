@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.schemas import INT, TEXT, schema
 from fraudmart.session import run_together
+from fraudmart.storage.folders import Folder
 from fraudmart.storage.scratch import CHECKPOINT_SETTING, materialize, shared_folder, short_lived_scratch
 from fraudmart.storage.table import Table
 from tests.support import frame, rows
@@ -60,6 +61,19 @@ def test_an_uncommitted_write_is_ignored_and_listed_as_unused(spark, table, stop
     assert [url.split("/things/")[1] for url in table.unused_folders()] == ["00000002-table/part=all"]
 
 
+def test_a_reader_sees_other_writers_but_lists_each_live_write_only_once(spark, tmp_path, monkeypatch):
+    writer, reader = (Table(spark, str(tmp_path), ROW) for _ in range(2))
+    writer.overwrite_parts(frame(spark, ROW, []), "superseded")
+    writer.overwrite(frame(spark, ROW, []), "a")
+    assert reader.parts() == ["a"]
+    writer.overwrite_parts(frame(spark, ROW, []), "b")
+
+    glob, patterns = Folder.glob, []
+    monkeypatch.setattr(Folder, "glob", lambda folder, pattern: patterns.append(pattern) or glob(folder, pattern))
+    assert reader.parts() == reader.parts() == ["a", "b"]
+    assert [pattern for pattern in patterns if "/" in pattern] == ["00000003-parts/*"]
+
+
 def session_with(master: str, checkpoint_setting: str | None) -> SimpleNamespace:
     """Just enough of a session for choosing the scratch folder, as a running one cannot change these settings."""
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
