@@ -45,6 +45,12 @@ def absent_from(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFra
     return rows.select("*", identity).join(known, "_identity", "left_anti").drop("_identity")
 
 
+def present_in(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows that :func:`absent_from` leaves out. If Spark measures ``table`` to be small, they are not shuffled."""
+    identity = F.struct(*on).alias("_identity")
+    return rows.select("*", identity).join(table.select(identity), "_identity", "left_semi").drop("_identity")
+
+
 def _in_common_type(rows: DataFrame, table: DataFrame, key: str) -> Column:
     """The key in the type in which a join compares it. Equal values of different types hash differently."""
     if rows.schema[key].dataType == table.schema[key].dataType:

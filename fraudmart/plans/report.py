@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.times import run_time
 from fraudmart.history.dimensions import BLACKLIST, CLIENTS, TERMINALS
-from fraudmart.operators.joins import absent_from
+from fraudmart.operators.joins import absent_from, present_in
 from fraudmart.plans.backlog import judged_state, operations_by_run, record_judged
 from fraudmart.plans.facts import delivered_by
 from fraudmart.rules.evidence import Evidence, as_operations, card_holders, read_evidence, with_blacklist_flag
@@ -31,10 +31,14 @@ def as_report_rows(alerts: DataFrame, day: date | None) -> DataFrame:
     return alerts.withColumn("report_dt", run_time(day))
 
 
-def publish(warehouse: Warehouse, alerts: DataFrame, day: date | None) -> None:
-    """Append the alerts that no run has reported yet. Published rows never change, and a repeat adds nothing."""
+def publish(warehouse: Warehouse, alerts: DataFrame, day: date | None, are_few: bool = False) -> None:
+    """Append the alerts that no run has reported yet. Published rows never change, and a repeat adds nothing.
+
+    Stored alerts that ``are_few`` beside the report first pick their own rows from it, so that it is not shuffled.
+    """
     report = warehouse.table("fraud_report")
-    report.append(as_report_rows(absent_from(alerts, report.read(), ALERT_IDENTITY), day))
+    reported = present_in(report.read(), alerts, ALERT_IDENTITY) if are_few else report.read()
+    report.append(as_report_rows(absent_from(alerts, reported, ALERT_IDENTITY), day))
 
 
 def stored_evidence(warehouse: Warehouse, day: date) -> Evidence:
@@ -63,16 +67,23 @@ def publish_days(
     backlog is judged several days at a time. Days before ``first_open`` were finished earlier and are
     judged again after a correction; what they add is reported with that day.
     """
+
+    def finish_and_log(day: date) -> None:
+        finish(day)
+        log.info("finished the run of %s", day)
+
     for start in range(0, len(days), DAYS_JUDGED_TOGETHER):
         together = days[start : start + DAYS_JUDGED_TOGETHER]
         with short_lived_scratch(warehouse.spark):
             joined = run_together(warehouse.spark, *(partial(_joined_evidence, warehouse, day) for day in together))
+            # Nothing but the next finish waits for a day to be finished, so that runs beside the step after it.
+            finishing = []
             for day, alerts in zip(together, _judge_runs(warehouse, dict(zip(together, joined)), rules)):
-                publish(warehouse, alerts, max(day, first_open))
-                if day >= first_open:
-                    finish(day)
-                    log.info("finished the run of %s", day)
-            record_judged(warehouse, joined[-1], together[-1], rules)
+                publishing = partial(publish, warehouse, alerts, max(day, first_open), are_few=True)
+                run_together(warehouse.spark, publishing, *finishing)
+                finishing = [partial(finish_and_log, day)] if day >= first_open else []
+            recording = partial(record_judged, warehouse, joined[-1], together[-1], rules)
+            run_together(warehouse.spark, recording, *finishing)
 
 
 def _joined_evidence(warehouse: Warehouse, day: date) -> Evidence:

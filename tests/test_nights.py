@@ -2,6 +2,8 @@
 
 from dataclasses import replace
 
+import pytest
+
 from fraudmart.history.dimensions import BLACKLIST, SNAPSHOT_TABLES, TERMINALS
 from fraudmart.operators.scd2 import validity_as_text
 from fraudmart.plans.backfill import backfill
@@ -93,6 +95,21 @@ def test_late_files_are_reported_with_the_night_on_which_they_land(spark, tmp_pa
     assert warehouse.history(TERMINALS).runs() == []
 
 
+def test_a_night_that_was_judged_but_not_archived_takes_in_what_lands_before_its_repeat(
+    spark, tmp_path, warehouse, stop_before_commit
+):
+    files = [transactions_of("a", 1, transaction(1, at(1))), blacklist_of("a", 1, "P1")]
+    folder = write_tables(tmp_path, landing_files=files, **ONE_CLIENT)
+    stop_before_commit("archived_files")
+    with pytest.raises(InterruptedError):
+        nightly_run(spark, folder, warehouse.root)
+    assert warehouse.table("judged_state").parts() and not warehouse.finished_days()
+
+    write_tables(tmp_path, landing_files=[transactions_of("b", 1, transaction(2, at(1, "20:00")))])
+    assert rows(nightly_run(spark, folder, warehouse.root), "trans_id", "rule_id") == [(1, 1), (2, 1)]
+    assert warehouse.finished_days() == [day(1)]
+
+
 def test_the_report_is_appended_for_every_delivery_and_rule(spark, tmp_path):
     sent = [transaction(1, at(1)), transaction(2, at(1, "00:10"), terminal="B", file_date=day(2))]
     sent += [transaction(3, at(4))]

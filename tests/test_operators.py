@@ -14,7 +14,7 @@ from fraudmart.operators import graphs
 from fraudmart.operators.bloom import build_filter, probe_filter
 from fraudmart.operators.conform import conform_by_name, conform_by_position
 from fraudmart.operators.graphs import connected_components, nearest_sources, shared_groups
-from fraudmart.operators.joins import absent_from, lookup
+from fraudmart.operators.joins import absent_from, lookup, present_in
 from fraudmart.operators.rows import greatest_per_key
 from fraudmart.operators.sequences import SlicedWindows, Windows, per_key
 from fraudmart.operators.skew import hot_keys, hot_keys_and_maxima
@@ -113,6 +113,12 @@ def test_a_lookup_matches_keys_of_different_types(spark):
     assert lookup(spark.range(200), narrow, "id").count() == lookup(narrow, spark.range(200), "id").count() == 100
 
 
+def test_present_in_treats_nulls_as_equal_and_repeats_no_row(spark):
+    offered = spark.createDataFrame([(None, "x"), (1, None), (1, None), (2, "y")], "a int, b string")
+    known = spark.createDataFrame([(None, "x"), (None, "x"), (1, None), (2, None)], "a int, b string")
+    assert rows(present_in(offered, known, ["a", "b"])) == [(None, "x"), (1, None), (1, None)]
+
+
 def test_absent_from_treats_nulls_as_equal(spark):
     pair = schema(a=INT, b=TEXT)
     known = frame(spark, pair, [(1, None), (None, None), (None, None)])
