@@ -8,14 +8,15 @@ from itertools import dropwhile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudmart.functions.times import is_one_of, run_time
+from fraudmart.functions.times import day_literal, is_one_of, run_time
 from fraudmart.history.dimensions import BLACKLIST, CLIENTS, TERMINALS, conform_snapshots, read_snapshots
 from fraudmart.operators import scd2
 from fraudmart.operators.conform import conform_by_name
+from fraudmart.operators.joins import absent_from
 from fraudmart.operators.snapshots import distinct_days
 from fraudmart.schemas import SOURCE_TABLES
 from fraudmart.session import run_together
-from fraudmart.sources.landing import BLACKLIST_FEED, TERMINALS_FEED
+from fraudmart.sources.landing import BLACKLIST_FEED, TERMINALS_FEED, loadable_files
 from fraudmart.sources.tables import read_export, read_table
 from fraudmart.sources.workbooks import decode_workbooks, sheet_rows, workbook_status
 from fraudmart.storage.scratch import materialize
@@ -80,6 +81,21 @@ def merge_workbooks(warehouse: Warehouse, dimension: scd2.Dimension, files: Data
     merge_snapshots(warehouse, dimension, staged.rows.withColumnRenamed("file_date", "snapshot_date"), staged.days)
 
 
+def merge_changed_workbooks(warehouse: Warehouse, dimension: scd2.Dimension, files: DataFrame) -> None:
+    """Merge from the first date whose workbooks differ from those of the last call. Earlier ones are not decoded.
+
+    The checksums are named for the history's last write, so they stop counting once another job has changed it.
+    """
+    history, merged = warehouse.history(dimension).table, warehouse.table(f"merged_{dimension.name}_workbooks")
+    workbooks = loadable_files(files, WORKBOOK_FEEDS[dimension])
+    checksums = workbooks.groupBy("file_date").agg(F.bit_xor(F.xxhash64("file_path", "content")).alias("checksum"))
+    if merged.parts() == [str(history.last_write())]:
+        changed = distinct_days(absent_from(checksums, merged.read(), checksums.columns), "file_date")
+        workbooks = workbooks.where(F.col("file_date") >= day_literal(min(changed, default=date.max)))
+    merge_workbooks(warehouse, dimension, workbooks)
+    merged.overwrite(checksums, str(history.last_write()))
+
+
 def scan_terminals_xlsx(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Decode all landed terminal workbooks into rows, and record the unreadable ones."""
     files = read_table(spark, data_dir, "landing_files")
@@ -103,14 +119,14 @@ def scd2_clients(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 def scd2_terminals(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep the history of terminals from the landed daily workbooks."""
     warehouse = Warehouse(spark, warehouse_dir)
-    merge_workbooks(warehouse, TERMINALS, read_table(spark, data_dir, "landing_files"))
+    merge_changed_workbooks(warehouse, TERMINALS, read_table(spark, data_dir, "landing_files"))
     return scd2.validity_as_text(warehouse.history(TERMINALS).read())
 
 
 def scd2_blacklist(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep the history of the passport blacklist from the landed daily workbooks."""
     warehouse = Warehouse(spark, warehouse_dir)
-    merge_workbooks(warehouse, BLACKLIST, read_table(spark, data_dir, "landing_files"))
+    merge_changed_workbooks(warehouse, BLACKLIST, read_table(spark, data_dir, "landing_files"))
     return scd2.validity_as_text(warehouse.history(BLACKLIST).read())
 
 

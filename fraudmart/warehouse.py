@@ -59,6 +59,8 @@ TABLES = {
     **{f"held_{dimension.name}": schema(dimension.schema, snapshot_date=DATE) for dimension in DIMENSIONS},
     **{f"{dimension.name}_branches": schema(snapshot_date=DATE, branch=TEXT) for dimension in DIMENSIONS},
     # Other batch jobs.
+    "merged_terminals_workbooks": schema(file_date=DATE, checksum=LONG),
+    "merged_blacklist_workbooks": schema(file_date=DATE, checksum=LONG),
     "erased_clients": schema(client_id=TEXT),
     "legacy_transactions": LEGACY_FACT,
     "legacy_rejected_lines": REJECTED_LINE,

@@ -10,8 +10,9 @@ from fraudmart.functions.times import END_OF_TIME
 from fraudmart.history.dimensions import BLACKLIST
 from fraudmart.history.erasure import erase_departed, erase_departed_clients
 from fraudmart.history.guard import guarded_snapshot_merge
-from fraudmart.history.merges import merge_snapshots, scd2_clients
+from fraudmart.history.merges import merge_snapshots, scd2_blacklist, scd2_clients
 from fraudmart.history.publishing import publish_current_views
+from fraudmart.history.store import History
 from fraudmart.plans.legacy import scd2_blacklist_compat, scd2_terminals_compat
 from fraudmart.schemas import SOURCE_TABLES
 from fraudmart.warehouse import Warehouse
@@ -99,6 +100,24 @@ def test_merged_days_are_not_merged_again_unless_their_quarantine_is_missing(
     assert set(scd2_clients(spark, departures, warehouse.root).inputFiles()) == set(merged.inputFiles())
 
 
+def test_workbooks_are_merged_from_the_first_date_that_has_changed(spark, tmp_path, warehouse, monkeypatch):
+    merge, merged = History.merge, []
+    monkeypatch.setattr(History, "merge", lambda *given: merged.append(given[2]) or merge(*given))
+
+    def land_and_merge(*sent: tuple[str, int]) -> list[tuple]:
+        name = "data/{}/passport_blacklist_{:%d%m%Y}.xlsx"
+        files = [landed(name.format(passport, day(number)), workbook([[None, passport]])) for passport, number in sent]
+        history = scd2_blacklist(spark, write_tables(tmp_path, landing_files=files), warehouse.root)
+        return rows(history, "passport_num", "effective_from", "deleted_flg")
+
+    assert land_and_merge(("A", 1), ("A", 2), ("A", 3)) == land_and_merge() == [("A", starts(1), 0)]
+    corrected = [("A", starts(1), 0), ("B", starts(2), 0), ("B", starts(3), 1)]
+    assert land_and_merge(("B", 2)) == corrected
+    warehouse.history(BLACKLIST).roll_back(at(2))
+    assert land_and_merge() == corrected
+    assert merged == [[day(number) for number in numbers] for numbers in ((1, 2, 3), (2, 3), (1, 2, 3))]
+
+
 def test_erasure_leaves_no_copy_in_any_file(spark, departures, warehouse):
     for _ in range(2):
         history = erase_departed_clients(spark, departures, warehouse.root)
