@@ -3,6 +3,9 @@
 Each term has a weight and a short vector, and each pair of terms in a text adds the product of their vectors. So
 the model can learn that a slur and the name of a group are harmless apart and toxic together, which no sum of
 weights can express.
+
+A term is a word or stem at one of three *grades*: the text has it, repeats it, or has it often for its length. The
+higher grades tell a text that dwells on a word from a long one that happens to contain it.
 """
 
 import string
@@ -26,9 +29,16 @@ TERM_BYTES = byte_class((string.ascii_letters + string.digits).encode() + bytes(
 WIDE_PUNCTUATION = "[\u00a0-\u00bf\u2000-\u206f\u3000-\u303f]"
 # A word's first bytes are terms as well, so that its other inflections are recognized.
 STEM_BYTES = (4, 5, 6, 7)
-
-# The G statistic that chance exceeds once in a thousand times.
+# A word is dense in a text that has it once in so many words.
+DENSE_WORDS = 200
+GRADES = 3
+# The bits of a term's hash that hold its grade.
+GRADE_MASK = 0b11
+TALLIES = [f"{side}{grade}" for grade in range(GRADES) for side in ("toxic", "clean")]
+
+# The G statistics that chance exceeds once in a thousand times, and once in twenty.
 SIGNIFICANT = 10.8
+SUGGESTIVE = 3.8
 BATCH_ROWS = 256
 WEIGHT_PENALTY = 0.15
 FACTOR_PENALTY = 0.5
@@ -90,8 +100,8 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: FactorizationMachine, *, text_col: str = "text") -> DataFrame:
     """Add ``score``, the probability that the whole text is toxic, and ``predicted``, which is 1 from 0.5 on.
 
-    A term counts once wherever it stands, so an insult is not diluted by a long text. A null or empty text gets the
-    score of a text without a known term. Repeated rows get the same score, and an empty table gives an empty result.
+    An insult weighs the same wherever it stands, however long the text. A null or empty text gets the score of a
+    text without a known term. Repeated rows get the same score, and an empty table gives an empty result.
     """
 
     def score(texts: pa.Array) -> dict:
@@ -101,8 +111,8 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine, *, text_col: st
     return with_fields(docs, per_text(score, {"score": pa.float64(), "predicted": pa.int32()}, text_col))
 
 
-def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """The row and the hash of every lower-cased word and stem."""
+def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The row and the hash of every lower-cased word and stem, and by text and grade the count that it takes."""
     lowered = pc.utf8_lower(texts)
     words = Words(pc.replace_substring_regex(lowered, WIDE_PUNCTUATION, " "), TERM_BYTES)
     owners, hashes = [words.owners], [words.hashes()]
@@ -110,43 +120,57 @@ def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
         longer = np.flatnonzero(words.ends - words.starts > size)
         owners.append(words.owners[longer])
         hashes.append(~hash_spans(words.data, words.starts[longer], np.full(len(longer), size)))
-    return np.concatenate(owners), pa.array(np.concatenate(hashes).view(np.int64))
+    needed = np.column_stack(np.broadcast_arrays(1, 2, 1 + words.counts // DENSE_WORDS))
+    return np.concatenate(owners), pa.array(np.concatenate(hashes).view(np.int64) & ~GRADE_MASK), needed
 
 
 def _presence(texts: pa.Array, terms: np.ndarray) -> np.ndarray:
     """Texts by terms: whether the text has the term."""
-    owners, hashes = _hashed_terms(texts)
-    present = np.zeros((len(texts), len(terms) + 1), bool)
-    present[owners, pc.index_in(hashes, pa.array(terms)).fill_null(len(terms)).to_numpy()] = True
-    return present[:, :-1]
+    owners, hashes, needed = _hashed_words(texts)
+    known, columns = np.unique(terms & ~GRADE_MASK, return_inverse=True)
+    codes, width = pc.index_in(hashes, pa.array(known)).fill_null(len(known)).to_numpy(), len(known) + 1
+    counts = np.bincount(owners * width + codes, minlength=len(texts) * width).reshape(len(texts), width)
+    return counts[:, columns] >= needed[:, terms & GRADE_MASK]
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each word or stem, the toxic and the clean texts that have it at each grade."""
     for rows in text_slices(batches):
-        owners, hashes = _hashed_terms(rows["text"])
+        owners, hashes, needed = _hashed_words(rows["text"])
         encoded = hashes.dictionary_encode()
         pairs = np.sort(encoded.indices.to_numpy().astype(np.int64) * len(rows) + owners)
-        codes, owners = np.divmod(pairs[offsets_of(run_sizes(pairs))[:-1]], len(rows))
+        counts = run_sizes(pairs)
+        codes, owners = np.divmod(pairs[offsets_of(counts)[:-1]], len(rows))
         is_toxic = rows["label"].to_numpy()[owners] == 1
-        toxic, clean = (np.bincount(codes[side], minlength=len(encoded.dictionary)) for side in (is_toxic, ~is_toxic))
-        yield pa.record_batch({"term": encoded.dictionary, "toxic": toxic, "clean": clean})
+        sides = (side & (counts >= least[owners]) for least in needed.T for side in (is_toxic, ~is_toxic))
+        tallies = [np.bincount(codes[side], minlength=len(encoded.dictionary)) for side in sides]
+        yield pa.record_batch([encoded.dictionary, *tallies], ["word", *TALLIES])
 
 
 def _choose_terms(sample: DataFrame, telling_terms: int, common_terms: int) -> np.ndarray:
+    """A higher grade must also tell among the texts with the word, so that it takes no weight from a plain insult."""
     rows, toxic_rows = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    counts = sample.mapInArrow(_count_terms, "term long, toxic long, clean long").groupBy("term")
-    toxic, clean = F.col("toxic"), F.col("clean")
-    totals = counts.agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-    totals = materialize(totals.where(toxic + clean > 1))
+    counts = sample.mapInArrow(_count_words, ", ".join(f"{name} long" for name in ("word", *TALLIES)))
+    texts = F.col("toxic0") + F.col("clean0")
+    totals = materialize(counts.groupBy("word").agg(*(F.sum(name).alias(name) for name in TALLIES)).where(texts > 1))
 
     def fit(ones: Column, zeros: Column) -> Column:
         """The log-likelihood of so many ones and zeros at their own rate."""
         return sum(F.when(count > 0, count * F.log(count / (ones + zeros))).otherwise(0.0) for count in (ones, zeros))
 
-    all_toxic, all_clean = F.lit(toxic_rows), F.lit(rows - toxic_rows)
-    g_statistic = 2 * (fit(toxic, clean) + fit(all_toxic - toxic, all_clean - clean) - fit(all_toxic, all_clean))
-    telling = totals.where(g_statistic >= SIGNIFICANT).orderBy(g_statistic.desc(), "term").limit(telling_terms)
-    common = totals.orderBy((toxic + clean).desc(), "term").limit(common_terms)
+    def g_statistic(grade: int, all_toxic: Column, all_clean: Column) -> Column:
+        toxic, clean = F.col(f"toxic{grade}"), F.col(f"clean{grade}")
+        return 2 * (fit(toxic, clean) + fit(all_toxic - toxic, all_clean - clean) - fit(all_toxic, all_clean))
+
+    def tested(grade: int) -> Column:
+        statistic = g_statistic(grade, F.lit(toxic_rows), F.lit(rows - toxic_rows))
+        if grade:
+            statistic = F.when(g_statistic(grade, F.col("toxic0"), F.col("clean0")) >= SUGGESTIVE, statistic)
+        return F.struct((F.col("word") + grade).alias("term"), statistic.alias("g_statistic"))
+
+    graded = totals.select(F.inline(F.array(*map(tested, range(GRADES))))).where(F.col("g_statistic") >= SIGNIFICANT)
+    telling = graded.orderBy(F.desc("g_statistic"), "term").limit(telling_terms).select("term")
+    common = totals.orderBy(texts.desc(), "word").limit(common_terms).select("word")
     return np.unique(telling.union(common).toArrow()["term"].to_numpy())
 
 
