@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from fraudmart.llm.frames import unpack, whole_row
 from fraudmart.operators.joins import lookup
-from fraudmart.storage.scratch import scratch_path
+from fraudmart.storage.scratch import materialize, scratch_path
 from fraudmart.storage.table import Table
 
 
@@ -89,6 +89,8 @@ def scan_for_secrets(
     blob = F.unhex(F.sha2(text, 256)).alias("blob")
 
     blobs = versions.select(blob, text.alias("text")).dropDuplicates(["blob"])
+    if ledger.parts():
+        blobs = unseen_blobs(blobs, ledger.read(), rules)
     ledger.append(_scan(_with_pending_rules(blobs, ledger.read(), rules), rules))
 
     rows = lookup(versions.select(blob, whole_row()), _findings_by_blob(ledger.read(), rules), "blob", "left")
@@ -100,6 +102,16 @@ def open_ledger(spark: SparkSession, ledger_dir: str) -> Table:
     return Table(spark, ledger_dir, LEDGER)
 
 
+def unseen_blobs(blobs: DataFrame, ledger: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
+    """The ``blobs`` that one of the rules has yet to scan.
+
+    Their ids are found without the texts, and stored. If they measure less than Spark's broadcast limit, the texts
+    of the old history are dropped as they are read, and never shuffled.
+    """
+    unseen = materialize(_with_pending_rules(blobs.select("blob"), ledger, rules).select("blob"))
+    return blobs.join(unseen, "blob", "left_semi")
+
+
 def _with_pending_rules(blobs: DataFrame, ledger: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
     scanned = ledger.where("start IS NULL").groupBy("blob").agg(F.collect_set("rule_version").alias("scanned"))
     pending = F.array_except(F.lit([rule.version for rule in rules]), F.coalesce("scanned", F.array()))
