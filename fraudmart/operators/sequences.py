@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.times import TICK, time_slot
 from fraudmart.operators.joins import lookup
-from fraudmart.operators.skew import HotKeys, hot_key_pieces, hot_keys
+from fraudmart.operators.skew import HotKeys, hot_key_pieces, hot_keys, spread, tasks_for
 
 PREVIOUS = {"previous": -1}
 NEXT = {"next": 1}
@@ -32,14 +32,15 @@ class Windows:
         """Add, for each name in ``offsets``, a struct of ``columns`` from the row that many places on, or null."""
         window = Window.partitionBy(*keys).orderBy(*order)
         values = F.struct(*columns)
-        return rows.withColumns({name: F.lead(values, offset).over(window) for name, offset in offsets.items()})
+        others = {name: F.lead(values, offset).over(window) for name, offset in offsets.items()}
+        return self._grouped(rows, keys).withColumns(others)
 
     def running_total(
         self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
     ) -> DataFrame:
         """Add the sum of the non-null ``value`` over the key's rows up to and including this one."""
         so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return rows.withColumn(name, F.sum(value).over(so_far))
+        return self._grouped(rows, keys).withColumn(name, F.sum(value).over(so_far))
 
     def trailing_totals(
         self, rows: DataFrame, keys: Sequence[str], time: str, span: timedelta, columns: Sequence[str]
@@ -52,7 +53,8 @@ class Windows:
         so_far = by_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)
         too_old = by_time.rangeBetween(Window.unboundedPreceding, -span // TICK - 1)
         totals = {name: F.sum(name).over(so_far) - F.zeroifnull(F.sum(name).over(too_old)) for name in columns}
-        return rows.withColumn("_tick", time_slot(F.col(time), TICK)).withColumns(totals).drop("_tick")
+        timed = self._grouped(rows, keys).withColumn("_tick", time_slot(F.col(time), TICK))
+        return timed.withColumns(totals).drop("_tick")
 
     def median(self, rows: DataFrame, key: str, value: str, name: str, min_rows: int = 1) -> DataFrame:
         """Add the key's exact, lower median of the non-null ``value``. Keys with under ``min_rows`` rows drop out."""
@@ -63,15 +65,22 @@ class Windows:
         large_enough = ranked.where(F.col("_size") >= min_rows)
         return large_enough.withColumn(name, F.min(upper_half).over(whole)).drop("_reached", "_size")
 
+    def _grouped(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows as a window over ``keys`` should get them. :func:`per_key` has arranged ordinary keys already."""
+        return rows
+
 
 class SlicedWindows(Windows):
     """The same results for hot keys: work within slices, then let only the slices' border rows meet."""
 
+    def __init__(self, row_count: int = 0):
+        self._row_count = row_count
+
     def neighbours(self, rows, keys, order, columns, offsets):
         reach = max(map(abs, offsets.values()))
         local = {f"_local_{name}": offset for name, offset in offsets.items()}
         probes = {"_behind": -reach, "_ahead": reach}
-        within = super().neighbours(_slices(rows, keys, order), [*keys, "_slice"], order, columns, local | probes)
+        within = super().neighbours(self._slices(rows, keys, order), [*keys, "_slice"], order, columns, local | probes)
         is_inner = F.col("_behind").isNotNull() & F.col("_ahead").isNotNull()
         borders_together = within.withColumn("_slice", F.when(is_inner, F.col("_slice"))).drop(*probes)
         across = super().neighbours(borders_together, [*keys, "_slice"], order, columns, offsets)
@@ -79,12 +88,13 @@ class SlicedWindows(Windows):
 
     def running_total(self, rows, keys, order, value, name):
         in_slice = Window.partitionBy(*keys, "_slice")
-        within = super().running_total(_slices(rows, keys, order), [*keys, "_slice"], order, value, name)
+        within = super().running_total(self._slices(rows, keys, order), [*keys, "_slice"], order, value, name)
         # The last row of a slice holds the slice's total; those rows share the null group.
         last_rows_together = within.withColumn("_group", F.lead("_slice").over(in_slice.orderBy(*order)))
         across = super().running_total(last_rows_together, [*keys, "_group"], order, F.col(name), "_through")
         before_slice = F.max(F.when(F.col("_group").isNull(), F.col("_through") - F.col(name))).over(in_slice)
-        return across.withColumn(name, F.col(name) + before_slice).drop("_slice", "_group", "_through")
+        by_slice = self._grouped(across, [*keys, "_slice"])
+        return by_slice.withColumn(name, F.col(name) + before_slice).drop("_slice", "_group", "_through")
 
     def trailing_totals(self, rows, keys, time, span, columns):
         own_slot = time_slot(F.col(time), span)
@@ -99,6 +109,18 @@ class SlicedWindows(Windows):
         upper_half = lookup(reached, sizes, key).where("2 * _reached >= _size")
         return lookup(rows, upper_half.groupBy(key).agg(F.min(value).alias(name)), key)
 
+    def _grouped(self, rows, keys):
+        return spread(rows, self._row_count, *keys) if tasks_for(rows.sparkSession, self._row_count) > 1 else rows
+
+    def _slices(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+        """Number consecutive stretches of similar size, even where all rows share their first sort column.
+
+        The cuts are fixed once per shuffle, so a retried task finds the same ones. Another evaluation may
+        cut elsewhere: use the numbers along one line of a plan only, and never as a join key.
+        """
+        slices = hot_key_pieces(rows.sparkSession, self._row_count)
+        return rows.repartitionByRange(slices, *keys, *order).withColumn("_slice", F.spark_partition_id())
+
 
 def per_key(
     rows: DataFrame, key: str, work: Callable[[DataFrame, Windows], DataFrame], hot: HotKeys | None = None
@@ -112,16 +134,6 @@ def per_key(
     hot = hot_keys(rows, key) if hot is None else hot
     keyed = rows.where(F.col(key).isNotNull())
     if not hot:
-        return work(keyed.repartition(key), Windows())
+        return work(spread(keyed, hot.all_rows, key), Windows())
     ordinary, heavy = (lookup(keyed, hot.table, key, how).select(keyed.columns) for how in ("left_anti", "left_semi"))
-    return work(ordinary.repartition(key), Windows()).unionByName(work(heavy, SlicedWindows()))
-
-
-def _slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number consecutive stretches of similar size, even where all rows share their first sort column.
-
-    The cuts are fixed once per shuffle, so a retried task finds the same ones. Another evaluation may
-    cut elsewhere: use the numbers along one line of a plan only, and never as a join key.
-    """
-    slices = hot_key_pieces(rows.sparkSession)
-    return rows.repartitionByRange(slices, *keys, *order).withColumn("_slice", F.spark_partition_id())
+    return work(spread(ordinary, hot.all_rows, key), Windows()).unionByName(work(heavy, SlicedWindows(hot.hot_rows)))

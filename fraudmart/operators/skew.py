@@ -1,9 +1,10 @@
-"""Finding hot keys, such as a pooled corporate card or a web shop's terminal."""
+"""Finding hot keys, such as a pooled corporate card or a web shop's terminal, and keeping tasks small."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from math import ceil
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.storage.scratch import materialize
@@ -14,13 +15,22 @@ SAMPLED_ROWS_PER_HOT_KEY = 100
 
 # Pieces reach their tasks by hash, so even a small cluster needs several per task to share them evenly.
 MIN_PIECES = 48
+PIECES_PER_TASK = 8
+
+TASK_ROWS_SETTING = "spark.fraudmart.taskRows"
+DEFAULT_TASK_ROWS = 250_000
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """A stored table with the hot keys, however many, as its one column. Without hot keys there is no table."""
+    """A stored table with the hot keys, however many, as its one column. Without hot keys there is no table.
+
+    About ``hot_rows`` of ``all_rows`` have such a key. Both numbers only size tasks, and are 0 if unknown.
+    """
 
     table: DataFrame | None = None
+    all_rows: int = 0
+    hot_rows: int = 0
 
     def __bool__(self) -> bool:
         return self.table is not None
@@ -31,9 +41,26 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def hot_key_pieces(spark: SparkSession) -> int:
+def hot_key_pieces(spark: SparkSession, row_count: int = 0) -> int:
     """The number of pieces into which the rows of hot keys are cut."""
-    return max(MIN_PIECES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    needed = PIECES_PER_TASK * tasks_for(spark, row_count)
+    return max(MIN_PIECES, int(spark.conf.get("spark.sql.shuffle.partitions")), needed)
+
+
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """The number of tasks that hold so many rows, at ``spark.fraudmart.taskRows`` each."""
+    return ceil(row_count / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+
+
+def spread(rows: DataFrame, row_count: int, *keys: str, by_range: bool = False) -> DataFrame:
+    """Partition about ``row_count`` rows by ``keys``, so that more rows make more tasks rather than larger ones.
+
+    Adaptive execution sizes a task by its compressed bytes, and narrow rows take some twenty times as much in
+    hash tables and sorts. So it is left to choose only for rows that fit a single task anyway.
+    """
+    spark, repartition = rows.sparkSession, rows.repartitionByRange if by_range else rows.repartition
+    tasks = tasks_for(spark, row_count)
+    return repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys) if tasks > 1 else repartition(*keys)
 
 
 def hot_keys(rows: DataFrame, key: str, link: Callable[[DataFrame], DataFrame] | None = None) -> HotKeys:
@@ -46,8 +73,10 @@ def hot_keys(rows: DataFrame, key: str, link: Callable[[DataFrame], DataFrame] |
     fraction, sampled_limit = _sampling(rows.sparkSession)
     sample = rows.sample(fraction, seed=0)
     counts = (link(sample) if link else sample).select(key).dropna().groupBy(key).count()
-    heavy = counts.where(F.col("count") > sampled_limit).select(key)
-    return HotKeys() if heavy.isEmpty() else HotKeys(materialize(heavy))
+    is_hot = F.col("count") > sampled_limit
+    sampled = counts.agg(*_row_counts(is_hot)).first()
+    table = materialize(counts.where(is_hot).select(key)) if sampled.hot_rows else None
+    return HotKeys(table, round(sampled.all_rows / fraction), round(sampled.hot_rows / fraction))
 
 
 def hot_keys_and_maxima(rows: DataFrame, key: str, *columns: str) -> tuple[HotKeys, Row]:
@@ -56,9 +85,15 @@ def hot_keys_and_maxima(rows: DataFrame, key: str, *columns: str) -> tuple[HotKe
     maxima = [F.max(name).alias(name) for name in columns]
     sampled = rows.select(F.when(F.rand(0) < fraction, F.col(key)).alias(key), *columns)
     counts = sampled.groupBy(key).agg(F.count("*").alias("count"), *maxima)
-    summary = counts.agg(F.count(F.when(F.col("count") > sampled_limit, F.col(key))).alias("hot"), *maxima).first()
-    heavy = counts.where(F.col("count") > sampled_limit).select(key).dropna()
-    return HotKeys(materialize(heavy) if summary.hot else None), summary
+    is_hot = (F.col("count") > sampled_limit) & F.col(key).isNotNull()
+    summary = counts.agg(*_row_counts(is_hot), *maxima).first()
+    table = materialize(counts.where(is_hot).select(key)) if summary.hot_rows else None
+    return HotKeys(table, summary.all_rows, min(summary.all_rows, round(summary.hot_rows / fraction))), summary
+
+
+def _row_counts(is_hot: Column) -> list[Column]:
+    counts = {"all_rows": F.col("count"), "hot_rows": F.when(is_hot, F.col("count"))}
+    return [F.zeroifnull(F.sum(count)).alias(name) for name, count in counts.items()]
 
 
 def _sampling(spark: SparkSession) -> tuple[float, float]:
