@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from fraudmart.operators.skew import HotKeys, hot_key_pieces
 
+# About as many rows as Spark broadcasts by default.
+SMALL_TABLE_ROWS = 100_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in a shape that lets adaptive execution split a hot key's partition over many tasks.
@@ -38,6 +41,14 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot: HotKeys) ->
     return lookup(salted.drop("_pieces"), copied.drop("_pieces"), [key, "_salt"]).drop("_salt")
 
 
+def as_dimension(table: DataFrame) -> DataFrame:
+    """Prepare ``table`` for a :func:`lookup` in which far more rows stream past it, instead of being sorted.
+
+    Each task hashes its share of a large table. A small one is left for Spark to broadcast.
+    """
+    return table.hint("shuffle_hash") if table.count() > SMALL_TABLE_ROWS else table
+
+
 def absent_from(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose values in the columns ``on`` occur in no row of ``table``. Null equals null."""
     identity = F.struct(*on).alias("_identity")

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.times import seconds_between
 from fraudmart.history.dimensions import TERMINALS, read_current
-from fraudmart.operators.joins import lookup
+from fraudmart.operators.joins import as_dimension, lookup
 from fraudmart.operators.rows import filled
 from fraudmart.operators.sequences import NEXT, PREVIOUS, Windows, per_key
-from fraudmart.operators.skew import HotKeys, hot_keys
+from fraudmart.operators.skew import HotKeys, hot_keys, tasks_for
 from fraudmart.rules.evidence import hits_for_holders, read_holders, read_operations, with_city
 from fraudmart.storage.scratch import materialize
 
@@ -38,6 +38,8 @@ def with_neighbours(visited: DataFrame, key: str = "card_key", hot: HotKeys | No
 def card_journeys(operations: DataFrame, terminals: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Every card's visits with their neighbours."""
     hot = hot_keys(operations, "card_key") if hot is None else hot
+    if tasks_for(operations.sparkSession, hot.all_rows) > 1:
+        terminals = as_dimension(terminals)
     return with_neighbours(visits(operations, terminals), hot=hot)
 
 
@@ -105,12 +107,12 @@ def rule_city_hop(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_city_hop_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule 3 across all cards of a client, which also catches two cards used far apart."""
     operations = read_operations(spark, data_dir)
-    owners = materialize(read_holders(spark, data_dir).select("card_key", "client_id").distinct())
+    owners = as_dimension(materialize(read_holders(spark, data_dir).select("card_key", "client_id").distinct()))
 
     def with_client(rows: DataFrame) -> DataFrame:
         return lookup(rows, owners, "card_key")
 
-    visited = visits(with_client(operations), read_current(spark, data_dir, TERMINALS), "client_id")
+    visited = visits(with_client(operations), as_dimension(read_current(spark, data_dir, TERMINALS)), "client_id")
     return hops(with_neighbours(visited, "client_id", hot_keys(operations, "client_id", with_client)))
 
 

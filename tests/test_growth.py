@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from fraudmart.operators import joins
 from fraudmart.operators.sequences import SlicedWindows
 from fraudmart.operators.skew import HOT_KEY_ROWS_SETTING, TASK_ROWS_SETTING
+from fraudmart.rules import city_hop
 from fraudmart.rules.probing import card_velocity
 from tests.support import rows
 from tests.test_scale import plan_of
@@ -20,6 +22,7 @@ def small_tasks(configure) -> None:
     "job",
     [
         card_velocity,
+        city_hop.rule_city_hop_by_client,
     ],
 )
 def test_windows_get_a_number_of_tasks_that_is_not_coalesced(spark, bank, small_tasks, job):
@@ -33,3 +36,10 @@ def test_more_rows_of_a_hot_key_make_more_tasks(spark, configure, tasks_per_core
     counted = SlicedWindows(50 * tasks).running_total(spark.range(50 * tasks), [], ["id"], F.lit(1), "total")
     assert counted.rdd.getNumPartitions() == tasks
     assert rows(counted) == [(number, number + 1) for number in range(50 * tasks)]
+
+
+def test_a_large_dimension_is_hashed_and_a_small_one_still_broadcast(spark):
+    def join_plan(size: int) -> str:
+        return plan_of(joins.lookup(spark.range(10**9), joins.as_dimension(spark.range(size)), "id"))
+
+    assert "ShuffledHashJoin" in join_plan(2_000_000) and "BroadcastHashJoin" in join_plan(10)
