@@ -34,7 +34,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot: HotKeys) ->
     """
     if not hot:
         return lookup(rows, table, key)
-    hot_pieces = hot.table.withColumn("_pieces", F.lit(hot_key_pieces(rows.sparkSession)))
+    hot_pieces = hot.table.withColumn("_pieces", F.lit(hot_key_pieces(rows.sparkSession, hot.hot_rows)))
     pieces = F.coalesce("_pieces", F.lit(1))
     salted = lookup(rows, hot_pieces, key, "left").withColumn("_salt", F.pmod(F.hash(*rows.columns), pieces))
     copied = lookup(table, hot_pieces, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))

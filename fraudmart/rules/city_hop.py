@@ -101,7 +101,10 @@ def read_journeys(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_city_hop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule 3: neighbouring operations on one card in different cities less than an hour apart."""
-    return hits_for_holders(hops(read_journeys(spark, data_dir)), read_holders(spark, data_dir))
+    operations = read_operations(spark, data_dir)
+    hot = hot_keys(operations, "card_key")
+    journeys = card_journeys(operations, read_current(spark, data_dir, TERMINALS), hot)
+    return hits_for_holders(hops(journeys), read_holders(spark, data_dir), hot)
 
 
 def rule_city_hop_by_client(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,10 +104,10 @@ def as_hits(matches: DataFrame) -> DataFrame:
     return matches.select(*HIT.values()).toDF(*HIT).distinct()
 
 
-def hits_for_holders(flagged: DataFrame, holders: DataFrame) -> DataFrame:
-    """Report flagged operations for every client whom their card leads to."""
-    contacts = holders.select("card_key", *CONTACT).distinct()
-    return as_hits(lookup(flagged.select("card_key", "trans_id", "trans_date"), contacts, "card_key"))
+def hits_for_holders(flagged: DataFrame, holders: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Report flagged operations for every client whom their card leads to. Many tasks share a ``hot`` card's hits."""
+    operations, contacts = flagged.select("card_key", "trans_id", "trans_date"), holders.select("card_key", *CONTACT)
+    return as_hits(salted_lookup(operations, contacts, "card_key", hot or HotKeys()))
 
 
 def enrich(evidence: Evidence) -> DataFrame:

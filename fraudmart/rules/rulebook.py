@@ -35,7 +35,7 @@ class Rule:
 
 def _city_hops(evidence: Evidence) -> DataFrame:
     journeys = card_journeys(evidence.operations, evidence.terminals, evidence.hot_cards)
-    return hits_for_holders(hops(journeys), evidence.holders)
+    return hits_for_holders(hops(journeys), evidence.holders, evidence.hot_cards)
 
 
 def _amount_probes(evidence: Evidence) -> DataFrame:

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from fraudmart.operators import joins
 from fraudmart.operators.sequences import SlicedWindows
-from fraudmart.operators.skew import HOT_KEY_ROWS_SETTING, TASK_ROWS_SETTING
+from fraudmart.operators.skew import HOT_KEY_ROWS_SETTING, TASK_ROWS_SETTING, hot_keys
 from fraudmart.rules import city_hop
+from fraudmart.rules.evidence import hits_for_holders
 from fraudmart.rules.probing import card_velocity
 from tests.support import rows
-from tests.test_scale import plan_of
+from tests.test_scale import largest_share, plan_of
 
 
 @pytest.fixture
@@ -43,3 +44,12 @@ def test_a_large_dimension_is_hashed_and_a_small_one_still_broadcast(spark):
         return plan_of(joins.lookup(spark.range(10**9), joins.as_dimension(spark.range(size)), "id"))
 
     assert "ShuffledHashJoin" in join_plan(2_000_000) and "BroadcastHashJoin" in join_plan(10)
+
+
+def test_the_hits_of_a_hot_card_are_shared_among_tasks(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    monkeypatch.setattr("fraudmart.rules.evidence.as_hits", lambda matches: matches)
+    flagged = spark.range(100_000).selectExpr("string(id DIV 99000) AS card_key", "id AS trans_id", "id AS trans_date")
+    holders = spark.range(2).selectExpr("string(id) AS card_key", "'P' AS passport_num", "'N' AS fio", "'1' AS phone")
+    matches = hits_for_holders(flagged, holders, hot_keys(flagged, "card_key"))
+    assert matches.count() == 100_000 and largest_share(matches) < 0.4
