@@ -6,20 +6,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.operators.skew import HotKeys, hot_key_pieces
+from fraudmart.storage.scratch import materialize
 
 # About as many rows as Spark broadcasts by default.
 SMALL_TABLE_ROWS = 100_000
 
+# A sieve has a 64-bit word for every two keys, and takes 4 MB at most.
+KEYS_PER_SIEVE_WORD = 2
+MAX_SIEVE_WORDS = 2**19
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in a shape that lets adaptive execution split a hot key's partition over many tasks.
 
     Spark skips that split when a side arrives already partitioned by the join key, as an aggregated
-    dimension does, or when the next step reuses the join's partitioning. Joining on the key's hash as
-    well gives the join a shuffle of its own. Spark still broadcasts a side that it measures to be small.
+    dimension does, or when the next step reuses the join's partitioning. Joining on one bit of the key's
+    hash as well gives the join a shuffle of its own. Spark still broadcasts a side that it measures to be small.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.hash(*(_in_common_type(rows, table, key) for key in keys))
+    key_hash = F.hash(*(_in_common_type(rows, table, key) for key in keys)).bitwiseAND(1)
     joined = rows.withColumn("_key_hash", key_hash).join(
         table.withColumn("_key_hash", key_hash), [*keys, "_key_hash"], how
     )
@@ -49,6 +54,21 @@ def as_dimension(table: DataFrame) -> DataFrame:
     return table.hint("shuffle_hash") if table.count() > SMALL_TABLE_ROWS else table
 
 
+def may_match(rows: DataFrame, table: DataFrame, *on: str) -> Column:
+    """A sieve for ``rows``: true for all that join the stored ``table`` by the columns ``on``, and for few others.
+
+    It spares most rows the shuffle of a selective join whose table is too large to broadcast. Each key sets
+    one bit in a bitmap of bounded size, so very many keys only let more rows through. It is never null.
+    """
+    size = min(table.count() // KEYS_PER_SIEVE_WORD + 1, MAX_SIEVE_WORDS)
+    place = F.pmod(F.xxhash64(*(_in_common_type(rows, table, key) for key in on)), F.lit(64 * size)).cast("int")
+    word_no, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
+    blank = table.sparkSession.range(size, numPartitions=1).selectExpr("int(id) AS word_no", "0L AS bits")
+    words = blank.union(table.select(word_no, bit)).groupBy("word_no").agg(F.bit_or("bits").alias("bits"))
+    bitmap = words.agg(F.sort_array(F.collect_list(F.struct("word_no", "bits")))["bits"].alias("words"))
+    return F.coalesce(F.get(materialize(bitmap).scalar(), word_no).bitwiseAND(bit) != 0, F.lit(True))
+
+
 def absent_from(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose values in the columns ``on`` occur in no row of ``table``. Null equals null."""
     identity = F.struct(*on).alias("_identity")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from fraudmart.functions.text import card_key, full_name
 from fraudmart.history.dimensions import BLACKLIST, CLIENTS, TERMINALS, read_current
 from fraudmart.operators.conform import without_empty_text
-from fraudmart.operators.joins import lookup, salted_lookup
-from fraudmart.operators.skew import HotKeys, hot_keys_and_maxima
+from fraudmart.operators.joins import lookup, may_match, salted_lookup
+from fraudmart.operators.skew import HotKeys, hot_keys_and_maxima, tasks_for
 from fraudmart.session import run_together
 from fraudmart.sources.tables import read_table
 from fraudmart.storage.scratch import materialize
@@ -75,7 +75,12 @@ def card_owners(cards: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def card_holders(cards: DataFrame, accounts: DataFrame, clients: DataFrame) -> DataFrame:
     """:func:`card_owners` with all columns of the owner's row in ``clients``, and its ``fio``."""
-    return lookup(card_owners(cards, accounts), clients.select("*", full_name()), "client_id")
+    return with_clients(card_owners(cards, accounts), clients)
+
+
+def with_clients(owners: DataFrame, clients: DataFrame) -> DataFrame:
+    """:func:`card_holders` from ``owners`` that have been joined already."""
+    return lookup(owners, clients.select("*", full_name()), "client_id")
 
 
 def with_city(operations: DataFrame, terminals: DataFrame, how: str = "inner") -> DataFrame:
@@ -90,13 +95,17 @@ def with_blacklist_flag(holders: DataFrame, blacklist: DataFrame, *also_on: str)
     return lookup(holders, listed, keys, "left").fillna({"blacklisted": False})
 
 
-def on_suspect_cards(operations: DataFrame, suspects: DataFrame, *also_on: str) -> DataFrame:
+def on_suspect_cards(operations: DataFrame, suspects: DataFrame, *also_on: str, row_count: int = 0) -> DataFrame:
     """Join the operations to a selection of holders, by card and the columns ``also_on``.
 
     Spark cannot foresee how few holders are selected, so they are stored first. If they then measure
-    less than its broadcast limit, the operations are not shuffled at all.
+    less than its broadcast limit, the operations are not shuffled at all. Operations with a large
+    ``row_count`` are sieved first, so that most are not shuffled in any case.
     """
-    return lookup(operations, materialize(suspects), ["card_key", *also_on])
+    stored, keys = materialize(suspects), ["card_key", *also_on]
+    if tasks_for(operations.sparkSession, row_count) > 1:
+        operations = operations.where(may_match(operations, stored, *keys))
+    return lookup(operations, stored, keys)
 
 
 def as_hits(matches: DataFrame) -> DataFrame:
@@ -105,9 +114,16 @@ def as_hits(matches: DataFrame) -> DataFrame:
 
 
 def hits_for_holders(flagged: DataFrame, holders: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """Report flagged operations for every client whom their card leads to. Many tasks share a ``hot`` card's hits."""
+    """Report flagged operations for every client whom their card leads to.
+
+    Many tasks share the hits of a ``hot`` card. In a large bank, little but the flagged cards' contacts is shuffled.
+    """
+    hot = HotKeys() if hot is None else hot
     operations, contacts = flagged.select("card_key", "trans_id", "trans_date"), holders.select("card_key", *CONTACT)
-    return as_hits(salted_lookup(operations, contacts, "card_key", hot or HotKeys()))
+    if tasks_for(flagged.sparkSession, hot.all_rows) > 1:
+        operations = materialize(operations)
+        contacts = contacts.where(may_match(contacts, operations, "card_key"))
+    return as_hits(salted_lookup(operations, contacts, "card_key", hot))
 
 
 def enrich(evidence: Evidence) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.operations import ACCEPTED, DECLINED, activity_counts, is_accepted, is_declined, total
 from fraudmart.functions.times import time_slot
-from fraudmart.operators.joins import lookup
+from fraudmart.operators.joins import lookup, may_match
 from fraudmart.operators.rows import filled
 from fraudmart.operators.sequences import NEXT, PREVIOUS, Windows, per_key
-from fraudmart.operators.skew import HotKeys, hot_keys
+from fraudmart.operators.skew import HotKeys, hot_keys, tasks_for
 from fraudmart.rules.evidence import hits_for_holders, read_holders, read_operations
 from fraudmart.schemas import TOTAL
 from fraudmart.storage.scratch import materialize
@@ -31,18 +31,21 @@ def attempts(operations: DataFrame) -> DataFrame:
     return operations.select("card_key", *ATTEMPT_ORDER).where(filled("card_key", "trans_date"))
 
 
-def near_declines(tries: DataFrame, declines: int, span: timedelta) -> DataFrame:
+def near_declines(tries: DataFrame, declines: int, span: timedelta, row_count: int = 0) -> DataFrame:
     """The attempts in two neighbouring time slots in which their card was declined at least ``declines`` times.
 
     Slots are ``span`` wide, so every run that the rule looks for lies in such a pair. Slots are kept
     whole, so rows that are left within ``span`` of each other have lost nothing in between. Declines are
-    rare, and this spares most of the table the sort.
+    rare, and this spares most of the table the sort, and with a large ``row_count`` the shuffle too.
     """
     slot = time_slot(F.col("trans_date"), span)
     pairs = tries.where(is_declined()).select("card_key", F.explode(F.array(slot - 1, slot)).alias("first_slot"))
     busy = pairs.groupBy("card_key", "first_slot").count().where(F.col("count") >= declines)
     slots = materialize(busy.selectExpr("card_key", "explode(array(first_slot, first_slot + 1)) AS slot"))
-    return lookup(tries.withColumn("slot", slot), slots, ["card_key", "slot"], "left_semi").drop("slot")
+    slotted = tries.withColumn("slot", slot)
+    if tasks_for(tries.sparkSession, row_count) > 1:
+        slotted = slotted.where(may_match(slotted, slots, "card_key", "slot"))
+    return lookup(slotted, slots, ["card_key", "slot"], "left_semi").drop("slot")
 
 
 def successful_probes(
@@ -62,7 +65,7 @@ def successful_probes(
 
     hot = hot_keys(operations, "card_key") if hot is None else hot
     return (
-        per_key(near_declines(attempts(operations), declines, span), "card_key", look_back, hot)
+        per_key(near_declines(attempts(operations), declines, span, hot.all_rows), "card_key", look_back, hot)
         .where(is_accepted() & falls & (F.col("trans_date") - first["trans_date"] <= span))
         .select(
             *("card_key", "trans_id", "trans_date", "amt"),

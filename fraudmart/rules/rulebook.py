@@ -39,7 +39,8 @@ def _city_hops(evidence: Evidence) -> DataFrame:
 
 
 def _amount_probes(evidence: Evidence) -> DataFrame:
-    return hits_for_holders(successful_probes(evidence.operations, evidence.hot_cards), evidence.holders)
+    probes = successful_probes(evidence.operations, evidence.hot_cards)
+    return hits_for_holders(probes, evidence.holders, evidence.hot_cards)
 
 
 BAD_PASSPORT = Rule(1, "bad_passport", invalid_document_hits, reach=timedelta(0), flag=PASSPORT_CHECK)

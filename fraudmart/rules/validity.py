@@ -53,7 +53,9 @@ def invalid_document_hits(evidence: Evidence, checks: Sequence[str] = (PASSPORT_
         .agg(*(F.min(end).alias(end) for end in ends.values()), *(F.bool_or(barred[key]).alias(key) for key in checks))
     )
     flags = {check: F.col(check) | is_expired(ends[check]) for check in checks}
-    matches = on_suspect_cards(evidence.operations, suspects).withColumns(flags).where(" OR ".join(checks))
+    row_count = 0 if evidence.hot_cards is None else evidence.hot_cards.all_rows
+    suspected = on_suspect_cards(evidence.operations, suspects, row_count=row_count)
+    matches = suspected.withColumns(flags).where(" OR ".join(checks))
     hits = matches.groupBy(*(F.col(column).alias(name) for name, column in HIT.items()))
     return hits.agg(*(F.bool_or(check).alias(check) for check in checks))
 

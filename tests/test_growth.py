@@ -53,3 +53,10 @@ def test_the_hits_of_a_hot_card_are_shared_among_tasks(spark, configure, monkeyp
     holders = spark.range(2).selectExpr("string(id) AS card_key", "'P' AS passport_num", "'N' AS fio", "'1' AS phone")
     matches = hits_for_holders(flagged, holders, hot_keys(flagged, "card_key"))
     assert matches.count() == 100_000 and largest_share(matches) < 0.4
+
+
+def test_a_sieve_keeps_every_match_and_few_other_rows(spark):
+    offered, wanted = spark.range(100_000), spark.range(0, 100_000, 100).selectExpr("int(id) AS id")
+    kept = {row.id for row in offered.where(joins.may_match(offered, wanted, "id")).collect()}
+    assert kept.issuperset(range(0, 100_000, 100)) and len(kept) < 5_000
+    assert offered.where(joins.may_match(offered, wanted.limit(0), "id")).isEmpty()
