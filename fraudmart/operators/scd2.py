@@ -18,10 +18,11 @@ from pyspark.sql.types import StructType
 from fraudmart.functions.times import END_OF_TIME, day_array, day_number, is_one_of, iso_text, moment, run_time
 from fraudmart.operators.conform import conform_by_name
 from fraudmart.operators.joins import lookup
-from fraudmart.operators.rows import greatest_per_key
+from fraudmart.operators.rows import filled, greatest_per_key
 from fraudmart.storage.scratch import materialize
 
 VERSION_GAP = timedelta(minutes=1)
+DAYS_SIDE_BY_SIDE = 16
 
 NEW = "new"
 UPDATED = "updated"
@@ -78,7 +79,7 @@ def diff_snapshots(
 
     by_day = Window.partitionBy(dimension.key).orderBy("step")
     values = F.struct(*dimension.tracked)
-    compared = greatest_per_key(states, dimension.key, "step").select(
+    compared = _greatest_per_step(states, dimension, len(days)).select(
         "*",
         F.when(F.lag("step").over(by_day) == F.col("step") - 1, F.lag(values).over(by_day)).alias("old"),
         (F.lead("step", 1, len(days) + 1).over(by_day) > F.col("step") + 1).alias("vanishes"),
@@ -170,6 +171,16 @@ def validity_as_text(history: DataFrame) -> DataFrame:
     return history.withColumns({name: iso_text(name) for name in ("effective_from", "effective_to")})
 
 
+def _greatest_per_step(states: DataFrame, dimension: Dimension, last_step: int) -> DataFrame:
+    """One row per key and step. A few days are gathered by key alone, so that comparing them needs no more shuffle."""
+    if last_step > DAYS_SIDE_BY_SIDE:
+        return greatest_per_key(states, dimension.key, "step")
+    greatest = [F.max(F.when(F.col("step") == step, F.struct(*dimension.tracked))) for step in range(last_step + 1)]
+    by_key = states.where(filled(dimension.key)).groupBy(dimension.key).agg(F.array(*greatest).alias("_states"))
+    by_step = by_key.select(dimension.key, F.posexplode("_states").alias("step", "_state"))
+    return by_step.where(filled("_state")).select(dimension.key, "_state.*", "step")
+
+
 def _undo(history: DataFrame, was_opened: Column, was_closed: Column) -> DataFrame:
     reopened = F.when(was_closed, moment(END_OF_TIME)).otherwise(F.col("effective_to"))
     return history.where(~was_opened.eqNullSafe(True)).withColumn("effective_to", reopened)

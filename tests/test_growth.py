@@ -1,15 +1,24 @@
 """More rows make more tasks rather than larger ones, and rows that cannot matter are not shuffled."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
+from fraudmart.history.dimensions import CLIENTS, read_snapshots
 from fraudmart.operators import joins
+from fraudmart.operators.scd2 import diff_snapshots
 from fraudmart.operators.sequences import SlicedWindows
 from fraudmart.operators.skew import HOT_KEY_ROWS_SETTING, TASK_ROWS_SETTING, hot_keys
+from fraudmart.operators.snapshots import distinct_days
+from fraudmart.plans import report
+from fraudmart.plans.backlog import JudgedState, operations_by_run
+from fraudmart.plans.facts import store_transactions
 from fraudmart.rules import city_hop
 from fraudmart.rules.evidence import hits_for_holders
 from fraudmart.rules.probing import card_velocity
-from tests.support import rows
+from fraudmart.schemas import TRANSACTION
+from tests.support import at, day, frame, rows, transaction
 from tests.test_scale import largest_share, plan_of
 
 
@@ -60,3 +69,22 @@ def test_a_sieve_keeps_every_match_and_few_other_rows(spark):
     kept = {row.id for row in offered.where(joins.may_match(offered, wanted, "id")).collect()}
     assert kept.issuperset(range(0, 100_000, 100)) and len(kept) < 5_000
     assert offered.where(joins.may_match(offered, wanted.limit(0), "id")).isEmpty()
+
+
+def test_a_backlog_stores_no_copy_of_the_new_operations(spark, warehouse):
+    sent = [transaction(1, at(1, "10:00")), transaction(2, at(1, "10:10"), file_date=day(2)), transaction(3, at(2))]
+    store_transactions(warehouse, frame(spark, TRANSACTION, sent), [day(1), day(2)])
+    runs = {night: report.stored_evidence(warehouse, night) for night in (day(1), day(2))}
+    judged = operations_by_run(warehouse, JudgedState(), runs, city_hop.HOP_LIMIT)
+    assert rows(judged, "run_no", "trans_id") == [(1, 1), (2, 1), (2, 2), (2, 3)]
+    copies = set(judged.inputFiles()) - set(warehouse.table("transactions").read().inputFiles())
+    assert rows(spark.read.parquet(*copies), "trans_id") == [(1,)]
+
+
+def test_a_week_of_snapshots_takes_one_shuffle_and_gives_the_changes_of_a_longer_merge(spark, messy_bank):
+    snapshots = read_snapshots(spark, messy_bank, CLIENTS)
+    days = distinct_days(snapshots)
+    empty_days = [days[0] - timedelta(days=back) for back in range(30, 0, -1)]
+    changes = diff_snapshots(None, snapshots, CLIENTS, days)
+    assert plan_of(changes).count("Exchange") == 1
+    assert rows(changes) == rows(diff_snapshots(None, snapshots, CLIENTS, empty_days + days))
