@@ -123,17 +123,25 @@ class SlicedWindows(Windows):
 
 
 def per_key(
-    rows: DataFrame, key: str, work: Callable[[DataFrame, Windows], DataFrame], hot: HotKeys | None = None
+    rows: DataFrame,
+    key: str,
+    work: Callable[[DataFrame, Windows], DataFrame],
+    hot: HotKeys | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Apply ``work`` to the ordinary and the hot keys separately, each with the windows that suit them.
 
     ``work`` must treat every key on its own. Ordinary keys arrive partitioned by ``key``, so its
     distincts, windows and aggregates need no further shuffle. Pass ``hot`` when :func:`hot_keys` has
     already been asked of a cheaper table with the same keys. Rows with a null key are left out.
+
+    A costly step that takes each row on its own, such as a lookup, is best passed as ``prepare``. It then runs
+    after the rows have been parted, and not on all of them for either part.
     """
     hot = hot_keys(rows, key) if hot is None else hot
     keyed = rows.where(F.col(key).isNotNull())
     if not hot:
-        return work(spread(keyed, hot.all_rows, key), Windows())
+        return work(spread(prepare(keyed), hot.all_rows, key), Windows())
     ordinary, heavy = (lookup(keyed, hot.table, key, how).select(keyed.columns) for how in ("left_anti", "left_semi"))
-    return work(spread(ordinary, hot.all_rows, key), Windows()).unionByName(work(heavy, SlicedWindows(hot.hot_rows)))
+    whole = work(spread(prepare(ordinary), hot.all_rows, key), Windows())
+    return whole.unionByName(work(prepare(heavy), SlicedWindows(hot.hot_rows)))

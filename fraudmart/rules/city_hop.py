@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +28,12 @@ def visits(operations: DataFrame, terminals: DataFrame, key: str = "card_key") -
 
 def with_neighbours(visited: DataFrame, key: str = "card_key", hot: HotKeys | None = None) -> DataFrame:
     """The distinct visits, each with the city and time of the key's ``previous`` and ``next`` one."""
+    return per_key(visited, key, partial(_link, key), hot)
 
-    def link(rows: DataFrame, windows: Windows) -> DataFrame:
-        order = ["trans_date", "trans_id", "terminal"]
-        return windows.neighbours(rows.distinct(), [key], order, ["city", "trans_date"], PREVIOUS | NEXT)
 
-    return per_key(visited, key, link, hot)
+def _link(key: str, visited: DataFrame, windows: Windows) -> DataFrame:
+    order = ["trans_date", "trans_id", "terminal"]
+    return windows.neighbours(visited.distinct(), [key], order, ["city", "trans_date"], PREVIOUS | NEXT)
 
 
 def card_journeys(operations: DataFrame, terminals: DataFrame, hot: HotKeys | None = None) -> DataFrame:
@@ -40,7 +41,7 @@ def card_journeys(operations: DataFrame, terminals: DataFrame, hot: HotKeys | No
     hot = hot_keys(operations, "card_key") if hot is None else hot
     if tasks_for(operations.sparkSession, hot.all_rows) > 1:
         terminals = as_dimension(terminals)
-    return with_neighbours(visits(operations, terminals), hot=hot)
+    return per_key(operations, "card_key", partial(_link, "card_key"), hot, partial(visits, terminals=terminals))
 
 
 def travel_time(neighbour: str) -> Column:

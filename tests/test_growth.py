@@ -18,6 +18,7 @@ from fraudmart.rules import city_hop
 from fraudmart.rules.evidence import hits_for_holders
 from fraudmart.rules.probing import card_velocity
 from fraudmart.schemas import TRANSACTION
+from fraudmart.tracing import judging
 from tests.support import at, day, frame, rows, transaction
 from tests.test_scale import largest_share, plan_of
 
@@ -33,6 +34,7 @@ def small_tasks(configure) -> None:
     [
         card_velocity,
         city_hop.rule_city_hop_by_client,
+        judging.previous_visits,
     ],
 )
 def test_windows_get_a_number_of_tasks_that_is_not_coalesced(spark, bank, small_tasks, job):
