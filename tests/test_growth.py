@@ -35,6 +35,7 @@ def small_tasks(configure) -> None:
         card_velocity,
         city_hop.rule_city_hop_by_client,
         judging.previous_visits,
+        judging.next_visits,
     ],
 )
 def test_windows_get_a_number_of_tasks_that_is_not_coalesced(spark, bank, small_tasks, job):
