@@ -36,6 +36,7 @@ def small_tasks(configure) -> None:
         city_hop.rule_city_hop_by_client,
         judging.previous_visits,
         judging.next_visits,
+        city_hop.card_neighbours,
     ],
 )
 def test_windows_get_a_number_of_tasks_that_is_not_coalesced(spark, bank, small_tasks, job):
