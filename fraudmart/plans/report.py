@@ -14,7 +14,14 @@ from fraudmart.history.dimensions import BLACKLIST, CLIENTS, TERMINALS
 from fraudmart.operators.joins import absent_from, present_in
 from fraudmart.plans.backlog import judged_state, operations_by_run, record_judged
 from fraudmart.plans.facts import delivered_by
-from fraudmart.rules.evidence import Evidence, as_operations, card_holders, read_evidence, with_blacklist_flag
+from fraudmart.rules.evidence import (
+    Evidence,
+    as_operations,
+    card_owners,
+    read_evidence,
+    with_blacklist_flag,
+    with_clients,
+)
 from fraudmart.rules.rulebook import BUILT_IN_RULES, Rule, find_alerts
 from fraudmart.session import run_together
 from fraudmart.storage.scratch import materialize, short_lived_scratch
@@ -41,16 +48,20 @@ def publish(warehouse: Warehouse, alerts: DataFrame, day: date | None, are_few:
     report.append(as_report_rows(absent_from(alerts, reported, ALERT_IDENTITY), day))
 
 
-def stored_evidence(warehouse: Warehouse, day: date) -> Evidence:
+def stored_owners(warehouse: Warehouse) -> DataFrame:
+    """The :func:`card_owners` of the stored cards and accounts, which are the same for every day."""
+    return card_owners(warehouse.table("cards").read(), warehouse.table("accounts").read())
+
+
+def stored_evidence(warehouse: Warehouse, day: date, owners: DataFrame | None = None) -> Evidence:
     """What the warehouse knew after the loads of ``day``, even if later days have been loaded since."""
     transactions = delivered_by(warehouse.table("transactions"), day)
-    clients = warehouse.history(CLIENTS).after_run(day)
-    holders = card_holders(warehouse.table("cards").read(), warehouse.table("accounts").read(), clients)
-    return Evidence(
-        as_operations(transactions),
-        with_blacklist_flag(holders, warehouse.history(BLACKLIST).after_run(day)),
-        warehouse.history(TERMINALS).after_run(day),
-    )
+    clients, blacklist = (warehouse.history(dimension).after_run(day) for dimension in (CLIENTS, BLACKLIST))
+    owners = stored_owners(warehouse) if owners is None else owners
+    holders = with_clients(owners, with_blacklist_flag(clients, blacklist))
+    # The fingerprints that earlier runs have stored depend on the order of the columns.
+    columns = ["passport_num", *holders.drop("passport_num", "blacklisted").columns, "blacklisted"]
+    return Evidence(as_operations(transactions), holders.select(columns), warehouse.history(TERMINALS).after_run(day))
 
 
 def publish_days(
@@ -75,7 +86,7 @@ def publish_days(
     for start in range(0, len(days), DAYS_JUDGED_TOGETHER):
         together = days[start : start + DAYS_JUDGED_TOGETHER]
         with short_lived_scratch(warehouse.spark):
-            joined = run_together(warehouse.spark, *(partial(_joined_evidence, warehouse, day) for day in together))
+            joined = _joined_evidence(warehouse, together)
             # Nothing but the next finish waits for a day to be finished, so that runs beside the step after it.
             finishing = []
             for day, alerts in zip(together, _judge_runs(warehouse, dict(zip(together, joined)), rules)):
@@ -86,9 +97,14 @@ def publish_days(
             run_together(warehouse.spark, recording, *finishing)
 
 
-def _joined_evidence(warehouse: Warehouse, day: date) -> Evidence:
-    evidence = stored_evidence(warehouse, day)
-    return replace(evidence, holders=materialize(evidence.holders))
+def _joined_evidence(warehouse: Warehouse, days: Sequence[date]) -> list[Evidence]:
+    owners = materialize(stored_owners(warehouse)) if len(days) > 1 else None
+
+    def join(day: date) -> Evidence:
+        evidence = stored_evidence(warehouse, day, owners)
+        return replace(evidence, holders=materialize(evidence.holders))
+
+    return run_together(warehouse.spark, *(partial(join, day) for day in days))
 
 
 def _judge_runs(warehouse: Warehouse, runs: dict[date, Evidence], rules: Sequence[Rule]) -> list[DataFrame]:

@@ -93,3 +93,11 @@ def test_a_week_of_snapshots_takes_one_shuffle_and_gives_the_changes_of_a_longer
     changes = diff_snapshots(None, snapshots, CLIENTS, days)
     assert plan_of(changes).count("Exchange") == 1
     assert rows(changes) == rows(diff_snapshots(None, snapshots, CLIENTS, empty_days + days))
+
+
+def test_a_backlog_joins_cards_to_accounts_once(spark, warehouse, monkeypatch):
+    joined, join = [], report.card_owners
+    monkeypatch.setattr(report, "card_owners", lambda *tables: joined.append(tables) or join(*tables))
+    monkeypatch.setattr(report, "_judge_runs", lambda *_: [])
+    report.publish_days(warehouse, [day(1), day(2), day(3)], [], finish=lambda _: None)
+    assert len(joined) == 1
