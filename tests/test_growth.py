@@ -38,6 +38,7 @@ def small_tasks(configure) -> None:
         judging.next_visits,
         city_hop.card_neighbours,
         judging.conflicting_visits,
+        city_hop.city_hop_routes,
     ],
 )
 def test_windows_get_a_number_of_tasks_that_is_not_coalesced(spark, bank, small_tasks, job):
