@@ -39,6 +39,7 @@ def small_tasks(configure) -> None:
         city_hop.card_neighbours,
         judging.conflicting_visits,
         city_hop.city_hop_routes,
+        city_hop.city_hop_threshold_sweep,
     ],
 )
 def test_windows_get_a_number_of_tasks_that_is_not_coalesced(spark, bank, small_tasks, job):
