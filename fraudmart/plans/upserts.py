@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.times import is_one_of, moment
 from fraudmart.operators.conform import without_empty_text
-from fraudmart.operators.joins import absent_from
+from fraudmart.operators.joins import absent_from, may_match
 from fraudmart.operators.rows import greatest_per_key
 from fraudmart.operators.snapshots import distinct_days
 from fraudmart.plans.facts import as_facts
@@ -38,16 +38,21 @@ def latest_versions(facts: DataFrame) -> DataFrame:
 def merge_transactions(warehouse: Warehouse, batches: DataFrame) -> None:
     """Upsert one daily batch, or several, into ``latest_transactions``, and quarantine their rows without an id.
 
-    Only the id ranges that the batches touch are read and rewritten. The winner of an id does not depend
-    on the order of the batches, and a repeated batch changes nothing.
+    Only the id ranges that the batches touch are read and rewritten, and stored rows whose id has not come
+    again are copied without a shuffle. The winner of an id does not depend on the order of the batches, and a
+    repeated batch changes nothing.
     """
     table, quarantine = warehouse.table("latest_transactions"), warehouse.table("keyless_transactions")
     rows = without_empty_text(batches)
     days, ranges = rows.agg(F.collect_set("file_date"), F.collect_set(id_range())).first()
-    merged = latest_versions(table.read_parts(ranges).unionByName(as_facts(rows.where("trans_id IS NOT NULL"))))
+    stored, arrived = table.read_parts(ranges), as_facts(rows.where("trans_id IS NOT NULL"))
+    old_ids = arrived.select("trans_id").where(F.col("trans_id") <= stored.select(F.max("trans_id")).scalar())
+    is_contested = may_match(stored, materialize(old_ids), "trans_id")
+    winners = latest_versions(stored.where(is_contested).unionByName(arrived))
+    merged = stored.where(~is_contested).unionByName(grouped_by_part(winners, id_range()))
     run_together(
         warehouse.spark,
-        lambda: table.overwrite_parts(grouped_by_part(merged, id_range()), id_range()),
+        lambda: table.overwrite_parts(merged, id_range()),
         lambda: quarantine.overwrite_parts(rows.where("trans_id IS NULL"), F.col("file_date"), days),
     )
 

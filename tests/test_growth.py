@@ -11,7 +11,7 @@ from fraudmart.operators.scd2 import diff_snapshots
 from fraudmart.operators.sequences import SlicedWindows
 from fraudmart.operators.skew import HOT_KEY_ROWS_SETTING, TASK_ROWS_SETTING, hot_keys
 from fraudmart.operators.snapshots import distinct_days
-from fraudmart.plans import report
+from fraudmart.plans import report, upserts
 from fraudmart.plans.backlog import JudgedState, operations_by_run
 from fraudmart.plans.facts import store_transactions
 from fraudmart.rules import city_hop
@@ -103,3 +103,13 @@ def test_a_backlog_joins_cards_to_accounts_once(spark, warehouse, monkeypatch):
     monkeypatch.setattr(report, "_judge_runs", lambda *_: [])
     report.publish_days(warehouse, [day(1), day(2), day(3)], [], finish=lambda _: None)
     assert len(joined) == 1
+
+
+def test_an_upsert_compares_only_the_stored_rows_that_may_have_come_again(spark, warehouse, monkeypatch):
+    upserts.merge_transactions(warehouse, frame(spark, TRANSACTION, [transaction(n, at(1)) for n in range(1_000)]))
+    compared, compare = [], upserts.latest_versions
+    monkeypatch.setattr(upserts, "latest_versions", lambda facts: compared.append(facts.count()) or compare(facts))
+    upserts.merge_transactions(warehouse, frame(spark, TRANSACTION, [transaction(n, at(2), 5) for n in (999, 1_000)]))
+    assert compared[0] < 100
+    stored = rows(warehouse.table("latest_transactions").read(), "trans_id", "amt")
+    assert stored == [(n, 100 if n < 999 else 5) for n in range(1_001)]
