@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from fraudmart.analytics.verdicts import read_verdicts
 from fraudmart.functions.operations import DECLINED
 from fraudmart.history.dimensions import TERMINALS, read_current
-from fraudmart.models.habits import card_habits, situations, with_habits
-from fraudmart.operators.joins import lookup
+from fraudmart.models.habits import habit_cells, habits_from_cells, situations, with_habits
+from fraudmart.operators.joins import lookup, may_match
 from fraudmart.rules.evidence import read_operations
 from fraudmart.storage.folders import Folder
 from fraudmart.storage.scratch import materialize
@@ -41,12 +41,13 @@ FEATURES = {
 }
 
 
-def features(situated: DataFrame, ids: DataFrame) -> DataFrame:
+def features(situated: DataFrame, ids: DataFrame, cells: DataFrame) -> DataFrame:
     """The rows of ``ids``, one per ``trans_id``, with a ``features`` vector.
 
-    Habits come from all of ``situated``. Of an id's differing rows, each feature takes the highest value.
+    Habits come from ``cells``, which must count these rows. Of an id's differing rows, each feature takes the
+    highest value.
     """
-    rows = with_habits(lookup(situated, ids, "trans_id"), card_habits(situated))
+    rows = with_habits(lookup(situated, ids, "trans_id"), habits_from_cells(cells))
     values = [F.expr(f"coalesce(max(double({feature})), 0)") for feature in FEATURES.values()]
     return rows.groupBy(*ids.columns).agg(array_to_vector(F.array(*values)).alias("features"))
 
@@ -109,12 +110,15 @@ def fraud_score_model(
 ) -> DataFrame:
     """Learn from the batches before ``first_scored_day``, score the ids that came later, and record the quality."""
     warehouse = Warehouse(spark, warehouse_dir)
-    operations, verdicts = read_operations(spark, data_dir), read_verdicts(spark, data_dir)
+    operations, verdicts = read_operations(spark, data_dir), materialize(read_verdicts(spark, data_dir))
     situated = situations(operations, read_current(spark, data_dir, TERMINALS))
-    save_model(warehouse, train(features(situated.where(F.col("file_date") < first_scored_day), verdicts)))
+    is_earlier = (F.col("file_date") < first_scored_day).eqNullSafe(True)
+    cells = materialize(habit_cells(situated, is_earlier.alias("earlier")))
+    examples = situated.where(is_earlier & may_match(situated, verdicts, "trans_id"))
+    save_model(warehouse, train(features(examples, verdicts, cells.where("earlier"))))
 
     first_seen = operations.groupBy("trans_id").agg(F.min("file_date").alias("day"))
     later_ids = first_seen.where(F.col("day") >= first_scored_day).select("trans_id")
-    scores = materialize(score(load_model(warehouse), features(situated, later_ids)))
+    scores = materialize(score(load_model(warehouse), features(situated.where(~is_earlier), later_ids, cells)))
     warehouse.table("fraud_score_quality").overwrite(quality(scores, verdicts))
     return scores

@@ -7,6 +7,7 @@ from fraudmart.operators.joins import lookup
 from fraudmart.rules.evidence import with_city
 
 HOURS_PER_DAYPART = 6
+CELL = ("card_key", "city", "daypart")
 
 
 def log_amount() -> Column:
@@ -21,16 +22,11 @@ def situations(operations: DataFrame, terminals: DataFrame) -> DataFrame:
     )
 
 
-def card_habits(situated: DataFrame) -> DataFrame:
-    """Per card, city and daypart that occur together: the card's counts and sums that they are compared with.
-
-    ``amounts``, ``amount_sum`` and ``amount_squares`` describe all the card's log amounts. ``in_city`` of its
-    ``located`` operations were in this city, and ``in_daypart`` of its ``dated`` ones in this daypart. The
-    windows run over the aggregated rows, so even a pooled card brings only cities times dayparts to them.
-    """
-    cells = (
+def habit_cells(situated: DataFrame, *also_by: Column) -> DataFrame:
+    """The counts and sums per card, city and daypart, kept apart ``also_by`` some columns, such as a period."""
+    return (
         situated.where("card_key IS NOT NULL")
-        .groupBy("card_key", "city", "daypart")
+        .groupBy(*CELL, *also_by)
         .agg(
             F.count("city").alias("located"),
             F.count("daypart").alias("dated"),
@@ -39,8 +35,23 @@ def card_habits(situated: DataFrame) -> DataFrame:
             F.sum(F.col("log_amt") ** 2).alias("amount_squares"),
         )
     )
+
+
+def card_habits(situated: DataFrame) -> DataFrame:
+    """The :func:`habits_from_cells` of all these operations."""
+    return habits_from_cells(habit_cells(situated))
+
+
+def habits_from_cells(cells: DataFrame) -> DataFrame:
+    """Per card, city and daypart that occur together: the card's counts and sums that they are compared with.
+
+    ``amounts``, ``amount_sum`` and ``amount_squares`` describe all the card's log amounts. ``in_city`` of its
+    ``located`` operations were in this city, and ``in_daypart`` of its ``dated`` ones in this daypart. The
+    windows run over the aggregated rows, so even a pooled card brings only cities times dayparts to them.
+    """
     card_totals = ("located", "dated", "amounts", "amount_sum", "amount_squares")
-    return cells.repartition("card_key").select(
+    merged = cells.repartition("card_key").groupBy(*CELL).agg(*(F.sum(name).alias(name) for name in card_totals))
+    return merged.select(
         "card_key",
         _cell(),
         F.sum("located").over(Window.partitionBy("card_key", "city")).alias("in_city"),

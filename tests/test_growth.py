@@ -3,9 +3,11 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.history.dimensions import CLIENTS, read_snapshots
+from fraudmart.models import fraud_score
 from fraudmart.operators import joins
 from fraudmart.operators.scd2 import diff_snapshots
 from fraudmart.operators.sequences import SlicedWindows
@@ -113,3 +115,15 @@ def test_an_upsert_compares_only_the_stored_rows_that_may_have_come_again(spark,
     assert compared[0] < 100
     stored = rows(warehouse.table("latest_transactions").read(), "trans_id", "amt")
     assert stored == [(n, 100 if n < 999 else 5) for n in range(1_001)]
+
+
+def test_the_fraud_model_looks_up_only_the_operations_that_it_learns_from_or_scores(spark, bank, monkeypatch):
+    offered, features = [], fraud_score.features
+
+    def counted(situated: DataFrame, *others: DataFrame) -> DataFrame:
+        offered.append(situated.count())
+        return features(situated, *others)
+
+    monkeypatch.setattr(fraud_score, "features", counted)
+    fraud_score.fraud_score_model(spark, bank)
+    assert sum(offered) < fraud_score.read_operations(spark, bank).count() / 2
