@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.history.dimensions import CLIENTS, read_snapshots
 from fraudmart.models import fraud_score
+from fraudmart.models.anomalies import amount_outliers
 from fraudmart.operators import joins
 from fraudmart.operators.scd2 import diff_snapshots
 from fraudmart.operators.sequences import SlicedWindows
@@ -42,6 +43,7 @@ def small_tasks(configure) -> None:
         judging.conflicting_visits,
         city_hop.city_hop_routes,
         city_hop.city_hop_threshold_sweep,
+        amount_outliers,
     ],
 )
 def test_windows_get_a_number_of_tasks_that_is_not_coalesced(spark, bank, small_tasks, job):
