@@ -92,9 +92,12 @@ class DailyTable:
             rows = absent_from(rows, self.read(distinct_days(rows, self.day)), self._table.schema.names)
         self.append(rows, batch_id)
 
-    def replace_days(self, rows: DataFrame, days: Collection[date], batch_id: int) -> None:
-        """Replace all rows of ``days`` by ``rows``. They stem from many batches, and are filed under the first."""
-        self._write_once(rows, 0, self._parts_of(days), batch_id)
+    def replace_days(self, rows: DataFrame, days: Collection[date], batch_id: int, by_time: bool = False) -> None:
+        """Replace all rows of ``days`` by ``rows``. They stem from many batches, and are filed under the first.
+
+        Rows that are partitioned ``by_time`` already are not shuffled again.
+        """
+        self._write_once(rows, 0, self._parts_of(days), batch_id, by_time)
 
     def replace_rows(self, old: DataFrame, new: DataFrame, batch_id: int) -> None:
         """Replace the stored rows ``old`` by ``new``, both distinct. Only a day that loses a row is rewritten."""
@@ -109,11 +112,13 @@ class DailyTable:
     def _parts_of(self, days: Collection[date]) -> list[str]:
         return [name for name, day, _ in self._parts() if day in days]
 
-    def _write_once(self, rows: DataFrame, filed_under: int, replaced: list[str], batch_id: int) -> None:
+    def _write_once(
+        self, rows: DataFrame, filed_under: int, replaced: list[str], batch_id: int, by_time: bool = False
+    ) -> None:
         done = f"done_{batch_id}"
         if done not in self._table.parts():
             part = F.concat_ws("_", self.day, F.lit(filed_under))
-            self._table.overwrite_parts(grouped_by_part(rows, self.day), part, [*replaced, done])
+            self._table.overwrite_parts(rows if by_time else grouped_by_part(rows, self.day), part, [*replaced, done])
 
     def _parts(self) -> list[tuple[str, date, int]]:
         names = [(name, *name.split("_")) for name in self._table.parts()]

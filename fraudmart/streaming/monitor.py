@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fraudmart.functions.operations import activity_counts
 from fraudmart.functions.times import day_array, moment, run_time, time_slot
+from fraudmart.operators.skew import spread
 from fraudmart.operators.snapshots import distinct_days
 from fraudmart.sources.tables import stream_table
 from fraudmart.storage.scratch import materialize
@@ -29,9 +30,13 @@ def is_monitored() -> Column:
 
 
 def spike_hours(slots: DataFrame) -> DataFrame:
-    """The sliding hours in which a terminal declined at least three operations, and more than half of all."""
+    """The sliding hours in which a terminal declined at least three operations, and more than half of all.
+
+    Slots are shuffled before each is copied into its hours. The calendar bounds the slots of even the busiest terminal.
+    """
+    by_terminal = spread(slots, slots.count(), "terminal")
     starts = [F.col("window_start") - back * SPIKE_SLIDE for back in range(SPIKE_WINDOW // SPIKE_SLIDE)]
-    hours = slots.withColumn("window_start", F.explode(F.array(*starts))).groupBy(*WINDOW).agg(*_sums())
+    hours = by_terminal.withColumn("window_start", F.explode(F.array(*starts))).groupBy(*WINDOW).agg(*_sums())
     return hours.where(f"declines >= {MIN_DECLINES} AND 2 * declines > operations")
 
 
@@ -48,8 +53,10 @@ def start_decline_spikes(warehouse: Warehouse, transactions: DataFrame, every: s
         by_slot = batch.where(is_monitored()).groupBy("terminal", slot_start.alias("window_start"))
         arrived = materialize(by_slot.agg(*activity_counts(), F.max("trans_date").alias("last_dt")))
         days = distinct_days(arrived, slots.day)
-        merged = slots.read(days).unionByName(arrived).groupBy(*WINDOW).agg(*_sums(), F.max("last_dt").alias("last_dt"))
-        slots.replace_days(merged, days, batch_id)
+        counts = slots.read(days).unionByName(arrived)
+        in_order = spread(counts, counts.count(), "window_start", "terminal", by_range=True)
+        merged = in_order.groupBy(*WINDOW).agg(*_sums(), F.max("last_dt").alias("last_dt"))
+        slots.replace_days(merged, days, batch_id, by_time=True)
 
         # An hour that starts late on one day reaches into the next.
         touched = sorted({*days, *(day - ONE_DAY for day in days)})

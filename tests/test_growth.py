@@ -21,6 +21,7 @@ from fraudmart.rules import city_hop
 from fraudmart.rules.evidence import hits_for_holders
 from fraudmart.rules.probing import card_velocity
 from fraudmart.schemas import TRANSACTION
+from fraudmart.streaming.monitor import spike_hours
 from fraudmart.tracing import judging
 from tests.support import at, day, frame, rows, transaction
 from tests.test_scale import largest_share, plan_of
@@ -129,3 +130,10 @@ def test_the_fraud_model_looks_up_only_the_operations_that_it_learns_from_or_sco
     monkeypatch.setattr(fraud_score, "features", counted)
     fraud_score.fraud_score_model(spark, bank)
     assert sum(offered) < fraud_score.read_operations(spark, bank).count() / 2
+
+
+def test_slots_are_shuffled_before_they_are_copied_into_hours(spark):
+    times = spark.range(10).selectExpr("string(id) AS terminal", "TIMESTAMP_NTZ '2024-03-01' AS window_start")
+    hours = spike_hours(times.selectExpr("*", "3L AS operations", "3L AS declines"))
+    assert "Exchange" not in plan_of(hours).partition("Generate")[0]
+    assert hours.count() == 30
