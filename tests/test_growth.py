@@ -23,7 +23,7 @@ from fraudmart.rules.probing import card_velocity
 from fraudmart.schemas import TRANSACTION
 from fraudmart.streaming.monitor import spike_hours
 from fraudmart.tracing import judging
-from tests.support import at, day, frame, rows, transaction
+from tests.support import assert_matches_sql, at, day, frame, rows, transaction
 from tests.test_scale import largest_share, plan_of
 
 
@@ -137,3 +137,11 @@ def test_slots_are_shuffled_before_they_are_copied_into_hours(spark):
     hours = spike_hours(times.selectExpr("*", "3L AS operations", "3L AS declines"))
     assert "Exchange" not in plan_of(hours).partition("Generate")[0]
     assert hours.count() == 30
+
+
+def test_the_report_of_a_large_bank_is_sieved_and_loses_no_alert(spark, bank, small_tasks, monkeypatch):
+    sieves = []
+    for module in ("evidence", "probing"):
+        monkeypatch.setattr(f"fraudmart.rules.{module}.may_match", lambda *on: sieves.append(1) or joins.may_match(*on))
+    assert assert_matches_sql(report.fraud_report(spark, bank), bank, "fraud_report") > 0
+    assert len(sieves) == 4
