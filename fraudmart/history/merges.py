@@ -65,8 +65,11 @@ class StagedWorkbooks:
 
 def stage_workbooks(warehouse: Warehouse, dimension: scd2.Dimension, files: DataFrame) -> StagedWorkbooks:
     """Decode a dimension's workbooks once and record the unreadable ones."""
+    return _stage_decoded(warehouse, dimension, materialize(decode_workbooks(files, WORKBOOK_FEEDS[dimension])))
+
+
+def _stage_decoded(warehouse: Warehouse, dimension: scd2.Dimension, decoded: DataFrame) -> StagedWorkbooks:
     feed = WORKBOOK_FEEDS[dimension]
-    decoded = materialize(decode_workbooks(files, feed))
     status = workbook_status(decoded)
     is_readable = dict(status.groupBy("file_date").agg(F.bool_or(F.col("error").isNull())).collect())
     unreadable = status.where("error IS NOT NULL")
@@ -77,7 +80,12 @@ def stage_workbooks(warehouse: Warehouse, dimension: scd2.Dimension, files: Data
 
 def merge_workbooks(warehouse: Warehouse, dimension: scd2.Dimension, files: DataFrame) -> None:
     """Merge the landed workbooks. A day without a readable one changes nothing, rather than deleting all keys."""
-    staged = stage_workbooks(warehouse, dimension, files)
+    merge_decoded_workbooks(warehouse, dimension, materialize(decode_workbooks(files, WORKBOOK_FEEDS[dimension])))
+
+
+def merge_decoded_workbooks(warehouse: Warehouse, dimension: scd2.Dimension, decoded: DataFrame) -> None:
+    """:func:`merge_workbooks` from a stored result of :func:`decode_workbooks`."""
+    staged = _stage_decoded(warehouse, dimension, decoded)
     merge_snapshots(warehouse, dimension, staged.rows.withColumnRenamed("file_date", "snapshot_date"), staged.days)
 
 

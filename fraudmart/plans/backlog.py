@@ -28,6 +28,8 @@ from fraudmart.warehouse import Warehouse
 
 MIN_SLOT = timedelta(hours=1)
 SLOTS_PER_PERIOD = 6
+# Fingerprints of another format cannot be compared, so a state that holds them counts as not judged.
+FINGERPRINT_FORMAT = 2
 
 
 @dataclass(frozen=True)
@@ -127,12 +129,17 @@ def _arrivals(fresh: DataFrame, days: Sequence[date]) -> DataFrame:
 
 def _fingerprints(evidence: Evidence) -> DataFrame:
     """Each holder's ``fingerprint`` under its ``card_key``, and each ``terminal``'s. Those of a key combine by XOR."""
-    fingerprint = F.xxhash64(F.struct("*").cast("string")).alias("fingerprint")
-    cards = evidence.holders.select("card_key", fingerprint)
-    terminals = evidence.terminals.select(F.col("terminal_id").alias("terminal"), fingerprint)
+    cards = evidence.holders.select("card_key", _fingerprint(evidence.holders))
+    terminals = evidence.terminals.select(F.col("terminal_id").alias("terminal"), _fingerprint(evidence.terminals))
     return cards.unionByName(terminals, allowMissingColumns=True)
 
 
+def _fingerprint(rows: DataFrame) -> Column:
+    """The hash passes over nulls, so it is also told where they are."""
+    values = ", ".join(f"`{name}`, isnull(`{name}`)" for name in rows.columns)
+    return F.expr(f"xxhash64({values})").alias("fingerprint")
+
+
 def _changes(before: JudgedState, runs: Sequence[Evidence]) -> DataFrame:
     """The cards and terminals, with each ``run_no`` in which they appear, vanish or differ from the run before."""
     states = {run_no: _fingerprints(evidence) for run_no, evidence in enumerate(runs, 1)}
@@ -150,4 +157,5 @@ def _period(slot: Column) -> Column:
 
 
 def _rules_digest(rules: Sequence[Rule]) -> str:
-    return f"{zlib.crc32(repr([(rule.rule_id, rule.event_type, rule.reach) for rule in rules]).encode()):08x}"
+    described = [FINGERPRINT_FORMAT, *((rule.rule_id, rule.event_type, rule.reach) for rule in rules)]
+    return f"{zlib.crc32(repr(described).encode()):08x}"

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.functions.times import day_array, day_literal, is_one_of
 from fraudmart.history.dimensions import CLIENTS
-from fraudmart.history.merges import WORKBOOK_FEEDS, merge_snapshots, merge_workbooks
+from fraudmart.history.merges import WORKBOOK_FEEDS, merge_decoded_workbooks, merge_snapshots
 from fraudmart.operators.scd2 import Dimension
 from fraudmart.operators.snapshots import distinct_days, latest_snapshot
 from fraudmart.plans.loads import load_transaction_files, refresh, stage_clients
@@ -19,6 +19,8 @@ from fraudmart.rules.rulebook import BUILT_IN_RULES, Rule
 from fraudmart.session import run_together
 from fraudmart.sources.landing import archive_path, loadable_files
 from fraudmart.sources.tables import read_export, read_table
+from fraudmart.sources.workbooks import decode_workbooks
+from fraudmart.storage.scratch import materialize
 from fraudmart.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -60,6 +62,9 @@ def run_nights(
     # Late files are archived by this call's first commit, so until then a repeat gives them the same name.
     archive = warehouse.table("archived_files")
     addition = f"late{len(archive.parts())}"
+    suffix = f"_{addition}" if nights == [last_finished] else ""
+    names = {night: f"{night}{suffix}" for night in nights}
+    part = F.concat(F.greatest("file_date", day_literal(nights[0])).cast("string"), F.lit(suffix))
     run_together(
         warehouse.spark,
         lambda: refresh(warehouse, "cards", cards),
@@ -67,15 +72,13 @@ def run_nights(
         lambda: _merge_clients(warehouse, clients, nights),
         lambda: load_transaction_files(warehouse, files, open_dates, addition),
         *(
-            partial(_merge_workbooks, warehouse, dimension, files, dates_by_feed.get(feed, []))
+            partial(_merge_workbooks, warehouse, dimension, files, dates_by_feed.get(feed, []), part, [*names.values()])
             for dimension, feed in WORKBOOK_FEEDS.items()
         ),
     )
 
     def finish(night: date) -> None:
-        consumed = files.where(F.greatest("file_date", day_literal(nights[0])) == day_literal(night))
-        name = f"{night}_{addition}" if night == last_finished else str(night)
-        archive.overwrite_parts(consumed.select("*", archive_path()), name)
+        archive.overwrite_parts(files.where(part == names[night]).select("*", archive_path()), names[night])
 
     publish_days(warehouse, corrected + nights, rules, finish, first_open=nights[0])
     return nights
@@ -99,18 +102,34 @@ def _merge_clients(warehouse: Warehouse, source: DataFrame, nights: Sequence[dat
     merge_snapshots(warehouse, CLIENTS, staged.withColumn("snapshot_date", F.explode(day_array(days))), days)
 
 
-def _merge_workbooks(warehouse: Warehouse, dimension: Dimension, files: DataFrame, dates: Sequence[date]) -> None:
+def _merge_workbooks(
+    warehouse: Warehouse,
+    dimension: Dimension,
+    files: DataFrame,
+    dates: Sequence[date],
+    part: Column,
+    names: Sequence[str],
+) -> None:
     """Merge anew from the first of the sorted ``dates``, with the archived workbooks of the days since.
 
+    Decoding is slow, so a workbook's cells are kept under the name of its ``part`` of the archive, which is one
+    of ``names``. Only a part that was archived without its cells is decoded again.
+
     A backfilled day was merged from its whole stored snapshot, which one branch's workbook must not replace.
     """
     backfilled = max(warehouse.backfilled_days(), default=date.min)
     if dates and dates[0] <= backfilled:
         log.warning("%s workbooks dated up to the backfill of %s are archived unmerged", dimension.name, backfilled)
     first = min((day for day in dates if day > backfilled), default=date.max)
-    archived = warehouse.table("archived_files").read(lambda night: night >= str(first))
-    workbooks = files.unionByName(archived, allowMissingColumns=True)
-    merge_workbooks(warehouse, dimension, workbooks.where(F.col("file_date") >= day_literal(first)))
+    feed, is_due = WORKBOOK_FEEDS[dimension], F.col("file_date") >= day_literal(first)
+    archive, cells = warehouse.table("archived_files"), warehouse.table(f"decoded_{dimension.name}_workbooks")
+    cells.overwrite_parts(decode_workbooks(files.where(is_due), feed), part, names)
+
+    archived = {name for name in archive.parts() if name >= str(first)}
+    decoded = cells.read_parts([*archived, *names]).where(is_due)
+    if undecoded := archived.difference(cells.parts()):
+        decoded = decoded.unionByName(materialize(decode_workbooks(archive.read_parts(undecoded).where(is_due), feed)))
+    merge_decoded_workbooks(warehouse, dimension, decoded)
 
 
 def _source_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -129,10 +148,14 @@ def nightly_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 
 
 def late_file_catch_up(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Run night after night on just the files landed by then, so that late ones are reported with the next night."""
+    """Run night after night on just the files landed by then, so that late ones are reported with the next night.
+
+    Each night finds the files of the earlier ones archived, and reads only its own.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     files, sources = loadable_files(read_table(spark, data_dir, "landing_files")), _source_tables(spark, data_dir)
-    arrival = F.greatest("file_date", F.to_date("landed_at"))
-    for night in distinct_days(files, arrival):
-        run_nights(warehouse, files.where(arrival <= day_literal(night)), **sources, until=night, as_one_night=True)
+    by_night = materialize(files.withColumn("night", F.greatest("file_date", F.to_date("landed_at"))), "night")
+    for night in distinct_days(by_night, "night"):
+        landed = by_night.where(F.col("night") == day_literal(night))
+        run_nights(warehouse, landed, **sources, until=night, as_one_night=True)
     return warehouse.table("fraud_report").read()

@@ -4,7 +4,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BooleanType, StructType
 
 from fraudmart import schemas
 from fraudmart.functions.times import END_OF_TIME
@@ -20,6 +20,7 @@ FACT = schema(schemas.TRANSACTION, create_dt=TIME, update_dt=TIME)
 ALERT = schema(trans_id=LONG, rule_id=INT, event_dt=TIME, passport=TEXT, fio=TEXT, phone=TEXT, event_type=TEXT)
 FILE = schema(file_path=TEXT, file_date=DATE)
 REJECTED_LINE = schema(FILE, line_no=LONG, reason=TEXT, line_text=TEXT)
+SHEET_ROW = schema(FILE, row_no=INT, cells=ArrayType(TEXT), is_number=ArrayType(BooleanType()), error=TEXT)
 CARD_EVENT = schema(card_key=TEXT, trans_id=LONG, trans_date=TIME)
 CLIENT_EVENT = schema(trans_id=LONG, trans_date=TIME, client_id=TEXT, passport_num=TEXT)
 REJECTED_SNAPSHOT_ROW = schema(snapshot_date=DATE, reason=TEXT, copies=LONG)
@@ -39,6 +40,8 @@ TABLES = {
     "transactions": FACT,
     "fraud_report": schema(ALERT, report_dt=TIME),
     "archived_files": schema(FILE, feed=TEXT, archive_path=TEXT, content=BYTES),
+    "decoded_terminals_workbooks": SHEET_ROW,
+    "decoded_blacklist_workbooks": SHEET_ROW,
     "finished_runs": schema(run_date=DATE),
     "judged_state": schema(card_key=TEXT, terminal=TEXT, fingerprint=LONG),
     # What the loads set aside.

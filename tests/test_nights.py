@@ -6,10 +6,12 @@ import pytest
 
 from fraudmart.history.dimensions import BLACKLIST, SNAPSHOT_TABLES, TERMINALS
 from fraudmart.operators.scd2 import validity_as_text
+from fraudmart.plans import nightly, report
 from fraudmart.plans.backfill import backfill
 from fraudmart.plans.nightly import late_file_catch_up, nightly_run
 from fraudmart.rules.rulebook import BAD_PASSPORT, CITY_HOP, EXPIRED_ACCOUNT
 from fraudmart.schemas import ACCOUNT, CARD, SOURCE_TABLES, TRANSACTION
+from fraudmart.sources import workbooks
 from fraudmart.tracing.judging import appended_report
 from fraudmart.warehouse import Warehouse
 from tests.support import at, day, frame, landed, rows, transaction, transaction_file, values, workbook, write_tables
@@ -95,6 +97,38 @@ def test_late_files_are_reported_with_the_night_on_which_they_land(spark, tmp_pa
     assert warehouse.history(TERMINALS).runs() == []
 
 
+def test_a_catch_up_decodes_each_workbook_once(spark, tmp_path, warehouse, monkeypatch):
+    files = [transactions_of("a", 1, transaction(1, at(1))), blacklist_of("a", 1, "X")]
+    files += [blacklist_of("b", 1, "Y", lands=2), blacklist_of("c", 1, "P1", lands=3)]
+    decoded, choose, judged, narrow = [], workbooks.loadable_files, [], report.operations_by_run
+
+    def watched_files(*arguments):
+        decoded.extend(values(chosen := choose(*arguments), "file_path"))
+        return chosen
+
+    def watched_operations(*arguments):
+        judged.append(values(narrowed := narrow(*arguments), "trans_id"))
+        return narrowed
+
+    monkeypatch.setattr(workbooks, "loadable_files", watched_files)
+    monkeypatch.setattr(report, "operations_by_run", watched_operations)
+    reported = late_file_catch_up(spark, write_tables(tmp_path, landing_files=files, **ONE_CLIENT), warehouse.root)
+    assert rows(reported, "trans_id", "report_dt") == [(1, at(3, "22:00"))]
+    assert decoded == [file["file_path"] for file in files[1:]]
+    assert warehouse.table("cards").last_write() == 3 and judged == [[1], [], [1]]
+    assert values(warehouse.history(BLACKLIST).current(), "passport_num") == ["P1", "X", "Y"]
+
+
+def test_a_late_workbook_joins_one_that_was_archived_without_its_cells(spark, tmp_path, warehouse, monkeypatch):
+    archive = warehouse.table("archived_files")
+    archived = blacklist_of("a", 1, "X") | {"file_date": day(1)}
+    archive.overwrite_parts(frame(spark, archive.schema, [archived]), str(day(1)))
+    monkeypatch.setattr(nightly, "publish_days", lambda *_, **__: None)
+    folder = write_tables(tmp_path, landing_files=[blacklist_of("b", 1, "Y", lands=2)], **ONE_CLIENT)
+    late_file_catch_up(spark, folder, warehouse.root)
+    assert values(warehouse.history(BLACKLIST).current(), "passport_num") == ["X", "Y"]
+
+
 def test_a_night_that_was_judged_but_not_archived_takes_in_what_lands_before_its_repeat(
     spark, tmp_path, warehouse, stop_before_commit
 ):
