@@ -21,6 +21,10 @@ NEXT = {"next": 1}
 class Windows:
     """Window functions over keys whose rows fit one task. ``order`` must leave no ties within a key."""
 
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """The rows without repeats, found in tasks no larger than those of the windows."""
+        return self._grouped(rows, rows.columns).distinct()
+
     def neighbours(
         self,
         rows: DataFrame,

@@ -33,7 +33,7 @@ def with_neighbours(visited: DataFrame, key: str = "card_key", hot: HotKeys | No
 
 def _link(key: str, visited: DataFrame, windows: Windows) -> DataFrame:
     order = ["trans_date", "trans_id", "terminal"]
-    return windows.neighbours(visited.distinct(), [key], order, ["city", "trans_date"], PREVIOUS | NEXT)
+    return windows.neighbours(windows.distinct(visited), [key], order, ["city", "trans_date"], PREVIOUS | NEXT)
 
 
 def card_journeys(operations: DataFrame, terminals: DataFrame, hot: HotKeys | None = None) -> DataFrame:
