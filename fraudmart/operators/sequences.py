@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fraudmart.functions.times import TICK, time_slot
 from fraudmart.operators.joins import lookup
 from fraudmart.operators.skew import HotKeys, hot_key_pieces, hot_keys, spread, tasks_for
+from fraudmart.storage.scratch import materialize
 
 PREVIOUS = {"previous": -1}
 NEXT = {"next": 1}
@@ -107,11 +108,13 @@ class SlicedWindows(Windows):
         return totals.where(F.col("_slot") == own_slot).drop("_slot")
 
     def median(self, rows, key, value, name, min_rows=1):
-        histogram = rows.groupBy(key, value).count()
-        sizes = histogram.groupBy(key).agg(F.sum("count").alias("_size")).where(F.col("_size") >= min_rows)
+        """Sizes and medians are stored, so that Spark measures them to be few and brings them to the rows."""
+        stored = materialize(rows)
+        histogram = stored.groupBy(key, value).count()
+        sizes = materialize(stored.groupBy(key).agg(F.count("*").alias("_size")).where(F.col("_size") >= min_rows))
         reached = self.running_total(histogram, [key], [value], F.col("count"), "_reached")
         upper_half = lookup(reached, sizes, key).where("2 * _reached >= _size")
-        return lookup(rows, upper_half.groupBy(key).agg(F.min(value).alias(name)), key)
+        return lookup(stored, materialize(upper_half.groupBy(key).agg(F.min(value).alias(name))), key)
 
     def _grouped(self, rows, keys):
         return spread(rows, self._row_count, *keys) if tasks_for(rows.sparkSession, self._row_count) > 1 else rows

@@ -3,12 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from fraudmart.operators.sequences import SlicedWindows
 from fraudmart.operators.skew import TASK_ROWS_SETTING
 from fraudmart.tracing import judging
-from tests.support import values
-from tests.test_scale import plan_of
+from tests.support import rows, values
+from tests.test_scale import executed_plan, plan_of
 
 
 @pytest.mark.parametrize("tasks_per_core", [2, 4])
@@ -31,3 +32,10 @@ def test_a_job_sizes_the_tasks_that_remove_the_repeats_of_hot_cards(spark, messy
     configure({TASK_ROWS_SETTING: 8})
     by_whole_row = re.findall(r"Exchange hashpartitioning\(card_key[^)]*trans_id.*", plan_of(job(spark, messy_bank)))
     assert by_whole_row and all("REPARTITION_BY_NUM" in shuffle for shuffle in by_whole_row)
+
+
+def test_the_median_comes_to_the_rows_of_a_hot_key_without_gathering_them(spark):
+    amounts = spark.range(1_000).select((F.col("id") < 900).alias("card_key"), F.col("id").alias("amt"))
+    centred = SlicedWindows(1_000).median(amounts.crossJoin(spark.range(3)), "card_key", "amt", "median_amt")
+    assert "Exchange hashpartitioning" not in executed_plan(centred)
+    assert rows(centred.groupBy("card_key", "median_amt").count()) == [(False, 949, 300), (True, 449, 2_700)]
