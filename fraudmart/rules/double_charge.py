@@ -18,7 +18,7 @@ def double_charges(evidence: Evidence, limit: timedelta = REPEAT_LIMIT) -> DataF
     payment, order = ["card_key", "terminal", "amt"], ["trans_date", "trans_id"]
 
     def look_back(rows: DataFrame, windows: Windows) -> DataFrame:
-        return windows.neighbours(rows.distinct(), payment, order, order, PREVIOUS)
+        return windows.neighbours(windows.distinct(rows), payment, order, order, PREVIOUS)
 
     accepted = evidence.operations.where(is_accepted()).select(*payment, *order).dropna()
     repeats = (

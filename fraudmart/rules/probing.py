@@ -61,7 +61,7 @@ def successful_probes(
     falls = reduce(and_, (_retries_for_less(earlier, later) for earlier, later in pairwise(run)))
 
     def look_back(rows: DataFrame, windows: Windows) -> DataFrame:
-        return windows.neighbours(rows.distinct(), ["card_key"], ATTEMPT_ORDER, OUTCOME, offsets)
+        return windows.neighbours(windows.distinct(rows), ["card_key"], ATTEMPT_ORDER, OUTCOME, offsets)
 
     hot = hot_keys(operations, "card_key") if hot is None else hot
     return (
@@ -86,7 +86,7 @@ def chains(operations: DataFrame, declines: int = PROBING_DECLINES, pause: timed
     def summarize(rows: DataFrame, windows: Windows) -> DataFrame:
         this = F.struct(*OUTCOME)
         links = (
-            windows.neighbours(rows.distinct(), ["card_key"], ATTEMPT_ORDER, OUTCOME, PREVIOUS | NEXT)
+            windows.neighbours(windows.distinct(rows), ["card_key"], ATTEMPT_ORDER, OUTCOME, PREVIOUS | NEXT)
             .withColumns({"opens": ~continues(F.col("previous"), this), "closes": ~continues(this, F.col("next"))})
             .where("NOT (opens AND closes)")
             .drop("previous", "next")
@@ -109,7 +109,7 @@ def busy_moments(operations: DataFrame, usual: int = USUAL_OPERATIONS, span: tim
     """The moments at which a card had made more than ``usual`` distinct operations within ``span``."""
 
     def count_back(rows: DataFrame, windows: Windows) -> DataFrame:
-        moments = rows.distinct().groupBy("card_key", "trans_date")
+        moments = windows.distinct(rows).groupBy("card_key", "trans_date")
         sums = moments.agg(*activity_counts(), total("amt").alias("total_amt"))
         return windows.trailing_totals(sums, ["card_key"], "trans_date", span, ["operations", "declines", "total_amt"])
 

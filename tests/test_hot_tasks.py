@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from fraudmart.operators.sequences import SlicedWindows
 from fraudmart.operators.skew import TASK_ROWS_SETTING
+from fraudmart.rules import probing
+from fraudmart.rules.evidence import read_operations
 from fraudmart.tracing import judging
 from tests.support import rows, values
 from tests.test_scale import executed_plan, plan_of
@@ -26,6 +28,9 @@ def test_the_repeats_of_a_hot_key_are_removed_in_tasks_sized_by_rows(spark, conf
     "job",
     [
         judging.next_visits,
+        probing.card_velocity,
+        probing.probing_chains,
+        lambda spark, folder: probing.successful_probes(read_operations(spark, folder)),
     ],
 )
 def test_a_job_sizes_the_tasks_that_remove_the_repeats_of_hot_cards(spark, messy_bank, small_hot_keys, configure, job):
