@@ -21,7 +21,7 @@ def outliers(operations: DataFrame, min_operations: int = MIN_OPERATIONS, spread
     """Amounts more than ``spreads`` median absolute deviations above their card's median. Both are exact."""
 
     def with_medians(rows: DataFrame, windows: Windows) -> DataFrame:
-        centred = windows.median(rows.distinct(), "card_key", "amt", "median_amt", min_rows=min_operations)
+        centred = windows.median(windows.distinct(rows), "card_key", "amt", "median_amt", min_rows=min_operations)
         deviations = centred.withColumn("deviation", F.abs(F.col("amt") - F.col("median_amt")).cast(AMOUNT))
         return windows.median(deviations, "card_key", "deviation", "spread_amt").drop("deviation")
 
