@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.operators.sequences import SlicedWindows
 from fraudmart.operators.skew import TASK_ROWS_SETTING
-from fraudmart.rules import probing
+from fraudmart.rules import city_hop, probing
 from fraudmart.rules.evidence import read_operations
 from fraudmart.tracing import judging
 from tests.support import rows, values
@@ -18,7 +18,7 @@ from tests.test_scale import executed_plan, plan_of
 def test_the_repeats_of_a_hot_key_are_removed_in_tasks_sized_by_rows(spark, configure, tasks_per_core):
     configure({TASK_ROWS_SETTING: 50})
     tasks = tasks_per_core * spark.sparkContext.defaultParallelism
-    twice = spark.range(50 * tasks).selectExpr("'pooled' AS card_key", "id DIV 2 AS trans_id")
+    twice = spark.range(50 * tasks).selectExpr("string(id DIV 1000000) AS card_key", "id DIV 2 AS trans_id")
     once = SlicedWindows(50 * tasks).distinct(twice)
     assert once.rdd.getNumPartitions() == tasks
     assert values(once, "trans_id") == list(range(25 * tasks))
@@ -28,6 +28,10 @@ def test_the_repeats_of_a_hot_key_are_removed_in_tasks_sized_by_rows(spark, conf
     "job",
     [
         judging.next_visits,
+        city_hop.card_neighbours,
+        judging.conflicting_visits,
+        city_hop.city_hop_routes,
+        city_hop.city_hop_threshold_sweep,
         probing.card_velocity,
         probing.probing_chains,
         lambda spark, folder: probing.successful_probes(read_operations(spark, folder)),
