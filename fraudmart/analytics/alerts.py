@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from fraudmart.functions.times import TICK, time_slot
 from fraudmart.history.dimensions import TERMINALS, read_current
 from fraudmart.operators.joins import lookup
 from fraudmart.operators.rows import filled, value_rows
-from fraudmart.operators.sequences import SlicedWindows
+from fraudmart.operators.sequences import SlicedWindows, per_key
 from fraudmart.operators.sessions import with_session_start
 from fraudmart.plans.report import stored_report
 from fraudmart.rules.evidence import read_operations
@@ -22,23 +23,38 @@ SAMPLE_SIZE = 100
 
 
 def summary_cube(report: DataFrame) -> DataFrame:
-    """Alerts, transactions and passports by day and rule, with subtotals and a total even if there are none."""
-    levels = F.lit(["day_rule", "day", "rule", "total"])
-    measures = ["hits", "transaction_count", "passport_count"]
-    cube = (
-        report.withColumn("event_day", F.to_date("event_dt"))
-        .cube("event_day", "rule_id")
+    """Alerts, transactions and passports by day and rule, with subtotals and a total even if there are none.
+
+    Ids and passports are shuffled before they are copied to the four levels, into tasks sized by their rows.
+    """
+    dated = report.withColumns({"event_day": F.to_date("event_dt"), "hit": F.lit(True)})
+
+    def once_per_group(column: str) -> DataFrame:
+        values = dated.select("event_day", "rule_id", column)
+        return per_key(values, column, lambda rows, _: _at_every_level(rows, column).distinct())
+
+    always = value_rows(report.sparkSession, F.lit(["total"]), "group_level")
+    counted = [_at_every_level(dated, "hit"), once_per_group("trans_id"), once_per_group("passport"), always]
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counted)
+        .groupBy("group_level", "event_day", "rule_id")
         .agg(
-            F.get(levels, F.grouping_id().cast("int")).alias("group_level"),
-            F.count("*").alias("hits"),
-            F.count_distinct("trans_id").alias("transaction_count"),
-            F.count_distinct("passport").alias("passport_count"),
+            F.count("hit").alias("hits"),
+            F.count("trans_id").alias("transaction_count"),
+            F.count("passport").alias("passport_count"),
         )
     )
-    if report.isEmpty():
-        total_only = value_rows(report.sparkSession, F.lit(["total"]), "group_level")
-        cube = cube.limit(0).unionByName(total_only, allowMissingColumns=True).fillna(0, measures)
-    return cube.select("group_level", "event_day", "rule_id", *measures)
+
+
+def _at_every_level(rows: DataFrame, column: str) -> DataFrame:
+    """Each row's ``column`` once per level of the cube, with the group that it falls into there."""
+    level = F.col("group_level")
+    return rows.withColumn("group_level", F.explode(F.lit(["day_rule", "day", "rule", "total"]))).select(
+        level,
+        F.when(level.isin("day_rule", "day"), F.col("event_day")).alias("event_day"),
+        F.when(level.isin("day_rule", "rule"), F.col("rule_id")).alias("rule_id"),
+        column,
+    )
 
 
 def rank_passports(report: DataFrame, rules: Sequence[Rule] = BUILT_IN_RULES) -> DataFrame:
