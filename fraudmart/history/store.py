daily_replay: judge the days of a backlog in one pass

Symptom: Every replayed day joined the holders, looked for busy cards and ran the four rules on its own, so scans and stages grew with the number of days.
Evidence: the profiler on the large input (3.2M transactions, 7 days; memory limit of Spark's driver raised to 4000 MB on both sides, run ended after that size): 77.5M rows read, 377 scans, 612 stages, 1166 MB shuffled, 350 s JVM CPU, 168 MB in the largest task.
Fix: Each version of a holder or terminal is joined once and lists the runs it holds in, and the built-in rules judge up to eight days at once after a single scan for busy cards. A caller's own rules still see one day at a time, and each day is still published and recorded on its own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4685 -> 3330 s, shuffle 11.38 -> 8.70 GB, spill 0.00 -> 0.00 GB, read 15.84 -> 10.85 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 805 -> 570 MB; at 6 GB of input CPU 16162 -> 11655 s, shuffle 72.25 -> 59.77 GB, spill 1.08 -> 0.32 GB, read 95.48 -> 59.63 GB, longest task 26 -> 30 s, peak JVM execution memory of a task 1376 -> 910 MB; with hot keys, at 1 GB of input CPU 6658 -> 4236 s, shuffle 24.28 -> 21.11 GB, spill 0.06 -> 0.04 GB, read 25.28 -> 14.89 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 1107 -> 881 MB.

@@ -41,9 +41,18 @@ class History:
         """At least the versions that were still valid at the run of ``day``. Most older ones are not read."""
         return self.table.read(lambda part: part == OPEN_PART or part > day.isoformat())
 
-    def after_run(self, day: date) -> DataFrame:
-        """What :meth:`current` gave right after the run of ``day``."""
-        return scd2.live_at(self.since_run(day), run_time(day)).select(*self.dimension.schema.names)
+    def after_run(self, day: date, earlier: Sequence[date] = ()) -> DataFrame:
+        """What :meth:`current` gave right after the run of ``day``.
+
+        With sorted ``earlier`` days, also what it gave after those. Each version then comes once, with the numbers
+        of the ``runs`` after which it was current, counted from 1.
+        """
+        if not earlier:
+            return scd2.live_at(self.since_run(day), run_time(day)).select(*self.dimension.schema.names)
+        is_valid = (run_time(run).between(F.col("effective_from"), F.col("effective_to")) for run in [*earlier, day])
+        runs = F.array_compact(F.array(*(F.when(valid, run_no) for run_no, valid in enumerate(is_valid, 1))))
+        versions = self.since_run(earlier[0]).where(F.col("deleted_flg") == 0)
+        return versions.select(*self.dimension.schema.names, runs.alias("runs")).where("size(runs) > 0")
 
     def runs(self) -> list[date]:
         """The days that have been merged, in order."""

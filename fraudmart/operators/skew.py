@@ -86,8 +86,11 @@ def hot_keys_and_maxima(rows: DataFrame, key: str, *columns: str) -> tuple[HotKe
     sampled = rows.select(F.when(F.rand(0) < fraction, F.col(key)).alias(key), *columns)
     counts = sampled.groupBy(key).agg(F.count("*").alias("count"), *maxima)
     is_hot = (F.col("count") > sampled_limit) & F.col(key).isNotNull()
-    summary = counts.agg(*_row_counts(is_hot), *maxima).first()
-    table = materialize(counts.where(is_hot).select(key)) if summary.hot_rows else None
+    # One row for each hot key, and one with a null key for all the others.
+    by_hot_key = counts.groupBy(F.when(is_hot, F.col(key)).alias(key))
+    totals, has_key = materialize(by_hot_key.agg(F.sum("count").alias("count"), *maxima)), F.col(key).isNotNull()
+    summary = totals.agg(*_row_counts(has_key), *maxima).first()
+    table = totals.where(has_key).select(key) if summary.hot_rows else None
     return HotKeys(table, summary.all_rows, min(summary.all_rows, round(summary.hot_rows / fraction))), summary
 
 

@@ -9,7 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudmart.functions.times import run_time
+from fraudmart.functions.times import day_literal, run_time
 from fraudmart.history.dimensions import BLACKLIST, CLIENTS, TERMINALS
 from fraudmart.operators.joins import absent_from, present_in
 from fraudmart.plans.backlog import judged_state, operations_by_run, record_judged
@@ -18,6 +18,7 @@ from fraudmart.rules.evidence import (
     Evidence,
     as_operations,
     card_owners,
+    in_run,
     read_evidence,
     with_blacklist_flag,
     with_clients,
@@ -53,15 +54,21 @@ def stored_owners(warehouse: Warehouse) -> DataFrame:
     return card_owners(warehouse.table("cards").read(), warehouse.table("accounts").read())
 
 
-def stored_evidence(warehouse: Warehouse, day: date, owners: DataFrame | None = None) -> Evidence:
-    """What the warehouse knew after the loads of ``day``, even if later days have been loaded since."""
+def stored_evidence(
+    warehouse: Warehouse, day: date, owners: DataFrame | None = None, earlier: Sequence[date] = ()
+) -> Evidence:
+    """What the warehouse knew after the loads of ``day``, even if later days have been loaded since.
+
+    With sorted ``earlier`` days, the holders and terminals are those of all these runs, each version once.
+    """
     transactions = delivered_by(warehouse.table("transactions"), day)
-    clients, blacklist = (warehouse.history(dimension).after_run(day) for dimension in (CLIENTS, BLACKLIST))
+    histories = map(warehouse.history, (CLIENTS, BLACKLIST, TERMINALS))
+    clients, blacklist, terminals = (history.after_run(day, earlier) for history in histories)
     owners = stored_owners(warehouse) if owners is None else owners
     holders = with_clients(owners, with_blacklist_flag(clients, blacklist))
     # The fingerprints that earlier runs have stored depend on the order of the columns.
     columns = ["passport_num", *holders.drop("passport_num", "blacklisted").columns, "blacklisted"]
-    return Evidence(as_operations(transactions), holders.select(columns), warehouse.history(TERMINALS).after_run(day))
+    return Evidence(as_operations(transactions), holders.select(columns), terminals)
 
 
 def publish_days(
@@ -87,36 +94,49 @@ def publish_days(
         together = days[start : start + DAYS_JUDGED_TOGETHER]
         with short_lived_scratch(warehouse.spark):
             joined = _joined_evidence(warehouse, together)
+            runs = {day: _evidence_of_run(joined, run_no, day) for run_no, day in enumerate(together, 1)}
             # Nothing but the next finish waits for a day to be finished, so that runs beside the step after it.
             finishing = []
-            for day, alerts in zip(together, _judge_runs(warehouse, dict(zip(together, joined)), rules)):
+            for day, alerts in zip(together, _judge_runs(warehouse, runs, rules, joined if len(runs) > 1 else None)):
                 publishing = partial(publish, warehouse, alerts, max(day, first_open), are_few=True)
                 run_together(warehouse.spark, publishing, *finishing)
                 finishing = [partial(finish_and_log, day)] if day >= first_open else []
-            recording = partial(record_judged, warehouse, joined[-1], together[-1], rules)
+            recording = partial(record_judged, warehouse, runs[together[-1]], together[-1], rules)
             run_together(warehouse.spark, recording, *finishing)
 
 
-def _joined_evidence(warehouse: Warehouse, days: Sequence[date]) -> list[Evidence]:
-    owners = materialize(stored_owners(warehouse)) if len(days) > 1 else None
+def _joined_evidence(warehouse: Warehouse, days: Sequence[date]) -> Evidence:
+    evidence = stored_evidence(warehouse, days[-1], earlier=days[:-1])
+    return replace(evidence, holders=materialize(evidence.holders))
 
-    def join(day: date) -> Evidence:
-        evidence = stored_evidence(warehouse, day, owners)
-        return replace(evidence, holders=materialize(evidence.holders))
 
-    return run_together(warehouse.spark, *(partial(join, day) for day in days))
+def _evidence_of_run(joined: Evidence, run_no: int, day: date) -> Evidence:
+    operations = joined.operations.where(F.col("file_date") <= day_literal(day))
+    return Evidence(operations, in_run(joined.holders, run_no), in_run(joined.terminals, run_no))
 
 
-def _judge_runs(warehouse: Warehouse, runs: dict[date, Evidence], rules: Sequence[Rule]) -> list[DataFrame]:
-    """Each run's alerts. A rule that promises no reach has to see all operations."""
-    local, unbounded = ([rule for rule in rules if (rule.reach is None) == side] for side in (False, True))
-    reach = max((rule.reach for rule in local), default=timedelta(0))
-    narrowed = operations_by_run(warehouse, judged_state(warehouse, rules), runs, reach)
+def _judge_runs(
+    warehouse: Warehouse, runs: dict[date, Evidence], rules: Sequence[Rule], of_all_runs: Evidence | None
+) -> list[DataFrame]:
+    """Each run's alerts. A rule that promises no reach has to see all operations.
+
+    The built-in rules take the evidence ``of_all_runs`` in one pass. A caller's own rule sees one run at a time.
+    """
+    at_once = [rule for rule in rules if of_all_runs is not None and rule in BUILT_IN_RULES]
+    singly = [rule for rule in rules if rule not in at_once]
+    local, unbounded = ([rule for rule in singly if (rule.reach is None) == side] for side in (False, True))
+    reach = max((rule.reach for rule in at_once + local), default=timedelta(0))
+    narrowed = operations_by_run(warehouse, judged_state(warehouse, rules), runs, reach, None if local else of_all_runs)
+    shared = []
+    if at_once:
+        shared.append(materialize(find_alerts(replace(of_all_runs, operations=narrowed).surveyed(), at_once), "run_no"))
 
     def judge(run_no: int, evidence: Evidence) -> DataFrame:
-        nearby = replace(evidence, operations=narrowed.where(F.col("run_no") == run_no))
-        found = [find_alerts(seen.surveyed(), own) for seen, own in ((nearby, local), (evidence, unbounded)) if own]
-        return materialize(reduce(DataFrame.unionByName, found))
+        operations, *alerts = (rows.where(F.col("run_no") == run_no).drop("run_no") for rows in (narrowed, *shared))
+        for seen, own in ((replace(evidence, operations=operations), local), (evidence, unbounded)):
+            if own:
+                alerts.append(materialize(find_alerts(seen.surveyed(), own)))
+        return reduce(DataFrame.unionByName, alerts)
 
     return run_together(warehouse.spark, *(partial(judge, *run) for run in enumerate(runs.values(), 1)))
 

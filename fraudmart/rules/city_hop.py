@@ -13,7 +13,7 @@ from fraudmart.operators.joins import as_dimension, lookup
 from fraudmart.operators.rows import filled
 from fraudmart.operators.sequences import NEXT, PREVIOUS, Windows, per_key
 from fraudmart.operators.skew import HotKeys, hot_keys, tasks_for
-from fraudmart.rules.evidence import hits_for_holders, read_holders, read_operations, with_city
+from fraudmart.rules.evidence import hits_for_holders, in_run, read_holders, read_operations, run_columns, with_city
 from fraudmart.storage.scratch import materialize
 
 HOP_LIMIT = timedelta(hours=1)
@@ -23,7 +23,8 @@ SWEEP_MINUTES = (5, 15, 30, 60, 120, 240)
 def visits(operations: DataFrame, terminals: DataFrame, key: str = "card_key") -> DataFrame:
     """The dated operations at known terminals. Any other is left out, and so does not part its neighbours."""
     usable = operations.where(filled(key, "trans_date"))
-    return with_city(usable, terminals).select(key, "trans_id", "trans_date", "terminal", "city")
+    located = in_run(with_city(usable, terminals), F.col("run_no"))
+    return located.select(key, "trans_id", "trans_date", "terminal", "city", *run_columns(located))
 
 
 def with_neighbours(visited: DataFrame, key: str = "card_key", hot: HotKeys | None = None) -> DataFrame:
@@ -32,8 +33,8 @@ def with_neighbours(visited: DataFrame, key: str = "card_key", hot: HotKeys | No
 
 
 def _link(key: str, visited: DataFrame, windows: Windows) -> DataFrame:
-    order = ["trans_date", "trans_id", "terminal"]
-    return windows.neighbours(windows.distinct(visited), [key], order, ["city", "trans_date"], PREVIOUS | NEXT)
+    keys, order = [key, *run_columns(visited)], ["trans_date", "trans_id", "terminal"]
+    return windows.neighbours(windows.distinct(visited), keys, order, ["city", "trans_date"], PREVIOUS | NEXT)
 
 
 def card_journeys(operations: DataFrame, terminals: DataFrame, hot: HotKeys | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ for it, and only after a rule has narrowed one of the two sides.
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.functions.text import card_key, full_name
@@ -30,6 +30,9 @@ class Evidence:
 
     ``operations`` come from :func:`as_operations`, and ``holders`` from :func:`card_holders` and
     :func:`with_blacklist_flag`. ``terminals`` has one row per id.
+
+    The built-in rules can judge several runs at once. Each operation then has the ``run_no`` that judges it, which
+    its hits keep, and each version of a holder or terminal lists the ``runs`` in which it holds.
     """
 
     operations: DataFrame
@@ -55,6 +58,16 @@ def as_operations(transactions: DataFrame) -> DataFrame:
     return without_empty_text(transactions).select("*", card_key())
 
 
+def run_columns(rows: DataFrame) -> list[str]:
+    """The column that ties the rows to their runs, or none if they are the evidence of a single run."""
+    return [name for name in rows.columns if name in ("run_no", "runs")]
+
+
+def in_run(rows: DataFrame, run_no: Column | int) -> DataFrame:
+    """The rows that hold in the run ``run_no``. Rows that list no ``runs`` hold in any."""
+    return rows.where(F.array_contains("runs", run_no)).drop("runs") if "runs" in rows.columns else rows
+
+
 def card_accounts(cards: DataFrame) -> DataFrame:
     """The distinct (card_key, account_num) of the card table, with their number of ``card_copies``."""
     keyed = without_empty_text(cards).select(card_key(), "account_num").where("card_key IS NOT NULL")
@@ -85,12 +98,21 @@ def with_clients(owners: DataFrame, clients: DataFrame) -> DataFrame:
 
 def with_city(operations: DataFrame, terminals: DataFrame, how: str = "inner") -> DataFrame:
     """Add the ``city`` of each operation's terminal."""
-    return lookup(operations, terminals.selectExpr("terminal_id AS terminal", "terminal_city AS city"), "terminal", how)
+    cities = terminals.selectExpr("terminal_id AS terminal", "terminal_city AS city", *run_columns(terminals))
+    return lookup(operations, cities, "terminal", how)
 
 
 def with_blacklist_flag(holders: DataFrame, blacklist: DataFrame, *also_on: str) -> DataFrame:
-    """Add whether ``passport_num``, with the columns ``also_on``, is ``blacklisted``. No row is lost or repeated."""
+    """Add whether ``passport_num``, with the columns ``also_on``, is ``blacklisted``. No row is lost or repeated.
+
+    A row whose passport is listed in only some of its ``runs`` is split into one for those and one for the others.
+    """
     keys = ["passport_num", *also_on]
+    if "runs" in blacklist.columns:
+        listed = blacklist.groupBy(*keys).agg(F.flatten(F.collect_set("runs")).alias("listed_in"))
+        either = lookup(holders, listed, keys, "left").withColumn("blacklisted", F.explode(F.lit([False, True])))
+        runs = F.filter("runs", lambda no: F.array_contains("listed_in", no).eqNullSafe(True) == F.col("blacklisted"))
+        return either.withColumn("runs", runs).where("size(runs) > 0").drop("listed_in")
     listed = blacklist.select(*keys).distinct().withColumn("blacklisted", F.lit(True))
     return lookup(holders, listed, keys, "left").fillna({"blacklisted": False})
 
@@ -110,7 +132,8 @@ def on_suspect_cards(operations: DataFrame, suspects: DataFrame, *also_on: str,
 
 def as_hits(matches: DataFrame) -> DataFrame:
     """Shape operations that carry a client's contact into a rule's distinct result rows."""
-    return matches.select(*HIT.values()).toDF(*HIT).distinct()
+    run = run_columns(matches)
+    return matches.select(*HIT.values(), *run).toDF(*HIT, *run).distinct()
 
 
 def hits_for_holders(flagged: DataFrame, holders: DataFrame, hot: HotKeys | None = None) -> DataFrame:
@@ -119,11 +142,12 @@ def hits_for_holders(flagged: DataFrame, holders: DataFrame, hot: HotKeys | None
     Many tasks share the hits of a ``hot`` card. In a large bank, little but the flagged cards' contacts is shuffled.
     """
     hot = HotKeys() if hot is None else hot
-    operations, contacts = flagged.select("card_key", "trans_id", "trans_date"), holders.select("card_key", *CONTACT)
+    operations = flagged.select("card_key", "trans_id", "trans_date", *run_columns(flagged))
+    contacts = holders.select("card_key", *CONTACT, *run_columns(holders))
     if tasks_for(flagged.sparkSession, hot.all_rows) > 1:
         operations = materialize(operations)
         contacts = contacts.where(may_match(contacts, operations, "card_key"))
-    return as_hits(salted_lookup(operations, contacts, "card_key", hot))
+    return as_hits(in_run(salted_lookup(operations, contacts, "card_key", hot), F.col("run_no")))
 
 
 def enrich(evidence: Evidence) -> DataFrame:

@@ -14,7 +14,7 @@ from fraudmart.operators.joins import lookup, may_match
 from fraudmart.operators.rows import filled
 from fraudmart.operators.sequences import NEXT, PREVIOUS, Windows, per_key
 from fraudmart.operators.skew import HotKeys, hot_keys, tasks_for
-from fraudmart.rules.evidence import hits_for_holders, read_holders, read_operations
+from fraudmart.rules.evidence import hits_for_holders, read_holders, read_operations, run_columns
 from fraudmart.schemas import TOTAL
 from fraudmart.storage.scratch import materialize
 
@@ -28,7 +28,8 @@ OUTCOME = ("trans_date", "amt", "oper_result")
 
 def attempts(operations: DataFrame) -> DataFrame:
     """The operations that have a card and a time, cut down to what tells two attempts apart."""
-    return operations.select("card_key", *ATTEMPT_ORDER).where(filled("card_key", "trans_date"))
+    columns = ["card_key", *ATTEMPT_ORDER, *run_columns(operations)]
+    return operations.select(*columns).where(filled("card_key", "trans_date"))
 
 
 def near_declines(tries: DataFrame, declines: int, span: timedelta, row_count: int = 0) -> DataFrame:
@@ -38,14 +39,14 @@ def near_declines(tries: DataFrame, declines: int, span: timedelta, row_count: i
     whole, so rows that are left within ``span`` of each other have lost nothing in between. Declines are
     rare, and this spares most of the table the sort, and with a large ``row_count`` the shuffle too.
     """
-    slot = time_slot(F.col("trans_date"), span)
-    pairs = tries.where(is_declined()).select("card_key", F.explode(F.array(slot - 1, slot)).alias("first_slot"))
-    busy = pairs.groupBy("card_key", "first_slot").count().where(F.col("count") >= declines)
-    slots = materialize(busy.selectExpr("card_key", "explode(array(first_slot, first_slot + 1)) AS slot"))
+    keys, slot = ["card_key", *run_columns(tries)], time_slot(F.col("trans_date"), span)
+    pairs = tries.where(is_declined()).select(*keys, F.explode(F.array(slot - 1, slot)).alias("first_slot"))
+    busy = pairs.groupBy(*keys, "first_slot").count().where(F.col("count") >= declines)
+    slots = materialize(busy.selectExpr(*keys, "explode(array(first_slot, first_slot + 1)) AS slot"))
     slotted = tries.withColumn("slot", slot)
     if tasks_for(tries.sparkSession, row_count) > 1:
-        slotted = slotted.where(may_match(slotted, slots, "card_key", "slot"))
-    return lookup(slotted, slots, ["card_key", "slot"], "left_semi").drop("slot")
+        slotted = slotted.where(may_match(slotted, slots, *keys, "slot"))
+    return lookup(slotted, slots, [*keys, "slot"], "left_semi").drop("slot")
 
 
 def successful_probes(
@@ -55,20 +56,21 @@ def successful_probes(
     span: timedelta = PROBING_SPAN,
 ) -> DataFrame:
     """Accepted operations right after ``declines`` declined ones, with falling amounts, all within ``span``."""
+    keys = ["card_key", *run_columns(operations)]
     offsets = {f"back_{steps}": -steps for steps in range(declines, 0, -1)}
     run = [*map(F.col, offsets), F.struct(*OUTCOME)]
     first = run[0]
     falls = reduce(and_, (_retries_for_less(earlier, later) for earlier, later in pairwise(run)))
 
     def look_back(rows: DataFrame, windows: Windows) -> DataFrame:
-        return windows.neighbours(windows.distinct(rows), ["card_key"], ATTEMPT_ORDER, OUTCOME, offsets)
+        return windows.neighbours(windows.distinct(rows), keys, ATTEMPT_ORDER, OUTCOME, offsets)
 
     hot = hot_keys(operations, "card_key") if hot is None else hot
     return (
         per_key(near_declines(attempts(operations), declines, span, hot.all_rows), "card_key", look_back, hot)
         .where(is_accepted() & falls & (F.col("trans_date") - first["trans_date"] <= span))
         .select(
-            *("card_key", "trans_id", "trans_date", "amt"),
+            *(*keys, "trans_id", "trans_date", "amt"),
             first["trans_date"].alias("first_dt"),
             first["amt"].alias("first_amt"),
         )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.rules.city_hop import HOP_LIMIT, card_journeys, hops
-from fraudmart.rules.evidence import Evidence, hits_for_holders
+from fraudmart.rules.evidence import Evidence, hits_for_holders, run_columns
 from fraudmart.rules.probing import PROBING_SPAN, successful_probes
 from fraudmart.rules.validity import ACCOUNT_CHECK, PASSPORT_CHECK, invalid_document_hits
 from fraudmart.session import run_together
@@ -52,10 +52,11 @@ BUILT_IN_RULES = (BAD_PASSPORT, EXPIRED_ACCOUNT, CITY_HOP, AMOUNT_PROBING)
 
 def find_alerts(evidence: Evidence, rules: Sequence[Rule] = BUILT_IN_RULES) -> DataFrame:
     """The hits of all rules, labelled. An operation that breaks several rules appears under each."""
+    columns = [*ALERT.names, *run_columns(evidence.operations)]
 
     def labelled_hits(find: Callable[[Evidence], DataFrame]) -> DataFrame:
         labels = F.array(*(_label(rule) for rule in rules if rule.find == find))
-        return find(evidence).select("*", F.inline(labels)).where("rule_id IS NOT NULL").select(*ALERT.names)
+        return find(evidence).select("*", F.inline(labels)).where("rule_id IS NOT NULL").select(*columns)
 
     finders = dict.fromkeys(rule.find for rule in rules)
     found = run_together(evidence.operations.sparkSession, *(partial(labelled_hits, find) for find in finders))

@@ -17,10 +17,12 @@ from fraudmart.rules.evidence import (
     CONTACT,
     HIT,
     Evidence,
+    in_run,
     on_suspect_cards,
     read_flagged_holders,
     read_holders,
     read_operations,
+    run_columns,
     with_blacklist_flag,
 )
 
@@ -49,14 +51,14 @@ def invalid_document_hits(evidence: Evidence, checks: Sequence[str] = (PASSPORT_
     doubts = (barred[key] | ends_before_last(ends[key], evidence.operations, evidence.last_time) for key in checks)
     suspects = (
         evidence.holders.where(reduce(or_, doubts))
-        .groupBy("card_key", *CONTACT)
+        .groupBy("card_key", *CONTACT, *run_columns(evidence.holders))
         .agg(*(F.min(end).alias(end) for end in ends.values()), *(F.bool_or(barred[key]).alias(key) for key in checks))
     )
     flags = {check: F.col(check) | is_expired(ends[check]) for check in checks}
     row_count = 0 if evidence.hot_cards is None else evidence.hot_cards.all_rows
-    suspected = on_suspect_cards(evidence.operations, suspects, row_count=row_count)
+    suspected = in_run(on_suspect_cards(evidence.operations, suspects, row_count=row_count), F.col("run_no"))
     matches = suspected.withColumns(flags).where(" OR ".join(checks))
-    hits = matches.groupBy(*(F.col(column).alias(name) for name, column in HIT.items()))
+    hits = matches.groupBy(*(F.col(column).alias(name) for name, column in HIT.items()), *run_columns(matches))
     return hits.agg(*(F.bool_or(check).alias(check) for check in checks))
 
 
