@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.functions.text import card_key
-from fraudmart.functions.times import day_literal, time_slot
+from fraudmart.functions.times import TICK, day_literal, time_slot
 from fraudmart.operators.joins import lookup, may_match
 from fraudmart.operators.snapshots import distinct_days
 from fraudmart.plans.facts import COMPACTED, delivered_by
@@ -69,42 +69,83 @@ def operations_by_run(
     longer than ``reach`` is then either complete or not there, so the rules find only true hits, and
     among them all that the run before could not.
 
-    A run reads its new operations straight from the fact table. Only older ones are looked up and stored.
+    A run reads its new operations straight from the fact table. Only older ones are looked up and stored, once.
     Pass the evidence ``of_all_runs`` if they are judged at once: one scan then serves them all.
     """
+    days = list(runs)
+    fresh, settled = _fresh_and_settled(warehouse, before, days)
+    arrivals = _arrivals(fresh, days, at_once=of_all_runs is not None)
+    older = [fresh.where(F.col("file_date") <= day_literal(days[-2]))] if len(days) > 1 else []
+    older += [] if settled is None else [settled]
+    if not older:
+        return arrivals
+
+    older = reduce(DataFrame.unionByName, older)
+    newer = fresh.where(F.col("file_date") > day_literal(days[0])) if settled is None else fresh
+    changed = _changed_operations(older, _changes(before, list(runs.values()), of_all_runs))
+    causes = newer.select(_card(), "trans_date", F.col("loaded_in").alias("run_no")).unionByName(changed)
+    again = _judged_again(older, causes, before.day, days, reach).select(*older.drop("loaded_in").columns, "runs")
+    return arrivals.unionByName(materialize(again).withColumn("run_no", F.explode("runs")).drop("runs"))
+
+
+def _changed_operations(older: DataFrame, changes: DataFrame) -> DataFrame:
+    """The ``card`` and time of the operations whose holders or terminal change in a later ``run_no``.
+
+    Both kinds of key share one join. A terminal that is named like a card only adds causes, which changes no hit.
+    """
+    keys = materialize(changes.select(F.coalesce("card_key", "terminal").alias("key"), "run_no"))
+    keyed = older.select(_card(), "trans_date", "loaded_in", F.explode(F.array("card_key", "terminal")).alias("key"))
+    changed = lookup(keyed.where(may_match(keyed, keys, "key")), keys, "key").where("run_no > loaded_in")
+    return changed.select("card", "trans_date", "run_no")
+
+
+def _judged_again(
+    older: DataFrame, causes: DataFrame, last_judged: date, days: Sequence[date], reach: timedelta
+) -> DataFrame:
+    """The ``older`` operations that later runs need, with the list of those ``runs``.
+
+    Most causes are new operations in the slots of their own day, where hardly any older one lies. So a run takes
+    all older operations from its day on without a join, and only the causes in earlier slots are looked up.
+    """
+    starts = (F.greatest(day_literal(day), F.date_add(day_literal(last_judged), 1)) for day in days)
+    slots_before = F.array(*(_slot(start.cast("timestamp_ntz") - TICK, reach) for start in starts))
+
+    def takes_whole_slot(run_no: Column) -> Column:
+        return F.col("slot") > F.try_element_at(slots_before, run_no)
+
+    def is_needed(run_no: Column) -> Column:
+        return takes_whole_slot(run_no) | F.try_element_at("has_cause", run_no)
+
+    earlier = causes.select("card", "run_no", _slots_around(reach)).where(~takes_whole_slot(F.col("run_no")))
+    has_cause = F.array(*(F.bool_or(F.col("run_no") == run_no) for run_no in range(1, len(days) + 1)))
+    slots = materialize(earlier.groupBy("card", "slot").agg(has_cause.alias("has_cause")))
+
+    # Very many slots fill the sieve, so the periods that have none are left out before it.
+    slotted, period, next_run = _slotted(older, reach), _period(F.col("slot")), F.col("loaded_in") + 1
+    may_have_cause = period.isin(distinct_days(slots, period)) & may_match(slotted, slots, "card", "slot")
+    matched = lookup(slotted.where(takes_whole_slot(next_run) | may_have_cause), slots, ["card", "slot"], "left")
+    runs = F.filter(F.sequence(next_run, F.lit(len(days))), is_needed)
+    return matched.select("*", card_key(), runs.alias("runs")).where("size(runs) > 0")
+
+
+def _card() -> Column:
+    """Cards that share a hash only bring each other's whole slots along, which changes no hit."""
+    return F.hash("card_key").alias("card")
+
+
+def _slot(time: Column, reach: timedelta) -> Column:
+    """Undated operations share slot 0."""
+    return F.zeroifnull(time_slot(time, max(4 * reach, MIN_SLOT)))
+
+
+def _slots_around(reach: timedelta) -> Column:
+    time = F.col("trans_date")
+    return F.explode(F.array(_slot(time - reach, reach), _slot(time + reach, reach))).alias("slot")
+
 
-    def slot(shift: timedelta = timedelta(0)) -> Column:
-        """Undated operations share slot 0."""
-        return F.zeroifnull(time_slot(F.col("trans_date") + shift, max(4 * reach, MIN_SLOT)))
-
-    def in_slots(operations: DataFrame, slots: DataFrame) -> DataFrame:
-        """Cards that share a hash only bring each other's whole slots along, which changes no hit."""
-        older = operations.where(F.col("loaded_in") < len(runs)).withColumns({"card": card, "slot": slot()})
-        nearby = lookup(older.drop("card_key"), slots, ["card", "slot"]).where("run_no > loaded_in")
-        return nearby.select("*", card_key()).select(arrivals.columns)
-
-    def changed(key: str) -> DataFrame:
-        keys = changes.select(key, "run_no").where(F.col(key).isNotNull())
-        return lookup(everything.where(may_match(everything, keys, key)), keys, key).where("run_no > loaded_in")
-
-    fresh, settled = _fresh_and_settled(warehouse, before, list(runs))
-    everything = fresh if settled is None else fresh.unionByName(settled)
-    changes = materialize(_changes(before, list(runs.values()), of_all_runs))
-    arrivals, card = _arrivals(fresh, list(runs), at_once=of_all_runs is not None), F.hash("card_key")
-    causes = [fresh.withColumn("run_no", F.col("loaded_in")), changed("terminal"), changed("card_key")]
-    around = F.explode(F.array(slot(-reach), slot(reach))).alias("slot")
-    slots = reduce(DataFrame.unionByName, causes).select(card.alias("card"), "run_no", around)
-    if settled is None:
-        return arrivals.unionByName(materialize(in_slots(fresh, slots.distinct()), "run_no"))
-
-    # New operations touch many slots, but in few periods. In all the other periods only changes do, so those slots
-    # are stored apart: Spark then measures them to be few, and the long past is scanned but not shuffled.
-    periods = distinct_days(fresh.select(around), _period(F.col("slot")))
-    slots = materialize(slots.distinct())
-    is_recent, is_recent_slot = _period(slot()).isin(periods), _period(F.col("slot")).isin(periods)
-    recent = in_slots(fresh.unionByName(settled.where(is_recent)), slots.where(is_recent_slot))
-    past = in_slots(settled.where(~is_recent), materialize(slots.where(~is_recent_slot)))
-    return arrivals.unionByName(materialize(recent.unionByName(past), "run_no"))
+def _slotted(operations: DataFrame, reach: timedelta) -> DataFrame:
+    """The operations with ``card`` and ``slot``. Their ``card_key`` is cheaper to derive again than to shuffle."""
+    return operations.select("*", _card(), _slot(F.col("trans_date"), reach).alias("slot")).drop("card_key")
 
 
 def _fresh_and_settled(

@@ -1,9 +1,9 @@
 """The nightly run: from landed files and source tables to the fraud report."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from fraudmart.history.merges import WORKBOOK_FEEDS, merge_decoded_workbooks, me
 from fraudmart.operators.scd2 import Dimension
 from fraudmart.operators.snapshots import distinct_days, latest_snapshot
 from fraudmart.plans.loads import load_transaction_files, refresh, stage_clients
-from fraudmart.plans.report import publish_days
+from fraudmart.plans.report import publish_days, stored_owners
 from fraudmart.rules.rulebook import BUILT_IN_RULES, Rule
 from fraudmart.session import run_together
 from fraudmart.sources.landing import archive_path, loadable_files
@@ -35,6 +35,7 @@ def run_nights(
     rules: Sequence[Rule] = BUILT_IN_RULES,
     until: date = date.max,
     as_one_night: bool = False,
+    join_owners: Callable[[Warehouse], DataFrame] = stored_owners,
 ) -> list[date]:
     """Take in the files of ``landing`` dated up to ``until`` that are not archived yet, and return the nights run.
 
@@ -47,7 +48,8 @@ def run_nights(
     batch, and a workbook corrects the history from that day on. The nights since are judged again, and what
     they add is reported with the first open night, or with the last finished one if none is open.
 
-    With ``as_one_night``, only the night ``until`` is judged, on all that has landed by then.
+    With ``as_one_night``, only the night ``until`` is judged, on all that has landed by then. Calls with the same
+    cards and accounts can share their join through ``join_owners``, which is asked after both are refreshed.
     """
     finished = warehouse.finished_days()
     last_finished = max(finished, default=date.min)
@@ -80,15 +82,21 @@ def run_nights(
     def finish(night: date) -> None:
         archive.overwrite_parts(files.where(part == names[night]).select("*", archive_path()), names[night])
 
-    publish_days(warehouse, corrected + nights, rules, finish, first_open=nights[0])
+    publish_days(warehouse, corrected + nights, rules, finish, first_open=nights[0], join_owners=join_owners)
     return nights
 
 
 def _unarchived_files(warehouse: Warehouse, landing: DataFrame, until: date) -> tuple[DataFrame, dict[str, list[date]]]:
-    """The files to take in, and their dates by feed. Names are compared first, so old content stays unread."""
+    """The files to take in, and their dates by feed. Names are compared first, so old content stays unread.
+
+    Every load would repeat the join with the archive, so it is kept only if it removes a file.
+    """
     landed = loadable_files(landing).where(F.col("file_date") <= day_literal(until))
-    files = landed.join(warehouse.table("archived_files").read().select("file_path"), "file_path", "left_anti")
-    dates = dict(files.groupBy("feed").agg(F.sort_array(F.collect_set("file_date"))).collect())
+    archived = warehouse.table("archived_files").read().select("file_path", F.lit(True).alias("is_archived"))
+    groups = landed.join(archived, "file_path", "left").groupBy("feed", "is_archived")
+    found = groups.agg(F.sort_array(F.collect_set("file_date")).alias("dates")).collect()
+    dates = {group.feed: group.dates for group in found if not group.is_archived}
+    files = landed.join(archived, "file_path", "left_anti") if any(group.is_archived for group in found) else landed
     return files.where(is_one_of("file_date", sorted(set().union(*dates.values())))), dates
 
 
@@ -150,12 +158,15 @@ def nightly_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 def late_file_catch_up(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run night after night on just the files landed by then, so that late ones are reported with the next night.
 
-    Each night finds the files of the earlier ones archived, and reads only its own.
+    Each night finds the files of the earlier ones archived, and reads only its own. All nights load the same
+    source tables, so the clients are selected once, and the cards are joined to the accounts once.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     files, sources = loadable_files(read_table(spark, data_dir, "landing_files")), _source_tables(spark, data_dir)
     by_night = materialize(files.withColumn("night", F.greatest("file_date", F.to_date("landed_at"))), "night")
+    shared = sources | {"clients": materialize(sources["clients"])}
+    join_once = cache(lambda stored: materialize(stored_owners(stored)))
     for night in distinct_days(by_night, "night"):
         landed = by_night.where(F.col("night") == day_literal(night))
-        run_nights(warehouse, landed, **sources, until=night, as_one_night=True)
+        run_nights(warehouse, landed, **shared, until=night, as_one_night=True, join_owners=join_once)
     return warehouse.table("fraud_report").read()

@@ -77,6 +77,7 @@ def publish_days(
     rules: Sequence[Rule],
     finish: Callable[[date], None],
     first_open: date = date.min,
+    join_owners: Callable[[Warehouse], DataFrame] = stored_owners,
 ) -> None:
     """Judge and publish loaded days in order, and ``finish`` each one as soon as its alerts are stored.
 
@@ -90,10 +91,11 @@ def publish_days(
         finish(day)
         log.info("finished the run of %s", day)
 
+    owners = join_owners(warehouse)
     for start in range(0, len(days), DAYS_JUDGED_TOGETHER):
         together = days[start : start + DAYS_JUDGED_TOGETHER]
         with short_lived_scratch(warehouse.spark):
-            joined = _joined_evidence(warehouse, together)
+            joined = _joined_evidence(warehouse, together, owners)
             runs = {day: _evidence_of_run(joined, run_no, day) for run_no, day in enumerate(together, 1)}
             # Nothing but the next finish waits for a day to be finished, so that runs beside the step after it.
             finishing = []
@@ -105,8 +107,8 @@ def publish_days(
             run_together(warehouse.spark, recording, *finishing)
 
 
-def _joined_evidence(warehouse: Warehouse, days: Sequence[date]) -> Evidence:
-    evidence = stored_evidence(warehouse, days[-1], earlier=days[:-1])
+def _joined_evidence(warehouse: Warehouse, days: Sequence[date], owners: DataFrame) -> Evidence:
+    evidence = stored_evidence(warehouse, days[-1], owners, earlier=days[:-1])
     return replace(evidence, holders=materialize(evidence.holders))
 
 

@@ -4,11 +4,14 @@ from dataclasses import replace
 
 from fraudmart.history.dimensions import SNAPSHOT_TABLES
 from fraudmart.operators.skew import TASK_ROWS_SETTING, hot_keys_and_maxima
-from fraudmart.plans import backfill, report
-from fraudmart.plans.backlog import record_judged
+from fraudmart.plans import backfill, nightly, report
+from fraudmart.plans.backlog import JudgedState, operations_by_run, record_judged
+from fraudmart.plans.facts import store_transactions
 from fraudmart.rules.rulebook import AMOUNT_PROBING, BAD_PASSPORT, BUILT_IN_RULES, CITY_HOP, EXPIRED_ACCOUNT
+from fraudmart.schemas import TRANSACTION
 from fraudmart.sources.tables import read_table
-from tests.support import assert_matches_sql, rows
+from tests.support import assert_matches_sql, at, day, frame, landed, rows, transaction, workbook, write_tables
+from tests.test_nights import ONE_CLIENT, blacklist_of, transactions_of
 
 
 def calls_of(monkeypatch, module, name: str) -> list[tuple]:
@@ -58,3 +61,36 @@ def test_hot_keys_and_maxima_take_one_scan(spark, small_hot_keys):
     assert scanned.value == 90
     hot, greatest = hot_keys_and_maxima(keys.limit(0), "key", "id")
     assert (hot.table, hot.all_rows, greatest.id) == (None, 0, None)
+
+
+def test_an_operation_that_several_runs_need_is_stored_once(spark, warehouse):
+    days = [day(1), day(2), day(3)]
+    sent = [transaction(number, at(1, "10:00"), file_date=day(number)) for number in (1, 2, 3)]
+    store_transactions(warehouse, frame(spark, TRANSACTION, sent), days)
+    runs = {night: report.stored_evidence(warehouse, night) for night in days}
+    judged = operations_by_run(warehouse, JudgedState(), runs, CITY_HOP.reach)
+    assert rows(judged, "run_no", "trans_id") == [(1, 1), (2, 1), (2, 2), (3, 1), (3, 2), (3, 3)]
+    copies = set(judged.inputFiles()) - set(warehouse.table("transactions").read().inputFiles())
+    assert rows(spark.read.parquet(*copies), "trans_id") == [(1,), (2,)]
+
+
+def test_a_catch_up_shares_its_sources_and_finds_the_neighbours_of_early_and_late_rows(spark, tmp_path, monkeypatch):
+    """Rows 1 and 2 come a day early, and row 6 a day late. Row 2 is in no city, so it parts rows 4 and 5."""
+    first = [transaction(1, at(2, "09:00")), transaction(2, at(2, "14:10"), terminal="N")]
+    first += [transaction(None, at(1, "23:50")), transaction(7, at(1, "12:00")), transaction(8, None)]
+    second = [transaction(3, at(2, "09:30"), terminal="B")] * 2 + [transaction(9, at(2, "00:10"), terminal="B")]
+    second += [transaction(4, at(2, "14:00")), transaction(5, at(2, "14:20"), terminal="B")]
+    late = [transaction(6, at(1, "11:30"), terminal="B"), transaction(10, at(1, "11:40"), card_num=None)]
+    terminals = workbook([["A", None, "Alpha"], ["B", None, "Beta"], ["N"]])
+    files = [transactions_of("a", 1, *first), transactions_of("a", 2, *second), transactions_of("b", 1, *late, lands=2)]
+    files += [landed(f"data/a/terminals_{day(1):%d%m%Y}.xlsx", terminals), blacklist_of("a", 3, "P1")]
+    joined = calls_of(monkeypatch, report, "card_owners")
+    staged, loaded = (calls_of(monkeypatch, nightly, name) for name in ("stage_clients", "load_transaction_files"))
+
+    reported = nightly.late_file_catch_up(spark, write_tables(tmp_path, landing_files=files, **ONE_CLIENT))
+    listed = [(1, trans_id, at(3, "22:00")) for trans_id in (None, *range(1, 10))]
+    hops = [(3, trans_id, at(2, "22:00")) for trans_id in (None, 1, 3, 6, 7, 9)]
+    assert rows(reported, "rule_id", "trans_id", "report_dt") == listed + hops
+    assert (len(joined), len(staged), len(loaded)) == (1, 3, 3)
+    read = " ".join(path for call in staged + loaded for path in call[1].inputFiles())
+    assert "client_snapshots" not in read and "archived_files" not in read
