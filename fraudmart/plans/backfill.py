@@ -1,6 +1,7 @@
 """Building the warehouse from deliveries that were stored earlier, as the nightly runs would have."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -14,6 +15,7 @@ from fraudmart.operators.joins import absent_from
 from fraudmart.operators.rows import value_rows
 from fraudmart.operators.scd2 import Dimension
 from fraudmart.operators.snapshots import distinct_days
+from fraudmart.plans.backlog import operations_near
 from fraudmart.plans.facts import store_transactions
 from fraudmart.plans.loads import refresh
 from fraudmart.plans.report import ALERT_IDENTITY, publish_days, stored_evidence
@@ -81,9 +83,16 @@ def daily_replay(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 
 
 def retractions(warehouse: Warehouse, rules: Sequence[Rule] = BUILT_IN_RULES) -> DataFrame:
-    """The published alerts that the latest finished run no longer finds. The report itself stays as it is."""
+    """The published alerts that the latest finished run no longer finds. The report itself stays as it is.
+
+    A hit of a built-in rule bears its operation's id and time, so only the operations near an alert are judged.
+    A caller's own rules make no such promise, and see them all.
+    """
     report = warehouse.table("fraud_report").read()
     evidence = stored_evidence(warehouse, max(warehouse.finished_days(), default=date.max))
+    if all(rule in BUILT_IN_RULES for rule in rules):
+        reach = max(rule.reach for rule in rules)
+        evidence = replace(evidence, operations=operations_near(evidence.operations, report, reach))
     return absent_from(report, find_alerts(evidence.prepared(), rules), ALERT_IDENTITY)
 
 

report_retractions: judge only the operations near a published alert

Symptom: After the replay, all four rules ran over every stored transaction again, although only published alerts can be retracted.
Evidence: the profiler on the large input (3.2M transactions; memory limit of Spark's driver raised to 4000 MB on both sides, run ended after that size), at e937d0d: the steps after the replay scanned the transactions 7 times, with 24.5M rows read, 367 MB shuffled, 104 s JVM CPU and 143 MB in the largest task. The whole query had 101.7M rows read, 414 scans, 692 stages, 1533 MB shuffled, 456 s and 168 MB.
Fix: The built-in rules get only the card's time slots around each operation that has the id and time of an alert; these are chosen once and stored. A caller's own rules still see all operations.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4941 -> 3162 s, shuffle 15.26 -> 11.56 GB, spill 0.00 -> 0.00 GB, read 21.53 -> 13.81 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 805 -> 570 MB; at 6 GB of input CPU 19033 -> 12988 s, shuffle 96.74 -> 81.26 GB, spill 0.94 -> 0.32 GB, read 124.91 -> 76.73 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 1510 -> 1778 MB; with hot keys, at 1 GB of input CPU 7528 -> 5470 s, shuffle 29.63 -> 26.92 GB, spill 0.04 -> 0.02 GB, read 30.62 -> 18.82 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 1107 -> 881 MB.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.text import card_key
 from fraudmart.functions.times import TICK, day_literal, time_slot
-from fraudmart.operators.joins import lookup, may_match
+from fraudmart.operators.joins import lookup, may_match, present_in
 from fraudmart.operators.snapshots import distinct_days
 from fraudmart.plans.facts import COMPACTED, delivered_by
 from fraudmart.rules.evidence import Evidence, as_operations, run_columns
@@ -88,6 +88,19 @@ def operations_by_run(
     return arrivals.unionByName(materialize(again).withColumn("run_no", F.explode("runs")).drop("runs"))
 
 
+def operations_near(operations: DataFrame, alerts: DataFrame, reach: timedelta) -> DataFrame:
+    """The card's whole time slots within ``reach`` of every operation with the id and time of a stored alert.
+
+    On these the built-in rules find only true hits, and among them every one of the ``alerts`` that still holds.
+    """
+    identity, reported = ["trans_id", "trans_date"], alerts.selectExpr("trans_id", "event_dt AS trans_date")
+    candidates = operations.where(may_match(operations, reported, *identity)).select(*identity, _card())
+    slots = materialize(present_in(candidates, reported, identity).select("card", _slots_around(reach)).distinct())
+    slotted, keys = _slotted(operations, reach), ["card", "slot"]
+    nearby = lookup(slotted.where(may_match(slotted, slots, *keys)), slots, keys, "left_semi")
+    return materialize(nearby.select("*", card_key()).select(operations.columns))
+
+
 def _changed_operations(older: DataFrame, changes: DataFrame) -> DataFrame:
     """The ``card`` and time of the operations whose holders or terminal change in a later ``run_no``.
 

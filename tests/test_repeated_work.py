@@ -10,7 +10,7 @@ from fraudmart.plans.facts import store_transactions
 from fraudmart.rules.rulebook import AMOUNT_PROBING, BAD_PASSPORT, BUILT_IN_RULES, CITY_HOP, EXPIRED_ACCOUNT
 from fraudmart.schemas import TRANSACTION
 from fraudmart.sources.tables import read_table
-from tests.support import assert_matches_sql, at, day, frame, landed, rows, transaction, workbook, write_tables
+from tests.support import assert_matches_sql, at, day, frame, landed, rows, transaction, values, workbook, write_tables
 from tests.test_nights import ONE_CLIENT, blacklist_of, transactions_of
 
 
@@ -94,3 +94,32 @@ def test_a_catch_up_shares_its_sources_and_finds_the_neighbours_of_early_and_lat
     assert (len(joined), len(staged), len(loaded)) == (1, 3, 3)
     read = " ".join(path for call in staged + loaded for path in call[1].inputFiles())
     assert "client_snapshots" not in read and "archived_files" not in read
+
+
+def test_retractions_judge_only_the_operations_near_an_alert(spark, tmp_path, warehouse, monkeypatch):
+    """On day 2 a passport is delisted, and a late row parts a hop. Id 1 is on two cards, of which one stays listed."""
+    people = ["delisted", "listed", "hops", "quiet"]
+    sent = [transaction(trans_id, at(1, "10:00"), card_num="delisted") for trans_id in (None, 1, 2, 2)]
+    sent += [transaction(3, None, card_num="delisted"), transaction(4, at(1, "10:00"), card_num=None)]
+    sent += [transaction(1, at(1, "10:00"), card_num="listed"), transaction(None, None, card_num="listed")]
+    sent += [transaction(5, at(1, "11:30"), card_num="hops"), transaction(9, at(1, "10:00"), card_num="quiet")]
+    sent += [transaction(6, at(1, "11:40"), card_num="hops", file_date=day(2))]
+    sent += [transaction(7, at(1, "12:29"), card_num="hops", terminal="B"), transaction(8, at(2), card_num="hops")]
+    listings = [("delisted", 1), ("listed", 1), ("listed", 2)]
+    folder = write_tables(
+        tmp_path,
+        card_transactions=sent,
+        cards=[{"card_num": key, "account_num": key} for key in people],
+        accounts=[{"account_num": key, "client": key} for key in people],
+        client_snapshots=[{"client_id": key, "passport_num": key, "snapshot_date": day(1)} for key in people],
+        terminal_snapshots=[{"terminal_id": key, "terminal_city": key, "snapshot_date": day(1)} for key in "AB"],
+        blacklist_snapshots=[{"passport_num": key, "snapshot_date": day(number)} for key, number in listings],
+    )
+    judged = calls_of(monkeypatch, backfill, "find_alerts")
+    retracted = backfill.report_retractions(spark, folder, warehouse.root)
+    assert rows(retracted, "trans_id", "rule_id") == [(None, 1), (2, 1), (3, 1), (5, 3)]
+    assert values(judged[0][0].operations, "trans_id") == [None, None, 1, 1, 2, 2, 3, 5, 6, 7]
+
+    own_rules = [BAD_PASSPORT, replace(CITY_HOP, event_type="own_hop")]
+    assert rows(backfill.retractions(warehouse, own_rules)) == rows(retracted)
+    assert judged[1][0].operations.count() == len(sent)
